@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, named, overall, record
 from starhaul.functions.dates import dated_lines, month_number
-from starhaul.functions.money import amount, total_cents, whole_cents
+from starhaul.functions.money import amount, total_cents
 from starhaul.operators.joins import lookup
 from starhaul.operators.running import running
 from starhaul.session import checkpoint
@@ -20,11 +20,12 @@ def hierarchy_rollup(star: Star) -> DataFrame:
 
     Facts are placed by what the dimensions say about their product, not by their own category.
     """
-    sold = star.facts.groupBy("product_id").agg(total_cents("sales").alias("sales"), total_cents("profit").alias("profit"))
-    for dimension, key, parent in ((star.products, "product_id", "category_id"), (star.categories, "category_id", "department_id")):
-        sold = lookup(sold, dimension.groupBy(key).agg(F.min(parent).alias(parent)), key)
+    sold = star.facts.groupBy("product_id").agg(*(total_cents(name).alias(name) for name in ("sales", "profit")))
+    categories = star.products.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
+    departments = star.categories.groupBy("category_id").agg(F.min("department_id").alias("department_id"))
+    placed = lookup(lookup(sold, categories, "product_id"), departments, "category_id")
     groups = checkpoint(
-        sold.rollup(*_HIERARCHY).agg(
+        placed.rollup(*_HIERARCHY).agg(
             (len(_HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
             amount(F.sum("sales")).alias("revenue"),
             amount(F.sum("profit")).alias("profit"),

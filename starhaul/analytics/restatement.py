@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import all_present, named, record, union_all
+from starhaul.functions.columns import all_present, named, one_row_each, record, union_all
 from starhaul.functions.dates import month_of, parse_day
 from starhaul.functions.money import cents_or_zero
 from starhaul.operators.changes import CHANGE_COLUMNS, LINE_ID, is_live, latest_changes
 from starhaul.operators.joins import lookup
 from starhaul.operators.running import running
 
+_MEASURES = ("lines", "sales", "profit")
+
 
 def restated_months(staging: DataFrame, changes: DataFrame) -> DataFrame:
     """Sales and orders before and after the changes, for each month that loses or gains a row."""
@@ -49,36 +51,47 @@ def totals_as_known(staging: DataFrame, changes: DataFrame) -> DataFrame:
     differences are added up over the days, so staging is read once however many days there are.
     """
     arrivals = changes.select(
-        *CHANGE_COLUMNS, F.col("arrived_at").cast("date").alias("as_of"), *named(_measures(is_live().cast("int")))
+        *CHANGE_COLUMNS, F.col("arrived_at").cast("date").alias("as_of"), *_measures(is_live().cast("int"))
+    )
+    days = (
+        union_all([_change_steps(arrivals), _staging_steps(staging, arrivals)])
+        .groupBy("as_of")
+        .agg(*(F.sum(name).alias(f"{name}_step") for name in _MEASURES))
     )
-    measures = list(_measures(F.lit(1)))
+    totals = running(days, ["as_of"], totals={name: f"{name}_step" for name in _MEASURES})
+    return totals.where(all_present("as_of")).selectExpr(
+        "as_of", "lines", "sales / 100 AS total_sales", "profit / 100 AS total_profit"
+    )
+
 
+def _change_steps(arrivals: DataFrame) -> DataFrame:
+    """Per line and day, its deciding change at the end of that day less the one that decided before."""
     # After this a line has one row per day, so its window is no longer than the calendar.
     daily = latest_changes(arrivals, per=[LINE_ID, "as_of"])
     in_time = Window.partitionBy(LINE_ID).orderBy("as_of")
-    known = daily.select(LINE_ID, "as_of", F.max(F.struct("changed_at", "change_id", *measures)).over(in_time).alias("now"))
-    steps = known.withColumn("then", F.lag("now").over(in_time))
-    steps = steps.selectExpr("as_of", *(f"now.{name} - nvl(then.{name}, 0) AS {name}" for name in measures))
+    return (
+        daily.withColumn("now", F.max(F.struct("changed_at", "change_id", *_MEASURES)).over(in_time))
+        .withColumn("before", F.lag("now").over(in_time))
+        .selectExpr("as_of", *(f"now.{name} - nvl(before.{name}, 0) AS {name}" for name in _MEASURES))
+    )
 
-    # A staged row counts from the start, which is the null day, until its line's first change arrives.
-    first_arrivals = arrivals.groupBy(LINE_ID).agg(F.min("as_of").alias("replaced_on"))
-    staged = lookup(staging.select(LINE_ID, *named(_measures(F.lit(1)))), first_arrivals, LINE_ID)
-    staged = staged.groupBy("replaced_on").agg(*(F.sum(name).alias(name) for name in measures))
-    entries = F.array(record(as_of=F.lit(None).cast("date"), sign=F.lit(1)), record(as_of="replaced_on", sign=F.lit(-1)))
-    staged = staged.select("*", F.inline(entries)).where("sign = 1 OR as_of IS NOT NULL")
-    staged = staged.selectExpr("as_of", *(f"sign * {name} AS {name}" for name in measures))
 
-    days = union_all([steps, staged]).groupBy("as_of").agg(*(F.sum(name).alias(f"{name}_step") for name in measures))
-    totals = running(days, ["as_of"], totals={name: f"{name}_step" for name in measures})
-    return totals.where(all_present("as_of")).selectExpr(
-        "as_of", "lines", "sales / 100 AS total_sales", "profit / 100 AS total_profit"
+def _staging_steps(staging: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Staged rows count from the start, which is the null day, until their line's first change arrives."""
+    first_arrivals = arrivals.groupBy(LINE_ID).agg(F.min("as_of").alias("replaced_on"))
+    entering = record(as_of=F.lit(None).cast("date"), sign=F.lit(1))
+    leaving = record(as_of="replaced_on", sign=F.lit(-1))
+    return (
+        lookup(staging.select(LINE_ID, *_measures(F.lit(1))), first_arrivals, LINE_ID)
+        .groupBy("replaced_on")
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
+        .select("*", one_row_each([entering, leaving]))
+        .where("sign = 1 OR as_of IS NOT NULL")
+        .selectExpr("as_of", *(f"sign * {name} AS {name}" for name in _MEASURES))
     )
 
 
-def _measures(rows: Column) -> dict[str, Column]:
-    """What a line that stands for ``rows`` rows adds to the totals, amounts in cents."""
-    return {
-        "lines": rows,
-        "sales": rows * cents_or_zero("sales"),
-        "profit": rows * cents_or_zero("order_profit_per_order"),
-    }
+def _measures(rows: Column) -> list[Column]:
+    """What a line that stands for ``rows`` rows adds to each of ``_MEASURES``, amounts in cents."""
+    each = (F.lit(1), cents_or_zero("sales"), cents_or_zero("order_profit_per_order"))
+    return [(rows * value).alias(name) for name, value in zip(_MEASURES, each, strict=True)]

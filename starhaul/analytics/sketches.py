@@ -9,7 +9,7 @@ from starhaul.functions.columns import all_present, one_row_each, record
 from starhaul.functions.dates import month_of
 from starhaul.functions.money import amount, total_cents
 from starhaul.operators.running import running
-from starhaul.session import work_table
+from starhaul.session import shuffle_partitions, work_table
 
 # Sketches keep 2**14 entries, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -79,6 +79,8 @@ def audience_overlap(facts: DataFrame) -> DataFrame:
         F.col("category_id").alias("category_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place")
     )
     pairs = later.join(places.withColumnRenamed("category_id", "category_a"), "place")
+    # The pairs are few bytes but much work, which Spark would otherwise leave to one task.
+    pairs = pairs.repartition(shuffle_partitions(facts.sparkSession), "category_a", "category_b")
     for side in "ab":
         pairs = pairs.join(audiences.toDF(f"category_{side}", f"sketch_{side}"), f"category_{side}")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))

@@ -30,6 +30,11 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, but behind a generator, so that Spark does not copy it into filters and lambdas."""
+    return F.explode(F.array(costly))
+
+
 def nulls_last(*columns: ColumnOrName) -> Column:
     """One sortable value that orders rows by ``columns`` ascending, with nulls after all values."""
     fields = {}

@@ -3,22 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import ColumnOrName, as_column
+from starhaul.functions.columns import ColumnOrName, as_column, computed_once
 
 # The extract's M/d/yyyy H:mm format, with nothing before or after it.
-_EXTRACT_TIME = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}):(\d\d)\z"
+_EXTRACT_TIME = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:[01]?\d|2[0-3]):[0-5]\d\z"
 
 
-def parse_time(text: ColumnOrName) -> Column:
+def parse_time(column: str) -> Column:
     """The time named by strict ``M/d/yyyy H:mm`` text. Other formats and impossible days give null."""
-    text = as_column(text)
-    iso = F.regexp_replace(text, _EXTRACT_TIME, "$3-$1-$2 $4:$5")
-    return F.when(text.rlike(_EXTRACT_TIME), iso.try_cast("timestamp_ntz"))
+    return _parsed(column, f"{_iso_day(column)} || ' ' || substring_index({column}, ' ', -1)", "timestamp_ntz")
 
 
-def parse_day(text: ColumnOrName) -> Column:
+def parse_day(column: str) -> Column:
     """The day of :func:`parse_time`."""
-    return parse_time(text).cast("date")
+    return _parsed(column, _iso_day(column), "date")
 
 
 def month_of(day: ColumnOrName) -> Column:
@@ -50,6 +48,15 @@ def minute_number(time: ColumnOrName) -> Column:
 
 def dated_lines(staging: DataFrame) -> DataFrame:
     """The staged lines with a readable order date, which is added as ``ordered_at`` and ``order_day``."""
-    # Behind a generator the text is parsed once; a plain filter would repeat the parse to test it.
-    parsed = staging.select("*", F.explode(F.array(parse_time("order_date"))).alias("ordered_at"))
+    parsed = staging.withColumn("ordered_at", computed_once(parse_time("order_date")))
     return parsed.where("ordered_at IS NOT NULL").withColumn("order_day", F.col("ordered_at").cast("date"))
+
+
+def _parsed(column: str, iso_text: str, kind: str) -> Column:
+    """Casting rearranged text is faster than a format pattern, and no session setting affects it."""
+    return F.expr(f"if({column} RLIKE r'{_EXTRACT_TIME}', try_cast({iso_text} AS {kind}), NULL)")
+
+
+def _iso_day(column: str) -> str:
+    year = f"left(substring_index({column}, '/', -1), 4)"
+    return f"{year} || '-' || replace(substring_index({column}, '/', 2), '/', '-')"

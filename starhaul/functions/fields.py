@@ -30,17 +30,18 @@ def narrowest_kind(column: str) -> Column:
     )
 
 
-def strict_cast(column: str, kind: str) -> Column:
-    """A text column as ``string``, ``int``, ``bigint`` or ``double``; null if empty or not of that type.
+def strict_cast_sql(column: str, kind: str) -> str:
+    """SQL for text as one of ``NUMBER_KINDS``; null unless it is written as such a number and no more.
 
-    A plain cast is more forgiving than a load should be: it trims, and takes ``NaN``, ``1d`` and ``1e999``.
+    A plain cast is more forgiving than a load should be: it trims, and takes ``NaN`` and ``1d``.
     """
-    if kind == "string":
-        return F.expr(f"nullif({column}, '')")
-    value = f"try_cast({column} AS {kind})"
-    if kind == "double":
-        return F.expr(f"if({column} RLIKE r'{_DECIMAL_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)")
-    return F.expr(f"if({column} RLIKE r'{_WHOLE_NUMBER}', {value}, NULL)")
+    pattern = _DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER
+    return f"if({column} RLIKE r'{pattern}', try_cast({column} AS {kind}), NULL)"
+
+
+def finite_sql(column: str) -> str:
+    """SQL for a double, or null where its text was too large for one."""
+    return f"if(abs({column}) < double('inf'), {column}, NULL)"
 
 
 def is_blank(text: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhaul.functions.columns import computed_once
 from starhaul.functions.fields import is_blank, split_fields, split_records
 from starhaul.ingest.staging import to_staging
 from starhaul.operators.joins import lookup
@@ -16,19 +17,17 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     Fields find their column by exact header, in any order. Unknown headers are ignored, and the columns
     of absent ones are null.
     """
-    split = files.select("file_id", F.explode(F.array(_records())).alias("records"))
-    headed = split.select("file_id", "records", split_fields(F.get("records", 0)).alias("headers"))
-    mapped = headed.select(
-        "file_id",
-        F.transform(_standard_headers(), lambda name: F.array_position("headers", name).cast("int")).alias("places"),
-        F.slice("records", 2, F.size("records")).alias("records"),
+    split = files.select("file_id", computed_once(_records()).alias("records"))
+    places = F.transform(_standard_headers(), lambda name: F.array_position("headers", name).cast("int") - 1)
+    mapped = split.withColumn("headers", computed_once(split_fields(F.get("records", 0)))).select(
+        "file_id", places.alias("places"), F.slice("records", 2, F.size("records")).alias("records")
     )
     records = mapped.select("file_id", "places", F.posexplode("records").alias("index", "record"))
-    fields = records.select("file_id", "places", "index", split_fields("record").alias("fields"))
-    raw = fields.selectExpr(
-        "file_id",
-        "index + 1 AS record_no",
-        *(f"get(fields, places[{index}] - 1) AS `{header}`" for index, header in enumerate(EXTRACT_HEADERS)),
+    in_order = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
+    raw = (
+        records.withColumn("fields", computed_once(split_fields("record")))
+        .select("file_id", (F.col("index") + 1).alias("record_no"), in_order.alias("fields"))
+        .selectExpr("*", *(f"fields[{index}] AS `{header}`" for index, header in enumerate(EXTRACT_HEADERS)))
     )
     return to_staging(raw, keep=["file_id", "record_no"])
 

@@ -1,13 +1,16 @@
 WITH records AS {{dated_records}}
-SELECT column_name,
-       count(time) AS parsed,
-       count(field) - count(time) AS unparsed,
-       count(*) - count(field) AS nulls,
-       min(time)::DATE AS min_date,
-       max(time)::DATE AS max_date
-FROM (
-    SELECT 'order_date' AS column_name, fields[29] AS field, ordered_at AS time FROM records
-    UNION ALL
-    SELECT 'shipping_date', fields[52], shipped_at FROM records
-)
-GROUP BY column_name
+SELECT 'order_date' AS column_name,
+       count(ordered_at) AS parsed,
+       count(fields[29]) - count(ordered_at) AS unparsed,
+       count(*) - count(fields[29]) AS nulls,
+       min(ordered_at)::DATE AS min_date,
+       max(ordered_at)::DATE AS max_date
+FROM records
+UNION ALL
+SELECT 'shipping_date',
+       count(shipped_at),
+       count(fields[52]) - count(shipped_at),
+       count(*) - count(fields[52]),
+       min(shipped_at)::DATE,
+       max(shipped_at)::DATE
+FROM records

@@ -1,15 +1,13 @@
 """Typing and validating the records of an extract."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present
 from starhaul.functions.dates import parse_time
-from starhaul.functions.fields import strict_cast
+from starhaul.functions.fields import finite_sql, strict_cast_sql
 from starhaul.schema import EXTRACT_HEADERS, STAGING_COLUMNS, STAGING_TYPES, WAREHOUSE_NAMES, staging_name
 from starhaul.sources.extracts import parse_archive, read_extract
 from starhaul.sources.tables import TableStore, store_table
@@ -27,13 +25,18 @@ def rename_headers(raw: DataFrame) -> DataFrame:
     return raw.toDF(*(staging_name(name) if name in EXTRACT_HEADERS else name for name in raw.columns))
 
 
-def to_staging(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """Text records as staging rows, after the columns in ``keep``.
+def to_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Text records, whose empty fields are null, as staging rows after the columns in ``keep``.
 
-    A field that is empty or does not fit its type becomes null; its record is kept.
+    A number that does not fit its column's type becomes null; its record is kept.
     """
-    typed = (strict_cast(name, kind).alias(name) for name, kind in STAGING_TYPES.items())
-    return rename_headers(raw).select(*keep, *typed)
+    numbers = {name: f"{strict_cast_sql(name, STAGING_TYPES[name])} AS {name}" for name in _NUMERIC}
+    finite = {name: f"{finite_sql(name)} AS {name}" for name in _NUMERIC if STAGING_TYPES[name] == "double"}
+    rows = rename_headers(raw)
+    # In one step, a double would be parsed once for the test and again for its value.
+    for step in (numbers, finite):
+        rows = rows.selectExpr(*keep, *(step.get(name, name) for name in STAGING_COLUMNS))
+    return rows
 
 
 def load_extract(source: str, store: TableStore, encoding: str = "UTF-8") -> DataFrame:
@@ -43,12 +46,12 @@ def load_extract(source: str, store: TableStore, encoding: str = "UTF-8") -> Dat
 
 def validate_records(extract_lines: DataFrame) -> DataFrame:
     """Archived records as staging rows with their origin and ``reason``: the first fault found, if any."""
-    filled = [F.expr(f"nullif({name}, '') IS NOT NULL").alias(f"has_{name}") for name in _NUMERIC]
-    rows = to_staging(parse_archive(extract_lines), keep=[*_ORIGIN, "is_complete", *filled])
-    lost_number = reduce(operator.or_, (F.expr(f"has_{name} AND {name} IS NULL") for name in _NUMERIC))
+    numbers = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in _NUMERIC))
+    texts = rename_headers(parse_archive(extract_lines)).withColumn("numbers_given", numbers)
+    rows = to_staging(texts, keep=[*_ORIGIN, "is_complete", "numbers_given"])
     reason = (
         F.when(~F.col("is_complete"), "field_count")
-        .when(lost_number, "bad_number")
+        .when(numbers < F.col("numbers_given"), "bad_number")
         .when(~all_present(*REQUIRED_KEYS), "missing_key")
         .when(parse_time("order_date").isNull(), "bad_date")
     )

@@ -22,8 +22,7 @@ _PLAIN_LETTERS = {
 
 def linked_accounts(staging: DataFrame) -> DataFrame:
     """Groups of customers who share an email, or a street and zip code, directly or through others."""
-    lines = staging.where(all_present("customer_id"))
-    details = work_table(lines.select("customer_id", "customer_email", "customer_street", "customer_zipcode").distinct())
+    details = _customer_details(staging, "customer_email", "customer_street", "customer_zipcode")
     identifiers = [
         record(text=_comparable("customer_email"), scope=F.lit("email")),
         record(text=_comparable("customer_street"), scope=F.col("customer_zipcode").cast("string")),
@@ -44,18 +43,19 @@ def similar_accounts(staging: DataFrame) -> DataFrame:
     Accounts are never compared in pairs. Two texts are that close if dropping at most one letter from each
     makes them equal, so it is enough to group by those shortened texts: first streets, then names.
     """
-    written = ["customer_id", "customer_fname", "customer_lname", "customer_street", "customer_zipcode"]
-    spellings = work_table(staging.where(all_present("customer_id")).select(*written).distinct())
+    spellings = _customer_details(staging, "customer_fname", "customer_lname", "customer_street", "customer_zipcode")
     parts = record(
         first_name=_letters("customer_fname"),
         last_name=_letters("customer_lname"),
         street=_letters("customer_street"),
         house=F.concat("customer_zipcode", F.lit(" "), F.trim(F.regexp_replace("customer_street", r"\D+", " "))),
     )
-    complete = spellings.select("customer_id", one_row_each([parts])).where(
-        "first_name != '' AND last_name != '' AND street != '' AND house IS NOT NULL"
+    people = work_table(
+        spellings.select("customer_id", one_row_each([parts]))
+        .where("first_name != '' AND last_name != '' AND street != '' AND house IS NOT NULL")
+        .selectExpr("customer_id", "first_name || last_name AS name", "street", "house")
+        .distinct()
     )
-    people = work_table(complete.selectExpr("customer_id", "first_name || last_name AS name", "street", "house").distinct())
 
     # Most accounts are alone at their house number, and need no closer look.
     houses = _shared(people, ["house"]).select("house")
@@ -70,6 +70,11 @@ def similar_accounts(staging: DataFrame) -> DataFrame:
     return label_components(customers, "customer_id", edges)
 
 
+def _customer_details(staging: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of ``columns`` for each customer, so that a large one counts no more than others."""
+    return work_table(staging.where(all_present("customer_id")).select("customer_id", *columns).distinct())
+
+
 def _shared(rows: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
     """The values of ``keys`` that more than one customer has."""
     several = (F.min("customer_id") < F.max("customer_id")).alias("several")

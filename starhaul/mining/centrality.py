@@ -76,7 +76,9 @@ def _flows(links: DataFrame, hubs: DataFrame, degrees: DataFrame) -> tuple[DataF
 
 
 def _pass_on(scores: DataFrame, flows: DataFrame, sender: list[str], receiver: list[str]) -> DataFrame:
-    return flows.join(scores, sender).groupBy(*receiver).agg(F.expr("sum(score * factor) AS score"))
+    # Scores are already partitioned by sender, and the shuffled flows are reused by every iteration.
+    joined = flows.join(scores.hint("shuffle_hash"), sender)
+    return joined.groupBy(*receiver).agg(F.expr("sum(score * factor) AS score"))
 
 
 def _neighbor_counts(links: DataFrame, hubs: DataFrame) -> DataFrame:

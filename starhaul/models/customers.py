@@ -61,7 +61,10 @@ def behaviour_clusters(staging: DataFrame, clusters: int = 5, seed: int = 7) ->
     count, *moments = customers.agg(F.count("*"), *(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     if count == 0:
         return customers.withColumn("cluster", F.lit(0))
-    scaled = ((log - mean) / deviation if deviation > 1e-9 else F.lit(0.0) for log, (mean, deviation) in zip(logs, moments))
+    scaled = [
+        (log - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+        for log, (mean, deviation) in zip(logs, moments, strict=True)
+    ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

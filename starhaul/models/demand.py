@@ -4,10 +4,10 @@ import math
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import all_present, one_row_each, record
+from starhaul.functions.columns import all_present, named, one_row_each, record
 from starhaul.functions.dates import dated_lines, month_number
 from starhaul.models.fitting import DEFAULT_CUTOFF
 from starhaul.session import checkpoint
@@ -41,20 +41,25 @@ def category_forecast(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, months:
         for ahead in range(months)
     ]
 
+    def units_where(condition: Column, weight: Column | int = 1) -> Column:
+        return F.sum(F.when(condition, units * weight).otherwise(0))
+
     nearness = F.get(F.lit([_nearness(gap) for gap in range(12)]), F.pmod(offset - F.col("ahead"), F.lit(12)))
-    past_units = F.when(remembered, units).otherwise(0)
-    share = F.sum(past_units) / max(sum(shop.values()), 1)
-    season = (F.sum(nearness * past_units) + _PRIOR_UNITS) / (share * F.col("shop_in_season") + _PRIOR_UNITS)
-    forecasts = monthly.select("*", one_row_each(targets)).groupBy("category_id", "ahead", "shop_forecast", "shop_in_season")
-    forecasts = forecasts.agg(
-        F.min(offset).alias("first_offset"),
-        F.add_months(F.lit(cutoff.replace(day=1)), "ahead").alias("month"),
-        F.sum(F.when(offset == F.col("ahead"), units).otherwise(0)).alias("actual_units"),
-        (F.sum(F.when(offset.between(-BASELINE_MONTHS, -1), units).otherwise(0)) / BASELINE_MONTHS).alias("baseline_units"),
-        F.round(F.col("shop_forecast") * share * season, 2).alias("forecast_units"),
+    share = units_where(remembered) / max(sum(shop.values()), 1)
+    season = (units_where(remembered, nearness) + _PRIOR_UNITS) / (share * F.col("shop_in_season") + _PRIOR_UNITS)
+    figures = {
+        "month": F.add_months(F.lit(cutoff.replace(day=1)), "ahead"),
+        "actual_units": units_where(offset == F.col("ahead")),
+        "baseline_units": units_where(offset.between(-BASELINE_MONTHS, -1)) / BASELINE_MONTHS,
+        "forecast_units": F.round(F.col("shop_forecast") * share * season, 2),
+    }
+    return (
+        monthly.select("*", one_row_each(targets))
+        .groupBy("category_id", "ahead", "shop_forecast", "shop_in_season")
+        .agg(F.bool_or(offset < 0).alias("has_history"), *named(figures))
+        .where("has_history")
+        .select("category_id", *figures)
     )
-    known = forecasts.where("first_offset < 0")
-    return known.select("category_id", "month", "actual_units", "baseline_units", "forecast_units")
 
 
 def _nearness(months_apart: int) -> float:
@@ -71,5 +76,6 @@ def _shop_forecast(units: dict[int, int], ahead: int) -> float:
     past = range(min(units, default=-1), 0)
     later, earlier = (sum(units.get(month, 0) for month in span) for span in (past[12:], past[:-12]))
     growth = min(max(later / earlier, 0.5), 2.0) if earlier else 1.0
-    same_month = [units.get(month, 0) * growth ** ((ahead - month) // 12) for month in past if (ahead - month) % 12 == 0]
-    return fmean(same_month or [units.get(month, 0) for month in past])
+    same_months = [month for month in past if (ahead - month) % 12 == 0]
+    grown = [units.get(month, 0) * growth ** ((ahead - month) // 12) for month in same_months]
+    return fmean(grown or [units.get(month, 0) for month in past])

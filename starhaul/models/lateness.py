@@ -61,7 +61,10 @@ class ShippingCosts:
     per_day_faster: float = 2.50
 
 
-def advise_modes(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: ShippingCosts = ShippingCosts()) -> DataFrame:
+DEFAULT_COSTS = ShippingCosts()
+
+
+def advise_modes(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: ShippingCosts = DEFAULT_COSTS) -> DataFrame:
     """For each order from ``cutoff`` on, the mode with the highest expected profit, and the gain from it.
 
     An order keeps the number of days that it was promised, whichever mode carries it. Earlier orders tell
@@ -106,7 +109,8 @@ def advise_modes(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: Shipp
 
 def _offered_modes(history: DataFrame) -> Column:
     """A map from each mode in real use to its usual scheduled days. There are at most 1 / share of them."""
-    modes = history.groupBy("shipping_mode").agg(F.mode("scheduled_days", True).alias("days"), F.count("*").alias("uses"))
+    usual_days = F.mode("scheduled_days", deterministic=True).alias("days")
+    modes = history.groupBy("shipping_mode").agg(usual_days, F.count("*").alias("uses"))
     offered = sorted(modes.where(F.col("uses") >= _MIN_MODE_SHARE * overall(history, F.count("*"))).collect())
     entries = (F.lit(value) for mode in offered for value in (mode.shipping_mode, mode.days))
     return F.create_map(*entries).cast("map<string, int>")

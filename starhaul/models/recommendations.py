@@ -24,16 +24,22 @@ def recommend_products(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, count:
     one for the whole shop and one for each department that the customer buys from. Reading each shelf to
     ``count`` beyond what the customer has from it finds the exact best, without scoring the catalogue.
     """
-    lines = dated_lines(staging.where(all_present("customer_id", "product_card_id")))
-    purchases = lines.where(F.col("order_day") < cutoff).groupBy("customer_id", F.col("product_card_id").alias("product_id"))
-    purchases = work_table(purchases.agg(F.max("department_id").alias("department_id")))
+    purchases = work_table(
+        dated_lines(staging.where(all_present("customer_id", "product_card_id")))
+        .where(F.col("order_day") < cutoff)
+        .groupBy("customer_id", F.col("product_card_id").alias("product_id"))
+        .agg(F.max("department_id").alias("department_id"))
+    )
     shelves = _shelves(purchases)
 
-    taken = lookup(purchases.drop("department_id"), shelves.select("product_id", "shelf"), "product_id")
-    depth = F.explode(F.sequence(F.lit(1), F.col("count") + count))
-    wanted = taken.groupBy("customer_id", "shelf").count().withColumn("place", depth)
-    score = F.col("buyers") * (PRIOR_PURCHASES + F.col("count") * F.col("rarity"))
-    candidates = lookup(wanted, shelves, ["shelf", "place"], "inner").select("customer_id", "product_id", score.alias("score"))
+    wanted = (
+        lookup(purchases.drop("department_id"), shelves.select("product_id", "shelf"), "product_id")
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("taken"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("taken") + count)))
+    )
+    score = (F.col("buyers") * (PRIOR_PURCHASES + F.col("taken") * F.col("rarity"))).alias("score")
+    candidates = lookup(wanted, shelves, ["shelf", "place"], "inner").select("customer_id", "product_id", score)
 
     bought = purchases.select("customer_id", "product_id", F.lit(True).alias("bought"))
     scored = union_all([candidates, bought]).groupBy("customer_id", "product_id")
@@ -48,8 +54,8 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     ``rarity`` is what one purchase from a shelf says about a customer: nothing for the shop's, and for a
     department's the inverse of its share of all purchases.
     """
-    products = purchases.groupBy("product_id")
-    products = work_table(products.agg(F.count("*").alias("buyers"), F.mode("department_id", True).alias("department_id")))
+    usual_department = F.mode("department_id", deterministic=True).alias("department_id")
+    products = work_table(purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), usual_department))
     both = F.array(
         record(whole_shop=F.lit(True), department_id=F.lit(None).cast("bigint")),
         record(whole_shop=F.lit(False), department_id="department_id"),

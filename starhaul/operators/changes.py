@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhaul.functions.dates import minute_number
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import without_ids
 
 LINE_ID = "order_item_id"
 CHANGE_COLUMNS = (LINE_ID, "changed_at", "change_id", "op")
@@ -32,9 +32,8 @@ def latest_changes(changes: DataFrame, per: Sequence[str] = (LINE_ID,)) -> DataF
 
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """``lines`` with all rows of each changed id replaced by its deciding change, or removed by it."""
-    untouched = lookup(lines, changes.select(LINE_ID).distinct(), LINE_ID, "left_anti")
-    changed = latest_changes(changes).where(is_live())
-    return untouched.select(*lines.columns).unionByName(changed.select(*lines.columns))
+    changed = latest_changes(changes).where(is_live()).select(*lines.columns)
+    return without_ids(lines, changes.select(LINE_ID)).unionByName(changed)
 
 
 def arrival_period(changes: DataFrame, periods: int) -> Column:

@@ -19,7 +19,7 @@ def shared_value_edges(mentions: DataFrame, node: str, values: Sequence[str]) ->
     Each node is tied to the smallest holder only, so a value held by n nodes gives n - 1 edges.
     """
     holders = mentions.groupBy(*values).agg(F.min(node).alias("low"), F.max(node).alias("highest"))
-    shared = work_table(holders.where("low < highest").drop("highest"))
+    shared = holders.where("low < highest").drop("highest")
     tied = lookup(mentions, shared, values, "inner").select(F.col(node).alias("high"), "low")
     return tied.where("high > low").distinct()
 
@@ -32,7 +32,7 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     stars = _to_stars(edges)
     sizes = stars.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     leaves = lookup(stars.toDF(node, "group_id"), sizes, "group_id")
-    members = work_table(leaves.unionByName(sizes.withColumn(node, F.col("group_id"))))
+    members = leaves.unionByName(sizes.withColumn(node, F.col("group_id")))
     alone = {"group_id": F.coalesce("group_id", node), "group_size": F.coalesce("group_size", F.lit(1))}
     return lookup(nodes, members, node).withColumns(alone)
 

@@ -2,48 +2,95 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.002
-MAX_SALTS = 1024
+from starhaul.functions.columns import overall
+from starhaul.session import checkpoint, shuffle_partitions, work_table
+
+# Keys are counted in this many hash buckets, so that the count stays small however many keys there are.
+KEY_BUCKETS = 2**16
+
+# Salts are hashed to tasks, so with one per task some tasks would get several and others none.
+SALTS_PER_TASK = 8
+MAX_SALTS = 8192
+
+IDS_PER_BLOCK = 2**16
+MAX_BLOCKS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """The same result as ``rows.join(table, on, how)``, without sending a hot key to a single task.
 
-    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and ``rows`` are not shuffled.
-    For a larger one, a first pass over the keys of ``rows`` finds the hot ones. Their rows are spread
-    over many tasks, and only their table rows are copied to each. Pass a scan or a checkpoint as ``rows``
-    to keep that pass cheap.
+    Spark broadcasts a table within ``spark.sql.autoBroadcastJoinThreshold``, so ``rows`` are not shuffled.
+    For a larger one, a first pass over the keys of ``rows`` finds the hot ones. Their rows are spread over
+    as many tasks as their share calls for, and only their table rows are copied to each. Pass a scan or a
+    checkpoint as ``rows`` to keep that pass cheap.
+
+    Spark's own skew handling cannot replace this: it leaves a join alone when the table comes straight from
+    an aggregate on the same key, as a deduplicated dimension does.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or filters its left side, so it cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+    table = _measured(table)
+    if _fits_broadcast(table):
+        return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size that Spark has for ``table`` is within the session's broadcast limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in the only column of ``ids``, shuffling as few of them as possible.
+
+    Ids that change together are mostly recent, and so close to each other. If they are too many to
+    broadcast, the blocks of ids that they lie in are broadcast instead, at most ``MAX_BLOCKS`` numbers.
+    Rows in all other blocks pass straight through.
+    """
+    (key,) = ids.columns
+    ids = _measured(ids.distinct())
+    if _fits_broadcast(ids):
+        return rows.join(ids, key, "left_anti").select(*rows.columns)
+    block = F.expr(f"pmod({key} div {IDS_PER_BLOCK}, {MAX_BLOCKS})")
+    blocks = F.broadcast(ids.select(block.alias("_block")).distinct())
+    far, near = (rows.join(blocks, block == F.col("_block"), how) for how in ("left_anti", "left_semi"))
+    return far.unionByName(_salted_join(near, ids, [key], "left_anti"))
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
+
+
+def _measured(table: DataFrame) -> DataFrame:
+    """The table, written out if that could show it to be small enough after all.
+
+    Spark takes a filtered or aggregated table to be as large as its input. Finding out costs far less than
+    shuffling the other side for nothing.
+    """
+    return table if _fits_broadcast(table) or _broadcast_limit(table) < 0 else work_table(table)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # Hashing the text of the keys gives an int and a bigint of equal value the same fingerprint.
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    if not hot:
-        return rows.join(table, keys, how)
+    # Hashing the text of the keys puts an int and a bigint of equal value in the same bucket.
+    bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(KEY_BUCKETS))
+    hot = F.broadcast(_hot_buckets(rows, bucket))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, bucket == F.col("_bucket"), "left").select(*side.columns, salt.alias("_salt"))
 
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    is_hot = F.expr(f"_key IN ({', '.join(map(str, hot))})")
     # The partition spreads even identical rows, and a retried task salts its rows the same way again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    spread = rows.withColumn("_key", fingerprint).withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = table.withColumn("_key", fingerprint).withColumn("_salt", every_salt)
-    return spread.drop("_key").join(copied.drop("_key"), [*keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets that need several salts, with their number. There are fewer than ``MAX_SALTS`` of them."""
+    all_salts = min(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    counts = rows.groupBy(bucket.alias("_bucket")).count()
+    salts = F.ceil(all_salts * F.col("count") / overall(counts, F.sum("count"))).cast("int")
+    return checkpoint(counts.select("_bucket", salts.alias("_salts")).where("_salts > 1"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starhaul.functions.columns import named
 from starhaul.functions.dates import month_of, parse_day
 from starhaul.operators.changes import CHANGE_COLUMNS, LINE_ID, apply_changes, is_live, latest_changes
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup, without_ids
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.session import checkpoint, run_together, work_table
 from starhaul.sources.tables import store_table
@@ -101,7 +101,7 @@ def apply_fact_batch(changes: DataFrame, warehouse: Warehouse, batch_name: str)
     removed = lookup(facts.select(LINE_ID, "order_month"), changed_ids, LINE_ID, "left_semi")
     months = Partitions.of(removed.unionByName(added.select(*removed.columns)), "order_month")
 
-    rows = lookup(draft.read(MONTHLY_FACTS, months), changed_ids, LINE_ID, "left_anti").unionByName(added)
+    rows = without_ids(draft.read(MONTHLY_FACTS, months), changed_ids).unionByName(added)
     run_together(draft.spark, [versions.store, lambda: draft.replace_partitions(MONTHLY_FACTS, rows, months)])
     draft.mark(MONTHLY_FACTS, [*applied, batch_name])
     draft.publish()

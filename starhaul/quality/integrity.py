@@ -10,6 +10,12 @@ from starhaul.functions.columns import named, union_all
 from starhaul.functions.money import cents
 from starhaul.sources.tables import Star
 
+_VIEW_OF_KEY = {
+    "customer_id": "customer_analysis",
+    "region_id": "region_performance",
+    "shipping_id": "shipping_performance",
+}
+
 
 def orphan_keys(star: Star) -> DataFrame:
     """Per foreign key of the facts: nulls, values that the dimension lacks, and members that no fact uses."""
@@ -34,7 +40,6 @@ def orphan_keys(star: Star) -> DataFrame:
 
 def reconcile_views(star: Star) -> DataFrame:
     """Per dimension view: the revenue that its join drops, and the revenue that it counts again."""
-    views = {"customer_id": "customer_analysis", "region_id": "region_performance", "shipping_id": "shipping_performance"}
     usage = _key_usage(
         star.facts, {"customer_id": star.customers, "region_id": star.regions, "shipping_id": star.shipping}
     )
@@ -48,7 +53,7 @@ def reconcile_views(star: Star) -> DataFrame:
         "view_revenue": F.sum(sales * members) / 100,
     }
     report = usage.groupBy(F.col("column_name").alias("view_name")).agg(*named(findings))
-    return report.replace(views, subset="view_name")
+    return report.replace(_VIEW_OF_KEY, subset="view_name")
 
 
 def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,9 +62,9 @@ def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     The facts are scanned once for all columns, and both sides meet in an aggregate rather than a join, so
     hot and repeated keys are reduced before the shuffle. Every column has a row for the null key.
     """
-    keys = F.array(*(_as_number(facts, column) for column in dimensions))
+    keys = F.posexplode(F.array(*(_as_number(facts, column) for column in dimensions))).alias("column", "key")
     mentions = [
-        facts.select(F.posexplode(keys).alias("column", "key"), F.lit(True).alias("is_fact"), cents("sales").alias("sales")),
+        facts.select(keys, F.lit(True).alias("is_fact"), cents("sales").alias("sales")),
         facts.sparkSession.range(0, len(dimensions), 1, 1).select(F.col("id").cast("int").alias("column")),
     ]
     for index, (column, dimension) in enumerate(dimensions.items()):

@@ -10,6 +10,6 @@ WITH outcomes AS (
            shipped_at < ordered_at AS dates
     FROM {{timed_lines}}
 )
-SELECT rule_name, count(broken) AS checked, count(*) FILTER (broken) AS violations
-FROM outcomes UNPIVOT INCLUDE NULLS (broken FOR rule_name IN (COLUMNS(*)))
-GROUP BY rule_name
+SELECT rule_name, counts[1] AS checked, counts[2] AS violations
+FROM (SELECT [count(COLUMNS(*)), count(nullif(COLUMNS(*), false))] FROM outcomes)
+UNPIVOT (counts FOR rule_name IN (COLUMNS(*)))

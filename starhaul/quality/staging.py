@@ -7,7 +7,6 @@ from starhaul.functions.columns import all_present, one_row_each, record, union_
 from starhaul.functions.dates import parse_time
 from starhaul.functions.fields import is_blank
 from starhaul.operators.joins import lookup
-from starhaul.session import work_table
 from starhaul.star.dimensions import CUSTOMER_ATTRIBUTES
 
 # Dimension to its key and its attributes, as staging columns.
@@ -115,7 +114,7 @@ def repeated_lines(staging: DataFrame) -> DataFrame:
     """
     key = "order_item_id"
     lines = staging.where(all_present(key))
-    repeated = work_table(lines.groupBy(key).count().where("count > 1").select(key))
+    repeated = lines.groupBy(key).count().where("count > 1").select(key)
     versions = lookup(lines, repeated, key, "left_semi").groupBy(*staging.columns).count()
     return versions.groupBy(key).agg(
         F.sum("count").alias("copies"),

@@ -21,6 +21,11 @@ def read_extract(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     return spark.read.schema(_RAW_SCHEMA).options(**_FILE_OPTIONS, encoding=encoding).csv(path)
 
 
+def read_any_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """:func:`read_extract` under whatever headers the files have."""
+    return spark.read.options(**_FILE_OPTIONS, encoding=encoding).csv(path)
+
+
 def watch_extracts(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """:func:`read_extract` as a stream of the files that land in ``folder``, with their ``file_name``."""
     records = spark.readStream.schema(_RAW_SCHEMA).options(**_FILE_OPTIONS, encoding=encoding).csv(folder)

@@ -35,6 +35,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._system.listStatus(self._locate(name)))
         return sorted(child for child in found if not child.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files at or below ``name``."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> bool:
         """Give ``name`` a name that is not taken yet, and tell whether that worked."""
         return not self.exists(new_name) and self._system.rename(self._locate(name), self._locate(new_name))

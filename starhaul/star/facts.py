@@ -41,7 +41,8 @@ def order_facts_by_lookup(staging: DataFrame, star: Star) -> DataFrame:
     copies are made last, after any shuffle.
     """
     lines = _lines(staging)
-    for dimension, key in ((star.customers, "customer_id"), (star.products, "product_id"), (star.categories, "category_id")):
+    dimensions = {"customer_id": star.customers, "product_id": star.products, "category_id": star.categories}
+    for key, dimension in dimensions.items():
         matches = dimension.groupBy(key).agg(F.count("*").alias(f"{key}_matches"))
         if key != "product_id":
             # One match and no match give the same fact here, which leaves few keys to join.

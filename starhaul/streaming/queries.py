@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from starhaul.functions.dates import parse_time
 from starhaul.functions.money import total
 from starhaul.operators.changes import LINE_ID, arrival_period
-from starhaul.sources.extracts import restore_files, watch_extracts
 from starhaul.sources.tables import DataFolder, open_star
 from starhaul.sources.warehouse import Warehouse
 from starhaul.streaming import changes, lines, overdue, sessions
-from starhaul.streaming.runtime import DELIVERY, Replay, StreamingJob, replay_table
+from starhaul.streaming.replay import DELIVERY, replay_archive, replay_table
+from starhaul.streaming.runtime import StreamingJob
 
 DELIVERIES = 3
 
@@ -38,9 +38,8 @@ _TRACKED_COLUMNS = (
 def stream_load_staging(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Load extract files into staging as they land, each record once; returns totals per file."""
     archive = DataFolder(spark, data_dir).read("extract_lines")
-    replay, warehouse = Replay(spark), Warehouse(spark)
-    restore_files(archive.withColumn(DELIVERY, _dealt(["line_id"], deliveries)), replay.pending, [DELIVERY])
-    replay.run(lines.append_staging(watch_extracts(spark, replay.landing), warehouse))
+    archive = archive.withColumn(DELIVERY, _dealt(["line_id"], deliveries))
+    warehouse = replay_archive(archive, lines.append_staging)
     files = warehouse.read(lines.LIVE_STAGING).groupBy("file_name")
     return files.agg(
         F.count("*").alias("records"),

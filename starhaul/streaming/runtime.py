@@ -1,19 +1,24 @@
-"""What all streaming jobs share: applying each batch exactly once, and replaying stored rows as a stream."""
+"""What all streaming jobs share: applying each batch exactly once, and starting the stream."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starhaul.session import new_work_folder
-from starhaul.sources.files import Folder
+from starhaul.session import overridden, shuffle_partitions
 from starhaul.sources.warehouse import Draft, Warehouse
 
-DELIVERY = "delivery"
-
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """A stream of the Parquet files that land in or below ``folder``."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
 
 def warehouse_writer(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], None]
@@ -35,42 +40,24 @@ def warehouse_writer(
         draft.mark(mark, number)
         draft.publish()
 
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.folder.path(f"_streams/{name}"))
-
+    location = warehouse.folder.path(f"_streams/{name}")
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", location)
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, let it process all that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
 
+def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream from its checkpoint. Its first start fixes the number of state partitions for good.
 
-class Replay:
-    """Lets stored rows arrive again, one delivery after the other, as in a backfill.
-
-    Files are prepared in ``pending``, partitioned by ``delivery``, and appear in ``landing`` in that order.
+    State holds a key per order or change, so it goes to RocksDB rather than the heap, unless the session
+    names a state store of its own.
     """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._folder = Folder(spark, new_work_folder(spark, "replay"))
-        self.pending = self._folder.path("pending")
-        self.landing = self._folder.make("landing")
-
-    def run(self, writer: DataStreamWriter) -> None:
-        """Land each delivery and run the stream on it. The stream is stopped and restarted in between."""
-        for name in sorted(self._folder.children("pending"), key=lambda name: (len(name), name)):
-            if not self._folder.rename(f"pending/{name}", f"landing/{name}"):
-                raise OSError(f"Could not move {name} to {self.landing}")
-            catch_up(writer)
-
-
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that land in or below ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    settings = {
+        _STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark)),
+    }
+    with overridden(spark, settings):
+        return writer.start()
 
 
-def replay_table(rows: DataFrame, job: StreamingJob) -> Warehouse:
-    """Feed all ``rows`` through a streaming job in the order of their ``delivery``, into a new warehouse."""
-    spark = rows.sparkSession
-    replay, warehouse = Replay(spark), Warehouse(spark)
-    rows.write.parquet(replay.pending, partitionBy=DELIVERY)
-    replay.run(job(watch_parquet(spark, replay.landing, rows.drop(DELIVERY).schema), warehouse))
-    return warehouse
+def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+    """:func:`start` a stream, let it process all that has arrived, and stop it."""
+    start(spark, writer.trigger(availableNow=True), state_partitions).awaitTermination()
