@@ -1,5 +1,8 @@
 """What sells: by hierarchy, by region, by steadiness, by discount and from year to year."""
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,19 +69,16 @@ def stock_classes(facts: DataFrame) -> DataFrame:
 
     A covers the first 80% of revenue and B the next 15%. X varies by at most 0.5 and Y by at most 1.
     """
-    monthly = (
+    products = checkpoint(
         _real_sales(facts, "product_id")
         .groupBy("product_id", month_number("order_date").alias("month"))
-        .agg(total_cents("sales").alias("cents"), F.sum("quantity").cast("decimal(18)").alias("units"))
+        .agg(total_cents("sales").alias("cents"), F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(F.round(F.sum("cents")).alias("cents"), F.expr("max(month) - min(month) + 1 AS months"), *_unit_sums())
     )
-    # Months without sales add nothing to either sum, so they only need to be counted.
-    months, units = F.max("month") - F.min("month") + 1, F.sum("units")
-    variation = F.sqrt(months * F.sum(F.col("units") * F.col("units")) - units * units) / units
-    products = monthly.groupBy("product_id").agg(F.round(F.sum("cents")).alias("cents"), variation.alias("variation"))
-    products = checkpoint(products)
-
+    variation = _deviation(F.col("months")) * F.col("months") / F.col("units")
     ranked = running(products, [-F.col("cents"), "product_id"], totals={"through": "cents"})
-    ranked = ranked.withColumn("whole", overall(products, F.sum("cents")))
+    ranked = ranked.withColumns({"whole": overall(products, F.sum("cents")), "variation": variation})
     before, whole, steadiness = F.col("through") - F.col("cents"), F.col("whole"), F.round("variation", 6)
     return ranked.select(
         "product_id",
@@ -89,6 +89,32 @@ def stock_classes(facts: DataFrame) -> DataFrame:
     )
 
 
+def reorder_points(facts: DataFrame, lead_days: int = 14, service_level: float = 0.95) -> DataFrame:
+    """The stock at which to reorder each product, for it to last ``lead_days`` with ``service_level``.
+
+    Demand is taken per day from a product's first sale to the last day with any sales, quiet days as 0.
+    Its sum over the lead time is treated as normally distributed.
+    """
+    products = checkpoint(
+        _real_sales(facts, "product_id")
+        .groupBy("product_id", "order_date")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(F.min("order_date").alias("first_sale"), F.max("order_date").alias("last_sale"), *_unit_sums())
+    )
+    days = F.col("days")
+    safety = NormalDist().inv_cdf(service_level) * math.sqrt(lead_days) * _deviation(days)
+    mean = F.col("units").cast("double") / days
+    return products.withColumn("days", F.datediff(overall(products, F.max("last_sale")), "first_sale") + 1).select(
+        "product_id",
+        days,
+        mean.alias("daily_mean"),
+        _deviation(days).alias("daily_deviation"),
+        safety.alias("safety_stock"),
+        F.ceil(F.round(lead_days * mean + safety, 6)).alias("reorder_point"),
+    )
+
+
 def discount_slopes(staging: DataFrame) -> DataFrame:
     """Per category, the least-squares slopes of quantity and profit ratio on the discount rate."""
     rate = "order_item_discount_rate"
@@ -138,6 +164,17 @@ def _real_sales(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.where(all_present("order_date", *keys)).where("sales > 0 AND quantity > 0")
 
 
+def _unit_sums() -> list[Column]:
+    """The sums of ``units`` and of their squares, as exact decimals."""
+    units = F.col("units").cast("decimal(18)")
+    return [F.sum(units).alias("units"), F.sum(units * units).alias("squares")]
+
+
+def _deviation(periods: Column) -> Column:
+    """The standard deviation of units from :func:`_unit_sums`. Quiet periods only need to be counted."""
+    return F.sqrt(periods * F.col("squares") - F.col("units") * F.col("units")) / periods
+
+
 def _effect(in_cents: str) -> Column:
     """The sum of an effect, or 0 where it is less than half a cent."""
     effect = F.sum(F.expr(in_cents))

@@ -93,6 +93,11 @@ def product_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.stock_classes(open_star(spark, data_dir).facts)
 
 
+def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's safety stock and reorder point for a lead time of two weeks."""
+    return products.reorder_points(open_star(spark, data_dir).facts)
+
+
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quantity and profit ratio move with the discount rate in each category."""
     return products.discount_slopes(open_star(spark, data_dir).staging)

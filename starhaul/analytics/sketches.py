@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import all_present, one_row_each, record
+from starhaul.functions.columns import ColumnOrName, all_present, one_row_each, record
 from starhaul.functions.dates import month_of
 from starhaul.functions.money import amount, total_cents
 from starhaul.operators.running import running
@@ -15,16 +15,22 @@ from starhaul.session import shuffle_partitions, work_table
 SKETCH_BITS = 14
 
 # Percentiles are off by at most one part in this many of the ranks.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_000
+
+MERGE_LANES = 256
 
 _COUNTED = {"orders": "order_id", "customers": "customer_id"}
 
 
 def monthly_sketches(facts: DataFrame) -> DataFrame:
     """Per month, the exact number of lines and HyperLogLog sketches of its orders and customers."""
-    months = facts.where(all_present("order_date")).groupBy(month_of("order_date").alias("month"))
     sketches = (F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in _COUNTED.items())
-    return months.agg(F.count("*").alias("lines"), *sketches)
+    return (
+        _in_lanes(facts.where(all_present("order_date")), month_of("order_date").alias("month"))
+        .agg(F.count("*").alias("lines"), *sketches)
+        .groupBy("month")
+        .agg(F.sum("lines").alias("lines"), *(F.hll_union_agg(name).alias(name) for name in _COUNTED))
+    )
 
 
 def roll_up_sketches(months: DataFrame) -> DataFrame:
@@ -59,11 +65,17 @@ def heavy_keys(
     """
     places, tracked = int(2 / share), int(40 / share)
     cells = one_row_each(record(column_name=F.lit(name), key=F.col(name).cast("bigint")) for name in columns)
-    sketched = rows.select(cells).where(all_present("key")).groupBy("column_name")
-    sketched = sketched.agg(
-        F.expr(f"approx_top_k(key, {places}, {tracked})").alias("top"), F.count("*").alias("total_lines")
+    keys = (
+        _in_lanes(rows.select(cells).where(all_present("key")), "column_name")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.count("*").alias("lines"))
+        .groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("total_lines"))
+        .selectExpr(
+            "column_name",
+            f"inline(approx_top_k_estimate(sketch, {places})) AS (key_id, estimated_lines)",
+            "total_lines",
+        )
     )
-    keys = sketched.select("column_name", F.inline("top").alias("key_id", "estimated_lines"), "total_lines")
     return keys.where(F.col("estimated_lines") >= 0.75 * share * F.col("total_lines"))
 
 
@@ -72,8 +84,12 @@ def audience_overlap(facts: DataFrame) -> DataFrame:
 
     The facts are reduced to one theta sketch per category; only those sketches are paired.
     """
-    audiences = facts.where(all_present("category_id", "customer_id")).groupBy("category_id")
-    audiences = work_table(audiences.agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")))
+    audiences = work_table(
+        _in_lanes(facts.where(all_present("category_id", "customer_id")), "category_id")
+        .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        .groupBy("category_id")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    )
     places = running(audiences.select("category_id"), ["category_id"], position="place")
     later = places.where("place > 1").select(
         F.col("category_id").alias("category_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place")
@@ -87,3 +103,11 @@ def audience_overlap(facts: DataFrame) -> DataFrame:
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     estimates = pairs.select("category_a", "category_b", either.alias("either_customers"), shared.alias("shared"))
     return estimates.withColumn("shared_customers", F.least("shared", "either_customers")).drop("shared")
+
+
+def _in_lanes(rows: DataFrame, key: ColumnOrName) -> GroupedData:
+    """Group by ``key`` and a share of the input tasks, to merge sketches in two steps.
+
+    Every input task makes a sketch per key. In one step, a single task would have to merge them all.
+    """
+    return rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES))).groupBy(key, "_lane")

@@ -69,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _profile(spark: SparkSession, arguments: Namespace) -> None:
     """Show the columns, implied types and date formats of CSV files."""
     raw = read_any_csv(spark, arguments.source, arguments.encoding)
-    _show(profile_schema(raw))
+    _show(profile_schema(raw).orderBy("position"))
     if set(DATE_COLUMNS) <= set(rename_headers(raw).columns):
         preview_dates(raw)
         _show(profile_dates(raw))

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -54,6 +54,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def index_rows(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """The numbers below ``count``. Added to rows before grouping, they make even empty groups appear."""
+    return spark.range(0, count, 1, 1).selectExpr(f"int(id) AS {name}")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows``, usable as a constant in another frame without a join."""
     return rows.agg(aggregate).scalar()

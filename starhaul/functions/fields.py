@@ -21,12 +21,12 @@ _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
 def narrowest_kind(column: str) -> Column:
     """The index of the first of ``NUMBER_KINDS`` that a text fits; one more if none does, null if empty."""
     return F.expr(
-        f"""CASE WHEN {column} RLIKE r'{_WHOLE_NUMBER}' THEN
-                     CASE WHEN try_cast({column} AS int) IS NOT NULL THEN 0
-                          WHEN try_cast({column} AS bigint) IS NOT NULL THEN 1
-                          ELSE 2 END
-                 WHEN {column} RLIKE r'{_DECIMAL_NUMBER}' THEN 2
-                 WHEN {column} != '' THEN 3 END"""
+        f"""CASE WHEN nvl({column}, '') = '' THEN NULL
+                 WHEN NOT {column} RLIKE r'{_DECIMAL_NUMBER}' THEN 3
+                 WHEN NOT {column} RLIKE r'{_WHOLE_NUMBER}' THEN 2
+                 WHEN try_cast({column} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
+                 WHEN try_cast({column} AS bigint) IS NOT NULL THEN 1
+                 ELSE 2 END"""
     )
 
 

@@ -8,7 +8,7 @@ from starhaul.functions.fields import is_blank, split_fields, split_records
 from starhaul.ingest.staging import to_staging
 from starhaul.operators.joins import lookup
 from starhaul.schema import EXTRACT_HEADERS
-from starhaul.session import checkpoint
+from starhaul.session import checkpoint, on_all_cores
 
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     Fields find their column by exact header, in any order. Unknown headers are ignored, and the columns
     of absent ones are null.
     """
-    split = files.select("file_id", computed_once(_records()).alias("records"))
+    split = on_all_cores(files).select("file_id", computed_once(_records()).alias("records"))
     places = F.transform(_standard_headers(), lambda name: F.array_position("headers", name).cast("int") - 1)
     mapped = split.withColumn("headers", computed_once(split_fields(F.get("records", 0)))).select(
         "file_id", places.alias("places"), F.slice("records", 2, F.size("records")).alias("records")

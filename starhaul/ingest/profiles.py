@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import one_row_each, record
+from starhaul.functions.columns import index_rows, one_row_each, record, union_all
 from starhaul.functions.dates import parse_day
 from starhaul.functions.fields import NUMBER_KINDS, narrowest_kind
 from starhaul.ingest.staging import rename_headers
@@ -17,19 +17,19 @@ DATE_COLUMNS = ("order_date", "shipping_date")
 
 def profile_schema(raw: DataFrame) -> DataFrame:
     """For each text column, the narrowest type that fits all its values, and how many are empty."""
-    names = [f"field_{index}" for index in range(len(raw.columns))]
-    summary = raw.toDF(*names).agg(
-        F.count("*").alias("row_count"),
-        F.array(*(F.max(narrowest_kind(name)) for name in names)).alias("kinds"),
-        F.array(*(F.expr(f"count_if({name} != '')") for name in names)).alias("filled"),
-    )
-    columns = summary.select("*", F.posexplode(F.lit(raw.columns)).alias("index", "column_name"))
-    return columns.select(
-        (F.col("index") + 1).alias("position"),
-        "column_name",
-        F.coalesce(F.get(F.lit(list(NUMBER_KINDS)), F.get("kinds", "index")), F.lit("string")).alias("data_type"),
-        "row_count",
-        (F.col("row_count") - F.get("filled", "index")).alias("empty_count"),
+    cells = raw.selectExpr("posexplode(array(*)) AS (index, text)", "true AS is_cell")
+    kind = F.get(F.lit(list(NUMBER_KINDS)), F.max(narrowest_kind("text")))
+    return (
+        union_all([cells, index_rows(raw.sparkSession, len(raw.columns), "index")])
+        .groupBy("index")
+        .agg(
+            (F.col("index") + 1).alias("position"),
+            F.get(F.lit(raw.columns), "index").alias("column_name"),
+            F.coalesce(kind, F.lit("string")).alias("data_type"),
+            F.count("is_cell").alias("row_count"),
+            (F.count("is_cell") - F.count_if(F.col("text") != "")).alias("empty_count"),
+        )
+        .drop("index")
     )
 
 

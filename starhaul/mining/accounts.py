@@ -1,31 +1,21 @@
 """Customer accounts that belong to the same people."""
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, one_row_each, record
+from starhaul.functions.text import ascii_folded, plain_spelling
 from starhaul.operators.components import label_components, shared_value_edges
 from starhaul.operators.joins import lookup
 from starhaul.session import work_table
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-# Each accented Latin letter with the plain letter that it is built on.
-_PLAIN_LETTERS = {
-    letter: base
-    for letter in map(chr, range(0xC0, 0x250))
-    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]).isascii()
-}
-
 
 def linked_accounts(staging: DataFrame) -> DataFrame:
     """Groups of customers who share an email, or a street and zip code, directly or through others."""
     details = _customer_details(staging, "customer_email", "customer_street", "customer_zipcode")
     identifiers = [
-        record(text=_comparable("customer_email"), scope=F.lit("email")),
-        record(text=_comparable("customer_street"), scope=F.col("customer_zipcode").cast("string")),
+        record(text=ascii_folded("customer_email"), scope=F.lit("email")),
+        record(text=ascii_folded("customer_street"), scope=F.col("customer_zipcode").cast("string")),
     ]
     mentions = details.select("customer_id", one_row_each(identifiers)).where("text != '' AND scope IS NOT NULL")
     edges = shared_value_edges(mentions, "customer_id", ["text", "scope"])
@@ -45,9 +35,9 @@ def similar_accounts(staging: DataFrame) -> DataFrame:
     """
     spellings = _customer_details(staging, "customer_fname", "customer_lname", "customer_street", "customer_zipcode")
     parts = record(
-        first_name=_letters("customer_fname"),
-        last_name=_letters("customer_lname"),
-        street=_letters("customer_street"),
+        first_name=plain_spelling("customer_fname"),
+        last_name=plain_spelling("customer_lname"),
+        street=F.regexp_replace(plain_spelling("customer_street"), r"\d+", ""),
         house=F.concat("customer_zipcode", F.lit(" "), F.trim(F.regexp_replace("customer_street", r"\D+", " "))),
     )
     people = work_table(
@@ -81,17 +71,6 @@ def _shared(rows: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
     return work_table(rows.groupBy(*keys).agg(several, *extra).where("several").drop("several"))
 
 
-def _comparable(column: str) -> Column:
-    """Text without outer spaces and with A to Z in lower case. Other letters keep their case."""
-    return F.translate(F.trim(column), _UPPER, _UPPER.lower())
-
-
-def _letters(column: str) -> Column:
-    """Only the letters of a text, in lower case and without accents."""
-    plain = F.translate(F.lower(column), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(plain, r"\P{L}+", "")
-
-
 def _shortened(column: str) -> Column:
     """One row for a text itself and one for each way to drop a letter from it."""
     without = f"overlay({column}, '', place, 1)"

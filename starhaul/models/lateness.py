@@ -69,7 +69,8 @@ def advise_modes(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: Shipp
 
     An order keeps the number of days that it was promised, whichever mode carries it. Earlier orders tell
     how likely each mode is to miss that promise in the order's region, season, weekday and size. A faster
-    mode is advised where the loss that it averts is worth its freight, and a slower one where it is not.
+    mode is advised where the loss that it averts is worth its freight. One whose schedule already breaks
+    the promise is not, however cheap.
     """
     orders = order_profiles(staging)
     history = orders.where(F.col("timed_on") < cutoff).where(all_present("shipping_mode"))
@@ -93,8 +94,9 @@ def advise_modes(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: Shipp
     options = options.withColumns({"risk": probability(), "expected": F.col("profit") - freight - loss})
 
     is_current = F.col("shipping_mode") == F.col("current_mode")
+    choice = record(expected="expected", stays=is_current, mode="shipping_mode", risk="risk")
     choices = options.groupBy("order_id", "current_mode", "promised_days").agg(
-        F.max(record(expected="expected", stays=is_current, mode="shipping_mode", risk="risk")).alias("best"),
+        F.max(F.when(is_current | (F.col("mode_days") <= F.col("promised_days")), choice)).alias("best"),
         F.max(F.when(is_current, F.struct("expected", "risk"))).alias("current"),
     )
     advice = {

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present
 from starhaul.functions.dates import dated_lines
 from starhaul.functions.money import amount, total_cents
+from starhaul.functions.text import tidy_label
 from starhaul.models.fitting import DEFAULT_CUTOFF, fit_classifier, fit_regressor, probability, stored_copy
 from starhaul.session import work_table
 from starhaul.star.facts import is_late
@@ -41,9 +42,9 @@ def order_profiles(staging: DataFrame) -> DataFrame:
         F.min(F.when(timed, F.col("order_day"))).alias("timed_on"),
     )
     traits = {
-        **{name: _tidy(name) for name in _LABELS},
+        **{name: tidy_label(name) for name in _LABELS},
         # The same region name occurs in different markets.
-        "region": F.concat(_tidy("market"), F.lit(" / "), _tidy("region")),
+        "region": F.concat(tidy_label("market"), F.lit(" / "), tidy_label("region")),
         "promise": F.col("promised_days").cast("string"),
         "month": F.monthname("ordered_at"),
         "weekday": F.dayname("ordered_at"),
@@ -83,8 +84,3 @@ def _risks(staging: DataFrame, label: str, traits: tuple[str, ...], cutoff: date
     model = stored_copy(staging.sparkSession, model, model_path)
     scored = model.transform(orders.where(F.col("ordered_on") >= cutoff))
     return scored.select("order_id", label, probability().alias("risk"))
-
-
-def _tidy(label: str) -> Column:
-    """A label with uniform case and spacing, so that respellings count as one category."""
-    return F.nullif(F.initcap(F.trim(F.regexp_replace(label, r"[\s\p{Z}]+", " "))), F.lit(""))

@@ -7,6 +7,7 @@ from starhaul.operators.joins import lookup
 from starhaul.session import work_table
 
 TILE_ITEMS = 64
+MAX_HELD_BACK = 32
 
 
 def large_baskets(items: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -20,12 +21,12 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = TILE_IT
 
     ``items`` has distinct rows of ``basket`` and ``item``. Large baskets are never expanded in one piece:
 
-    * The ``min_baskets - 1`` largest are not expanded at all. They cannot make a pair frequent by
-      themselves, so they only add to pairs that the other baskets propose.
+    * The very largest are not expanded at all. Being fewer than ``min_baskets``, they cannot make a pair
+      frequent by themselves, so they only add to the pairs that the other baskets propose.
     * The remaining large ones are cut into tiles, whose combinations are spread over the cluster.
     """
     large = large_baskets(items, tile_items)
-    largest = large.orderBy(F.desc("size"), "basket").take(min_baskets - 1)
+    largest = large.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, MAX_HELD_BACK))
     held_back = F.col("basket").isin([row.basket for row in largest])
 
     counts = tile_pairs(_tiles(items.where(~held_back), large, tile_items))

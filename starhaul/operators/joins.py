@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import overall
-from starhaul.session import checkpoint, shuffle_partitions, work_table
+from starhaul.session import checkpoint, estimated_bytes, shuffle_partitions, work_table
 
 # Keys are counted in this many hash buckets, so that the count stays small however many keys there are.
 KEY_BUCKETS = 2**16
@@ -61,7 +61,7 @@ def _broadcast_limit(table: DataFrame) -> int:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
+    return estimated_bytes(table) <= _broadcast_limit(table)
 
 
 def _measured(table: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from starhaul.functions.columns import named, union_all
+from starhaul.functions.columns import all_present, index_rows, named, union_all
 from starhaul.functions.money import cents
+from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.tables import Star
+from starhaul.star.dimensions import DIMENSIONS
 
 _VIEW_OF_KEY = {
     "customer_id": "customer_analysis",
@@ -56,6 +58,41 @@ def reconcile_views(star: Star) -> DataFrame:
     return report.replace(_VIEW_OF_KEY, subset="view_name")
 
 
+def reload_impact(star: Star) -> DataFrame:
+    """What rebuilding the dimensions from staging would do to their members, and to how many stored facts.
+
+    A member is ``added``, ``removed``, ``changed`` or ``unchanged``. Facts of a removed member become
+    orphans, and those of a changed one are reported under other labels, as when generated ids shift.
+    """
+    rebuilds = {key: DIMENSIONS[table] for table, key in WAREHOUSE_NAMES.dimension_keys.items()}
+    tests = {
+        "added": F.count("stored") == 0,
+        "removed": F.count("rebuilt") == 0,
+        "changed": F.count("*") > 1,
+        "unchanged": F.lit(True),
+    }
+    # The first test that holds, as a number: aggregating text would make Spark sort the facts.
+    outcome = F.array_position(F.array(*tests.values()), True).cast("int") - 1
+    mentions = [star.facts.unpivot([], list(rebuilds), "key_column", "key").withColumn("is_fact", F.lit(True))]
+    for table, key in star.names.dimension_keys.items():
+        sides = {"stored": star.source.read(table), "rebuilt": rebuilds[key](star.staging)}
+        mentions.append(
+            union_all(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
+            .groupBy(*sides["rebuilt"].columns)
+            .agg(*(F.max(side).alias(side) for side in sides))
+            .groupBy(F.col(key).alias("key"))
+            .agg(F.lit(key).alias("key_column"), outcome.alias("outcome"))
+        )
+    return (
+        union_all(mentions)
+        .groupBy("key_column", "key")
+        .agg(F.max("outcome").alias("outcome"), F.count("is_fact").alias("facts"))
+        .where(all_present("key", "outcome"))
+        .groupBy("key_column", F.get(F.lit(list(tests)), "outcome").alias("outcome"))
+        .agg(F.count("*").alias("members"), F.sum("facts").alias("facts"))
+    )
+
+
 def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per column and key value: its number of ``facts``, their ``sales_cents`` and its ``members``.
 
@@ -65,7 +102,7 @@ def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     keys = F.posexplode(F.array(*(_as_number(facts, column) for column in dimensions))).alias("column", "key")
     mentions = [
         facts.select(keys, F.lit(True).alias("is_fact"), cents("sales").alias("sales")),
-        facts.sparkSession.range(0, len(dimensions), 1, 1).select(F.col("id").cast("int").alias("column")),
+        index_rows(facts.sparkSession, len(dimensions), "column"),
     ]
     for index, (column, dimension) in enumerate(dimensions.items()):
         key = _as_number(dimension, column)

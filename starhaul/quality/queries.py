@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhaul.quality import checks, integrity, rules, staging
-from starhaul.sources.tables import open_star
+from starhaul.quality import checks, feed, integrity, rules, staging
+from starhaul.sources.tables import DataFolder, open_star
 from starhaul.sources.warehouse import Warehouse
 
 
@@ -42,6 +42,11 @@ def view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile_views(open_star(spark, data_dir))
 
 
+def dimension_reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members and stored facts a rebuild of the dimensions would orphan or relabel."""
+    return integrity.reload_impact(open_star(spark, data_dir))
+
+
 def dq_quarantine_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store clean and rule-breaking facts apart, and list the latter with the rules that they break."""
     warehouse = Warehouse(spark, target)
@@ -64,6 +69,16 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.attribute_conflicts(open_star(spark, data_dir).staging)
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respelled labels that split groups in reports, each with its usual spelling."""
+    return staging.respelled_labels(open_star(spark, data_dir).staging)
+
+
+def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late, how often repeated and how often already outdated each day's changes arrive."""
+    return feed.feed_health(DataFolder(spark, data_dir).read("line_changes"))
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, cardinality, skew and text length of every staging column."""
     return staging.profile_columns(open_star(spark, data_dir).staging)

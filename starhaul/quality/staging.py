@@ -1,12 +1,16 @@
 """Audits of the staging table, for faults that building the star would hide."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import all_present, one_row_each, record, union_all
+from starhaul.functions.columns import all_present, computed_once, index_rows, one_row_each, record, union_all
 from starhaul.functions.dates import parse_time
 from starhaul.functions.fields import is_blank
+from starhaul.functions.text import plain_spelling
 from starhaul.operators.joins import lookup
+from starhaul.session import on_all_cores
 from starhaul.star.dimensions import CUSTOMER_ATTRIBUTES
 
 # Dimension to its key and its attributes, as staging columns.
@@ -16,6 +20,21 @@ DIMENSION_ATTRIBUTES = {
     "category": ("category_id", ("category_name", "department_id", "department_name")),
 }
 
+# The labels that reports group by.
+REPORT_LABELS = (
+    "market",
+    "order_region",
+    "order_country",
+    "customer_segment",
+    "customer_country",
+    "shipping_mode",
+    "delivery_status",
+    "order_status",
+    "type",
+    "category_name",
+    "department_name",
+)
+
 # Rule name to a stated amount less the amount that the line's other columns imply.
 AMOUNT_RULES = {
     "sales": "sales - order_item_product_price * order_item_quantity",
@@ -44,9 +63,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     All columns are counted in one scan and one shuffle, which holds each value once per task.
     """
     cells = ", ".join(_cell(index, name, kind) for index, (name, kind) in enumerate(rows.dtypes))
-    values = rows.selectExpr(f"inline(array({cells}))").groupBy("column", "whole", "fraction", "text").count()
+    values = on_all_cores(rows).selectExpr(f"inline(array({cells}))")
+    values = values.groupBy("column", "whole", "fraction", "text").count()
     present = F.expr("whole IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL")
-    columns = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id) AS column", "0 AS count")
+    columns = index_rows(rows.sparkSession, len(rows.columns), "column").withColumn("count", F.lit(0))
     is_text = F.get(F.lit([kind == "string" for _, kind in rows.dtypes]), "column")
 
     def count_where(condition: Column) -> Column:
@@ -107,6 +127,19 @@ def attribute_conflicts(staging: DataFrame) -> DataFrame:
     )
 
 
+def respelled_labels(staging: DataFrame, columns: Sequence[str] = REPORT_LABELS) -> DataFrame:
+    """Labels that differ from a more usual one only in case, accents, spacing or punctuation."""
+    spellings = (
+        staging.unpivot([], list(columns), "column_name", "label")
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("plain", computed_once(plain_spelling("label")))
+        .where("plain != ''")
+    )
+    usual = F.first("label").over(Window.partitionBy("column_name", "plain").orderBy(F.desc("lines"), "label"))
+    return spellings.select("column_name", "label", usual.alias("usual_label"), "lines").where("label != usual_label")
+
+
 def repeated_lines(staging: DataFrame) -> DataFrame:
     """The line ids on several rows, with the number of copies and of distinct versions among them.
 

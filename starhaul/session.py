@@ -17,6 +17,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 Result = TypeVar("Result")
 
 
@@ -87,6 +89,21 @@ def work_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a scan, and an estimate after other steps."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table of few files before heavy work per row. A large table is left as it is.
+
+    A Parquet row group is read by one task, however many cores stand idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_spread = estimated_bytes(rows) > cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores
+    return rows if is_spread else rows.repartition(cores)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starhaul.functions.fields import CSV_OPTIONS, is_blank
 from starhaul.schema import EXTRACT_HEADERS
+from starhaul.session import on_all_cores
 
 LINES_PER_PART = 250_000
 
+_INVISIBLE = "".join(map(chr, range(ord(" ") + 1)))
 _RAW_SCHEMA = ", ".join(f"`{header}` string" for header in EXTRACT_HEADERS)
 
 # Without enforceSchema, a file with other headers stops the load instead of filling the wrong columns.
@@ -55,12 +57,12 @@ def parse_archive(extract_lines: DataFrame) -> DataFrame:
     options = {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_ragged"}
     fields = F.from_csv("line_text", f"{_RAW_SCHEMA}, _ragged string", options)
     # Behind a generator each line is parsed once, however many later expressions use its fields.
-    parsed = _records(extract_lines).select("*", F.inline(F.array(fields)))
+    parsed = on_all_cores(_records(extract_lines)).select("*", F.inline(F.array(fields)))
     return parsed.withColumn("is_complete", F.col("_ragged").isNull()).drop("_ragged")
 
 
 def restore_files(extract_lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Write archived lines back to ``folder`` as headered CSV, text and order unchanged.
+    """Write archived lines back to ``folder`` as headered CSV, in their order.
 
     A long file becomes several parts, each with the header, so that many tasks can write it.
     ``subfolders`` names columns by which the output is divided first.
@@ -71,8 +73,11 @@ def restore_files(extract_lines: DataFrame, folder: str, subfolders: Sequence[st
     )
     headers = lines.select(*part).distinct()
     headers = headers.withColumns({"line_no": F.lit(1), "line_text": F.lit(",".join(EXTRACT_HEADERS))})
+    # Spark's CSV reader would take a record of only tabs for a blank line, unless it is in quotes.
+    text = F.col("line_text")
+    protected = F.when(F.btrim(text, F.lit(_INVISIBLE)) == "", F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     (
-        headers.unionByName(_records(lines).select(*headers.columns))
+        headers.unionByName(_records(lines).withColumn("line_text", protected).select(*headers.columns))
         .repartition(*part)
         .sortWithinPartitions(*part, "line_no")
         .drop("line_no")

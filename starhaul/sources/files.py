@@ -11,9 +11,10 @@ class Folder:
     """A folder, addressed through Hadoop's file system layer. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = str(root).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._path(str(root))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = (given if given.isAbsolute() else self._system.makeQualified(given)).toString()
 
     def path(self, name: str) -> str:
         """The full path of ``name``."""

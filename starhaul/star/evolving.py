@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, named, overall, union_all
 from starhaul.functions.dates import dated_lines, minute_number, parse_time
+from starhaul.operators.history import versions_in_time
 from starhaul.operators.running import running
 from starhaul.operators.survivors import smallest_per_key
 from starhaul.schema import WAREHOUSE_NAMES
@@ -42,22 +43,14 @@ def customer_history(staging: DataFrame) -> DataFrame:
     """Every version of each customer's segment and location, valid from its first order until the next's."""
     tracked = named({name: CUSTOMER_ATTRIBUTES[name] for name in TRACKED_ATTRIBUTES})
     lines = dated_lines(staging.where(all_present("customer_id"))).select("customer_id", "ordered_at", *tracked)
-    moments = smallest_per_key(lines, ["customer_id", "ordered_at"]).select(
-        "customer_id", F.col("ordered_at").alias("valid_from"), F.struct(*TRACKED_ATTRIBUTES).alias("details")
-    )
-    compared = running(moments, ["valid_from"], by=["customer_id"], previous={"before": "details"})
-    changes = compared.where(~F.col("details").eqNullSafe(F.col("before"))).drop("before")
-    versions = running(
-        changes, ["valid_from"], by=["customer_id"], position="version", following={"valid_to": "valid_from"}
-    )
-    return versions.select(
-        "customer_id",
-        F.col("version").cast("int"),
-        "details.*",
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    return versions_in_time(lines, "customer_id", "ordered_at")
+
+
+def product_history(staging: DataFrame) -> DataFrame:
+    """Every version of each product's list price and category. Lines that lack either are passed over."""
+    tracked = {"product_id": "product_card_id", "product_price": "product_price", "category_id": "product_category_id"}
+    lines = dated_lines(staging.where(all_present(*tracked.values()))).select("ordered_at", *named(tracked))
+    return versions_in_time(lines, "product_id", "ordered_at")
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from starhaul.functions.columns import union_all
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.session import checkpoint, run_together
 from starhaul.sources.tables import open_star, store_table
-from starhaul.sources.warehouse import Warehouse
+from starhaul.sources.warehouse import Release, Warehouse
 from starhaul.star import evolving
 from starhaul.star.build import store_dimension, store_dimensions, store_facts
 from starhaul.star.export import flatten
@@ -73,8 +73,10 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the newest customer details into the stored dimension, keeping customers who went quiet."""
     star = open_star(spark, data_dir)
-    merged = checkpoint(evolving.upsert_customers(star.customers, star.staging))
-    store_table(Warehouse(spark, target), WAREHOUSE_NAMES.customers, merged.drop("action"))
+    warehouse = Warehouse(spark, target)
+    stored = _continued(warehouse.current(), WAREHOUSE_NAMES.customers, star.customers)
+    merged = checkpoint(evolving.upsert_customers(stored, star.staging))
+    store_table(warehouse, WAREHOUSE_NAMES.customers, merged.drop("action"))
     return merged
 
 
@@ -84,13 +86,19 @@ def dim_customer_history(spark: SparkSession, data_dir: str, target: str | None
     return store_table(Warehouse(spark, target), "dim_customer_history", history)
 
 
+def dim_product_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store each version of a product's list price and category, with the period in which it held."""
+    history = evolving.product_history(open_star(spark, data_dir).staging)
+    return store_table(Warehouse(spark, target), "dim_product_history", history)
+
+
 def surrogate_keys_extend(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add new region and shipping members without changing any id that older facts refer to."""
     star = open_star(spark, data_dir)
     draft = Warehouse(spark, target).draft()
 
     def extend(name: str, dimension: evolving.KeyedDimension, initial: DataFrame) -> DataFrame:
-        stored = draft.read(dimension.table) if draft.has(dimension.table) else initial
+        stored = _continued(draft, dimension.table, initial)
         versions = checkpoint(dimension.staged_versions(star.staging))
         extended = store_table(draft, dimension.table, dimension.extend(stored, versions))
         return dimension.describe(stored, extended, versions).select(F.lit(name).alias("dimension"), "*")
@@ -111,5 +119,10 @@ def star_flat_export(spark: SparkSession, data_dir: str, target: str | None = No
     return warehouse.read("star_flat")
 
 
+def _continued(release: Release, name: str, initial: DataFrame) -> DataFrame:
+    """A dimension as an earlier run left it in the target, or ``initial`` on the first run."""
+    return release.read(name) if release.has(name) else initial
+
+
 def _rebuild(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
     return store_dimension(Warehouse(spark, target), open_star(spark, data_dir).staging, name)

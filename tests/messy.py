@@ -101,7 +101,7 @@ class _Maker:
 
     def line(self) -> str:
         fields = self.fields()
-        shapes = [csv_line(fields[:9]), csv_line(fields[:-1]), csv_line([*fields, ""]), "", "  ", '""', ","]
+        shapes = [csv_line(fields[:9]), csv_line(fields[:-1]), csv_line([*fields, ""]), "", "  ", " \t", '""', ","]
         return self.random.choice(shapes) if self.chance(0.15) else csv_line(fields)
 
 

@@ -152,7 +152,7 @@ def test_one_odd_value_decides_a_column_type(spark):
         "a string, b string, c string, d string, e string",
         [("01", "1", "1", "1", None), ("-2", "3000000000", "1" * 20, "1 ", ""), (None, "2", "2", "2.5", None)],
     )
-    assert profile_schema(raw.toDF("a.b", "b", "c", "d", "e")).collect() == [
+    assert sorted(profile_schema(raw.toDF("a.b", "b", "c", "d", "e")).collect()) == [
         (1, "a.b", "int", 3, 1),
         (2, "b", "bigint", 3, 0),
         (3, "c", "double", 3, 0),
