@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starhaul.analytics.dashboard import dashboard_points
@@ -60,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.handler(create_session(f"starhaul {arguments.command}"), arguments)
-    except (CheckFailed, MissingTable, QualityFindings, UsageError) as error:
+    except (AnalysisException, CheckFailed, MissingTable, QualityFindings, UsageError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -115,6 +116,8 @@ def _check(spark: SparkSession, arguments: Namespace) -> None:
 
 def _views(spark: SparkSession, arguments: Namespace) -> None:
     """Point the four analytics views of the session's catalog at the latest release."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("The session has no metastore, so these views will end with it")
     publish_catalog_views(Warehouse(spark, arguments.warehouse).current(), arguments.schema)
 
 
@@ -227,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, warehouse)
     stream.add_argument("job", choices=["staging", "facts", "sales", *_FEED_JOBS])
     stream.add_argument("landing", help="CSV for staging, Parquet lines for facts and sales, else Parquet changes")
-    stream.add_argument("--every", help="keep running, with a batch every such as '1 minute'")
+    stream.add_argument("--every", help="keep running, with this long between batches, such as '1 minute'")
     run = command(_run, output)
     run.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' shows")
     run.add_argument("data", help="a data folder or a warehouse folder")

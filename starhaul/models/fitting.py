@@ -19,7 +19,9 @@ DEFAULT_CUTOFF = date(2024, 7, 1)
 
 # Hashing gives the model a fixed size, needs no pass over the labels, and takes null and unseen ones.
 _HASHED_FEATURES = 2**14
-_SETTINGS = {"weightCol": "weight", "maxIter": 60, "tol": 1e-5, "regParam": 1e-4, "standardization": False}
+
+# A light ridge penalty tames rare labels and lets the optimiser finish in about twenty passes.
+_SETTINGS = {"weightCol": "weight", "regParam": 3e-3, "tol": 1e-4}
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:

@@ -1,22 +1,16 @@
-"""Why orders are late, and which shipping mode to choose about it."""
+"""Why orders are late."""
 
 import itertools
-from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import all_present, named, overall, record
-from starhaul.models.fitting import DEFAULT_CUTOFF, fit_classifier, probability
+from starhaul.functions.columns import all_present, overall
 from starhaul.models.orders import order_profiles
 from starhaul.operators.joins import lookup
 from starhaul.session import work_table
 
-EXPLAINING_TRAITS = ("shipping_mode", "region", "month", "weekday", "size", "payment")
-
-_CIRCUMSTANCES = ("region", "month", "weekday", "size")
-_MIN_MODE_SHARE = 0.01
+TRAITS = ("shipping_mode", "region", "month", "weekday", "size", "payment")
 
 
 def lateness_factors(staging: DataFrame, depth: int = 3, min_orders: int = 30, min_z: float = 3.0) -> DataFrame:
@@ -26,97 +20,47 @@ def lateness_factors(staging: DataFrame, depth: int = 3, min_orders: int = 30, m
     errors above ``parent_rate``, the highest rate among the combinations with one trait left out. ``lift``
     and ``excess_late_orders`` compare it with all orders. Traits outside a combination are null.
     """
-    cells = order_profiles(staging).groupBy(*EXPLAINING_TRAITS)
-    cells = cells.agg(F.count("*").alias("orders"), F.sum("is_late").alias("late_orders"))
-    subsets = [list(subset) for size in range(depth + 1) for subset in itertools.combinations(EXPLAINING_TRAITS, size)]
-    groups = cells.groupingSets(subsets, *EXPLAINING_TRAITS).agg(
-        (len(EXPLAINING_TRAITS) - F.bit_count(F.grouping_id())).alias("traits"),
-        F.sum("orders").alias("orders"),
-        F.sum("late_orders").alias("late_orders"),
-        (F.sum("late_orders") / F.sum("orders")).alias("late_rate"),
-    )
-    values = F.array(*EXPLAINING_TRAITS)
-    all_known = F.size(F.array_compact(values)) == F.col("traits")
-    groups = work_table(work_table(groups).where(all_known & (F.col("orders") >= min_orders)))
-
-    without_one = groups.select("*", F.posexplode(values).alias("left_out", "value")).where(all_present("value"))
-    parent = F.transform(values, lambda value, index: F.when(index != F.col("left_out"), value))
-    rates = groups.select(values.alias("parent"), F.col("late_rate").alias("parent_rate"))
-    compared = lookup(without_one.withColumn("parent", parent), rates, "parent").groupBy(*groups.columns)
-    compared = compared.agg(F.max("parent_rate").alias("parent_rate"))
-    effects = compared.withColumn("base_rate", overall(groups.where("traits = 0"), F.max("late_rate"))).selectExpr(
-        *compared.columns,
-        "try_divide(late_rate - parent_rate, sqrt(parent_rate * (1 - parent_rate) / orders)) AS z_score",
-        "try_divide(late_rate, base_rate) AS lift",
-        "late_orders - orders * base_rate AS excess_late_orders",
+    rates = _late_rates(order_profiles(staging), depth).where(F.col("orders") >= min_orders)
+    return (
+        _with_parent_rate(rates)
+        .withColumn("base_rate", overall(rates.where("traits = 0"), F.max("late_rate")))
+        .selectExpr(
+            "* EXCEPT (base_rate)",
+            "try_divide(late_rate - parent_rate, sqrt(parent_rate * (1 - parent_rate) / orders)) AS z_score",
+            "try_divide(late_rate, base_rate) AS lift",
+            "late_orders - orders * base_rate AS excess_late_orders",
+        )
+        .where(F.col("z_score") >= min_z)
+        .orderBy(F.desc("excess_late_orders"), *TRAITS)
     )
-    return effects.where(F.col("z_score") >= min_z).orderBy(F.desc("excess_late_orders"), *EXPLAINING_TRAITS)
-
-
-@dataclass(frozen=True)
-class ShippingCosts:
-    """What lateness and speed cost. Extracts hold no freight charges, so these are the planner's to set."""
-
-    late_share_of_sales: float = 0.10
-    per_day_faster: float = 2.50
-
 
-DEFAULT_COSTS = ShippingCosts()
 
+def _late_rates(orders: DataFrame, depth: int) -> DataFrame:
+    """Orders and their late rate for every combination of up to ``depth`` known traits.
 
-def advise_modes(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: ShippingCosts = DEFAULT_COSTS) -> DataFrame:
-    """For each order from ``cutoff`` on, the mode with the highest expected profit, and the gain from it.
-
-    An order keeps the number of days that it was promised, whichever mode carries it. Earlier orders tell
-    how likely each mode is to miss that promise in the order's region, season, weekday and size. A faster
-    mode is advised where the loss that it averts is worth its freight. One whose schedule already breaks
-    the promise is not, however cheap.
+    Orders are first counted by all traits, so the many grouping sets multiply those counts, not the orders.
     """
-    orders = order_profiles(staging)
-    history = orders.where(F.col("timed_on") < cutoff).where(all_present("shipping_mode"))
-    offers = _offered_modes(history)
-
-    # Every shipped order also tells whether it would have kept each of the other promises.
-    trials = history.select("*", F.explode(F.array_distinct(F.map_values(offers))).alias("days"))
-    trials = trials.withColumns(
-        {"offer": _offer("shipping_mode", "days"), "missed": (F.col("actual_days") > F.col("days")).cast("int")}
+    subsets = [list(subset) for size in range(depth + 1) for subset in itertools.combinations(TRAITS, size)]
+    rates = work_table(
+        orders.groupBy(*TRAITS)
+        .agg(F.count("*").alias("orders"), F.sum("is_late").alias("late_orders"))
+        .groupingSets(subsets, *TRAITS)
+        .agg(
+            (len(TRAITS) - F.bit_count(F.grouping_id())).alias("traits"),
+            F.sum("orders").alias("orders"),
+            F.sum("late_orders").alias("late_orders"),
+            (F.sum("late_orders") / F.sum("orders")).alias("late_rate"),
+        )
     )
-    model = fit_classifier(trials, ("offer", "shipping_mode", *_CIRCUMSTANCES), "missed")
+    return rates.where(F.size(F.array_compact(F.array(*TRAITS))) == F.col("traits"))
 
-    upcoming = orders.where(F.col("ordered_on") >= cutoff).withColumnRenamed("shipping_mode", "current_mode")
-    own_days = F.try_element_at(offers, "current_mode")
-    options = upcoming.select("*", F.explode_outer(offers).alias("shipping_mode", "mode_days")).withColumn(
-        "promised_days", F.coalesce("promised_days", own_days, F.array_max(F.map_values(offers)))
-    )
-    options = model.transform(options.withColumn("offer", _offer("shipping_mode", "promised_days")))
-    freight = costs.per_day_faster * (F.coalesce(own_days, "promised_days").cast("double") - F.col("mode_days"))
-    loss = probability() * costs.late_share_of_sales * F.greatest("sales", F.lit(0.0))
-    options = options.withColumns({"risk": probability(), "expected": F.col("profit") - freight - loss})
 
-    is_current = F.col("shipping_mode") == F.col("current_mode")
-    choice = record(expected="expected", stays=is_current, mode="shipping_mode", risk="risk")
-    choices = options.groupBy("order_id", "current_mode", "promised_days").agg(
-        F.max(F.when(is_current | (F.col("mode_days") <= F.col("promised_days")), choice)).alias("best"),
-        F.max(F.when(is_current, F.struct("expected", "risk"))).alias("current"),
+def _with_parent_rate(rates: DataFrame) -> DataFrame:
+    values = F.array(*TRAITS)
+    parents = rates.select(values.alias("parent"), F.col("late_rate").alias("parent_rate"))
+    without_one = (
+        rates.select("*", F.posexplode(values).alias("left_out", "value"))
+        .where(all_present("value"))
+        .withColumn("parent", F.transform(values, lambda value, index: F.when(index != F.col("left_out"), value)))
     )
-    advice = {
-        "advised_mode": F.coalesce("best.mode", "current_mode"),
-        "current_late_risk": "current.risk",
-        "advised_late_risk": "best.risk",
-        "expected_profit": F.round("best.expected", 2),
-        "expected_gain": F.round(F.col("best.expected") - F.col("current.expected"), 2),
-    }
-    return choices.select("order_id", "promised_days", "current_mode", *named(advice))
-
-
-def _offered_modes(history: DataFrame) -> Column:
-    """A map from each mode in real use to its usual scheduled days. There are at most 1 / share of them."""
-    usual_days = F.mode("scheduled_days", deterministic=True).alias("days")
-    modes = history.groupBy("shipping_mode").agg(usual_days, F.count("*").alias("uses"))
-    offered = sorted(modes.where(F.col("uses") >= _MIN_MODE_SHARE * overall(history, F.count("*"))).collect())
-    entries = (F.lit(value) for mode in offered for value in (mode.shipping_mode, mode.days))
-    return F.create_map(*entries).cast("map<string, int>")
-
-
-def _offer(mode: str, days: str) -> Column:
-    return F.concat_ws(" within ", mode, days)
+    return lookup(without_one, parents, "parent").groupBy(*rates.columns).agg(F.max("parent_rate").alias("parent_rate"))

@@ -52,7 +52,7 @@ def order_profiles(staging: DataFrame) -> DataFrame:
         "size": F.expr("CASE WHEN lines > 10 THEN '11+' WHEN lines > 5 THEN '6-10' ELSE string(lines) END"),
         "ordered_on": F.col("ordered_at").cast("date"),
     }
-    return work_table(orders.withColumns(traits))
+    return orders.withColumns(traits)
 
 
 def late_risks(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, model_path: str | None = None) -> DataFrame:
@@ -70,7 +70,8 @@ def shipping_days(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, model_path:
 
     The estimate is in whole days, as a promise is, which also has less absolute error than the mean.
     """
-    orders = order_profiles(staging)
+    needed = ["order_id", "timed_on", "scheduled_days", "actual_days", *DELAY_TRAITS]
+    orders = work_table(order_profiles(staging).select(*needed))
     model = fit_regressor(orders.where(F.col("timed_on") < cutoff), DELAY_TRAITS, "actual_days")
     model = stored_copy(staging.sparkSession, model, model_path)
     scored = model.transform(orders.where(F.col("timed_on") >= cutoff))
@@ -79,7 +80,7 @@ def shipping_days(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, model_path:
 
 
 def _risks(staging: DataFrame, label: str, traits: tuple[str, ...], cutoff: date, model_path: str | None) -> DataFrame:
-    orders = order_profiles(staging)
+    orders = work_table(order_profiles(staging).select("order_id", "ordered_on", label, *traits))
     model = fit_classifier(orders.where(F.col("ordered_on") < cutoff), traits, label)
     model = stored_copy(staging.sparkSession, model, model_path)
     scored = model.transform(orders.where(F.col("ordered_on") >= cutoff))

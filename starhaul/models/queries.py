@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhaul.models import customers, lateness, orders
+from starhaul.models import advice, customers, lateness, orders
 from starhaul.models.demand import category_forecast
 from starhaul.models.fitting import DEFAULT_CUTOFF
 from starhaul.models.recommendations import recommend_products
@@ -43,7 +43,7 @@ def late_delivery_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_mode_advice(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The shipping mode for each new order that best trades the risk of lateness against profit."""
-    return lateness.advise_modes(open_star(spark, data_dir).staging, cutoff)
+    return advice.advise_modes(open_star(spark, data_dir).staging, cutoff)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

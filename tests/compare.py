@@ -1,7 +1,9 @@
 """Comparing a Spark result with the plain SQL statement of it."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -41,6 +43,13 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str, ordered: boo
     assert_same_rows(result.collect(), rows, ordered)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(left: Any, right: Any) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starhaul.definitions import sql_definition
 from starhaul.functions.dates import parse_day
 from starhaul.models import customers, lateness, orders, queries
+from starhaul.models.advice import advise_modes
 from starhaul.models.demand import category_forecast
 from starhaul.models.fitting import DEFAULT_CUTOFF
 from starhaul.models.recommendations import PRIOR_PURCHASES, recommend_products
@@ -86,7 +87,7 @@ def test_order_traits_use_nothing_that_is_known_only_afterwards(spark, messy_dir
 def test_orders_are_scored_without_any_history(spark):
     lines = staged(spark, {"order_id": 1, "order_date": "7/1/2024 0:00", "shipping_mode": "Never seen"})
     assert orders.late_risks(lines).collect() == [(1, 0, pytest.approx(0.5))]
-    assert [row.advised_mode for row in lateness.advise_modes(lines).collect()] == ["Never Seen"]
+    assert [row.advised_mode for row in advise_modes(lines).collect()] == ["Never Seen"]
 
 
 def test_lapse_risks(spark, data):
@@ -218,7 +219,7 @@ def test_only_the_combination_that_causes_lateness_and_its_parts_are_reported(sp
     assert found["Sea", "Fri", None].late_rate == pytest.approx(0.9, abs=0.05)
 
 
-def test_valuable_orders_are_advised_the_reliable_mode_and_cheap_ones_the_slow_one(spark):
+def test_only_valuable_orders_are_sped_up_and_none_is_slowed_past_its_promise(spark):
     def line(order, mode, day, real=None, sales=None):
         days = {"days_for_shipment_scheduled": {"Fast": 1, "Slow": 5}.get(mode), "days_for_shipping_real": real}
         return {"order_id": order, "shipping_mode": mode, "order_date": f"{day}/2024 0:00", "sales": sales, **days}
@@ -226,8 +227,9 @@ def test_valuable_orders_are_advised_the_reliable_mode_and_cheap_ones_the_slow_o
     history = [line(order, "Slow", "1/1", 4 + order % 4) for order in range(200)]
     history += [line(order, "Fast", "1/1", 1 + order % 2) for order in range(200, 400)]
     upcoming = [line(1001, "Slow", "7/1", sales=5000.0), line(1002, "Slow", "7/1", sales=5.0), line(1003, None, "7/1")]
-    advice = sorted(lateness.advise_modes(staged(spark, *history, *upcoming)).collect())
-    assert [row.advised_mode for row in advice] == ["Fast", "Slow", "Slow"]
+    upcoming.append(line(1004, "Fast", "7/1", sales=5.0))
+    advice = sorted(advise_modes(staged(spark, *history, *upcoming)).collect())
+    assert [row.advised_mode for row in advice] == ["Fast", "Slow", "Slow", "Fast"]
     assert advice[0].current_late_risk == pytest.approx(0.5, abs=0.1)
     assert advice[0].expected_gain > 0 == advice[1].expected_gain
 

@@ -1,11 +1,13 @@
 """Every job agrees with its plain SQL statement, on sample data, on messy data and on none."""
 
+import re
+
 import pytest
 
 from starhaul.analytics.views import VIEWS
 from starhaul.catalog import QUERIES
 from starhaul.definitions import has_sql_definition
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 STATED = [name for name in QUERIES if has_sql_definition(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
@@ -14,7 +16,9 @@ ORDERED = {*VIEWS, "top_regions"}
 
 @pytest.mark.parametrize("name", STATED)
 def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir, name in ORDERED)
+    result = QUERIES[name](spark, sample_dir)
+    assert_matches_sql(result, name, sample_dir, name in ORDERED)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", STATED)
