@@ -30,6 +30,7 @@ def profile_schema(raw: DataFrame) -> DataFrame:
             (F.count("is_cell") - F.count_if(F.col("text") != "")).alias("empty_count"),
         )
         .drop("index")
+        .orderBy("position")
     )
 
 

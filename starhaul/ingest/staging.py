@@ -1,6 +1,6 @@
 """Typing and validating the records of an extract."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,15 @@ def rename_headers(raw: DataFrame) -> DataFrame:
     return raw.toDF(*(staging_name(name) if name in EXTRACT_HEADERS else name for name in raw.columns))
 
 
-def to_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def to_staging(raw: DataFrame, keep: Sequence[str] = (), as_text: Collection[str] = ()) -> DataFrame:
     """Text records, whose empty fields are null, as staging rows after the columns in ``keep``.
 
-    A number that does not fit its column's type becomes null; its record is kept.
+    A number that does not fit its column's type becomes null; its record is kept. Numeric columns named in
+    ``as_text`` stay text, for instance so that zip codes keep their leading zeros.
     """
-    numbers = {name: f"{strict_cast_sql(name, STAGING_TYPES[name])} AS {name}" for name in _NUMERIC}
-    finite = {name: f"{finite_sql(name)} AS {name}" for name in _NUMERIC if STAGING_TYPES[name] == "double"}
+    kinds = {name: STAGING_TYPES[name] for name in _NUMERIC if name not in as_text}
+    numbers = {name: f"{strict_cast_sql(name, kind)} AS {name}" for name, kind in kinds.items()}
+    finite = {name: f"{finite_sql(name)} AS {name}" for name, kind in kinds.items() if kind == "double"}
     rows = rename_headers(raw)
     # In one step, a double would be parsed once for the test and again for its value.
     for step in (numbers, finite):
@@ -39,9 +41,10 @@ def to_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows
 
 
-def load_extract(source: str, store: TableStore, encoding: str = "UTF-8") -> DataFrame:
+def load_extract(source: str, store: TableStore, encoding: str = "UTF-8", as_text: Collection[str] = ()) -> DataFrame:
     """Replace the staging table with the CSV files at ``source``, and return it as stored."""
-    return store_table(store, WAREHOUSE_NAMES.staging, to_staging(read_extract(store.spark, source, encoding)))
+    rows = to_staging(read_extract(store.spark, source, encoding), as_text=as_text)
+    return store_table(store, WAREHOUSE_NAMES.staging, rows)
 
 
 def validate_records(extract_lines: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def product_sets(facts: DataFrame, min_orders: int = 5, min_support: Fraction =
     levels = [work_table(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets"))]
     baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
     growing = _extended(baskets.selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS baskets"))
-    while not growing.isEmpty():
+    while not levels[-1].isEmpty():
         partners = levels[-1].groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("partners"))
         viable = lookup(growing, partners, "prefix", "inner").selectExpr(
             "prefix", "filter(rest, item -> array_contains(partners, item)) AS rest", "baskets"

@@ -23,7 +23,7 @@ def product_ranks(
     same result for work linear in the order's size.
     """
     items = basket_items(facts)
-    # Dense numbers let a set of products be a compact bitmap.
+    # Dense numbers let a set of products be a compact bit set.
     products = work_table(running(items.select("item").distinct(), ["item"], position="node"))
     members = lookup(lookup(items, large_baskets(items, tile_items), "basket"), products, "item")
     hubs = work_table(members.where("size IS NOT NULL").select("basket", "node", "size"))
@@ -82,18 +82,18 @@ def _pass_on(scores: DataFrame, flows: DataFrame, sender: list[str], receiver: l
 
 
 def _neighbor_counts(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The distinct products that each one shares an order with, as a union of bitmaps."""
+    """The distinct products that each one shares an order with, united as bit sets of 64 products a word."""
 
-    def bitmaps(rows: DataFrame, owner: str, member: str) -> DataFrame:
-        buckets = rows.groupBy(owner, F.bitmap_bucket_number(member).alias("bucket"))
-        return buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position(member)).alias("bits"))
+    def bit_sets(rows: DataFrame, owner: str, member: str) -> DataFrame:
+        words = rows.groupBy(owner, F.expr(f"{member} div 64 AS word"))
+        return words.agg(F.expr(f"bit_or(shiftleft(1L, int({member} % 64))) AS bits"))
 
-    direct = bitmaps(links, "node", "neighbor").withColumn("holds_itself", F.lit(0))
-    through_hubs = lookup(hubs, bitmaps(hubs, "basket", "node"), "basket").withColumn("holds_itself", F.lit(1))
+    direct = bit_sets(links, "node", "neighbor").withColumn("holds_itself", F.lit(0))
+    through_hubs = lookup(hubs, bit_sets(hubs, "basket", "node"), "basket").withColumn("holds_itself", F.lit(1))
     return (
         direct.unionByName(through_hubs.select(*direct.columns))
-        .groupBy("node", "bucket")
-        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("reached"), F.max("holds_itself").alias("holds_itself"))
+        .groupBy("node", "word")
+        .agg(F.bit_count(F.bit_or("bits")).alias("reached"), F.max("holds_itself").alias("holds_itself"))
         .groupBy("node")
         .agg((F.sum("reached") - F.max("holds_itself")).alias("neighbors"))
     )

@@ -1,82 +1,67 @@
 """Keeping stored tables current from batches of changes, instead of reloading them."""
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import named
+from starhaul.functions.columns import named, overall
 from starhaul.functions.dates import month_of, parse_day
 from starhaul.operators.changes import CHANGE_COLUMNS, LINE_ID, apply_changes, is_live, latest_changes
 from starhaul.operators.joins import lookup, without_ids
+from starhaul.plans.versions import VersionMerge, forget_versions, id_range
 from starhaul.schema import WAREHOUSE_NAMES
-from starhaul.session import checkpoint, run_together, work_table
-from starhaul.sources.tables import store_table
-from starhaul.sources.warehouse import Draft, Partitions, Warehouse
+from starhaul.session import checkpoint, run_together
+from starhaul.sources.warehouse import Partitions, Warehouse
 
 log = logging.getLogger(__name__)
 
 MONTHLY_FACTS = "fact_lines"
-_FACT_VERSIONS = "fact_line_versions"
 
-IDS_PER_RANGE = 2**24
-MAX_RANGES = 4096
+_FACT_VERSIONS = "fact_line_versions"
+_STAGING = WAREHOUSE_NAMES.staging
+_STAGING_VERSIONS = "staging_versions"
+_STAGING_LAYOUT = "_id_range"
 
 
-def id_range(column: str) -> Column:
-    """The partition of an id. Ids rise with time, so a batch of recent changes touches few partitions."""
-    return F.expr(f"int(pmod({column} div {IDS_PER_RANGE}, {MAX_RANGES})) AS id_range")
+def store_mergeable_staging(staging: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the staging table, laid out by line id so that a merge need not rewrite all of it."""
+    draft = warehouse.draft()
+    draft.replace(_STAGING, _with_layout(staging), partition_by=_STAGING_LAYOUT)
+    forget_versions(draft, _STAGING_VERSIONS)
+    draft.publish()
 
 
 def merge_into_staging(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply changes to the stored staging table, and return it. Until then the old one stays readable."""
-    merged = apply_changes(warehouse.read(WAREHOUSE_NAMES.staging), changes)
-    return store_table(warehouse, WAREHOUSE_NAMES.staging, merged)
-
-
-@dataclass(frozen=True)
-class VersionMerge:
-    """What a batch does to a table that holds the deciding change of every line.
+    """Apply changes to the stored staging table, and return it. Until then the old one stays readable.
 
-    Deletions stay in that table, so that an older change which arrives later cannot revive its line.
-    ``winners`` are the changes that now decide, and ``losers`` the stored ones that they replace.
+    Changes older than those of earlier merges are ignored, and only the id ranges with newer ones are
+    rewritten. The first merge after a full load lays the table out for that.
     """
-
-    draft: Draft
-    table: str
-    touched: Partitions
-    stored: DataFrame
-    winners: DataFrame
-
-    @classmethod
-    def plan(cls, draft: Draft, table: str, changes: DataFrame) -> "VersionMerge":
-        """Compare ``changes`` with the partitions of ``table`` that they fall into."""
-        changes = changes.select("*", id_range(LINE_ID))
-        touched = Partitions.of(changes, "id_range")
-        stored = draft.read_or_empty(table, changes, touched)
-        rank = F.struct("changed_at", "change_id")
-        rivals = latest_changes(changes).join(stored.select(LINE_ID, rank.alias("stored_rank")), LINE_ID, "left")
-        winners = rivals.where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
-        return cls(draft, table, touched, stored, work_table(winners.select(*changes.columns)))
-
-    @property
-    def losers(self) -> DataFrame:
-        """The stored changes that no longer decide."""
-        return self.stored.join(self.winners, LINE_ID, "left_semi")
-
-    def store(self) -> None:
-        """Write the touched partitions into the draft."""
-        rows = self.winners.unionByName(self.stored.join(self.winners, LINE_ID, "left_anti"))
-        self.draft.replace_partitions(self.table, rows, self.touched)
+    draft = warehouse.draft()
+    is_laid_out = draft.is_partitioned_by(_STAGING, _STAGING_LAYOUT)
+    if not is_laid_out:
+        forget_versions(draft, _STAGING_VERSIONS)
+    versions = VersionMerge.plan(draft, _STAGING_VERSIONS, changes.select(*CHANGE_COLUMNS))
+    touched = Partitions.of(_with_layout(versions.winners), _STAGING_LAYOUT) if is_laid_out else None
+    rows = _with_layout(apply_changes(draft.read(_STAGING, touched), versions.winning(changes)))
+
+    def store_rows() -> None:
+        if touched:
+            draft.replace_partitions(_STAGING, rows, touched)
+        else:
+            draft.replace(_STAGING, rows, partition_by=_STAGING_LAYOUT)
+
+    run_together(draft.spark, [versions.store, store_rows])
+    draft.publish()
+    return draft.read(_STAGING)
 
 
 def load_monthly_facts(staging: DataFrame, warehouse: Warehouse) -> None:
     """Start a fact table with line ids and a folder per order month, to which no batch is applied yet."""
     draft = warehouse.draft()
     draft.replace(MONTHLY_FACTS, _monthly_facts(staging), partition_by="order_month")
-    if draft.has(_FACT_VERSIONS):
-        draft.replace(_FACT_VERSIONS, draft.read(_FACT_VERSIONS).limit(0), partition_by="id_range")
+    forget_versions(draft, _FACT_VERSIONS)
     draft.mark(MONTHLY_FACTS, [])
     draft.publish()
 
@@ -96,9 +81,10 @@ def apply_fact_batch(changes: DataFrame, warehouse: Warehouse, batch_name: str)
 
     versions = VersionMerge.plan(draft, _FACT_VERSIONS, changes.select(*CHANGE_COLUMNS))
     changed_ids = versions.winners.select(LINE_ID)
-    deciding = latest_changes(changes).join(versions.winners, [LINE_ID, "change_id"], "left_semi")
-    added = checkpoint(_monthly_facts(deciding.where(is_live())))
-    removed = lookup(facts.select(LINE_ID, "order_month"), changed_ids, LINE_ID, "left_semi")
+    added = checkpoint(_monthly_facts(latest_changes(versions.winning(changes)).where(is_live())))
+    # The scan skips every file whose ids are all older than the batch's.
+    recent = facts.where(F.col(LINE_ID) >= overall(changed_ids, F.min(LINE_ID)))
+    removed = lookup(recent.select(LINE_ID, "order_month"), changed_ids, LINE_ID, "left_semi")
     months = Partitions.of(removed.unionByName(added.select(*removed.columns)), "order_month")
 
     rows = without_ids(draft.read(MONTHLY_FACTS, months), changed_ids).unionByName(added)
@@ -109,6 +95,10 @@ def apply_fact_batch(changes: DataFrame, warehouse: Warehouse, batch_name: str)
     return True
 
 
+def _with_layout(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(_STAGING_LAYOUT, id_range(LINE_ID))
+
+
 def _monthly_facts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("order_date", parse_day("order_date")).select(
         LINE_ID,

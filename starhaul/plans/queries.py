@@ -69,7 +69,7 @@ def staging_merge_changes(spark: SparkSession, data_dir: str, target: str | None
     """Merge inserts, updates and deletions into stored staging, which is loaded first if there is none."""
     warehouse = Warehouse(spark, target)
     if not warehouse.current().has(WAREHOUSE_NAMES.staging):
-        warehouse.replace(WAREHOUSE_NAMES.staging, open_star(spark, data_dir).staging)
+        incremental.store_mergeable_staging(open_star(spark, data_dir).staging, warehouse)
     return incremental.merge_into_staging(DataFolder(spark, data_dir).read("line_changes"), warehouse)
 
 

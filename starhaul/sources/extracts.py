@@ -9,7 +9,8 @@ from starhaul.functions.fields import CSV_OPTIONS, is_blank
 from starhaul.schema import EXTRACT_HEADERS
 from starhaul.session import on_all_cores
 
-LINES_PER_PART = 250_000
+MIN_LINES_PER_PART = 2_500
+MAX_LINES_PER_PART = 250_000
 
 _INVISIBLE = "".join(map(chr, range(ord(" ") + 1)))
 _RAW_SCHEMA = ", ".join(f"`{header}` string" for header in EXTRACT_HEADERS)
@@ -67,17 +68,17 @@ def restore_files(extract_lines: DataFrame, folder: str, subfolders: Sequence[st
     A long file becomes several parts, each with the header, so that many tasks can write it.
     ``subfolders`` names columns by which the output is divided first.
     """
+    per_core = extract_lines.count() // extract_lines.sparkSession.sparkContext.defaultParallelism
+    part_lines = min(max(per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     part = [*subfolders, "file", "part"]
     lines = extract_lines.withColumns(
-        {"file": F.concat(F.lit("x"), F.hex("file_name")), "part": F.expr(f"line_no div {LINES_PER_PART}")}
+        {"file": F.concat(F.lit("x"), F.hex("file_name")), "part": F.expr(f"line_no div {part_lines}")}
     )
     headers = lines.select(*part).distinct()
     headers = headers.withColumns({"line_no": F.lit(1), "line_text": F.lit(",".join(EXTRACT_HEADERS))})
-    # Spark's CSV reader would take a record of only tabs for a blank line, unless it is in quotes.
-    text = F.col("line_text")
-    protected = F.when(F.btrim(text, F.lit(_INVISIBLE)) == "", F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
+    records = _records(lines).withColumn("line_text", _kept_visible(F.col("line_text")))
     (
-        headers.unionByName(_records(lines).withColumn("line_text", protected).select(*headers.columns))
+        headers.unionByName(records.select(*headers.columns))
         .repartition(*part)
         .sortWithinPartitions(*part, "line_no")
         .drop("line_no")
@@ -86,6 +87,11 @@ def restore_files(extract_lines: DataFrame, folder: str, subfolders: Sequence[st
     )
 
 
+def _kept_visible(line: Column) -> Column:
+    """Quotes a record of only tabs or control characters, which the CSV reader would skip as blank."""
+    return F.when(F.btrim(line, F.lit(_INVISIBLE)) == "", F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line)
+
+
 def _records(extract_lines: DataFrame) -> DataFrame:
     return extract_lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
 

@@ -34,7 +34,7 @@ class Folder:
         if not self.exists(name):
             return []
         found = (status.getPath().getName() for status in self._system.listStatus(self._locate(name)))
-        return sorted(child for child in found if not child.startswith(("_", ".")))
+        return sorted(child for child in found if "=" in child or not child.startswith(("_", ".")))
 
     def size(self, name: str) -> int:
         """The bytes in all files at or below ``name``."""

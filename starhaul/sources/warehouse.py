@@ -72,6 +72,10 @@ class Release:
         """Whether there is a table called ``name``."""
         return name in self._tables
 
+    def is_partitioned_by(self, name: str, column: str) -> bool:
+        """Whether all files of a table lie in folders per value of ``column``."""
+        return all(path.rpartition("/")[2].startswith(f"{column}=") for path in self.folders(name))
+
     def folders(self, name: str, only: Partitions | None = None) -> list[str]:
         """The paths that hold a table, for tools that read Parquet directly."""
         if not self.has(name):
@@ -79,14 +83,14 @@ class Release:
         return [self._folder.path(part) for part in self._tables[name].folders if not only or only.holds(part)]
 
     def read(self, name: str, only: Partitions | None = None) -> DataFrame:
-        """A table, or some of its partitions."""
+        """A table, or some of its partitions. A column named ``_<something>`` only serves the layout."""
         paths = self.folders(name, only)
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
         if paths:
             reader = reader.option("basePath", self._folder.path(table.folders[0].partition("/")[0]))
-        return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
+        return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names if column[0] != "_"))
 
     def read_or_empty(self, name: str, like: DataFrame, only: Partitions | None = None) -> DataFrame:
         """:meth:`read`, or no rows with the columns of ``like`` before the table's first write."""
@@ -119,7 +123,7 @@ class Draft(Release):
         self._record(name, rows.schema, kept + self._write(name, rows, partitions.column))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without partitions."""
+        """Add ``rows`` to a table without partitions, as one more folder. Replace it by itself to compact it."""
         self._record(name, rows.schema, self._current_folders(name) + self._write(name, rows))
 
     def split(self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]) -> None:

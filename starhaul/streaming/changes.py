@@ -10,7 +10,7 @@ from starhaul.functions.columns import all_present, named, union_all
 from starhaul.functions.dates import hour_of, parse_day
 from starhaul.functions.money import amount, cents_or_zero
 from starhaul.operators.changes import CHANGE_COLUMNS, is_live
-from starhaul.plans.incremental import VersionMerge, id_range
+from starhaul.plans.versions import VersionMerge, id_range
 from starhaul.quality.rules import BUSINESS_RULES
 from starhaul.session import checkpoint, run_together
 from starhaul.sources.warehouse import Draft, Partitions, Warehouse

@@ -7,13 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from starhaul.functions.columns import all_present
 from starhaul.operators.changes import CHANGE_COLUMNS, LINE_ID
 from starhaul.operators.joins import lookup
-from starhaul.plans.incremental import id_range
+from starhaul.plans.versions import id_range
 from starhaul.sources.warehouse import Draft, Partitions, Warehouse
 from starhaul.streaming.runtime import warehouse_writer
 
 DEADLINES = "line_deadlines"
 GRACE_DAYS = 1
 
+# Longer schedules would overflow a timestamp, and one such line would stop the stream for good.
+_MAX_DAYS = 700_000
+
 _MILESTONES = "line_milestones"
 _CLOCK = "line_deadlines:clock"
 
@@ -57,7 +60,8 @@ def _update_deadlines(draft: Draft, batch: DataFrame) -> None:
 
 def _deadlines(milestones: DataFrame, clock: Column) -> DataFrame:
     scheduled = F.min_by("days_for_shipment_scheduled", F.struct("changed_at", "change_id"))
-    due_at = F.min("changed_at") + F.make_dt_interval(scheduled + GRACE_DAYS)
+    days = F.when(scheduled > _MAX_DAYS, _MAX_DAYS).when(scheduled < -_MAX_DAYS, -_MAX_DAYS).otherwise(scheduled)
+    due_at = F.min("changed_at") + F.make_dt_interval(days + GRACE_DAYS)
     placed = milestones.where("op = 'I'").groupBy(LINE_ID)
     placed = placed.agg(F.min("changed_at").alias("placed_at"), due_at.alias("due_at")).where(all_present("due_at"))
     return (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhaul.plans import incremental, queries
+from starhaul.plans.versions import IDS_PER_RANGE
 from starhaul.sources.warehouse import Draft
 from tests.builders import change, feed, staged
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -75,6 +76,28 @@ def test_a_stopped_merge_leaves_staging_readable(spark, warehouse):
     assert_same_rows(warehouse.read("staging").collect(), lines.collect())
 
 
+def test_later_merges_rewrite_only_the_id_ranges_with_changes(spark, warehouse):
+    old, recent = 1, IDS_PER_RANGE + 1
+    lines = staged(spark, *({"order_item_id": line} for line in (old, recent, None)))
+    warehouse.replace("staging", lines)
+    incremental.merge_into_staging(feed(spark, change(1, "U", recent, 0, sales=1.0)), warehouse)
+    before = set(warehouse.current().folders("staging"))
+    merged = incremental.merge_into_staging(feed(spark, change(2, "U", recent, 1, sales=2.0)), warehouse)
+
+    assert [Path(folder).name for folder in before - set(warehouse.current().folders("staging"))] == ["_id_range=1"]
+    assert merged.columns == lines.columns
+    assert_same_rows(merged.select("order_item_id", "sales").collect(), [(old, None), (recent, 2), (None, None)])
+
+
+def test_a_stale_change_does_not_undo_an_earlier_merge_until_staging_is_reloaded(spark, warehouse):
+    lines, stale = staged(spark, {"order_item_id": 1}), feed(spark, change(2, "U", 1, 0, sales=1.0))
+    warehouse.replace("staging", lines)
+    incremental.merge_into_staging(feed(spark, change(1, "U", 1, 5, sales=2.0)), warehouse)
+    assert incremental.merge_into_staging(stale, warehouse).first().sales == 2
+    warehouse.replace("staging", lines)
+    assert incremental.merge_into_staging(stale, warehouse).first().sales == 1
+
+
 def test_merging_a_feed_again_alters_nothing(spark, messy_dir, warehouse):
     for _ in range(2):
         merged = queries.staging_merge_changes(spark, messy_dir, warehouse.folder.root)

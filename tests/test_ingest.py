@@ -100,7 +100,7 @@ def test_any_text_survives_the_trip_through_files_and_through_the_archive(spark,
     expected = [[record.get(name) for name in STAGING_COLUMNS] for record in records]
     lines = table(spark, "extract_lines", archive({"a.csv": [extract_line(**record) for record in records]}))
 
-    monkeypatch.setattr(extracts, "LINES_PER_PART", 100)
+    monkeypatch.setattr(extracts, "MAX_LINES_PER_PART", 100)
     extracts.restore_files(lines, str(tmp_path / "files"))
     parts = sorted((tmp_path / "files").rglob("part-*"))
     assert [part.read_text(encoding="utf-8").partition("\n")[0] for part in parts] == [HEADER] * 4
@@ -121,6 +121,13 @@ def test_a_load_keeps_faulty_records_and_replaces_the_table(tmp_path, warehouse)
     )
 
 
+def test_zip_codes_can_keep_their_leading_zeros(tmp_path, warehouse):
+    source = tmp_path / "orders.csv"
+    source.write_text(f"{HEADER}\n{extract_line(customer_zipcode='00725', order_zipcode='00725')}\n")
+    row = load_extract(str(source), warehouse, as_text=["customer_zipcode"]).first()
+    assert (row.customer_zipcode, row.order_zipcode) == ("00725", 725)
+
+
 def test_a_file_with_other_headers_stops_the_load(tmp_path, warehouse):
     source = tmp_path / "orders.csv"
     source.write_text(f"{csv_line(EXTRACT_HEADERS[::-1])}\n{extract_line(**SOUND)}\n")
@@ -152,7 +159,7 @@ def test_one_odd_value_decides_a_column_type(spark):
         "a string, b string, c string, d string, e string",
         [("01", "1", "1", "1", None), ("-2", "3000000000", "1" * 20, "1 ", ""), (None, "2", "2", "2.5", None)],
     )
-    assert sorted(profile_schema(raw.toDF("a.b", "b", "c", "d", "e")).collect()) == [
+    assert profile_schema(raw.toDF("a.b", "b", "c", "d", "e")).collect() == [
         (1, "a.b", "int", 3, 1),
         (2, "b", "bigint", 3, 0),
         (3, "c", "double", 3, 0),

@@ -151,6 +151,13 @@ def test_lines_fall_due_as_time_passes_and_late_news_corrects_the_list(stream, w
     assert listed() == [(2, at(3 * DAY)), (3, None)]
 
 
+def test_an_absurd_schedule_does_not_stop_the_stream(stream, warehouse):
+    schedules = [2**31 - 1, -(2**31), None]
+    inserts = [change(line, "I", line, 0, days_for_shipment_scheduled=days) for line, days in enumerate(schedules)]
+    stream(overdue.watch_deadlines)(*inserts)
+    assert [row.order_item_id for row in overdue.overdue_lines(warehouse).collect()] == [1]
+
+
 def test_a_late_insert_unites_sessions_across_weeks_and_leaves_older_weeks_alone(stream, warehouse):
     def insert(change_id, minute, order):
         return change(change_id, "I", change_id, minute, customer_id=1, order_id=order, sales=1.0)
