@@ -57,7 +57,8 @@ class VersionMerge:
 
     def winning(self, changes: DataFrame) -> DataFrame:
         """The rows of ``changes`` that are winners, with all their columns and any repeats."""
-        return lookup(changes, self.winners.select("change_id"), "change_id", "left_semi")
+        identity = [LINE_ID, "change_id"]
+        return lookup(changes, self.winners.select(*identity), identity, "left_semi")
 
     def store(self) -> None:
         """Write the touched partitions into the draft."""

@@ -55,6 +55,7 @@ class Partitions:
 class _Table:
     schema: dict[str, Any]
     folders: list[str]
+    partition_by: str | None
 
 
 class Release:
@@ -73,8 +74,8 @@ class Release:
         return name in self._tables
 
     def is_partitioned_by(self, name: str, column: str) -> bool:
-        """Whether all files of a table lie in folders per value of ``column``."""
-        return all(path.rpartition("/")[2].startswith(f"{column}=") for path in self.folders(name))
+        """Whether there is a table called ``name`` with a folder per value of ``column``."""
+        return self.has(name) and self._tables[name].partition_by == column
 
     def folders(self, name: str, only: Partitions | None = None) -> list[str]:
         """The paths that hold a table, for tools that read Parquet directly."""
@@ -83,14 +84,14 @@ class Release:
         return [self._folder.path(part) for part in self._tables[name].folders if not only or only.holds(part)]
 
     def read(self, name: str, only: Partitions | None = None) -> DataFrame:
-        """A table, or some of its partitions. A column named ``_<something>`` only serves the layout."""
+        """A table, or some of its partitions."""
         paths = self.folders(name, only)
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
         if paths:
             reader = reader.option("basePath", self._folder.path(table.folders[0].partition("/")[0]))
-        return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names if column[0] != "_"))
+        return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
 
     def read_or_empty(self, name: str, like: DataFrame, only: Partitions | None = None) -> DataFrame:
         """:meth:`read`, or no rows with the columns of ``like`` before the table's first write."""
@@ -114,13 +115,16 @@ class Draft(Release):
             self.written.add(name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole table, optionally with one folder per value of a column."""
-        self._record(name, rows.schema, self._write(name, rows, partition_by))
+        """Make ``rows`` the whole table, optionally with one folder per value of a column.
+
+        A partition column whose name starts with an underscore only serves the layout and is not read back.
+        """
+        self._record(name, rows.schema, self._write(name, rows, partition_by), partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> None:
         """Put ``rows`` in the place of some partitions. The others keep their files."""
         kept = [part for part in self._current_folders(name) if not partitions.holds(part)]
-        self._record(name, rows.schema, kept + self._write(name, rows, partitions.column))
+        self._record(name, rows.schema, kept + self._write(name, rows, partitions.column), partitions.column)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table without partitions, as one more folder. Replace it by itself to compact it."""
@@ -167,8 +171,9 @@ class Draft(Release):
         rows.write.parquet(self._folder.path(target), partitionBy=partition_by)
         return [f"{target}/{part}" for part in self._folder.children(target)] if partition_by else [target]
 
-    def _record(self, name: str, schema: StructType, folders: list[str]) -> None:
-        table = _Table(schema.jsonValue(), folders)
+    def _record(self, name: str, schema: StructType, folders: list[str], partition_by: str | None = None) -> None:
+        shown = [field for field in schema if not (field.name == partition_by and field.name.startswith("_"))]
+        table = _Table(StructType(shown).jsonValue(), folders, partition_by)
         if self._run and not self._folder.create_json(f"{self._run}/{name}.json", asdict(table)):
             raise FileExistsError(f"{self._folder.path(self._run)} has already stored {name}")
         self._tables[name] = table

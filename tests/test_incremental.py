@@ -98,6 +98,13 @@ def test_a_stale_change_does_not_undo_an_earlier_merge_until_staging_is_reloaded
     assert incremental.merge_into_staging(stale, warehouse).first().sales == 1
 
 
+def test_a_merge_keeps_zip_codes_that_are_stored_as_text(spark, warehouse):
+    lines = staged(spark, *({"order_item_id": line} for line in (1, 2, IDS_PER_RANGE)))
+    incremental.store_mergeable_staging(lines.withColumn("order_zipcode", F.lit("00725-1234")), warehouse)
+    merged = incremental.merge_into_staging(feed(spark, change(1, "U", 1, 0, order_zipcode=9)), warehouse)
+    assert sorted(row.order_zipcode for row in merged.collect()) == ["00725-1234", "00725-1234", "9"]
+
+
 def test_merging_a_feed_again_alters_nothing(spark, messy_dir, warehouse):
     for _ in range(2):
         merged = queries.staging_merge_changes(spark, messy_dir, warehouse.folder.root)

@@ -81,6 +81,19 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, warehouse):
     assert [Path(path).name for path in before & set(warehouse.current().folders("rows"))] == ["month=2024-01-01"]
 
 
+def test_only_a_partition_column_is_hidden_by_its_underscore(spark, warehouse):
+    warehouse.replace("rows", spark.range(1).selectExpr("id AS _c0", "id AS _part"), partition_by="_part")
+    assert warehouse.read("rows").columns == ["_c0"]
+
+
+def test_an_empty_table_remembers_how_it_is_partitioned(spark, warehouse):
+    draft = warehouse.draft()
+    rows = spark.range(0).selectExpr("id", "id AS part")
+    draft.replace("parted", rows, partition_by="part")
+    draft.split(rows, F.lit("plain"), {"plain": ["id"]})
+    assert draft.is_partitioned_by("parted", "part") and not draft.is_partitioned_by("plain", "part")
+
+
 def test_split_sends_each_row_to_one_table(spark, warehouse):
     draft = warehouse.draft()
     rows = spark.range(5).withColumn("note", F.lit("x"))
