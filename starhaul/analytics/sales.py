@@ -3,13 +3,15 @@
 The windows here run over totals per day or month, so a partition is no longer than the calendar.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, overall, union_all
 from starhaul.functions.dates import dated_lines, month_number, month_of
 from starhaul.functions.money import amount, cents, total_cents, whole_cents
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup_each
 from starhaul.sources.tables import Star
 
 CUBE_LABELS = ("year", "market", "segment", "shipping_mode")
@@ -26,11 +28,12 @@ def cube(star: Star) -> DataFrame:
         "market": (star.regions, "region_id"),
         "shipping_mode": (star.shipping, "shipping_id"),
     }
-    facts = star.facts.select("order_id", "sales", "profit", *(key for _, key in dimensions.values()))
-    copies = F.lit(1.0)
-    for label, (dimension, key) in dimensions.items():
-        facts = lookup(facts, dimension.groupBy(key, label).agg(F.count("*").alias(f"{label}_copies")), key, "inner")
-        copies *= F.col(f"{label}_copies")
+    members = {
+        key: table.groupBy(key, label).agg(F.count("*").alias(f"{label}_copies"))
+        for label, (table, key) in dimensions.items()
+    }
+    facts = lookup_each(star.facts.select("order_id", "sales", "profit", *members), members, "inner")
+    copies = math.prod(F.col(f"{label}_copies").cast("double") for label in dimensions)
     parts = facts.groupBy(*CUBE_LABELS, "order_id").agg(
         F.sum(cents("sales") * copies).alias("sales"), F.sum(cents("profit") * copies).alias("profit")
     )

@@ -6,7 +6,6 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,13 @@ log = logging.getLogger(__name__)
 DATABASE = "database"
 SHOWN_ROWS = 100
 
+_OUTPUT_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"ignoreNullFields": False},
+}
+
+_LINE_JOBS = {"facts": lines.append_facts, "sales": lines.maintain_sales_summary}
 _FEED_JOBS = {
     "lines": changes.maintain_lines,
     "regions": changes.maintain_regions,
@@ -139,11 +145,10 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a live table current from the files that land in a folder."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    line_jobs = {"facts": partial(lines.append_facts, star=Star(warehouse)), "sales": lines.maintain_sales_summary}
     if arguments.job == "staging":
         job, stream = lines.append_staging, watch_extracts(spark, arguments.landing)
-    elif arguments.job in line_jobs:
-        job, stream = line_jobs[arguments.job], watch_parquet(spark, arguments.landing, STAGING_SCHEMA)
+    elif arguments.job in _LINE_JOBS:
+        job, stream = _LINE_JOBS[arguments.job], watch_parquet(spark, arguments.landing, STAGING_SCHEMA)
     else:
         job, stream = _FEED_JOBS[arguments.job], watch_parquet(spark, arguments.landing, TABLE_SCHEMAS["line_changes"])
     writer = job(stream, warehouse)
@@ -190,7 +195,7 @@ def _show(rows: DataFrame) -> None:
 
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
-        rows.write.save(arguments.output, arguments.format, header=True)
+        rows.write.save(arguments.output, arguments.format, **_OUTPUT_OPTIONS[arguments.format])
     else:
         _show(rows)
 
@@ -208,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("warehouse", help="a warehouse folder")
     strict.add_argument("--strict", action="store_true", help="fail if any check finds a fault")
     output.add_argument("--output", help="write all rows to this new folder instead of showing the first")
-    output.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    output.add_argument("--format", default="parquet", choices=_OUTPUT_OPTIONS)
 
     parser = argparse.ArgumentParser(prog="starhaul", description="An order warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -228,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_views, warehouse).add_argument("--schema", default="analytics")
     command(_dashboard, target, output)
     stream = command(_stream, warehouse)
-    stream.add_argument("job", choices=["staging", "facts", "sales", *_FEED_JOBS])
+    stream.add_argument("job", choices=["staging", *_LINE_JOBS, *_FEED_JOBS])
     stream.add_argument("landing", help="CSV for staging, Parquet lines for facts and sales, else Parquet changes")
     stream.add_argument("--every", help="keep running, with this long between batches, such as '1 minute'")
     run = command(_run, output)

@@ -13,9 +13,11 @@ NUMBER_KINDS = ("int", "bigint", "double")
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-# Possessive loops keep the regex engine from recursing, however long a field is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
+# Only a quote at the start of a field opens a quoted part. Possessive loops keep the regex engine from
+# recursing, however long a field is.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD_AND_COMMA = f"({_FIELD}),"
 
 
 def narrowest_kind(column: str) -> Column:
@@ -63,4 +65,4 @@ def split_fields(csv_record: ColumnOrName) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, overall, union_all
 from starhaul.operators.cooccurrence import frequent_pairs
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup, lookup_each
 from starhaul.session import work_table
 
 
@@ -23,8 +23,7 @@ def product_pairs(facts: DataFrame, min_orders: int = 3) -> DataFrame:
     items = basket_items(facts)
     common = _common_items(items, min_orders)
     pairs = frequent_pairs(lookup(items, common, "item", "left_semi"), min_orders)
-    for side in "ab":
-        pairs = lookup(pairs, common.toDF(f"item_{side}", f"orders_{side}"), f"item_{side}")
+    pairs = lookup_each(pairs, {f"item_{side}": common.toDF(f"item_{side}", f"orders_{side}") for side in "ab"})
     return pairs.withColumn("orders", overall(items, F.count_distinct("basket"))).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",

@@ -33,9 +33,9 @@ def latest_changes(changes: DataFrame, per: Sequence[str] = (LINE_ID,)) -> DataF
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """``lines`` with all rows of each changed id replaced by its deciding change, or removed by it."""
     # The table keeps its own types, for instance where it holds zip codes as text.
-    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in lines.dtypes)
+    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in lines.dtypes if name in changes.columns)
     changed = latest_changes(changes).where(is_live()).selectExpr(*typed)
-    return without_ids(lines, changes.select(LINE_ID)).unionByName(changed)
+    return without_ids(lines, changes.select(LINE_ID)).unionByName(changed, allowMissingColumns=True)
 
 
 def arrival_period(changes: DataFrame, periods: int) -> Column:

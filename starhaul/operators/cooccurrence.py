@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup, lookup_each
 from starhaul.session import work_table
 
 TILE_ITEMS = 64
@@ -31,8 +31,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = TILE_IT
 
     counts = tile_pairs(_tiles(items.where(~held_back), large, tile_items))
     memberships = items.where(held_back).groupBy("item").agg(F.collect_list("basket"))
-    for side in "ab":
-        counts = lookup(counts, memberships.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
+    counts = lookup_each(counts, {f"item_{side}": memberships.toDF(f"item_{side}", f"held_{side}") for side in "ab"})
     extra = "if(held_a IS NULL OR held_b IS NULL, 0, size(array_intersect(held_a, held_b)))"
     return counts.selectExpr("item_a", "item_b", f"baskets + {extra} AS baskets").where(F.col("baskets") >= min_baskets)
 

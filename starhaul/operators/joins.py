@@ -1,6 +1,6 @@
 """Equi-joins from a large, possibly skewed table to a table keyed by the join columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark's own skew handling cannot replace this: it leaves a join alone when the table comes straight from
     an aggregate on the same key, as a deduplicated dimension does.
     """
+    return lookup_each(rows, {on if isinstance(on, str) else tuple(on): table}, how)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "left") -> DataFrame:
+    """:func:`lookup` in several tables, given by their join columns, which ``rows`` must all have.
+
+    Hot keys are found in ``rows`` themselves, so no join is run again to prepare the next.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or filters its left side, so it cannot be a {how!r} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    table = _measured(table)
-    if _fits_broadcast(table):
-        return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how)
+    joined = rows
+    for on, table in tables.items():
+        keys, table = [on] if isinstance(on, str) else list(on), _measured(table)
+        if _fits_broadcast(table):
+            joined = joined.join(table, keys, how)
+        else:
+            joined = _salted_join(joined, table, keys, how, _hot_buckets(rows, keys))
+    return joined
 
 
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -53,7 +64,7 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     block = F.expr(f"pmod({key} div {IDS_PER_BLOCK}, {MAX_BLOCKS})")
     blocks = F.broadcast(ids.select(block.alias("_block")).distinct())
     far, near = (rows.join(blocks, block == F.col("_block"), how) for how in ("left_anti", "left_semi"))
-    return far.unionByName(_salted_join(near, ids, [key], "left_anti"))
+    return far.unionByName(_salted_join(near, ids, [key], "left_anti", _hot_buckets(near, [key])))
 
 
 def _broadcast_limit(table: DataFrame) -> int:
@@ -73,24 +84,25 @@ def _measured(table: DataFrame) -> DataFrame:
     return table if _fits_broadcast(table) or _broadcast_limit(table) < 0 else work_table(table)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # Hashing the text of the keys puts an int and a bigint of equal value in the same bucket.
-    bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(KEY_BUCKETS))
-    hot = F.broadcast(_hot_buckets(rows, bucket))
-    salts = F.coalesce("_salts", F.lit(1))
+def _bucket(keys: list[str]) -> Column:
+    """Hashing the text of the keys puts an int and a bigint of equal value in the same bucket."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(KEY_BUCKETS))
 
+
+def _hot_buckets(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The buckets that need several salts, with their number. There are fewer than ``MAX_SALTS`` of them."""
+    all_salts = min(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    counts = rows.groupBy(_bucket(keys).alias("_bucket")).count()
+    salts = F.ceil(all_salts * F.col("count") / overall(counts, F.sum("count"))).cast("int")
+    return F.broadcast(checkpoint(counts.select("_bucket", salts.alias("_salts")).where("_salts > 1")))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, bucket == F.col("_bucket"), "left").select(*side.columns, salt.alias("_salt"))
+        return side.join(hot, _bucket(keys) == F.col("_bucket"), "left").select(*side.columns, salt.alias("_salt"))
 
+    salts = F.coalesce("_salts", F.lit(1))
     # The partition spreads even identical rows, and a retried task salts its rows the same way again.
     spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
-    """The buckets that need several salts, with their number. There are fewer than ``MAX_SALTS`` of them."""
-    all_salts = min(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    counts = rows.groupBy(bucket.alias("_bucket")).count()
-    salts = F.ceil(all_salts * F.col("count") / overall(counts, F.sum("count"))).cast("int")
-    return checkpoint(counts.select("_bucket", salts.alias("_salts")).where("_salts > 1"))

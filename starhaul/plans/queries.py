@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhaul.functions.money import total
 from starhaul.operators.changes import arrival_period
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup_each
 from starhaul.plans import incremental
 from starhaul.plans.refresh import prepare_dimensions, refresh, refresh_database, refresh_from_extract
 from starhaul.schema import WAREHOUSE_NAMES
@@ -38,7 +38,7 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str, target: str | N
 
     star = Star(warehouse.current())
     facts = star.facts.select("region_id", "shipping_id", "customer_id", "sales")
-    described = lookup(lookup(facts, star.regions, "region_id"), star.shipping, "shipping_id")
+    described = lookup_each(facts, {"region_id": star.regions, "shipping_id": star.shipping})
     return described.groupBy("market", "region", "shipping_mode", "delivery_status").agg(
         F.count("*").alias("lines"),
         total("sales").alias("revenue"),
@@ -83,7 +83,7 @@ def fact_incremental_refresh(
     changes = DataFolder(spark, data_dir).read("line_changes")
     period = arrival_period(changes, batches)
     # A batch is named after its content, so one that has grown since an earlier run counts as new.
-    name = F.format_string("%d changes up to %d", F.count("*"), F.max("change_id"))
+    name = F.format_string("%d changes, checksum %x", F.count("*"), F.sum(F.hash("change_id")))
     for number, batch_name in sorted(changes.groupBy(period).agg(name).collect()):
         incremental.apply_fact_batch(changes.where(period == number), warehouse, batch_name)
     return warehouse.read(incremental.MONTHLY_FACTS)

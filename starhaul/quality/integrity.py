@@ -10,7 +10,7 @@ from starhaul.functions.columns import all_present, index_rows, named, union_all
 from starhaul.functions.money import cents
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.tables import Star
-from starhaul.star.dimensions import DIMENSIONS
+from starhaul.star.dimensions import rebuild
 
 _VIEW_OF_KEY = {
     "customer_id": "customer_analysis",
@@ -62,9 +62,9 @@ def reload_impact(star: Star) -> DataFrame:
     """What rebuilding the dimensions from staging would do to their members, and to how many stored facts.
 
     A member is ``added``, ``removed``, ``changed`` or ``unchanged``. Facts of a removed member become
-    orphans, and those of a changed one are reported under other labels, as when generated ids shift.
+    orphans, and those of a changed one are reported with other attributes.
     """
-    rebuilds = {key: DIMENSIONS[table] for table, key in WAREHOUSE_NAMES.dimension_keys.items()}
+    dimension_of = {key: name for name, key in WAREHOUSE_NAMES.dimension_keys.items()}
     tests = {
         "added": F.count("stored") == 0,
         "removed": F.count("rebuilt") == 0,
@@ -73,9 +73,10 @@ def reload_impact(star: Star) -> DataFrame:
     }
     # The first test that holds, as a number: aggregating text would make Spark sort the facts.
     outcome = F.array_position(F.array(*tests.values()), True).cast("int") - 1
-    mentions = [star.facts.unpivot([], list(rebuilds), "key_column", "key").withColumn("is_fact", F.lit(True))]
+    mentions = [star.facts.unpivot([], list(dimension_of), "key_column", "key").withColumn("is_fact", F.lit(True))]
     for table, key in star.names.dimension_keys.items():
-        sides = {"stored": star.source.read(table), "rebuilt": rebuilds[key](star.staging)}
+        stored = star.source.read(table)
+        sides = {"stored": stored, "rebuilt": rebuild(dimension_of[key], star.staging, stored)}
         mentions.append(
             union_all(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
             .groupBy(*sides["rebuilt"].columns)

@@ -1,4 +1,25 @@
-WITH stored(key_column, key, member) AS (
+WITH shipping AS (
+    SELECT * REPLACE (coalesce(
+        (SELECT min(id)
+         FROM (SELECT shipping_id AS id, min((shipping_mode IS NOT NULL, shipping_mode,
+                                              delivery_status IS NOT NULL, delivery_status)) AS owner
+               FROM stored_shipping GROUP BY 1)
+         WHERE id > 0 AND (owner[2], owner[4]) IS NOT DISTINCT FROM (shipping_mode, delivery_status)),
+        shipping_id + (SELECT greatest(max(shipping_id), 0) FROM stored_shipping)
+    ) AS shipping_id)
+    FROM {{dim_shipping}}
+),
+regions AS (
+    SELECT * REPLACE (coalesce(
+        (SELECT min(id)
+         FROM (SELECT region_id AS id, min((market IS NOT NULL, market, region IS NOT NULL, region)) AS owner
+               FROM stored_regions GROUP BY 1)
+         WHERE id > 0 AND (owner[2], owner[4]) IS NOT DISTINCT FROM (market, region)),
+        region_id + (SELECT greatest(max(region_id), 0) FROM stored_regions)
+    ) AS region_id)
+    FROM {{dim_region}}
+),
+stored(key_column, key, member) AS (
     SELECT 'customer_id', customer_id, own::VARCHAR FROM stored_customers AS own
     UNION SELECT 'product_id', product_id, own::VARCHAR FROM stored_products AS own
     UNION SELECT 'category_id', category_id, own::VARCHAR FROM stored_categories AS own
@@ -9,8 +30,8 @@ rebuilt(key_column, key, member) AS (
     SELECT 'customer_id', customer_id, own::VARCHAR FROM {{dim_customer}} AS own
     UNION SELECT 'product_id', product_id, own::VARCHAR FROM {{dim_product}} AS own
     UNION SELECT 'category_id', category_id, own::VARCHAR FROM {{dim_category}} AS own
-    UNION SELECT 'shipping_id', shipping_id, own::VARCHAR FROM {{dim_shipping}} AS own
-    UNION SELECT 'region_id', region_id, own::VARCHAR FROM {{dim_region}} AS own
+    UNION SELECT 'shipping_id', shipping_id, own::VARCHAR FROM shipping AS own
+    UNION SELECT 'region_id', region_id, own::VARCHAR FROM regions AS own
 ),
 used AS (
     SELECT key_column, key, count(*) AS facts

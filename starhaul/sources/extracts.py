@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starhaul.functions.fields import CSV_OPTIONS, is_blank
 from starhaul.schema import EXTRACT_HEADERS
 from starhaul.session import on_all_cores
+from starhaul.sources.files import WATCH_OPTIONS
 
 MIN_LINES_PER_PART = 2_500
 MAX_LINES_PER_PART = 250_000
@@ -31,8 +32,8 @@ def read_any_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
 
 def watch_extracts(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """:func:`read_extract` as a stream of the files that land in ``folder``, with their ``file_name``."""
-    records = spark.readStream.schema(_RAW_SCHEMA).options(**_FILE_OPTIONS, encoding=encoding).csv(folder)
-    return records.withColumn("file_name", _delivered_name())
+    reader = spark.readStream.schema(_RAW_SCHEMA).options(**_FILE_OPTIONS | WATCH_OPTIONS, encoding=encoding)
+    return reader.csv(folder).withColumn("file_name", _delivered_name())
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

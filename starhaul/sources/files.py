@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# For watched folders. By default Spark ignores a file that is a week older than the newest one it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder, addressed through Hadoop's file system layer. Names are relative to it."""

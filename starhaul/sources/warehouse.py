@@ -6,7 +6,7 @@ release file, created last, says which folders are current::
 
     <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
     <root>/_releases/<number>.json
-    <root>/_runs/<run id>/<table>.json
+    <root>/_runs/<run id>/<attempt>/<table>.json
 
 Nothing is ever deleted here. :meth:`Warehouse.superseded` lists what a retention job may clear.
 """
@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starhaul.session import new_work_folder
+from starhaul.session import new_work_folder, shuffle_partitions
 from starhaul.sources.files import Folder
 
 # Spark's folder name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_TOLERATED_FILES_PER_PARTITION = 256
+
 
 class MissingTable(LookupError):
     """The warehouse holds no table of the name asked for."""
@@ -93,6 +95,10 @@ class Release:
             reader = reader.option("basePath", self._folder.path(table.folders[0].partition("/")[0]))
         return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
 
+    def previous(self, name: str) -> DataFrame | None:
+        """A table, or None before its first write. It stays readable while it is being replaced."""
+        return self.read(name) if self.has(name) else None
+
     def read_or_empty(self, name: str, like: DataFrame, only: Partitions | None = None) -> DataFrame:
         """:meth:`read`, or no rows with the columns of ``like`` before the table's first write."""
         return self.read(name, only) if self.has(name) else like.limit(0)
@@ -106,7 +112,8 @@ class Draft(Release):
 
     def __init__(self, spark: SparkSession, folder: Folder, run_id: str | None = None) -> None:
         super().__init__(spark, folder, _latest_release(folder))
-        self._run = run_id and f"_runs/{run_id}"
+        attempts = (f"_runs/{run_id}/{attempt}" for attempt in itertools.count(1))
+        self._run = next(run for run in attempts if not folder.exists(f"{run}/_rejected")) if run_id else None
         self._new_marks: dict[str, Any] = {}
         self.written: set[str] = set()
         for file in folder.children(self._run) if self._run else ():
@@ -119,12 +126,13 @@ class Draft(Release):
 
         A partition column whose name starts with an underscore only serves the layout and is not read back.
         """
-        self._record(name, rows.schema, self._write(name, rows, partition_by), partition_by)
+        self._record(name, rows.schema, self._write(name, _clustered(rows, partition_by), partition_by), partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> None:
         """Put ``rows`` in the place of some partitions. The others keep their files."""
         kept = [part for part in self._current_folders(name) if not partitions.holds(part)]
-        self._record(name, rows.schema, kept + self._write(name, rows, partitions.column), partitions.column)
+        written = self._write(name, _clustered(rows, partitions.column), partitions.column)
+        self._record(name, rows.schema, kept + written, partitions.column)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table without partitions, as one more folder. Replace it by itself to compact it."""
@@ -163,6 +171,11 @@ class Draft(Release):
         if self._run:
             self._folder.create_json(f"{self._run}/_published", latest.number + 1)
 
+    def reject(self) -> None:
+        """Give the written tables up, so that the next draft with this run id starts from nothing."""
+        if self._run:
+            self._folder.create_json(f"{self._run}/_rejected", True)
+
     def _current_folders(self, name: str) -> list[str]:
         return self._tables[name].folders if self.has(name) else []
 
@@ -200,6 +213,10 @@ class Warehouse:
         """A table of the latest release."""
         return self.current().read(name)
 
+    def previous(self, name: str) -> DataFrame | None:
+        """:meth:`Release.previous` of the latest release."""
+        return self.current().previous(name)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace one table and publish it."""
         draft = self.draft()
@@ -220,6 +237,15 @@ class Warehouse:
         return [self.folder.path(write) for write in writes if write not in used]
 
 
+def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows together where otherwise too many tasks would each leave a file in it.
+
+    Rebalancing splits a large partition over several tasks, so a hot one is no bottleneck.
+    """
+    is_scattered = partition_by and shuffle_partitions(rows.sparkSession) > _TOLERATED_FILES_PER_PARTITION
+    return rows.hint("rebalance", partition_by) if is_scattered else rows
+
+
 def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
 

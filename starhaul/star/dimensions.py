@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import named
+from starhaul.functions.columns import named, overall
 from starhaul.functions.dates import dated_lines
 from starhaul.operators.running import running
 from starhaul.operators.survivors import commonest_per_key
@@ -26,6 +26,12 @@ CUSTOMER_ATTRIBUTES = {
     "zipcode": "customer_zipcode",
 }
 
+SHIPPING_LABELS = ("shipping_mode", "delivery_status")
+REGION_LABELS = ("market", "region")
+
+# The dimensions whose ids are generated, with the labels that identify a member.
+_GENERATED_IDS = {WAREHOUSE_NAMES.shipping: SHIPPING_LABELS, WAREHOUSE_NAMES.regions: REGION_LABELS}
+
 
 def customers(staging: DataFrame) -> DataFrame:
     """One row per ``customer_id``, with name, segment and location."""
@@ -52,17 +58,16 @@ def products(staging: DataFrame) -> DataFrame:
 
 def shipping(staging: DataFrame) -> DataFrame:
     """A ``shipping_id`` per mode and delivery status, with its most frequent scheduled and actual days."""
-    labels = ["shipping_mode", "delivery_status"]
     members = staging.selectExpr(
-        *labels, "days_for_shipment_scheduled AS scheduled_days", "days_for_shipping_real AS actual_days"
+        *SHIPPING_LABELS, "days_for_shipment_scheduled AS scheduled_days", "days_for_shipping_real AS actual_days"
     )
-    return _numbered(commonest_per_key(members, labels), "shipping_id", labels)
+    return _numbered(commonest_per_key(members, SHIPPING_LABELS), "shipping_id", SHIPPING_LABELS)
 
 
 def regions(staging: DataFrame) -> DataFrame:
     """A ``region_id`` per market and region."""
     members = staging.selectExpr("market", "order_region AS region").distinct()
-    return _numbered(members, "region_id", members.columns)
+    return _numbered(members, "region_id", REGION_LABELS)
 
 
 def dates(staging: DataFrame) -> DataFrame:
@@ -85,6 +90,24 @@ DIMENSIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def rebuild(name: str, staging: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """The dimension called ``name``. Members with generated ids keep those that they had in ``previous``.
+
+    So facts that are not rebuilt with it, such as streamed ones, go on meaning the same. New members get
+    ids above all earlier ones.
+    """
+    members = DIMENSIONS[name](staging)
+    if previous is None or name not in _GENERATED_IDS:
+        return members
+    key, member = WAREHOUSE_NAMES.dimension_keys[name], F.struct(*_GENERATED_IDS[name])
+    # Where earlier loads gave one id to several members, or several ids to one, the smallest keeps it.
+    owners = previous.where(F.col(key) > 0).groupBy(key).agg(F.min(member).alias("member"))
+    kept = owners.groupBy("member").agg(F.min(key).alias("kept_id"))
+    new_id = overall(previous, F.greatest(F.max(key), F.lit(0))) + F.col(key)
+    matched = members.withColumn("member", member).join(kept, "member", "left")
+    return matched.withColumn(key, F.coalesce("kept_id", new_id)).select(*members.columns)
+
+
 def _numbered(members: DataFrame, id_column: str, labels: Sequence[str]) -> DataFrame:
     """Ids count from 1 in label order, so the same members get the same ids however they are partitioned."""
     return running(members, labels, position=id_column).select(id_column, *members.columns)

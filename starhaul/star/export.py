@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starhaul.functions.dates import month_of
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup_each
 from starhaul.operators.survivors import smallest_per_key
 from starhaul.sources.tables import Star
 
@@ -23,9 +23,8 @@ def flatten(star: Star) -> DataFrame:
         "shipping_id": (star.shipping, ["shipping_mode"]),
         "region_id": (star.regions, ["market", "region"]),
     }
-    rows = star.facts.select("order_id", "order_date", *dimensions, *_MEASURES)
-    for key, (dimension, labels) in dimensions.items():
-        rows = lookup(rows, smallest_per_key(dimension.select(key, *labels), [key]), key)
+    members = {key: smallest_per_key(table.select(key, *labels), [key]) for key, (table, labels) in dimensions.items()}
+    rows = lookup_each(star.facts.select("order_id", "order_date", *dimensions, *_MEASURES), members)
     every_label = [label for _, labels in dimensions.values() for label in labels]
     order_month = month_of("order_date").alias("order_month")
     return rows.select("order_id", "customer_id", order_month, "order_date", *every_label, *_MEASURES)

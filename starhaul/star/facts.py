@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from starhaul.functions.columns import ColumnOrName, all_present, named
 from starhaul.functions.dates import parse_day, parse_time
 from starhaul.functions.money import amount, cents
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup_each
 from starhaul.sources.tables import Star
-
-_SHIPPING_LABELS = ["shipping_mode", "delivery_status"]
-_REGION_LABELS = ["market", "region"]
+from starhaul.star.dimensions import REGION_LABELS, SHIPPING_LABELS
 
 # Fact measure to the staging column that it copies.
 MEASURES = {
@@ -30,7 +28,7 @@ def order_facts(staging: DataFrame, shipping: DataFrame, regions: DataFrame) ->
     Such dimensions hold every customer, product and category exactly once, so looking those up would
     change nothing. Only the two generated ids are fetched; a pair of labels with a null has none.
     """
-    return _with_generated_ids(_lines(staging), shipping, regions).select(*FACT_COLUMNS)
+    return lookup_each(_lines(staging), _generated_ids(shipping, regions)).select(*FACT_COLUMNS)
 
 
 def order_facts_by_lookup(staging: DataFrame, star: Star) -> DataFrame:
@@ -40,17 +38,21 @@ def order_facts_by_lookup(staging: DataFrame, star: Star) -> DataFrame:
     key that a dimension repeats multiplies its lines. The repeats are counted rather than joined, and the
     copies are made last, after any shuffle.
     """
-    lines = _lines(staging)
-    dimensions = {"customer_id": star.customers, "product_id": star.products, "category_id": star.categories}
-    for key, dimension in dimensions.items():
-        matches = dimension.groupBy(key).agg(F.count("*").alias(f"{key}_matches"))
-        if key != "product_id":
-            # One match and no match give the same fact here, which leaves few keys to join.
-            matches = matches.where(F.col(f"{key}_matches") > 1)
-        lines = lookup(lines, matches, key)
+
+    def matches(dimension: DataFrame, key: str, least: int) -> DataFrame:
+        counts = dimension.groupBy(key).count().where(F.col("count") >= least)
+        return counts.withColumnRenamed("count", f"{key}_matches")
+
+    # For customers and categories one match and none give the same fact, which leaves few keys to join.
+    tables = {
+        "customer_id": matches(star.customers, "customer_id", least=2),
+        "product_id": matches(star.products, "product_id", least=1),
+        "category_id": matches(star.categories, "category_id", least=2),
+        **_generated_ids(star.shipping, star.regions),
+    }
     copies = F.expr("nvl(customer_id_matches, 1) * nvl(product_id_matches, 1) * nvl(category_id_matches, 1)")
     return (
-        _with_generated_ids(lines, star.shipping, star.regions)
+        lookup_each(_lines(staging), tables)
         .withColumn("product_id", F.when(F.col("product_id_matches").isNotNull(), F.col("product_id")))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         .select(*FACT_COLUMNS)
@@ -59,15 +61,14 @@ def order_facts_by_lookup(staging: DataFrame, star: Star) -> DataFrame:
 
 def resolve_lines(staging: DataFrame, star: Star) -> DataFrame:
     """Exactly one slim fact per line, with ``resolved`` false while any of its members is still unknown."""
-    lines = staging.select("order_item_id", "sales", *_keys())
-    for dimension, key in ((star.customers, "customer_id"), (star.products, "product_id")):
-        lines = lookup(lines, dimension.select(key, F.lit(True).alias(f"{key}_known")).distinct(), key)
-    facts = _with_generated_ids(
-        lines,
-        star.shipping.groupBy(*_SHIPPING_LABELS).agg(F.min("shipping_id").alias("shipping_id")),
-        star.regions.groupBy(*_REGION_LABELS).agg(F.min("region_id").alias("region_id")),
-    )
-    resolved = all_present("customer_id_known", "product_id_known", "shipping_id", "region_id")
+    tables = {
+        "customer_id": star.customers.selectExpr("customer_id", "true AS known_customer").distinct(),
+        "product_id": star.products.selectExpr("product_id", "true AS known_product").distinct(),
+        SHIPPING_LABELS: star.shipping.groupBy(*SHIPPING_LABELS).agg(F.min("shipping_id").alias("shipping_id")),
+        REGION_LABELS: star.regions.groupBy(*REGION_LABELS).agg(F.min("region_id").alias("region_id")),
+    }
+    facts = lookup_each(staging.select("order_item_id", "sales", *_keys()), tables)
+    resolved = all_present("known_customer", "known_product", "shipping_id", "region_id")
     ids = ["order_item_id", "order_id", "customer_id", "product_id", "shipping_id", "region_id"]
     return facts.select(*ids, "order_date", "sales", resolved.alias("resolved"))
 
@@ -100,13 +101,15 @@ def is_late() -> Column:
 def _keys() -> list[ColumnOrName]:
     """A staged line's ids and day under the names of the star, and the labels of its generated ids."""
     renamed = {"product_id": "product_card_id", "region": "order_region", "order_date": parse_day("order_date")}
-    return ["order_id", "customer_id", "market", *_SHIPPING_LABELS, *named(renamed)]
+    return ["order_id", "customer_id", "market", *SHIPPING_LABELS, *named(renamed)]
 
 
 def _lines(staging: DataFrame) -> DataFrame:
     return staging.select(*_keys(), "category_id", "late_delivery_risk", *named(MEASURES))
 
 
-def _with_generated_ids(lines: DataFrame, shipping: DataFrame, regions: DataFrame) -> DataFrame:
-    lines = lookup(lines, shipping.select("shipping_id", *_SHIPPING_LABELS), _SHIPPING_LABELS)
-    return lookup(lines, regions.select("region_id", *_REGION_LABELS), _REGION_LABELS)
+def _generated_ids(shipping: DataFrame, regions: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    return {
+        SHIPPING_LABELS: shipping.select("shipping_id", *SHIPPING_LABELS),
+        REGION_LABELS: regions.select("region_id", *REGION_LABELS),
+    }

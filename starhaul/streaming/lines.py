@@ -8,8 +8,8 @@ from starhaul.functions.columns import all_present, union_all
 from starhaul.functions.dates import month_of, parse_day
 from starhaul.functions.money import total
 from starhaul.ingest.staging import to_staging
-from starhaul.sources.tables import Star
-from starhaul.sources.warehouse import Warehouse
+from starhaul.sources.tables import Star, open_star
+from starhaul.sources.warehouse import Draft, Warehouse
 from starhaul.star.facts import resolve_lines
 from starhaul.streaming.runtime import warehouse_writer
 
@@ -39,14 +39,17 @@ def append_staging(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     return warehouse_writer(rows, warehouse, LIVE_STAGING, lambda draft, batch: draft.append(LIVE_STAGING, batch))
 
 
-def append_facts(lines: DataFrame, warehouse: Warehouse, star: Star) -> DataStreamWriter:
-    """Append a fact for each arriving line. The dimensions of ``star`` are read anew for every batch."""
-    return warehouse_writer(
-        lines.select(*FACT_INPUTS),
-        warehouse,
-        LIVE_FACTS,
-        lambda draft, batch: draft.append(LIVE_FACTS, resolve_lines(batch, star)),
-    )
+def append_facts(lines: DataFrame, warehouse: Warehouse, star_path: str | None = None) -> DataStreamWriter:
+    """Append a fact for each arriving line, against the dimensions as they are when its batch starts.
+
+    They are those of ``warehouse``, unless ``star_path`` names another warehouse or a data folder.
+    """
+
+    def append(draft: Draft, batch: DataFrame) -> None:
+        star = open_star(draft.spark, star_path) if star_path else Star(draft)
+        draft.append(LIVE_FACTS, resolve_lines(batch, star))
+
+    return warehouse_writer(lines.select(*FACT_INPUTS), warehouse, LIVE_FACTS, append)
 
 
 def maintain_sales_summary(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -51,7 +51,7 @@ def stream_load_staging(spark: SparkSession, data_dir: str, deliveries: int = DE
 
 def stream_fact_orders(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Turn arriving lines into facts, marking those that wait for a member the dimensions lack."""
-    job = partial(lines.append_facts, star=open_star(spark, data_dir))
+    job = partial(lines.append_facts, star_path=data_dir)
     return _replay_lines(spark, data_dir, deliveries, job, lines.FACT_INPUTS).read(lines.LIVE_FACTS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starhaul.session import overridden, shuffle_partitions
+from starhaul.sources.files import WATCH_OPTIONS
 from starhaul.sources.warehouse import Draft, Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -17,7 +18,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that land in or below ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(folder)
 
 
 def warehouse_writer(
@@ -26,22 +27,26 @@ def warehouse_writer(
     """A writer that lets ``apply`` write each batch into a draft, and publishes that with the batch's number.
 
     After a crash Spark repeats the last batch. If its number is already published, it is not applied again.
-    The stream's checkpoint lies in the warehouse, so that the two always belong together.
+    The stream's checkpoint lies in the warehouse, so that the two belong together. If it is lost, the stream
+    refuses to go on, since it could not tell new rows from those that it has already applied.
     """
-    mark = f"stream:{name}"
+    location = f"_streams/{name}"
 
     def handle(batch: DataFrame, number: int) -> None:
         draft = warehouse.draft()
-        if number <= draft.marks.get(mark, -1):
+        progress = {"query": warehouse.folder.read_json(f"{location}/metadata")["id"], "batch": number}
+        published = draft.marks.get(location)
+        if published and published["query"] != progress["query"]:
+            raise RuntimeError(f"The checkpoint behind {name} is gone; replay its input into a new warehouse")
+        if published and number <= published["batch"]:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         apply(draft, batch)
-        draft.mark(mark, number)
+        draft.mark(location, progress)
         draft.publish()
 
-    location = warehouse.folder.path(f"_streams/{name}")
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", location)
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.folder.path(location))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:

@@ -1,12 +1,14 @@
 """The command line, from CSV files to reports."""
 
+import csv
+
 import pytest
 
 from starhaul.catalog import QUERIES
 from starhaul.cli import main
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.database import Connection
-from tests.builders import HEADER, change, extract_line, feed
+from tests.builders import HEADER, change, extract_line, feed, write_data_folder
 
 LINE = {
     "order_item_id": 1,
@@ -52,6 +54,14 @@ def test_refresh_then_report(spark, source, target, tmp_path, capsys):
     assert spark.read.json(str(tmp_path / "out")).first().sales_text == "$1,234.50"
 
 
+def test_csv_output_keeps_spaces_and_quotes(spark, tmp_path):
+    label = ' the "old" one '
+    folder = write_data_folder(tmp_path, staged_lines=[{"market": label}])
+    assert main(["run", "dim_region", folder, "--output", str(tmp_path / "out"), "--format", "csv"]) == 0
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert [row["market"] for row in csv.DictReader(file.read_text().splitlines())] == [label]
+
+
 def test_one_step_at_a_time(source, target, warehouse):
     assert main(["build", target, "dim_region"]) == 1
     assert main(["load", source, target, "--drifting"]) == 0

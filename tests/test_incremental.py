@@ -1,6 +1,6 @@
 """Merging batches of changes into stored tables."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starhaul.plans import incremental, queries
 from starhaul.plans.versions import IDS_PER_RANGE
 from starhaul.sources.warehouse import Draft
-from tests.builders import change, feed, staged
+from tests.builders import FEED_START, change, feed, staged, write_data_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -67,6 +67,19 @@ def test_batching_does_not_affect_the_facts(spark, messy_dir):
     assert_matches_sql(facts, "fact_incremental_refresh", messy_dir)
 
 
+def test_batches_of_equal_size_and_last_change_are_told_apart(spark, tmp_path):
+    later = {"arrived_at": FEED_START + timedelta(days=1)}
+    rows = [change(1, "I", 1, 0), change(5, "I", 5, 0), change(2, "I", 2, 0, **later), change(5, "I", 5, 0, **later)]
+    facts = queries.fact_incremental_refresh(spark, write_data_folder(tmp_path, line_changes=rows))
+    assert sorted(row.order_item_id for row in facts.collect()) == [1, 2, 5]
+
+
+def test_columns_that_the_feed_lacks_are_null_on_changed_lines(spark, warehouse):
+    warehouse.replace("staging", staged(spark, {"order_item_id": 1}).withColumn("file_id", F.lit(7)))
+    merged = incremental.merge_into_staging(feed(spark, change(1, "I", 2, 0)), warehouse)
+    assert sorted(merged.select("order_item_id", "file_id").collect()) == [(1, 7), (2, None)]
+
+
 def test_a_stopped_merge_leaves_staging_readable(spark, warehouse):
     lines = staged(spark, {"order_item_id": 1}, {"order_item_id": 2})
     warehouse.replace("staging", lines)

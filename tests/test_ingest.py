@@ -44,6 +44,7 @@ def odd_deliveries(spark):
         ("ISO-8859-1", "Market,sales,Order Id\nZoé,1,007\n".encode("latin-1")),
         ("UTF-8", b'"Type","Odd, header",Market\nbroken \xff byte,,""\n'),
         ("UTF-8", HEADER.encode()),
+        ("UTF-8", b'Product Name,Order Id\n27" Screen,1\nCable,2\n24" Screen,3\n'),
     ]
     rows = [
         {"file_id": 9 - index, "charset": charset, "content": content}

@@ -6,6 +6,7 @@ from pathlib import Path
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.tables import Star, open_star
 from starhaul.star import evolving, queries
+from starhaul.star.build import store_dimension
 from starhaul.star.dimensions import DIMENSIONS
 from starhaul.star.facts import order_facts_by_lookup
 from tests.builders import staged, star_of
@@ -18,6 +19,15 @@ def test_dimensions_do_not_depend_on_partitioning(spark, messy_dir, as_if_large)
         assert_same_rows(build(staging.repartition(7)).collect(), build(staging).collect())
 
 
+def test_a_rebuilt_dimension_keeps_the_ids_of_its_members(spark, warehouse):
+    def rebuilt(*markets):
+        lines = staged(spark, *({"market": market} for market in markets))
+        return {row.market: row.region_id for row in store_dimension(warehouse, lines, "dim_region").collect()}
+
+    assert rebuilt(None, "Europe", "Pacific") == {None: 1, "Europe": 2, "Pacific": 3}
+    assert rebuilt(None, "Africa", "Europe") == {None: 1, "Europe": 2, "Africa": 5}
+
+
 def test_every_id_of_the_facts_is_in_its_stored_dimension(spark, messy_dir, warehouse):
     facts = queries.fact_orders(spark, messy_dir, warehouse.folder.root)
     assert warehouse.current().number == 1

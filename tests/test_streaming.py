@@ -1,5 +1,6 @@
 """Streaming jobs, delivery by delivery. The stream is stopped and restarted between any two of them."""
 
+import os
 from datetime import date, timedelta
 from functools import partial
 
@@ -8,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from starhaul.schema import TABLE_SCHEMAS
 from starhaul.sources.extracts import watch_extracts
-from starhaul.sources.tables import Star
 from starhaul.sources.warehouse import Draft
 from starhaul.star.build import store_dimensions
 from starhaul.streaming import changes, lines, overdue, sessions
@@ -87,10 +87,28 @@ def test_the_summary_counts_an_order_once_across_batches_and_a_crash(stream, war
     )
 
 
+def test_a_file_with_an_old_modification_time_is_still_loaded(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, modified in (("new.csv", None), ("old.csv", (10**9, 10**9))):
+        (landing / name).write_text(f"{HEADER}\n{extract_line()}")
+        os.utime(landing / name, modified)
+        catch_up(spark, lines.append_staging(watch_extracts(spark, str(landing)), warehouse))
+    assert warehouse.read(lines.LIVE_STAGING).count() == 2
+
+
+def test_a_stream_with_a_new_checkpoint_refuses_to_continue_old_tables(stream, warehouse):
+    draft = warehouse.draft()
+    draft.mark(f"_streams/{changes.LINE_VERSIONS}", {"query": "an earlier one", "batch": 500})
+    draft.publish()
+    with pytest.raises(StreamingQueryException, match="checkpoint behind line_versions is gone"):
+        stream(changes.maintain_lines)(change(1, "I", 1, 0))
+
+
 def test_facts_see_members_that_were_added_between_batches(spark, stream, warehouse):
     labels = dict.fromkeys(["market", "order_region", "shipping_mode", "delivery_status"], "x")
     line = {"customer_id": 1, "product_card_id": 2, **labels}
-    deliver = stream(partial(lines.append_facts, star=Star(warehouse)), "staged_lines")
+    deliver = stream(lines.append_facts, "staged_lines")
     for number, known in enumerate([line | {"customer_id": 9}, line]):
         store_dimensions(warehouse, staged(spark, known))
         deliver(line | {"order_item_id": number})

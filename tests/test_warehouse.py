@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starhaul.session import overridden
 from starhaul.sources.tables import open_star, store_table
 from starhaul.sources.warehouse import MissingTable, Partitions, Warehouse
 from tests.builders import frame, staged
@@ -94,6 +95,12 @@ def test_an_empty_table_remembers_how_it_is_partitioned(spark, warehouse):
     assert draft.is_partitioned_by("parted", "part") and not draft.is_partitioned_by("plain", "part")
 
 
+def test_many_tasks_do_not_each_leave_a_file_in_every_partition(spark, warehouse):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        warehouse.replace("rows", spark.range(0, 400, 1, 20).selectExpr("id", "id % 4 AS part"), partition_by="part")
+    assert len(warehouse.read("rows").inputFiles()) == 4
+
+
 def test_split_sends_each_row_to_one_table(spark, warehouse):
     draft = warehouse.draft()
     rows = spark.range(5).withColumn("note", F.lit("x"))
