@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starhaul.functions.columns import overall
 from starhaul.session import checkpoint, estimated_bytes, shuffle_partitions, work_table
 
+# How many times larger than Spark's estimate a table is taken to be in memory.
+ESTIMATE_MARGIN = 16
+
 # Keys are counted in this many hash buckets, so that the count stays small however many keys there are.
 KEY_BUCKETS = 2**16
 
@@ -22,7 +25,7 @@ MAX_BLOCKS = 2**20
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """The same result as ``rows.join(table, on, how)``, without sending a hot key to a single task.
 
-    Spark broadcasts a table within ``spark.sql.autoBroadcastJoinThreshold``, so ``rows`` are not shuffled.
+    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, so ``rows`` are not shuffled.
     For a larger one, a first pass over the keys of ``rows`` finds the hot ones. Their rows are spread over
     as many tasks as their share calls for, and only their table rows are copied to each. Pass a scan or a
     checkpoint as ``rows`` to keep that pass cheap.
@@ -42,11 +45,12 @@ def lookup_each(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFram
         raise ValueError(f"A lookup keeps or filters its left side, so it cannot be a {how!r} join")
     joined = rows
     for on, table in tables.items():
-        keys, table = [on] if isinstance(on, str) else list(on), _measured(table)
-        if _fits_broadcast(table):
-            joined = joined.join(table, keys, how)
+        keys = [on] if isinstance(on, str) else list(on)
+        checked, is_small = _checked_for_broadcast(table)
+        if is_small:
+            joined = joined.join(F.broadcast(checked), keys, how)
         else:
-            joined = _salted_join(joined, table, keys, how, _hot_buckets(rows, keys))
+            joined = _salted_join(joined, checked, keys, how, _hot_buckets(rows, keys))
     return joined
 
 
@@ -58,30 +62,31 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     Rows in all other blocks pass straight through.
     """
     (key,) = ids.columns
-    ids = _measured(ids.distinct())
-    if _fits_broadcast(ids):
-        return rows.join(ids, key, "left_anti").select(*rows.columns)
+    ids, is_small = _checked_for_broadcast(ids.distinct())
+    if is_small:
+        return rows.join(F.broadcast(ids), key, "left_anti").select(*rows.columns)
     block = F.expr(f"pmod({key} div {IDS_PER_BLOCK}, {MAX_BLOCKS})")
     blocks = F.broadcast(ids.select(block.alias("_block")).distinct())
     far, near = (rows.join(blocks, block == F.col("_block"), how) for how in ("left_anti", "left_semi"))
     return far.unionByName(_salted_join(near, ids, [key], "left_anti", _hot_buckets(near, [key])))
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= _broadcast_limit(table)
-
-
-def _measured(table: DataFrame) -> DataFrame:
-    """The table, written out if that could show it to be small enough after all.
+def _checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it is within the session's broadcast limit.
 
-    Spark takes a filtered or aggregated table to be as large as its input. Finding out costs far less than
-    shuffling the other side for nothing.
+    Spark's estimate errs both ways: it counts compressed bytes, and takes a filtered or aggregated table to
+    be as large as its input. Unless it is far below the limit, the table is written out and measured.
     """
-    return table if _fits_broadcast(table) or _broadcast_limit(table) < 0 else work_table(table)
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if limit < 0:
+        return table, False
+    if estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
+        return table, True
+    stored = work_table(table)
+    varying = [name for name, kind in stored.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
+    row_bytes = sum((F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying), F.lit(0))
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes + 8 * len(stored.columns)))).first()[0]
+    return stored, size <= limit
 
 
 def _bucket(keys: list[str]) -> Column:

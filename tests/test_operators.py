@@ -14,8 +14,9 @@ from starhaul.operators.cooccurrence import frequent_pairs
 from starhaul.operators.joins import lookup, without_ids
 from starhaul.operators.running import running
 from starhaul.operators.survivors import commonest_per_key, smallest_per_key
+from starhaul.session import estimated_bytes, overridden, work_table
 from tests.builders import change, feed, frame, staged
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 
 def skewed_rows(spark, count=3000):
@@ -44,7 +45,16 @@ def test_salted_lookup_spreads_a_hot_key(spark, as_if_large):
 
 def test_lookup_broadcasts_a_small_table(spark):
     joined = lookup(skewed_rows(spark), frame(spark, "key bigint", [(7,)]), "key", "left_semi")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical_plan(joined) and "_salt" not in physical_plan(joined)
+
+
+def test_lookup_goes_by_the_real_size_of_a_table_where_the_estimate_misleads(spark):
+    few_of_many = spark.range(200_000).selectExpr("id AS key").where("key % 50000 = 7")
+    well_compressed = work_table(spark.range(3000).selectExpr("id AS key", "repeat('x', 1000) AS label"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        assert estimated_bytes(well_compressed) < 200_000 < estimated_bytes(few_of_many)
+        assert "_salt" not in physical_plan(lookup(skewed_rows(spark), few_of_many, "key"))
+        assert "_salt" in physical_plan(lookup(skewed_rows(spark), well_compressed, "key"))
 
 
 def test_lookup_refuses_joins_that_salting_would_change(spark):
