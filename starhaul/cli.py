@@ -19,17 +19,17 @@ from starhaul.ingest.staging import rename_headers, to_staging
 from starhaul.plans.incremental import merge_into_staging
 from starhaul.plans.refresh import refresh, refresh_database
 from starhaul.quality.checks import CHECKS, CheckFailed, QualityFindings, require_passed, run_checks
-from starhaul.schema import STAGING_SCHEMA, TABLE_SCHEMAS, WAREHOUSE_NAMES
+from starhaul.schema import TABLE_SCHEMAS, WAREHOUSE_NAMES
 from starhaul.session import create_session
 from starhaul.sources.database import Connection, Database
-from starhaul.sources.extracts import read_any_csv, read_deliveries, read_extract, watch_extracts
+from starhaul.sources.extracts import read_any_csv, read_deliveries, read_extract
 from starhaul.sources.tables import Star, open_star, store_table
 from starhaul.sources.warehouse import MissingTable, Warehouse
 from starhaul.star.build import store_dimension
 from starhaul.star.dimensions import DIMENSIONS
 from starhaul.star.facts import order_facts_by_lookup
-from starhaul.streaming import changes, lines, overdue, sessions
-from starhaul.streaming.runtime import catch_up, start, watch_parquet
+from starhaul.streaming.live import LIVE_TABLES
+from starhaul.streaming.runtime import catch_up, start
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +42,6 @@ _OUTPUT_OPTIONS = {
     "json": {"ignoreNullFields": False},
 }
 
-_LINE_JOBS = {"facts": lines.append_facts, "sales": lines.maintain_sales_summary}
-_FEED_JOBS = {
-    "lines": changes.maintain_lines,
-    "regions": changes.maintain_regions,
-    "quality": changes.monitor_quality,
-    "overdue": overdue.watch_deadlines,
-    "sessions": sessions.maintain_sessions,
-}
-
 
 class UsageError(ValueError):
     """The arguments or the environment do not allow the command."""
@@ -144,20 +135,19 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a live table current from the files that land in a folder."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    if arguments.job == "staging":
-        job, stream = lines.append_staging, watch_extracts(spark, arguments.landing)
-    elif arguments.job in _LINE_JOBS:
-        job, stream = _LINE_JOBS[arguments.job], watch_parquet(spark, arguments.landing, STAGING_SCHEMA)
-    else:
-        job, stream = _FEED_JOBS[arguments.job], watch_parquet(spark, arguments.landing, TABLE_SCHEMAS["line_changes"])
-    writer = job(stream, warehouse)
+    table = LIVE_TABLES[arguments.table]
+    writer = table.job(table.watch(spark, arguments.landing), Warehouse(spark, arguments.warehouse))
     if arguments.every:
         start(spark, writer.trigger(processingTime=arguments.every)).awaitTermination()
     else:
         catch_up(spark, writer)
 
 
+def _live(spark: SparkSession, arguments: Namespace) -> None:
+    """Give the current rows of a live table."""
+    _deliver(LIVE_TABLES[arguments.table].read(Warehouse(spark, arguments.warehouse)), arguments)
+
+
 def _superseded(spark: SparkSession, arguments: Namespace) -> None:
     """List the folders that the latest release no longer uses, for a retention job."""
     for path in Warehouse(spark, arguments.warehouse).superseded():
@@ -233,9 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_views, warehouse).add_argument("--schema", default="analytics")
     command(_dashboard, target, output)
     stream = command(_stream, warehouse)
-    stream.add_argument("job", choices=["staging", *_LINE_JOBS, *_FEED_JOBS])
+    stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("landing", help="CSV for staging, Parquet lines for facts and sales, else Parquet changes")
     stream.add_argument("--every", help="keep running, with this long between batches, such as '1 minute'")
+    command(_live, warehouse, output).add_argument("table", choices=LIVE_TABLES)
     run = command(_run, output)
     run.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' shows")
     run.add_argument("data", help="a data folder or a warehouse folder")

@@ -69,6 +69,7 @@ class Release:
         self._folder = folder
         content = folder.read_json(_release_file(number)) if number else {"tables": {}, "marks": {}}
         self._tables = {name: _Table(**table) for name, table in content["tables"].items()}
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
         self.marks: dict[str, Any] = content["marks"]
 
     def has(self, name: str) -> bool:
@@ -86,14 +87,16 @@ class Release:
         return [self._folder.path(part) for part in self._tables[name].folders if not only or only.holds(part)]
 
     def read(self, name: str, only: Partitions | None = None) -> DataFrame:
-        """A table, or some of its partitions."""
+        """A table, or some of its partitions. Written folders never change, so each is listed only once."""
         paths = self.folders(name, only)
-        table = self._tables[name]
-        schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self._folder.path(table.folders[0].partition("/")[0]))
-        return reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
+        table, key = self._tables[name], (name, *paths)
+        if not paths or key not in self._opened:
+            schema = StructType.fromJson(table.schema)
+            reader = self.spark.read.schema(schema)
+            if paths:
+                reader.option("basePath", self._folder.path(table.folders[0].partition("/")[0]))
+            self._opened[key] = reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
+        return self._opened[key]
 
     def previous(self, name: str) -> DataFrame | None:
         """A table, or None before its first write. It stays readable while it is being replaced."""

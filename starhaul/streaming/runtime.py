@@ -12,8 +12,14 @@ from starhaul.sources.warehouse import Draft, Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Upload only what a batch changed, and spare each write a read that would only feed a metric.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -53,12 +59,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int |
     """Start a stream from its checkpoint. Its first start fixes the number of state partitions for good.
 
     State holds a key per order or change, so it goes to RocksDB rather than the heap, unless the session
-    names a state store of its own.
+    says otherwise.
     """
-    settings = {
-        _STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark)),
-    }
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(state_partitions or shuffle_partitions(spark))
     with overridden(spark, settings):
         return writer.start()
 

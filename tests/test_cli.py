@@ -86,6 +86,16 @@ def test_merge_and_streams(spark, source, target, warehouse, tmp_path, capsys):
     assert sales == [7, 7, 1234.5]
 
 
+@pytest.mark.parametrize("name", ["sales", "regions", "sessions"])
+def test_a_live_table_can_be_read_after_its_stream_ran(spark, target, tmp_path, capsys, name):
+    landing = str(tmp_path / "landing")
+    feed(spark, change(1, "I", 1, 0) | LINE).write.parquet(landing)
+    assert main(["live", target, name]) == 1
+    assert main(["stream", target, name, landing]) == 0
+    assert main(["live", target, name]) == 0
+    assert "1234.5" in capsys.readouterr().out
+
+
 def test_the_database_comes_from_the_environment(spark, source, monkeypatch, capsys):
     monkeypatch.setenv("STARHAUL_DB_URL", Connection.embedded(spark).url)
     assert main(["refresh", source, "database"]) == 0
