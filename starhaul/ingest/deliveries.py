@@ -45,7 +45,7 @@ def audit_headers(files: DataFrame) -> DataFrame:
             "file_id",
             "digest",
             F.array_except(standard, "headers").alias("missing"),
-            F.array_except("headers", standard).alias("unexpected"),
+            F.filter("headers", lambda name: ~F.array_contains(standard, name)).alias("unexpected"),
             (F.array_intersect("headers", standard) != F.array_intersect(standard, "headers")).alias("reordered"),
         )
     )

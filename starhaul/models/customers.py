@@ -1,17 +1,21 @@
 """Which customers will drift away, and which kinds of customer there are."""
 
+import math
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, named, overall
 from starhaul.functions.dates import dated_lines
 from starhaul.functions.money import amount, total_cents
 from starhaul.models.fitting import DEFAULT_CUTOFF, fit_classifier, probability
-from starhaul.session import work_table
+from starhaul.session import checkpoint, run_together, work_table
+
+_CUSTOMERS_PER_TASK = 100_000
 
 
 def lapse_risks(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, months: int = 6) -> DataFrame:
@@ -44,27 +48,46 @@ def lapse_risks(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, months: int =
     return model.transform(snapshots.where(back == 0)).select("customer_id", "lapsed", probability().alias("risk"))
 
 
-def behaviour_clusters(staging: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
-    """Customers grouped by k-means on the standardised logarithms of recency, orders and revenue."""
-    totals = dated_lines(staging.where(all_present("customer_id"))).groupBy("customer_id")
+def behaviour_clusters(staging: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
+    """Customers grouped by k-means on the standardised logarithms of recency, orders and revenue.
+
+    K-means can settle in a poor optimum, so it runs from several ``starts`` and the tightest result is kept.
+    """
+    customers = _buying_habits(staging)
+    count = customers.count()
+    if count == 0:
+        return customers.withColumn("cluster", F.lit(0))
+    # A seed picks starting points by position, so the layout must follow from the customers alone.
+    points = checkpoint(
+        customers.withColumn("features", _standardised_logs(customers, ["recency_days", "orders", "revenue"]))
+        .repartition(math.ceil(count / _CUSTOMERS_PER_TASK), "customer_id")
+        .sortWithinPartitions("customer_id")
+    )
+    learners = (KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster") for seed in range(starts))
+    models = run_together(staging.sparkSession, [partial(learner.fit, points) for learner in learners])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+
+def _buying_habits(staging: DataFrame) -> DataFrame:
     totals = work_table(
-        totals.agg(
+        dated_lines(staging.where(all_present("customer_id")))
+        .groupBy("customer_id")
+        .agg(
             F.max("order_day").alias("last_order"),
             F.count_distinct("order_id").alias("orders"),
             F.greatest(amount(total_cents("sales")), F.lit(0.0)).alias("revenue"),
         )
     )
     recency = F.datediff(overall(totals, F.max("last_order")), "last_order").alias("recency_days")
-    customers = totals.select("customer_id", recency, "orders", "revenue")
+    return totals.select("customer_id", recency, "orders", "revenue")
 
-    logs = [F.log1p(name) for name in customers.columns[1:]]
-    count, *moments = customers.agg(F.count("*"), *(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if count == 0:
-        return customers.withColumn("cluster", F.lit(0))
+
+def _standardised_logs(rows: DataFrame, columns: list[str]) -> Column:
+    """A vector of ln(1 + x) per column, each scaled to mean 0 and variance 1, or 0 if it is constant."""
+    logs = [F.log1p(name) for name in columns]
+    moments = rows.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     scaled = [
         (log - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, moments, strict=True)
     ]
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    return array_to_vector(F.array(*scaled))

@@ -68,7 +68,8 @@ def fraud_risks(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, model_path: s
 def shipping_days(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, model_path: str | None = None) -> DataFrame:
     """The days that each order from ``cutoff`` on should take to ship, learnt from those before.
 
-    The estimate is in whole days, as a promise is, which also has less absolute error than the mean.
+    The estimate is in whole days, as a promise is, which also has less absolute error than the mean. Traits
+    come from all of an order's lines, since which of them will get real days is not known at order time.
     """
     needed = ["order_id", "timed_on", "scheduled_days", "actual_days", *DELAY_TRAITS]
     orders = work_table(order_profiles(staging).select(*needed))

@@ -40,6 +40,6 @@ def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 def arrival_period(changes: DataFrame, periods: int) -> Column:
     """Numbers a change from 0 by which of ``periods`` equal stretches of the feed's time it arrived in."""
-    minute = minute_number("arrived_at")
-    first, last = changes.agg(F.zeroifnull(F.min(minute)), F.zeroifnull(F.max(minute))).first()
-    return F.floor((minute - first) * periods / (last - first + 1))
+    second = minute_number("arrived_at") * 60 + F.date_part(F.lit("SECONDS"), "arrived_at").cast("double")
+    first, last = changes.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
+    return F.least(F.floor((second - first) * periods / (last - first or 1)), F.lit(periods - 1))

@@ -10,7 +10,7 @@ from starhaul.functions.columns import all_present, index_rows, named, union_all
 from starhaul.functions.money import cents
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.tables import Star
-from starhaul.star.dimensions import rebuild
+from starhaul.star.dimensions import DIMENSIONS
 
 _VIEW_OF_KEY = {
     "customer_id": "customer_analysis",
@@ -75,8 +75,7 @@ def reload_impact(star: Star) -> DataFrame:
     outcome = F.array_position(F.array(*tests.values()), True).cast("int") - 1
     mentions = [star.facts.unpivot([], list(dimension_of), "key_column", "key").withColumn("is_fact", F.lit(True))]
     for table, key in star.names.dimension_keys.items():
-        stored = star.source.read(table)
-        sides = {"stored": stored, "rebuilt": rebuild(dimension_of[key], star.staging, stored)}
+        sides = {"stored": star.source.read(table), "rebuilt": DIMENSIONS[dimension_of[key]](star.staging)}
         mentions.append(
             union_all(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
             .groupBy(*sides["rebuilt"].columns)

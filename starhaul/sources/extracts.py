@@ -13,6 +13,7 @@ from starhaul.sources.files import WATCH_OPTIONS
 MIN_LINES_PER_PART = 2_500
 MAX_LINES_PER_PART = 250_000
 
+_HEX_PER_FOLDER = 200
 _INVISIBLE = "".join(map(chr, range(ord(" ") + 1)))
 _RAW_SCHEMA = ", ".join(f"`{header}` string" for header in EXTRACT_HEADERS)
 
@@ -69,12 +70,11 @@ def restore_files(extract_lines: DataFrame, folder: str, subfolders: Sequence[st
     A long file becomes several parts, each with the header, so that many tasks can write it.
     ``subfolders`` names columns by which the output is divided first.
     """
-    per_core = extract_lines.count() // extract_lines.sparkSession.sparkContext.defaultParallelism
+    line_count, longest_name = extract_lines.agg(F.count("*"), F.max(F.octet_length("file_name"))).first()
+    per_core = line_count // extract_lines.sparkSession.sparkContext.defaultParallelism
     part_lines = min(max(per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
-    part = [*subfolders, "file", "part"]
-    lines = extract_lines.withColumns(
-        {"file": F.concat(F.lit("x"), F.hex("file_name")), "part": F.expr(f"line_no div {part_lines}")}
-    )
+    placement = {**_name_folders(longest_name or 1), "part": F.expr(f"line_no div {part_lines}")}
+    lines, part = extract_lines.withColumns(placement), [*subfolders, *placement]
     headers = lines.select(*part).distinct()
     headers = headers.withColumns({"line_no": F.lit(1), "line_text": F.lit(",".join(EXTRACT_HEADERS))})
     records = _records(lines).withColumn("line_text", _kept_visible(F.col("line_text")))
@@ -97,9 +97,16 @@ def _records(extract_lines: DataFrame) -> DataFrame:
     return extract_lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
 
 
+def _name_folders(longest_name: int) -> dict[str, Column]:
+    """Nested folders that spell a file's name in hex, which any file system accepts in short pieces."""
+    return {
+        f"file{start}": F.concat(F.lit("x"), F.substring(F.hex("file_name"), start + 1, _HEX_PER_FOLDER))
+        for start in range(0, 2 * longest_name, _HEX_PER_FOLDER)
+    }
+
+
 def _delivered_name() -> Column:
-    """A file's own name, or for a restored part the name of the whole, which its folder spells in hex."""
-    restored = r"/file=x([0-9A-F]*)/part=\d+/[^/]+$"
-    path = F.col("_metadata.file_path")
+    """A file's own name, or for a restored part the name of the whole that its folders spell."""
+    pieces = F.regexp_extract_all("_metadata.file_path", F.lit(r"/file\d+=x([0-9A-F]*)(?=/)"))
     own = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.when(path.rlike(restored), F.unhex(F.regexp_extract(path, restored, 1)).cast("string")).otherwise(own)
+    return F.when(F.size(pieces) > 0, F.unhex(F.array_join(pieces, "")).cast("string")).otherwise(own)

@@ -27,9 +27,6 @@ class TableStore(TableSource, Protocol):
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table called ``name``."""
 
-    def previous(self, name: str) -> DataFrame | None:
-        """The table that :meth:`replace` would replace, if there is one that stays readable meanwhile."""
-
 
 @dataclass(frozen=True)
 class DataFolder:

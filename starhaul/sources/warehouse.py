@@ -98,10 +98,6 @@ class Release:
             self._opened[key] = reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
         return self._opened[key]
 
-    def previous(self, name: str) -> DataFrame | None:
-        """A table, or None before its first write. It stays readable while it is being replaced."""
-        return self.read(name) if self.has(name) else None
-
     def read_or_empty(self, name: str, like: DataFrame, only: Partitions | None = None) -> DataFrame:
         """:meth:`read`, or no rows with the columns of ``like`` before the table's first write."""
         return self.read(name, only) if self.has(name) else like.limit(0)
@@ -216,10 +212,6 @@ class Warehouse:
         """A table of the latest release."""
         return self.current().read(name)
 
-    def previous(self, name: str) -> DataFrame | None:
-        """:meth:`Release.previous` of the latest release."""
-        return self.current().previous(name)
-
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace one table and publish it."""
         draft = self.draft()

@@ -6,12 +6,11 @@ and a null key is a member like any other, so that the quality checks can see bo
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import named, overall
+from starhaul.functions.columns import named
 from starhaul.functions.dates import dated_lines
-from starhaul.operators.running import running
 from starhaul.operators.survivors import commonest_per_key
 from starhaul.schema import WAREHOUSE_NAMES
 
@@ -29,8 +28,8 @@ CUSTOMER_ATTRIBUTES = {
 SHIPPING_LABELS = ("shipping_mode", "delivery_status")
 REGION_LABELS = ("market", "region")
 
-# The dimensions whose ids are generated, with the labels that identify a member.
-_GENERATED_IDS = {WAREHOUSE_NAMES.shipping: SHIPPING_LABELS, WAREHOUSE_NAMES.regions: REGION_LABELS}
+# Hex digits in a generated id. Its 52 bits stay exact in tools that hold all numbers as doubles.
+ID_DIGITS = 13
 
 
 def customers(staging: DataFrame) -> DataFrame:
@@ -61,13 +60,13 @@ def shipping(staging: DataFrame) -> DataFrame:
     members = staging.selectExpr(
         *SHIPPING_LABELS, "days_for_shipment_scheduled AS scheduled_days", "days_for_shipping_real AS actual_days"
     )
-    return _numbered(commonest_per_key(members, SHIPPING_LABELS), "shipping_id", SHIPPING_LABELS)
+    return _with_id(commonest_per_key(members, SHIPPING_LABELS), "shipping_id", SHIPPING_LABELS)
 
 
 def regions(staging: DataFrame) -> DataFrame:
     """A ``region_id`` per market and region."""
     members = staging.selectExpr("market", "order_region AS region").distinct()
-    return _numbered(members, "region_id", REGION_LABELS)
+    return _with_id(members, "region_id", REGION_LABELS)
 
 
 def dates(staging: DataFrame) -> DataFrame:
@@ -90,24 +89,14 @@ DIMENSIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def rebuild(name: str, staging: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """The dimension called ``name``. Members with generated ids keep those that they had in ``previous``.
+def _with_id(members: DataFrame, id_column: str, labels: Sequence[str]) -> DataFrame:
+    """Give each member a positive id that is a hash of its labels.
 
-    So facts that are not rebuilt with it, such as streamed ones, go on meaning the same. New members get
-    ids above all earlier ones.
+    A member has that id in every load, whichever others come and go, so facts that are not rebuilt with
+    the dimension go on meaning the same. Should two members ever share a hash, the build fails.
     """
-    members = DIMENSIONS[name](staging)
-    if previous is None or name not in _GENERATED_IDS:
-        return members
-    key, member = WAREHOUSE_NAMES.dimension_keys[name], F.struct(*_GENERATED_IDS[name])
-    # Where earlier loads gave one id to several members, or several ids to one, the smallest keeps it.
-    owners = previous.where(F.col(key) > 0).groupBy(key).agg(F.min(member).alias("member"))
-    kept = owners.groupBy("member").agg(F.min(key).alias("kept_id"))
-    new_id = overall(previous, F.greatest(F.max(key), F.lit(0))) + F.col(key)
-    matched = members.withColumn("member", member).join(kept, "member", "left")
-    return matched.withColumn(key, F.coalesce("kept_id", new_id)).select(*members.columns)
-
-
-def _numbered(members: DataFrame, id_column: str, labels: Sequence[str]) -> DataFrame:
-    """Ids count from 1 in label order, so the same members get the same ids however they are partitioned."""
-    return running(members, labels, position=id_column).select(id_column, *members.columns)
+    text = F.concat_ws("|", *(F.coalesce(F.md5(label), F.lit("")) for label in labels))
+    hashed = members.withColumn("hash", F.conv(F.substring(F.md5(text), 1, ID_DIGITS), 16, 10).cast("bigint") + 1)
+    is_unique = F.count("*").over(Window.partitionBy("hash")) == 1
+    checked = F.when(is_unique, F.col("hash")).otherwise(F.raise_error(f"Two members share a {id_column}"))
+    return hashed.select(checked.alias(id_column), *members.columns)

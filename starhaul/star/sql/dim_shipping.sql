@@ -1,4 +1,4 @@
-SELECT row_number() OVER (ORDER BY shipping_mode NULLS FIRST, delivery_status NULLS FIRST) AS shipping_id, *
+SELECT ('0x' || md5(concat(md5(shipping_mode), '|', md5(delivery_status)))[:13])::BIGINT + 1 AS shipping_id, *
 FROM (
     SELECT shipping_mode, delivery_status,
            days_for_shipment_scheduled AS scheduled_days, days_for_shipping_real AS actual_days

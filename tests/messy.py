@@ -109,7 +109,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict[str, Any]]]:
     """All tables of a data folder."""
     make = _Maker(seed)
     days = sorted({make.day() for _ in range(400)})
-    files = {name: make.with_repeats([make.line() for _ in range(60)]) for name in ("a.csv", "dé pot/1+1=%.csv")}
+    files = {name: make.with_repeats([make.line() for _ in range(60)]) for name in ("a.csv", "dé pot/1+1=%" * 20)}
     delivery = "\n".join(map(csv_line, [EXTRACT_HEADERS, make.fields(), make.fields()])).encode()
     return {
         "staged_lines": make.rows("staged_lines", 600),

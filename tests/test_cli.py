@@ -68,7 +68,7 @@ def test_one_step_at_a_time(source, target, warehouse):
     assert main(["check", target]) == 1
     for table in WAREHOUSE_NAMES.tables[1:]:
         assert main(["build", target, table]) == 0
-    assert warehouse.read("fact_orders").first().region_id == 1
+    assert warehouse.read("fact_orders").join(warehouse.read("dim_region"), "region_id").first().region == "Hills"
     assert main(["check", target, "--only", "nulls"]) == 0
     assert main(["check", target, "--only", "nulls", "--strict"]) == 1
 

@@ -17,6 +17,7 @@ from starhaul.models.advice import advise_modes
 from starhaul.models.demand import category_forecast
 from starhaul.models.fitting import DEFAULT_CUTOFF
 from starhaul.models.recommendations import PRIOR_PURCHASES, recommend_products
+from starhaul.session import overridden
 from starhaul.sources.tables import open_star
 from tests.builders import staged
 from tests.compare import assert_same_rows, run_sql
@@ -129,6 +130,12 @@ def test_clusters_are_tight(spark, data):
         assert distances[np.arange(len(labels)), labels].sum() <= 0.35 * (points**2).sum()
 
 
+def test_clusters_do_not_depend_on_partitioning(spark, sample_dir):
+    merged = queries.customer_clusters(spark, sample_dir).collect()
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}):
+        assert_same_rows(queries.customer_clusters(spark, sample_dir).collect(), merged)
+
+
 def test_identical_customers_share_a_cluster(spark):
     lines = [{"customer_id": key, "order_id": key, "order_date": "1/1/2024 0:00", "sales": 0.7} for key in range(9)]
     assert len({row.cluster for row in customers.behaviour_clusters(staged(spark, *lines)).collect()}) == 1

@@ -120,7 +120,7 @@ def test_the_latest_change_decides_a_line(spark):
 
 
 def test_arrival_periods_cover_the_feed_in_order(spark):
-    changes = feed(spark, *(change(minute, "U", 1, minute) for minute in range(9)))
+    changes = feed(spark, *(change(step, "U", 1, step / 600) for step in range(9)))
     assert [row[0] for row in changes.select(arrival_period(changes, 3)).collect()] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
 
 

@@ -3,6 +3,8 @@
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.tables import Star, open_star
 from starhaul.star import evolving, queries
@@ -19,13 +21,22 @@ def test_dimensions_do_not_depend_on_partitioning(spark, messy_dir, as_if_large)
         assert_same_rows(build(staging.repartition(7)).collect(), build(staging).collect())
 
 
-def test_a_rebuilt_dimension_keeps_the_ids_of_its_members(spark, warehouse):
+def test_members_keep_their_ids_while_others_come_and_go(spark, warehouse):
     def rebuilt(*markets):
         lines = staged(spark, *({"market": market} for market in markets))
         return {row.market: row.region_id for row in store_dimension(warehouse, lines, "dim_region").collect()}
 
-    assert rebuilt(None, "Europe", "Pacific") == {None: 1, "Europe": 2, "Pacific": 3}
-    assert rebuilt(None, "Africa", "Europe") == {None: 1, "Europe": 2, "Africa": 5}
+    first = rebuilt(None, "", "Europe", "Pacific")
+    assert rebuilt("Europe") == {"Europe": first["Europe"]}
+    third = rebuilt(None, "", "Africa", "Europe", "Pacific")
+    assert first.items() < third.items()
+    assert len(set(third.values())) == 5 and all(0 < value < 2**53 for value in third.values())
+
+
+def test_members_that_would_share_an_id_stop_the_build(spark, monkeypatch):
+    monkeypatch.setattr("starhaul.star.dimensions.ID_DIGITS", 1)
+    with pytest.raises(Exception, match="Two members share a region_id"):
+        DIMENSIONS["dim_region"](staged(spark, *({"market": str(number)} for number in range(17)))).collect()
 
 
 def test_every_id_of_the_facts_is_in_its_stored_dimension(spark, messy_dir, warehouse):
