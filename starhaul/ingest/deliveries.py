@@ -17,15 +17,17 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     Fields find their column by exact header, in any order. Unknown headers are ignored, and the columns
     of absent ones are null.
     """
-    split = on_all_cores(files).select("file_id", computed_once(_records()).alias("records"))
+    split = files.select("file_id", computed_once(_records()).alias("records"))
     places = F.transform(_standard_headers(), lambda name: F.array_position("headers", name).cast("int") - 1)
     mapped = split.withColumn("headers", computed_once(split_fields(F.get("records", 0)))).select(
         "file_id", places.alias("places"), F.slice("records", 2, F.size("records")).alias("records")
     )
     records = mapped.select("file_id", "places", F.posexplode("records").alias("index", "record"))
     in_order = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
+    # Only cutting a file into records needs all of it, so a file that dominates the table is shared out.
     raw = (
-        records.withColumn("fields", computed_once(split_fields("record")))
+        on_all_cores(records)
+        .withColumn("fields", computed_once(split_fields("record")))
         .select("file_id", (F.col("index") + 1).alias("record_no"), in_order.alias("fields"))
         .selectExpr("*", *(f"fields[{index}] AS `{header}`" for index, header in enumerate(EXTRACT_HEADERS)))
     )

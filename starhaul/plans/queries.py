@@ -4,6 +4,7 @@ They store their tables in the warehouse at ``target``, by default a new one in
 """
 
 import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from starhaul.operators.joins import lookup_each
 from starhaul.plans import incremental
 from starhaul.plans.refresh import prepare_dimensions, refresh, refresh_database, refresh_from_extract
 from starhaul.schema import WAREHOUSE_NAMES
-from starhaul.session import new_work_folder
-from starhaul.sources.database import Connection, Database
+from starhaul.session import checkpoint, new_work_folder
+from starhaul.sources.database import Connection, Database, embedded_database
 from starhaul.sources.extracts import restore_files
 from starhaul.sources.tables import DataFolder, Star, open_star
 from starhaul.sources.warehouse import Warehouse
@@ -49,20 +50,23 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str, target: str | N
 def warehouse_database_load(
     spark: SparkSession, data_dir: str, connection: Connection | None = None, runs: int = 2
 ) -> DataFrame:
-    """Load staging and the star into a database, again over themselves, and total the facts per day.
+    """Load staging and the star into a database, each run replacing the last, and total the facts per day.
 
     Without ``connection`` the environment names the database, and failing that an embedded one is used.
     """
-    database = Database(spark, connection or Connection.from_environment() or Connection.embedded(spark))
-    for _ in range(runs):
-        refresh_database(open_star(spark, data_dir).staging, database)
-    days = Star(database).facts.groupBy("order_date", "delivery_status")
-    return days.agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        total("sales").alias("revenue"),
-        total("profit").alias("profit"),
-    )
+    connection = connection or Connection.from_environment()
+    with nullcontext(connection) if connection else embedded_database(spark) as opened:
+        database = Database(spark, opened)
+        for _ in range(runs):
+            refresh_database(open_star(spark, data_dir).staging, database)
+        days = Star(database).facts.groupBy("order_date", "delivery_status")
+        totals = days.agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("quantity"),
+            total("sales").alias("revenue"),
+            total("profit").alias("profit"),
+        )
+        return checkpoint(totals)
 
 
 def staging_merge_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

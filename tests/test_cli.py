@@ -7,7 +7,7 @@ import pytest
 from starhaul.catalog import QUERIES
 from starhaul.cli import main
 from starhaul.schema import WAREHOUSE_NAMES
-from starhaul.sources.database import Connection
+from starhaul.sources.database import embedded_database
 from tests.builders import HEADER, change, extract_line, feed, write_data_folder
 
 LINE = {
@@ -97,9 +97,10 @@ def test_a_live_table_can_be_read_after_its_stream_ran(spark, target, tmp_path,
 
 
 def test_the_database_comes_from_the_environment(spark, source, monkeypatch, capsys):
-    monkeypatch.setenv("STARHAUL_DB_URL", Connection.embedded(spark).url)
-    assert main(["refresh", source, "database"]) == 0
-    assert main(["dashboard", "database"]) == 0
+    with embedded_database(spark) as connection:
+        monkeypatch.setenv("STARHAUL_DB_URL", connection.url)
+        assert main(["refresh", source, "database"]) == 0
+        assert main(["dashboard", "database"]) == 0
     assert "Hills" in capsys.readouterr().out
 
 

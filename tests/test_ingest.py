@@ -69,6 +69,13 @@ def test_deliveries_load_as_python_reads_them(deliveries):
     assert_same_rows(parse_deliveries(deliveries).collect(), expected)
 
 
+def test_one_large_delivery_is_parsed_on_all_cores(spark):
+    content = "\n".join(["Order Id", *map(str, range(1, 2001))]).encode()
+    rows = parse_deliveries(table(spark, "extract_files", [{"file_id": 1, "charset": "UTF-8", "content": content}]))
+    assert sorted(rows.select("record_no", "order_id").collect()) == [(number, number) for number in range(1, 2001)]
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_header_audit_equals_brute_force(deliveries):
     files = deliveries.collect()
     expected = []
