@@ -1,12 +1,14 @@
 """PageRank over products, where two products are linked as often as they share an order."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import one_row_each, record, union_all
 from starhaul.mining.baskets import basket_items
 from starhaul.operators.cooccurrence import TILE_ITEMS, large_baskets, tile_pairs
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup, lookup_each
 from starhaul.operators.running import running
 from starhaul.session import work_table
 
@@ -25,13 +27,15 @@ def product_ranks(
     items = basket_items(facts)
     # Dense numbers let a set of products be a compact bit set.
     products = work_table(running(items.select("item").distinct(), ["item"], position="node"))
-    members = lookup(lookup(items, large_baskets(items, tile_items), "basket"), products, "item")
-    hubs = work_table(members.where("size IS NOT NULL").select("basket", "node", "size"))
-    links = work_table(_links(members.where("size IS NULL")))
+    # Hubs are nodes too, with negative numbers. Writing them out fixes those numbers.
+    large = work_table(large_baskets(items, tile_items).withColumn("hub", -1 - F.monotonically_increasing_id()))
+    members = lookup_each(items, {"basket": large, "item": products})
+    hubs = work_table(members.where("hub IS NOT NULL").select("hub", "node", "size"))
+    links = work_table(_links(members.where("hub IS NULL")))
 
     weights = union_all([links.select("node", "weight"), hubs.selectExpr("node", "size - 1 AS weight")])
     degrees = work_table(weights.groupBy("node").agg(F.sum("weight").alias("degree")))
-    into_pools, out_of_pools = _flows(links, hubs, degrees)
+    hops = _direct_hops(links, degrees) if hubs.isEmpty() else _pooled_hops(links, hubs, degrees)
 
     # Products without neighbors all have the same score, so one number stands for them.
     count = products.count()
@@ -39,9 +43,7 @@ def product_ranks(
     scores = degrees.select("node", F.lit(lone_score).alias("score"))
     for done in range(1, iterations + 1):
         lone_score = (1 - damping + damping * loners * lone_score) / max(count, 1)
-        pools = _pass_on(scores, into_pools, ["node"], ["is_hub", "pool"])
-        received = _pass_on(pools, out_of_pools, ["is_hub", "pool"], ["node"])
-        scores = received.withColumn("score", lone_score + damping * F.col("score"))
+        scores = reduce(_pass_on, hops, scores).withColumn("score", lone_score + damping * F.col("score"))
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = work_table(scores)
 
@@ -61,24 +63,28 @@ def _links(members: DataFrame) -> DataFrame:
     return pairs.select(one_row_each(directions), F.col("baskets").alias("weight"))
 
 
-def _flows(links: DataFrame, hubs: DataFrame, degrees: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The factors by which scores flow into pools and out of them. Each product and each hub is a pool."""
-    own = degrees.selectExpr("node", "false AS is_hub", "node AS pool")
-    shared = hubs.selectExpr("node", "true AS is_hub", "basket AS pool")
-    into_pools = lookup(own.unionByName(shared), degrees, "node").selectExpr(*own.columns, "1 / degree AS factor")
-    own_parts = hubs.groupBy("node").count()
-    out_of_pools = [
-        links.selectExpr("neighbor AS node", "false AS is_hub", "node AS pool", "weight AS factor"),
-        shared.withColumn("factor", F.lit(1)),
-        own_parts.selectExpr("node", "false AS is_hub", "node AS pool", "-count AS factor"),
+def _direct_hops(links: DataFrame, degrees: DataFrame) -> list[DataFrame]:
+    """An iteration without hubs: one hop, in which ``node`` hands a ``factor`` of its score to ``receiver``."""
+    hop = lookup(links, degrees, "node").selectExpr("node", "neighbor AS receiver", "weight / degree AS factor")
+    return [work_table(hop)]
+
+
+def _pooled_hops(links: DataFrame, hubs: DataFrame, degrees: DataFrame) -> list[DataFrame]:
+    """An iteration with hubs: one hop into pools and one out of them. Each product and each hub is a pool."""
+    inward = [degrees.selectExpr("node", "node AS receiver"), hubs.selectExpr("node", "hub AS receiver")]
+    outward = [
+        links.selectExpr("node", "neighbor AS receiver", "weight AS factor"),
+        hubs.selectExpr("hub AS node", "node AS receiver", "1 AS factor"),
+        hubs.groupBy("node").count().selectExpr("node", "node AS receiver", "-count AS factor"),
     ]
-    return work_table(into_pools), work_table(union_all(out_of_pools))
+    shares = lookup(union_all(inward), degrees, "node").selectExpr("node", "receiver", "1 / degree AS factor")
+    return [work_table(shares), work_table(union_all(outward))]
 
 
-def _pass_on(scores: DataFrame, flows: DataFrame, sender: list[str], receiver: list[str]) -> DataFrame:
-    # Scores are already partitioned by sender, and the shuffled flows are reused by every iteration.
-    joined = flows.join(scores.hint("shuffle_hash"), sender)
-    return joined.groupBy(*receiver).agg(F.expr("sum(score * factor) AS score"))
+def _pass_on(scores: DataFrame, hop: DataFrame) -> DataFrame:
+    # Scores are already partitioned by node, and the shuffled hop is reused by every iteration.
+    joined = hop.join(scores.hint("shuffle_hash"), "node")
+    return joined.groupBy(F.col("receiver").alias("node")).agg(F.expr("sum(score * factor) AS score"))
 
 
 def _neighbor_counts(links: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def _neighbor_counts(links: DataFrame, hubs: DataFrame) -> DataFrame:
         return words.agg(F.expr(f"bit_or(shiftleft(1L, int({member} % 64))) AS bits"))
 
     direct = bit_sets(links, "node", "neighbor").withColumn("holds_itself", F.lit(0))
-    through_hubs = lookup(hubs, bit_sets(hubs, "basket", "node"), "basket").withColumn("holds_itself", F.lit(1))
+    through_hubs = lookup(hubs, bit_sets(hubs, "hub", "node"), "hub").withColumn("holds_itself", F.lit(1))
     return (
         direct.unionByName(through_hubs.select(*direct.columns))
         .groupBy("node", "word")

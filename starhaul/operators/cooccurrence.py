@@ -13,7 +13,7 @@ MAX_HELD_BACK = 32
 def large_baskets(items: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """``basket`` and ``size`` of the baskets that do not fit one tile. ``items`` are distinct rows."""
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    return work_table(sizes.where(F.col("size") > tile_items))
+    return sizes.where(F.col("size") > tile_items)
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -25,7 +25,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = TILE_IT
       frequent by themselves, so they only add to the pairs that the other baskets propose.
     * The remaining large ones are cut into tiles, whose combinations are spread over the cluster.
     """
-    large = large_baskets(items, tile_items)
+    large = work_table(large_baskets(items, tile_items))
     largest = large.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, MAX_HELD_BACK))
     held_back = F.col("basket").isin([row.basket for row in largest])
 

@@ -40,12 +40,13 @@ def ranks_by_brute_force(rows):
     return [(product, len(weights[product]), score) for product, score in scores.items()]
 
 
-def test_centrality_with_hubs_and_lone_products_equals_brute_force(spark):
+@pytest.mark.parametrize("tile_items", [4, 64], ids=["with hubs", "without hubs"])
+def test_centrality_with_lone_products_equals_brute_force(spark, tile_items):
     chance = random.Random(6)
     catalogue = [chance.randrange(-(2**62), 2**62) for _ in range(40)]
     baskets = [chance.sample(catalogue, size) for size in [30, 12, 5, 4, *[1, 2, 3] * 8]]
     rows = basket_facts(spark, [*baskets, [7], [7], [8], range(100, 110)])
-    assert_same_rows(product_ranks(rows, tile_items=4).collect(), ranks_by_brute_force(rows))
+    assert_same_rows(product_ranks(rows, tile_items=tile_items).collect(), ranks_by_brute_force(rows))
 
 
 def test_centrality_of_the_sample_equals_brute_force(spark, sample_dir):
