@@ -17,6 +17,10 @@ BLOCK_BYTES = 2**20
 
 _LOWER_ASCII = bytes(range(256)).lower()
 _CODE_POINTS = 0x110000
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+# 2^64 divided by the golden ratio: an odd multiplier that spreads its input over all bits.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Texts(NamedTuple):
@@ -57,6 +61,23 @@ class Texts(NamedTuple):
         """The given ranges of ``data``, which may overlap."""
         return Texts(self.data.take(ranges(starts, ends - starts)), bounds_of(ends - starts))
 
+    def eights(self) -> np.ndarray:
+        """For each byte, and for the end, the eight bytes from there on as one number."""
+        padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each text."""
+        eights, starts, lengths = self.eights(), self.bounds[:-1], np.diff(self.bounds)
+        first = eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+        hashes = scrambled(first + lengths.astype(np.uint64) * GOLDEN)
+        longer = np.flatnonzero(lengths > 8)
+        further = (lengths[longer] - 1) // 8
+        text, offset = np.repeat(longer, further), 8 * ranges(np.ones_like(further), further)
+        rest = eights[starts[text] + offset] & _FIRST_BYTES.take(lengths[text] - offset, mode="clip")
+        np.add.at(hashes, text, scrambled(scrambled(rest) + offset.astype(np.uint64)))
+        return hashes
+
 
 def byte_class(pattern: bytes) -> np.ndarray:
     """For each of the 256 bytes, whether ``pattern`` matches it."""
@@ -100,8 +121,8 @@ def runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each position below ``length``, whether one of the ranges holds it."""
     depth = np.zeros(length + 1, np.int32)
-    np.add.at(depth, starts, 1)
-    np.add.at(depth, ends, -1)
+    np.add.at(depth, starts, np.int32(1))
+    np.add.at(depth, ends, np.int32(-1))
     return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
 

@@ -1,9 +1,11 @@
 """Adding results to documents, and keeping the tables between two steps of an operator."""
 
+import pickle
 import uuid
-from collections.abc import Callable
-from typing import Self
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ DOCUMENT_KEY = ("id", "variant")
 # Once a step is stored, nothing can need its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Scratch = Callable[[DataFrame], DataFrame]
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, dots included."""
@@ -65,31 +69,47 @@ def with_findings(
     return with_fields(joined, result(found)).drop(name)
 
 
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def only_documents(documents: DataFrame, wanted: DataFrame, key: list[Column]) -> DataFrame:
+    """One row of ``documents`` for each ``DOCUMENT_KEY`` in ``wanted``."""
+    names = [f"{field}_{uuid.uuid4().hex}" for field in DOCUMENT_KEY]
+    keyed = documents.withColumns(dict(zip(names, key, strict=True)))
+    return keyed.join(wanted.select(*DOCUMENT_KEY).toDF(*names), names, "left_semi").dropDuplicates(names).drop(*names)
+
+
+def stored(rows: DataFrame) -> DataFrame:
     """``rows``, computed once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = folder or new_work_folder(spark, "corpus")
-    with overridden(spark, _FREE_SHUFFLES):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+        return _written(rows, new_work_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
+    """Like :func:`stored`, for tables that only one ``with`` block reads. Their new folder goes at its end."""
+    folder = new_work_folder(spark, "scratch")
+    try:
+        with overridden(spark, _FREE_SHUFFLES):
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send ``value`` to the executors once, together with the classes of this package that it is made of."""
+    return spark.sparkContext.broadcast(_WithItsClasses(value))
 
-class Scratch:
-    """Stores tables that only the steps of one ``with`` block read, in a new folder that it then removes."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = new_work_folder(spark, "scratch")
+class _WithItsClasses:
+    def __init__(self, value: object) -> None:
+        self._value = value
 
-    def __enter__(self) -> Self:
-        return self
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        return stored(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
-    def __exit__(self, *_) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _other_columns(rows: DataFrame, names: list[str]) -> list[Column]:
