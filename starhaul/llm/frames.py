@@ -44,15 +44,15 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*_other_columns(rows, rows.select(fields).columns), fields)
 
 
-def document_key(id_column: str, text_column: str) -> list[Column]:
+def document_key(id_column: str, text_column: str, *context: Column) -> list[Column]:
     """The columns of ``DOCUMENT_KEY``, which are never null.
 
-    Rows that share an id but not a text are different documents; rows that share both are the same one.
+    Rows with one id are the same document only if their text and any ``context`` agree as well.
     A row without an id gets a number above 2^62 from its text.
     """
     text = text_of(text_column)
     stand_in = F.shiftrightunsigned(F.xxhash64(text), 2) + 2**62
-    return [F.coalesce(column(id_column).cast("long"), stand_in).alias("id"), F.hash(text).alias("variant")]
+    return [F.coalesce(column(id_column).cast("long"), stand_in).alias("id"), F.hash(text, *context).alias("variant")]
 
 
 def with_findings(

@@ -137,7 +137,8 @@ def _open_prefixes(sets: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _heavy_light_pairs(prefixes: DataFrame, max_light_size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Light sets find each other by subsets. Heavy sets scan lists, on which they find sets of both kinds."""
-    is_light, rank = F.col("size") <= max_light_size, F.col("rank")
+    # A set so small that one shared element could link it has no subset to meet on.
+    is_light, rank = F.col("size").between(100 // percent + 1, max_light_size), F.col("rank")
     firsts = prefixes.withColumn("rank", F.explode("ranks"))
     seconds = firsts.where(is_light).withColumn("second", F.explode(F.sequence(rank + 1, "reach")))
     on_lists = firsts.select(*_entry(rank), "cluster", (~is_light).alias("searches"))

@@ -36,8 +36,9 @@ def remove_boilerplate_lines(
     Blank lines stay, as does a line exactly at the ratio. A null text stays null, has no lines and counts as a
     page. Rows without a host form one host. Repeated rows each count as a page.
     """
-    key, text = document_key(id_column, text_column), column(text_column).cast("string")
-    pages = documents.select(*key, F.xxhash64(column(host_column)).alias("host"), text_of(text_column).alias("text"))
+    host, text = F.xxhash64(column(host_column)), column(text_column).cast("string")
+    key = document_key(id_column, text_column, host)
+    pages = documents.select(*key, host.alias("host"), text_of(text_column).alias("text"))
     pages = pages.withColumn("lines", F.transform(F.split("text", "\n"), _line_key))
     with scratch_tables(documents.sparkSession) as scratch:
         boilerplate = scratch(_boilerplate(pages, max_ratio, min_pages, scratch))
