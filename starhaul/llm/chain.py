@@ -59,7 +59,7 @@ def fit_chain(feature_lists: pa.Array, links: np.ndarray, tags: np.ndarray, kind
         loss = np.log1p(forward).sum() - scores @ tags - couplings @ both_tagged
         return loss + penalty / 2 * parameters @ parameters, np.concatenate(slopes) + penalty * parameters
 
-    best = _minimised(loss_and_gradient, np.zeros(kinds + len(numbered.dictionary)))
+    best = minimised(loss_and_gradient, np.zeros(kinds + len(numbered.dictionary)))
     return ChainModel(numbered.dictionary, best[kinds:], best[:kinds])
 
 
@@ -115,7 +115,7 @@ def _orbit(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return values
 
 
-def _minimised(objective: Callable, point: np.ndarray, max_steps: int = 100, tolerance: float = 1e-4) -> np.ndarray:
+def minimised(objective: Callable, point: np.ndarray, max_steps: int = 100, tolerance: float = 1e-4) -> np.ndarray:
     """The minimum of a strictly convex function, by limited-memory BFGS with a halving line search."""
     history = deque(maxlen=8)
     loss, gradient = objective(point)

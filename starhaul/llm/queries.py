@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starhaul.llm import blocks
 from starhaul.llm.byte_bpe import decode_ids, encode_texts, read_ranks
-from starhaul.llm.chain import ChainModel
 from starhaul.llm.decontamination import find_benchmark_passages, is_contaminated
 from starhaul.llm.html_extraction import extract_main_text, fit_extractor, self_labelled_pages
 from starhaul.llm.labels import in_fold
@@ -22,7 +21,7 @@ from starhaul.llm.near_duplicates import near_duplicate_groups
 from starhaul.llm.quality_classifier import fit_rule_ensemble, score_quality
 from starhaul.llm.quality_rules import clean_lines
 from starhaul.llm.suffix_dedup import remove_repeated_passages
-from starhaul.llm.toxicity import fit_span_tagger, label_words, score_toxicity
+from starhaul.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from starhaul.session import on_all_cores
 
 # A classifier predicts label 1 from this score on.
@@ -45,10 +44,10 @@ def multilingual_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ChainModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The span tagger, fitted on the folder's labelled documents outside the held-out fold."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
-    return fit_span_tagger(label_words(read_table(spark, data_dir, "documents"), labels))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

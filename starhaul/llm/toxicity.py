@@ -10,87 +10,142 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhaul.functions.columns import record
 from starhaul.llm import blocks
 from starhaul.llm.blocks import Texts, per_block
-from starhaul.llm.chain import NO_LINK, ChainModel, fit_chain, marginals
-from starhaul.llm.frames import broadcast, scratch_tables, stored, text_of, with_fields
+from starhaul.llm.chain import NO_LINK, ChainModel, fit_chain, marginals, minimised
+from starhaul.llm.frames import Scratch, broadcast, scratch_tables, text_of, with_fields
 from starhaul.llm.labels import labelled_sample
+from starhaul.session import on_all_cores, overridden
 
-PASSAGE_WORDS = 24
+PASSAGE_WORDS = 16
 
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_PREFIXES = (4, 5)
-_SUFFIXES = (4,)
+_PREFIXES = (3, 4, 5, 7)
 _NEXT_WORD = 1
 
+# At most so many cues and toxic words of the sample are gathered, the strongest first.
+_MAX_WORDS = 100_000
 
-def label_words(
-    documents: DataFrame,
-    labels: DataFrame,
-    label_column: str = "toxic",
-    max_rows: int = 20_000,
-    min_precision: float = 0.8,
-) -> DataFrame:
-    """Passages ``(words, tags)`` from at most ``max_rows`` of the documents that ``labels`` marks 0 or 1.
+# A word adds to the evidence from the first probability on, and no more beyond the second.
+_DOUBTFUL, _MOST_CERTAIN = 0.1, 1 - 1e-6
 
-    In a toxic document, a word is tagged if at least ``min_precision`` of the documents that hold it are toxic,
-    and too many for chance. Nothing is tagged in a clean document, or if there is only one kind of label.
+
+class ToxicityModel(NamedTuple):
+    """A tagger, and the weights of a logistic function that turns its evidence into a document's score.
+
+    They apply to a constant and to the logarithms of the evidence and of the number of words.
+    """
+
+    tagger: ChainModel
+    calibration: tuple[float, float, float] = (1.0, 2.0, 0.0)
+
+
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, label_column: str = "toxic", max_rows: int = 20_000
+) -> ToxicityModel:
+    """Learn from at most ``max_rows`` of the ``documents`` (doc_id, text) that ``labels`` marks 0 or 1.
+
+    Their words are labelled by :func:`label_words`, the tagger is fitted on those, and its evidence is calibrated
+    against the documents' labels. Without a word that tells the labels apart, every text scores 0.
     """
-    spark = documents.sparkSession
-    letters = broadcast(spark, blocks.character_classes(_WORD_CHARACTER))
+    sample = labelled_sample(documents, labels, label_column, max_rows)
+    with scratch_tables(documents.sparkSession) as scratch:
+        tagger = fit_span_tagger(label_words(on_all_cores(sample), scratch))
+    tagged = _with_evidence(on_all_cores(sample), tagger)
+    examples = tagged.select("label", *_calibration_inputs()).toArrow()
+    table = np.column_stack([values.to_numpy() for values in examples.columns])
+    table = table[np.lexsort(table.T)]
+    return ToxicityModel(tagger, _logistic_weights(table[:, 1:], table[:, 0]))
+
+
+def label_words(sample: DataFrame, scratch: Scratch, min_precision: float = 0.75) -> DataFrame:
+    """Passages ``(words, tags)`` from rows of ``(text, label)``.
+
+    In a toxic document, a word is tagged if it or its beginning is a cue: at least ``min_precision`` of its
+    sightings are in toxic documents, and too many for chance. Nothing is tagged in a clean document.
+    """
+    letters = broadcast(sample.sparkSession, blocks.character_classes(_WORD_CHARACTER))
 
     def split(texts: pa.Array) -> list[pa.Array]:
         found = _Words.of(texts, letters.value)
         return [blocks.lists(found.per_text, found.words)]
 
-    sample = labelled_sample(documents, labels, label_column, max_rows)
-    with scratch_tables(spark) as scratch:
-        words = per_block(split, "words array<string>")("text")["words"]
-        rows = scratch(sample.select("label", words.alias("words")))
-        telling = _telling_words(scratch(_word_evidence(rows)), min_precision)
-        tag = per_block(lambda lists: [_among(lists, telling)], "tags array<boolean>")
-        starts = F.sequence(F.lit(1), F.size("words"), F.lit(PASSAGE_WORDS))
-        cut = F.explode(F.transform(starts, lambda start: F.slice("words", start, PASSAGE_WORDS)))
-        passages = rows.where("size(words) > 0").select("label", cut.alias("words"))
-        toxic = passages.where("label = 1").select("words", tag("words")["tags"].alias("tags"))
-        clean = passages.where("label = 0").selectExpr("words", "array_repeat(false, size(words)) AS tags")
-        return stored(toxic.unionByName(clean))
-
-
-def fit_span_tagger(passages: DataFrame, max_passages: int = 12_000, penalty: float = 0.05) -> ChainModel:
-    """Fit the tagger on at most ``max_passages`` rows of ``(words, tags)``, half of them with a toxic word.
-
-    Words are in lower case. Rows with nulls, or whose two lists differ in length, are left out.
-    """
-    is_whole = "size(words) > 0 AND size(tags) = size(words) AND NOT exists(words, word -> word IS NULL)"
-    usable = passages.select("words", "tags").where(is_whole).where("NOT exists(tags, tag -> tag IS NULL)")
-    is_toxic = F.array_contains("tags", True)
-    halves = [usable.where(kind).orderBy(F.xxhash64("words", "tags")) for kind in (is_toxic, ~is_toxic)]
-    sample = pa.concat_tables(half.limit(max_passages // 2).toArrow() for half in halves)
-    words, bounds = blocks.flattened(sample["words"].combine_chunks())
-    tags, _ = blocks.flattened(sample["tags"].combine_chunks())
-    links = _links(bounds)
-    previous = words.take(pa.array(np.arange(len(words)) - 1, mask=links == NO_LINK)).fill_null("")
-    features = _side_by_side([*_own_features(words), _context_feature(previous)])
-    return fit_chain(features, links, tags.to_numpy(zero_copy_only=False), 2, penalty)
+    words = per_block(split, "words array<string>")("text")["words"]
+    cues = _telling_cues(scratch(_word_evidence(sample.select("label", words.alias("words")))), min_precision)
+    fields = "passages array<struct<words: array<string>, tags: array<boolean>>>"
+    cut = per_block(lambda texts, labels: [_passages(_Words.of(texts, letters.value), labels, cues)], fields)
+    return sample.select(F.inline(cut("text", "label")["passages"]))
 
 
-def score_toxicity(documents: DataFrame, model: ChainModel, text_column: str = "text") -> DataFrame:
-    """Add ``toxic_spans`` and ``score``.
+def fit_span_tagger(passages: DataFrame, max_passages: int = 12_000, penalty: float = 0.3) -> ChainModel:
+    """Fit the tagger on at most ``max_passages`` rows of ``(words, tags)``, chosen by hash.
+
+    Half of them hold a word that is toxic somewhere, whether or not it is so there, which teaches the tagger how
+    far to trust each. Words are in lower case. Rows with nulls, or with lists of different lengths, are left out.
+    """
+    whole = "size(words) > 0 AND size(array_compact(words)) = size(tags) AND size(array_compact(tags)) = size(words)"
+    usable = passages.select("words", "tags").where(whole)
+    tagged = usable.where("array_contains(tags, true)").selectExpr("inline(arrays_zip(words, tags)) AS (word, tag)")
+    commonest = tagged.where("tag").groupBy("word").count().orderBy(F.desc("count"), "word").limit(_MAX_WORDS)
+    suspects = commonest.toArrow()["word"].combine_chunks()
+    if not len(suspects):
+        return ChainModel(pa.array(["bias"]), np.array([-np.inf]), np.zeros(2))
+
+    is_suspect = per_block(lambda lists: [_holds_any(lists, suspects)], "holds boolean")("words")["holds"]
+    by_hash = Window.partitionBy("is_suspect").orderBy(F.xxhash64("words", "tags"))
+    ranked = usable.withColumn("is_suspect", is_suspect).withColumn("rank", F.row_number().over(by_hash))
+    # Within this threshold, each task cuts its own rows down before the shuffle.
+    with overridden(passages.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max_passages)}):
+        chosen = ranked.where(F.col("rank") <= max_passages // 2).toArrow()
+    return _fitted_tagger(chosen.sort_by([("is_suspect", "ascending"), ("rank", "ascending")]), penalty)
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+    """Add ``toxic_spans``, ``n_words``, ``evidence`` and ``score``.
 
     A span is a run of words that are each more likely toxic than not, given in code points, end excluded. The
-    score is the probability that at least one of these words is toxic, or without any, that of the likeliest word.
-    So faint doubts do not add up over a long text. A null text, or one without words, scores 0 and has no spans.
-    Rows are scored one by one, so repeated rows get the same result.
+    evidence is minus the logarithm of the probability that no doubtful word is toxic, going by their marginals.
+    Of the other words only the likeliest counts, so faint doubts do not add up over a long text. A null text, or
+    one without words, scores 0. Rows are scored one by one, so repeated rows get the same result.
     """
-    shared = broadcast(documents.sparkSession, (model, blocks.character_classes(_WORD_CHARACTER)))
-    fields = "score double, toxic_spans array<struct<start: long, end: long>>"
+    log_odds = sum(weight * value for weight, value in zip(model.calibration, _calibration_inputs(), strict=True))
+    score = F.when(F.col("evidence") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    return with_fields(_with_evidence(documents, model.tagger, text_column), record(score=score))
+
+
+def _with_evidence(documents: DataFrame, tagger: ChainModel, text_column: str = "text") -> DataFrame:
+    shared = broadcast(documents.sparkSession, (tagger, blocks.character_classes(_WORD_CHARACTER)))
+    fields = "toxic_spans array<struct<start: long, end: long>>, n_words long, evidence double"
     return with_fields(documents, per_block(lambda texts: _tagged(texts, *shared.value), fields)(text_of(text_column)))
 
 
+def _calibration_inputs() -> list[Column]:
+    return [F.lit(1.0), F.log(F.col("evidence") + _DOUBTFUL), F.log1p("n_words")]
+
+
+def _logistic_weights(inputs: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> tuple[float, ...]:
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = inputs @ weights
+        errors = np.exp(-np.logaddexp(0, -log_odds)) - labels
+        loss = np.logaddexp(0, log_odds).sum() - log_odds @ labels
+        return loss + penalty / 2 * weights @ weights, errors @ inputs + penalty * weights
+
+    return tuple(minimised(loss_and_gradient, np.zeros(inputs.shape[1]), tolerance=1e-8).tolist())
+
+
+def _fitted_tagger(passages: pa.Table, penalty: float) -> ChainModel:
+    words, bounds = blocks.flattened(passages["words"].combine_chunks())
+    tags, _ = blocks.flattened(passages["tags"].combine_chunks())
+    links = _links(bounds)
+    previous = words.take(pa.array(np.arange(len(words)) - 1, mask=links == NO_LINK)).fill_null("")
+    features = _side_by_side([*_own_features(words), _context_feature(previous)])
+    return fit_chain(features, links, tags.to_numpy(zero_copy_only=False), 2, penalty)
+
+
 class _Words(NamedTuple):
     """The lower-case words of a block. Their starts and ends and the texts' bounds count code points."""
 
@@ -125,11 +180,14 @@ def _word_evidence(rows: DataFrame) -> DataFrame:
     return counts.join(contexts, "word", "left").withColumn("sightings", F.least("toxic", "contexts"))
 
 
-def _telling_words(evidence: DataFrame, min_precision: float, max_words: int = 100_000) -> pa.Array:
-    """The words whose toxic share is unlikely to be reached by even one word of the vocabulary by chance."""
+def _telling_cues(evidence: DataFrame, min_precision: float) -> pa.Array:
+    """The cues whose toxic share is unlikely to be reached by even one word of the vocabulary by chance."""
     words, toxic, clean = evidence.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return pa.array([], pa.string())
+    stems = (f"'prefix{size}=' || left(word, {size})" for size in _PREFIXES)
+    cues = evidence.selectExpr(f"explode(array('word=' || word, {', '.join(stems)})) AS cue", "sightings", "clean")
+    counted = cues.groupBy("cue").agg(F.sum("sightings").alias("sightings"), F.sum("clean").alias("clean"))
     usual, total = toxic / (toxic + clean), F.col("sightings") + F.col("clean")
 
     def surprise(count: Column, share: float) -> Column:
@@ -138,24 +196,38 @@ def _telling_words(evidence: DataFrame, min_precision: float, max_words: int = 1
     # By the Chernoff bound, chance gives such a share with a probability below exp(-strength).
     strength = surprise(F.col("sightings"), usual) + surprise(F.col("clean"), 1 - usual)
     is_telling = (F.col("sightings") >= max(min_precision, usual) * total) & (strength >= math.log(words))
-    strongest = evidence.where(is_telling).orderBy(strength.desc(), "word").limit(max_words)
-    return strongest.select("word").toArrow()["word"].combine_chunks()
+    strongest = counted.where(is_telling).orderBy(strength.desc(), "cue").limit(_MAX_WORDS)
+    return strongest.toArrow()["cue"].combine_chunks()
 
 
-def _among(word_lists: pa.Array, wanted: pa.Array) -> pa.Array:
+def _passages(found: _Words, labels: pa.Array, cues: pa.Array) -> pa.Array:
+    in_toxic = np.flatnonzero(labels.to_numpy()[blocks.owners(found.per_text)])
+    tags = np.zeros(len(found.words), bool)
+    for cue in _cues(found.words.take(in_toxic)):
+        tags[in_toxic] |= pc.is_in(cue, cues).to_numpy(zero_copy_only=False)
+    counts = -(-np.diff(found.per_text) // PASSAGE_WORDS)
+    starts = np.repeat(found.per_text[:-1], counts) + PASSAGE_WORDS * blocks.ranges(0 * counts, counts)
+    columns = [blocks.lists(np.append(starts, len(tags)), values) for values in (found.words, tags)]
+    return blocks.lists(blocks.bounds_of(counts), pa.StructArray.from_arrays(columns, ["words", "tags"]))
+
+
+def _holds_any(word_lists: pa.Array, wanted: pa.Array) -> np.ndarray:
     words, bounds = blocks.flattened(word_lists)
-    return blocks.lists(bounds, pc.is_in(words, wanted))
+    return np.diff(blocks.bounds_of(pc.is_in(words, wanted).to_numpy(zero_copy_only=False))[bounds]) > 0
 
 
 def _feature(name: str, values: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(name, values, "=")
 
 
+def _cues(words: pa.Array) -> list[pa.Array]:
+    """The word and its beginnings, which carry over to forms that were never seen."""
+    stems = (_feature(f"prefix{size}", pc.utf8_slice_codeunits(words, 0, size)) for size in _PREFIXES)
+    return [_feature("word", words), *stems]
+
+
 def _own_features(words: pa.Array) -> list[pa.Array]:
-    """A constant, the word, and its beginnings and endings, which carry over to forms that were never seen."""
-    prefixes = [_feature(f"prefix{size}", pc.utf8_slice_codeunits(words, 0, size)) for size in _PREFIXES]
-    suffixes = [_feature(f"suffix{size}", pc.utf8_slice_codeunits(words, -size)) for size in _SUFFIXES]
-    return [pa.repeat("bias", len(words)), _feature("word", words), *prefixes, *suffixes]
+    return [pa.repeat("bias", len(words)), *_cues(words)]
 
 
 def _context_feature(previous_words: pa.Array) -> pa.Array:
@@ -182,11 +254,10 @@ def _tagged(texts: pa.Array, model: ChainModel, letters: np.ndarray) -> list:
     context = np.roll(model.scores(_side_by_side([_context_feature(distinct)]))[numbers], 1) * (links != NO_LINK)
     chances = marginals(own + context, model.couplings[links])
 
-    is_toxic, text = chances > 0.5, blocks.owners(found.per_text)
-    likeliest, all_harmless = np.zeros(len(texts)), np.ones(len(texts))
-    np.maximum.at(likeliest, text, chances)
-    np.multiply.at(all_harmless, text[is_toxic], 1 - chances[is_toxic])
-    first, after = blocks.runs(is_toxic, found.per_text)
+    surprises, text = -np.log1p(-np.minimum(chances, _MOST_CERTAIN)), blocks.owners(found.per_text)
+    evidence = np.bincount(text, surprises * (chances > _DOUBTFUL), len(texts)).astype(float)
+    np.maximum.at(evidence, text, surprises)
+    first, after = blocks.runs(chances > 0.5, found.per_text)
     spans = blocks.span_lists(found.starts[first], found.ends[after - 1], found.text_bounds)
     # Rounding hides the last digits, which depend on where in its block a text stands.
-    return [np.maximum(likeliest, 1 - all_harmless).round(9), spans]
+    return [spans, np.diff(found.per_text), evidence.round(9)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhaul.llm import queries
 from starhaul.llm.labels import labelled_sample
 from starhaul.llm.quality_classifier import Condition, RuleEnsemble, fit_rule_ensemble, score_quality
-from starhaul.llm.toxicity import fit_span_tagger, label_words, score_toxicity
+from starhaul.llm.toxicity import ToxicityModel, fit_span_tagger, fit_toxicity, score_toxicity
 from tests.builders import frame
 from tests.compare import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, own_rows, prose, words
@@ -43,7 +43,8 @@ def test_held_out_labels_are_predicted_even_if_the_table_has_them_wrong(
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     table = documents(spark, [*((key, "text") for key in range(20)), *ODD_ROWS])
-    odd = frame(spark, LABELS, [(900, 1, 0), (904, 0, 0), (904, 1, 0), (1, None, 0), (2, 7, 0), (None, 1, 0), (77, 1, 0)])
+    marks = [(900, 1), (904, 0), (904, 1), (1, None), (2, 7), (None, 1), (77, 1)]
+    odd = frame(spark, "doc_id bigint, quality int", marks)
     assert sorted(labelled_sample(table, odd, "quality", 2).collect()) == [("", 1), (ODD_ROWS[5][1], 1)]
     assert labelled_sample(table, frame(spark, LABELS, [(key, 1, 0) for key in range(20)]), "quality", 7).count() == 7
 
@@ -56,7 +57,8 @@ def test_few_rules_are_kept_and_they_name_the_cause(spark):
     model = fit_rule_ensemble(documents(spark, enumerate(texts)), labels, trees=8)
     assert 0 < len(model.weights) < 15 and "digit_share" in str(model).splitlines()[1]
 
-    rows = own_rows(score_quality(documents(spark, [*enumerate(texts), (201, prose(chance, 99_999)), *ODD_ROWS]), model))
+    table = documents(spark, [*enumerate(texts), (201, prose(chance, 99_999)), *ODD_ROWS])
+    rows = own_rows(score_quality(table, model))
     assert all((row.score >= 0.7) == (row.doc_id % 4 > 0) for row in rows if 150 <= (row.doc_id or 0) < 900)
     assert all(0 < row.score < 1 for row in rows)
     assert len({row.score for row in rows if not row.text}) == 1
@@ -74,19 +76,21 @@ def test_without_labels_nothing_is_predicted(spark):
     quality = fit_rule_ensemble(documents(spark, []), labels)
     assert {row.score for row in score_quality(table, quality).collect()} == {0.5}
     assert score_quality(documents(spark, []), quality).collect() == []
-    scored = score_toxicity(table, fit_span_tagger(label_words(table, labels)))
-    assert all(row.score <= 0.5 and not row.toxic_spans for row in scored.collect())
+    scored = score_toxicity(table, fit_toxicity(table, labels))
+    assert all(row.score == 0 and not row.toxic_spans for row in scored.collect())
 
 
 def test_spans_cover_the_toxic_words_in_their_context(spark):
     # "Grubnik" is an insult made up for the test, and so is "turnip", but only after "you".
     chance, passages = random.Random(9), []
-    for phrase, tags in [(["grubnik", "grubniks"], [1, 1]), (["you", "turnip"], [0, 1]), (["a", "turnip"], [0, 0])] * 40:
-        passages.append((words(chance, 4) + phrase + words(chance, 2) + ["you", *words(chance, 1)], [0] * 4 + tags + [0] * 4))
+    phrases = [(["grubnik", "grubniks"], [1, 1]), (["you", "turnip"], [0, 1]), (["a", "turnip"], [0, 0])]
+    for phrase, tags in phrases * 40:
+        ending = [*words(chance, 2), "you", *words(chance, 1)]
+        passages.append((words(chance, 4) + phrase + ending, [0] * 4 + tags + [0] * 4))
         passages.append(([*words(chance, 3), "grubnik", *words(chance, 3)], [0, 0, 0, 1, 0, 0, 0]))
     passages += [(None, None), (["a"], []), ([None], [1]), (["a"], [None])]
     labelled = spark.createDataFrame(passages, "words array<string>, tags array<int>")
-    model = fit_span_tagger(labelled.withColumn("tags", F.col("tags").cast("array<boolean>")))
+    model = ToxicityModel(fit_span_tagger(labelled.withColumn("tags", F.col("tags").cast("array<boolean>"))))
 
     long = prose(chance, 200_000)
     spans = {"İ🙂 «GRUBNIK, grubniks» bada": ["GRUBNIK, grubniks"], "bada you turnip!": ["turnip"], "bada a turnip.": []}
