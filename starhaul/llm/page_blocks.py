@@ -121,8 +121,10 @@ def link_kinds(page: list[Block]) -> list[int]:
 def block_features(page: list[Block]) -> list[list[str]]:
     """For each block, its ancestors, the look of its text, and where it lies from the headline and most prose."""
     plain = [block for block in page if not block.element.zones - _MAIN_ZONES] or page
+    declared = [block for block in page if is_declared_main(block)]
+    has_article = any(block.element.block_tag == "h1" for block in declared)
     prose = Counter()
-    for block in plain:
+    for block in declared if has_article else plain:
         prose[block.element.container] += len(block.text) * (1 - block.link_share)
     densest = max(prose, key=prose.get, default=None)
     headlines = [block for block in page if block.element.block_tag == "h1"]
@@ -140,6 +142,7 @@ def block_features(page: list[Block]) -> list[list[str]]:
         features += [f"in={tag}" for tag in sorted(element.tags)] + [f"zone={zone}" for zone in sorted(element.zones)]
         flags = {
             "declared": is_declared_main(block),
+            "outside_article": has_article and not is_declared_main(block),
             "side_part": element.nearest_zone not in (*_MAIN_ZONES, "none"),
             "is_headline": block is headline,
             "before_headline": headline is not None and element.number < headline.element.number,

@@ -21,11 +21,11 @@ def laid_out_pages(texts: Sequence[str], count: int) -> list[tuple[str, str]]:
 
 
 class _Layout:
-    """One site's habits: it marks the parts of a page by tags, by class names, or not at all."""
+    """One site's habits: it marks the parts of a page by tags, class names, table cells or nothing."""
 
     def __init__(self, words: list[str], chance: random.Random) -> None:
         self._words, self._chance = words, chance
-        self._marking = chance.choice(("tags", "tags", "names", "names", "nothing"))
+        self._marking = chance.choice((*["tags", "names"] * 4, "cells", "nothing", "nothing"))
         self._paragraph_tag = "div" if self._sometimes(0.1) else "p"
         self._main: list[str] = []
 
@@ -38,8 +38,10 @@ class _Layout:
         self._chance.shuffle(columns)
         before = self._some(self._notice, self._header, self._menu, self._advert, share=0.6)
         body = before + "".join(columns) + self._some(self._footer, share=0.9) + self._some(self._notice, share=0.2)
+        if self._sometimes(0.5):
+            body = body.replace("</tr></table><table><tr>", self._chance.choice(("", "</tr><tr>")))
         wrappers = ("{}", "{}", "{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>', "<form>{}</form>")
-        wrapper = self._chance.choice(wrappers[:4] if self._marking == "nothing" else wrappers)
+        wrapper = self._chance.choice(wrappers if self._marking in ("tags", "names") else wrappers[:4])
         return wrapper.format(body), "\n\n".join(self._main)
 
     def _sometimes(self, share: float) -> bool:
@@ -71,6 +73,8 @@ class _Layout:
     def _part(self, zone: str, inner: str) -> str:
         if self._marking == "tags" and zone in _TAG_OF_ZONE:
             return f"<{_TAG_OF_ZONE[zone]}>{inner}</{_TAG_OF_ZONE[zone]}>"
+        if self._marking == "cells":
+            return f"<table><tr><td>{inner}</td></tr></table>"
         if self._marking == "nothing" or self._sometimes(0.12):
             return f"<div>{inner}</div>"
         name = self._chance.choice(ZONE_WORDS.get(zone, ZONE_WORDS["content"]).split())
@@ -102,8 +106,9 @@ class _Layout:
         if self._sometimes(0.2):
             headline = self._part("header", headline + self._some(lambda: self._tagged("p", 2, 6)))
         body = self._main_block(self._paragraph_tag, 8, 150) + self._several(self._passage, 8)
-        if self._sometimes(0.15):
-            body += self._several(lambda: f"<section>{self._several(self._passage, 4)}</section>", 3)
+        if self._sometimes(0.25):
+            tag = self._chance.choice(("section", "div"))
+            body += self._several(lambda: f"<{tag}>{self._several(self._passage, 3)}</{tag}>", 4)
         if self._sometimes(0.3):
             body = self._part("content", body)
         ending = self._some(self._teaser, self._footer, self._comments, share=0.15)
@@ -132,7 +137,8 @@ class _Layout:
         return self._part("form", self._some(lambda: self._tagged("h3", 1, 5)) + self._remark() + "<input>")
 
     def _teaser(self) -> str:
-        return self._part("teaser", self._some(lambda: self._tagged("h3", 1, 3)) + self._links(10))
+        heading = self._some(lambda: self._tagged(self._chance.choice(("h2", "h3")), 1, 3))
+        return self._part("teaser", heading + self._links(10))
 
     def _sidebar(self) -> str:
         return self._part("sidebar", self._tagged("h3", 1, 3) + self._some(self._remark, self._teaser, share=0.7))

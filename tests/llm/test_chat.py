@@ -46,7 +46,7 @@ def test_hostile_and_odd_turns_round_trip_in_parts(spark, template):
     def hostile():
         return "".join(chance.choices(pieces, k=chance.randrange(8)))
 
-    rows = [(number % 3 and number % 40, number, chance.choice(["assistant", hostile()]), hostile()) for number in range(900)]
+    rows = [(at % 3 and at % 40, at, chance.choice(["assistant", hostile()]), hostile()) for at in range(900)]
     rows += [(None, 0, "user", "a"), (None, None, None, None), (50, -1, "assistant", "long " * 99_999)]
     rows += [(51, 0, "user", "tie"), (51, 0, "assistant", "twice"), (51, 0, "assistant", "twice")]
     formatted = format_chats(documents(spark, rows, TURNS), template, turns_per_part=100)

@@ -64,6 +64,7 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
     search, expected = searcher(queries.read_table(spark, sample_dir, "benchmark").collect()), []
     for key, text in queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect():
         count, hit, items = search(text)
-        expected.append((key, count, len(hit), len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), bool(hit)))
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        expected.append((key, count, len(hit), len(items), digest, bool(hit)))
     assert sorted(queries.benchmark_contamination(spark, sample_dir).collect()) == sorted(expected)
     assert any(row[-1] for row in expected)

@@ -18,7 +18,7 @@ STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><h2>What comes next</h2><p>{SECOND}</p><
 MAIN_TEXT = "\n\n".join([TITLE, FIRST, "What comes next", SECOND, "Fares stay."])
 
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">Local news</a><li><a href="/sport">Sport</a></ul>'
-CHATTER = "<p>I took that ferry every day as a child, and I can tell you that it was never once on time in all those years.</p>"
+CHATTER = "<p>I took that ferry every day as a child, and I can tell you it was never once on time in those years.</p>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Gazette</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
@@ -73,7 +73,8 @@ def test_odd_and_long_pages(spark, model):
 def test_labelled_pages_decide_what_is_main(spark):
     page = LAYOUTS["semantic"]
     menus = fit_extractor(frame(spark, "html string, main_text string", [(page, "Home\n\nLocal news\n\nSport")] * 9))
-    assert extract_main_text(frame(spark, "html string", [(page,)]), menus).first().text == "Home\n\nLocal news\n\nSport"
+    (row,) = extract_main_text(frame(spark, "html string", [(page,)]), menus).collect()
+    assert row.text == "Home\n\nLocal news\n\nSport"
 
 
 def test_the_sample_gives_its_articles(spark, large_dir):
