@@ -78,7 +78,7 @@ def label_words(sample: DataFrame, scratch: Scratch, min_precision: float = 0.75
     cues = _telling_cues(scratch(_word_evidence(sample.select("label", words.alias("words")))), min_precision)
     fields = "passages array<struct<words: array<string>, tags: array<boolean>>>"
     cut = per_block(lambda texts, labels: [_passages(_Words.of(texts, letters.value), labels, cues)], fields)
-    return sample.select(F.inline(cut("text", "label")["passages"]))
+    return scratch(sample.select(F.inline(cut("text", "label")["passages"])))
 
 
 def fit_span_tagger(passages: DataFrame, max_passages: int = 12_000, penalty: float = 0.3) -> ChainModel:
