@@ -8,12 +8,13 @@ repeated member counts its facts again. The repeats are applied as a weight, so
 from collections.abc import Iterable
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starhaul.functions.columns import union_all
 from starhaul.functions.money import cents_sql
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.tables import Star
-from starhaul.sources.warehouse import Release
+from starhaul.sources.warehouse import MissingTable, Warehouse
 
 _SALES, _PROFIT = cents_sql("sales"), cents_sql("profit")
 
@@ -81,6 +82,13 @@ VIEWS = {
     "shipping_performance": _SHIPPING_PERFORMANCE,
 }
 
+_TOTALLED = {
+    "sales_summary": ("total_sales", "total_profit", "total_orders"),
+    "customer_analysis": ("revenue", "profit", "customers"),
+    "region_performance": ("revenue", "profit", "orders"),
+    "shipping_performance": ("revenue", "profit", "orders"),
+}
+
 
 def view(star: Star, name: str) -> DataFrame:
     """The rows of one view over ``star``."""
@@ -93,20 +101,32 @@ def publish_views(star: Star, names: Iterable[str] = tuple(VIEWS)) -> None:
         view(star, name).createOrReplaceTempView(name)
 
 
-def publish_catalog_views(release: Release, schema: str = "analytics") -> None:
-    """Point permanent views in ``schema`` at a release, for every client of the session's catalog."""
-    release.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
+def publish_catalog_views(warehouse: Warehouse, schema: str = "analytics") -> None:
+    """Create permanent views in ``schema`` for every client of the session's catalog.
+
+    The warehouse remembers them, so whichever job later replaces one of their tables also brings them up to date.
+    """
+    draft = warehouse.draft()
     for name, query in VIEWS.items():
-        tables = {}
-        for role in _roles(name):
-            (folder,) = release.folders(getattr(WAREHOUSE_NAMES, role))
-            tables[role] = f"parquet.{_quoted(folder)}"
-        release.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{name} AS {query.format(**tables)}")
+        tables = {role: getattr(WAREHOUSE_NAMES, role) for role in _roles(name)}
+        if missing := [table for table in tables.values() if not draft.has(table)]:
+            raise MissingTable(f"The view {name} needs the table {missing[0]}")
+        draft.define_view(schema, name, query, tables)
+    draft.publish()
+
+
+def view_totals(spark: SparkSession, schema: str = "analytics") -> DataFrame:
+    """The revenue, profit and counted orders or customers that each permanent view adds up to."""
+    return union_all(
+        spark.sql(
+            f"""SELECT '{name}' AS view_name, nvl(sum({cents_sql(revenue)}), 0) / 100 AS revenue,
+                       nvl(sum({cents_sql(profit)}), 0) / 100 AS profit, nvl(sum({counted}), 0) AS counted
+                FROM IDENTIFIER(:view)""",
+            args={"view": f"{schema}.{name}"},
+        )
+        for name, (revenue, profit, counted) in _TOTALLED.items()
+    )
 
 
 def _roles(name: str) -> list[str]:
     return [field for _, field, _, _ in Formatter().parse(VIEWS[name]) if field]
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -17,9 +18,9 @@ from starhaul.ingest.deliveries import parse_deliveries
 from starhaul.ingest.profiles import DATE_COLUMNS, preview_dates, profile_dates, profile_schema
 from starhaul.ingest.staging import rename_headers, to_staging
 from starhaul.plans.incremental import merge_into_staging
-from starhaul.plans.refresh import refresh, refresh_database
+from starhaul.plans.refresh import rebuild_database, refresh, refresh_database
 from starhaul.quality.checks import CHECKS, CheckFailed, QualityFindings, require_passed, run_checks
-from starhaul.schema import TABLE_SCHEMAS, WAREHOUSE_NAMES
+from starhaul.schema import TABLE_SCHEMAS, WAREHOUSE_NAMES, StarNames
 from starhaul.session import create_session
 from starhaul.sources.database import Connection, Database
 from starhaul.sources.extracts import read_any_csv, read_deliveries, read_extract
@@ -75,29 +76,39 @@ def _profile(spark: SparkSession, arguments: Namespace) -> None:
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Replace the staging table with CSV files."""
-    store_table(_store(spark, arguments.target), WAREHOUSE_NAMES.staging, _staging_rows(spark, arguments))
+    store_table(_store(spark, arguments), WAREHOUSE_NAMES.staging, _staging_rows(spark, arguments))
 
 
 def _build(spark: SparkSession, arguments: Namespace) -> None:
     """Replace one dimension, or the facts, from the stored tables."""
-    store = _store(spark, arguments.target)
-    star = Star(store)
+    store = _store(spark, arguments)
+    star = Star(store, arguments.names)
     if arguments.table in DIMENSIONS:
-        store_dimension(store, star.staging, arguments.table)
+        store_dimension(store, star.staging, arguments.table, star.names)
     else:
-        store_table(store, arguments.table, order_facts_by_lookup(star.staging, star))
+        store_table(store, star.names.facts, order_facts_by_lookup(star.staging, star))
+
+
+def _rebuild(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace the whole star from the stored staging table, and check it."""
+    store = _store(spark, arguments)
+    if isinstance(store, Warehouse):
+        _show(refresh(Star(store).staging, store, strict=arguments.strict))
+    else:
+        rebuild_database(store)
+        _report(run_checks(Star(store, store.names)), arguments.strict)
 
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> None:
     """Reload staging, the dimensions and the facts from CSV files, and check them."""
-    store, staging = _store(spark, arguments.target), _staging_rows(spark, arguments)
+    store, staging = _store(spark, arguments), _staging_rows(spark, arguments)
     if isinstance(store, Warehouse):
         _show(refresh(staging, store, run_id=arguments.run_id, strict=arguments.strict))
     elif arguments.run_id:
         raise UsageError("Only the refresh of a warehouse folder can be resumed with --run-id")
     else:
         refresh_database(staging, store)
-        _report(run_checks(Star(store)), arguments.strict)
+        _report(run_checks(Star(store, store.names)), arguments.strict)
 
 
 def _merge(spark: SparkSession, arguments: Namespace) -> None:
@@ -108,19 +119,19 @@ def _merge(spark: SparkSession, arguments: Namespace) -> None:
 
 def _check(spark: SparkSession, arguments: Namespace) -> None:
     """Run the quality checks on the stored tables."""
-    _report(run_checks(_star(spark, arguments.target), arguments.only), arguments.strict)
+    _report(run_checks(_star(spark, arguments), arguments.only), arguments.strict)
 
 
 def _views(spark: SparkSession, arguments: Namespace) -> None:
-    """Point the four analytics views of the session's catalog at the latest release."""
+    """Create the four analytics views in the session's catalog. Later loads keep them current."""
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("The session has no metastore, so these views will end with it")
-    publish_catalog_views(Warehouse(spark, arguments.warehouse).current(), arguments.schema)
+    publish_catalog_views(Warehouse(spark, arguments.warehouse), arguments.schema)
 
 
 def _dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Give every number on the dashboard."""
-    publish_views(_star(spark, arguments.target))
+    publish_views(_star(spark, arguments))
     _deliver(dashboard_points(spark), arguments)
 
 
@@ -154,17 +165,25 @@ def _superseded(spark: SparkSession, arguments: Namespace) -> None:
         print(path)
 
 
-def _store(spark: SparkSession, target: str) -> Warehouse | Database:
-    if target != DATABASE:
-        return Warehouse(spark, target)
+def _store(spark: SparkSession, arguments: Namespace) -> Warehouse | Database:
+    if arguments.target != DATABASE:
+        if arguments.names != WAREHOUSE_NAMES:
+            raise UsageError("Only the tables of a database can be given other --names")
+        return Warehouse(spark, arguments.target)
     connection = Connection.from_environment()
     if connection is None:
         raise UsageError("Name the database in STARHAUL_DB_URL, or in STARHAUL_DB_HOST and STARHAUL_DB_NAME")
-    return Database(spark, connection)
+    return Database(spark, connection, arguments.names)
+
+
+def _star(spark: SparkSession, arguments: Namespace) -> Star:
+    store = _store(spark, arguments)
+    return Star(store, store.names) if isinstance(store, Database) else open_star(spark, arguments.target)
 
 
-def _star(spark: SparkSession, target: str) -> Star:
-    return Star(_store(spark, target)) if target == DATABASE else open_star(spark, target)
+def _table_names(text: str) -> StarNames:
+    """Reads ``staging=stg_lines,facts=f_sales``. Tables that are not mentioned keep their usual names."""
+    return replace(WAREHOUSE_NAMES, **dict(pair.split("=") for pair in text.split(",")))
 
 
 def _staging_rows(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -200,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--encoding", default="UTF-8", help="of the files; UTF-8 by default")
     extract.add_argument("--drifting", action="store_true", help="small files whose headers and encodings differ")
     target.add_argument("target", help=f"a warehouse folder, or '{DATABASE}' for the one in STARHAUL_DB_*")
+    target.add_argument(
+        "--names", type=_table_names, default=WAREHOUSE_NAMES, help="of a database's tables: staging=stg,facts=f_sales"
+    )
     warehouse.add_argument("warehouse", help="a warehouse folder")
     strict.add_argument("--strict", action="store_true", help="fail if any check finds a fault")
     output.add_argument("--output", help="write all rows to this new folder instead of showing the first")
@@ -217,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_profile, source)
     command(_load, source, extract, target)
     command(_build, target).add_argument("table", choices=[*DIMENSIONS, WAREHOUSE_NAMES.facts])
+    command(_rebuild, target, strict)
     command(_refresh, source, extract, target, strict).add_argument("--run-id", help="give it again to resume")
     command(_merge, warehouse).add_argument("changes", help="a Parquet file or folder")
     command(_check, target, strict).add_argument("--only", nargs="+", choices=CHECKS, default=list(CHECKS))
@@ -231,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' shows")
     run.add_argument("data", help="a data folder or a warehouse folder")
     run.add_argument("--target", help="where the job stores its tables or its model")
-    run.add_argument("--cutoff", type=date.fromisoformat, help="the first day that a model predicts")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="the first day that is predicted or retained")
     command(_superseded, warehouse)
     commands.add_parser("list", help="List the jobs that 'run' knows.")
     return parser

@@ -63,6 +63,12 @@ def split_fields(csv_record: ColumnOrName) -> Column:
     return F.when(has_quotes, F.transform(raw, _unquote)).otherwise(F.split(csv_record, ","))
 
 
+def field_at(csv_record: ColumnOrName, index: int) -> Column:
+    """One unquoted field of a record, counted from 0; empty if the record is too short."""
+    raw = F.regexp_extract(csv_record, rf"\A(?:{_FIELD},){{{index}}}+({_FIELD})", 1)
+    return F.transform(F.array(raw), _unquote)[0]
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

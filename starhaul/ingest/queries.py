@@ -6,20 +6,18 @@ Jobs that store tables do so in the warehouse at ``target``, by default a new on
 from pyspark.sql import DataFrame, SparkSession
 
 from starhaul.ingest.deliveries import audit_headers, parse_deliveries
-from starhaul.ingest.profiles import preview_dates, profile_dates, profile_schema
-from starhaul.ingest.staging import QUARANTINE_TABLE, load_extract, load_with_quarantine
-from starhaul.schema import EXTRACT_HEADERS, WAREHOUSE_NAMES
-from starhaul.session import new_work_folder
-from starhaul.sources.extracts import parse_archive, restore_files
+from starhaul.ingest.profiles import DATE_COLUMNS, preview_dates, profile_dates, profile_schema
+from starhaul.ingest.staging import QUARANTINE_TABLE, load_with_quarantine, to_staging
+from starhaul.schema import EXTRACT_HEADERS, WAREHOUSE_NAMES, staging_name
+from starhaul.sources.extracts import archived_fields, parse_archive, read_through_files
 from starhaul.sources.tables import DataFolder, store_table
 from starhaul.sources.warehouse import Warehouse
 
 
 def load_staging(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Restore the archived extract as CSV files and load every record of them into staging."""
-    source = new_work_folder(spark, "extract")
-    restore_files(DataFolder(spark, data_dir).read("extract_lines"), source)
-    return load_extract(source, Warehouse(spark, target))
+    records = read_through_files(DataFolder(spark, data_dir).read("extract_lines"))
+    return store_table(Warehouse(spark, target), WAREHOUSE_NAMES.staging, to_staging(records))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +28,8 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the extract's order and shipping dates the warehouse will be able to read."""
-    records = parse_archive(DataFolder(spark, data_dir).read("extract_lines"))
+    headers = [header for header in EXTRACT_HEADERS if staging_name(header) in DATE_COLUMNS]
+    records = archived_fields(DataFolder(spark, data_dir).read("extract_lines"), headers)
     preview_dates(records)
     return profile_dates(records)
 

@@ -26,8 +26,13 @@ def latest_changes(changes: DataFrame, per: Sequence[str] = (LINE_ID,)) -> DataF
 
     Spark applies the rank filter before the shuffle too, so a task sends at most one row per line.
     """
-    newest_first = Window.partitionBy(*per).orderBy(F.desc("changed_at"), F.desc("change_id"))
-    return changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    return latest_revisions(changes, per, ("changed_at", "change_id"))
+
+
+def latest_revisions(rows: DataFrame, per: Sequence[str], order: Sequence[str] = ("revision",)) -> DataFrame:
+    """Of the rows with the same ``per``, the last one in ``order``."""
+    newest_first = Window.partitionBy(*per).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def arrival_period(changes: DataFrame, periods: int) -> Column:
-    """Numbers a change from 0 by which of ``periods`` equal stretches of the feed's time it arrived in."""
+    """Numbers a row from 0 by which of ``periods`` equal stretches of the feed's time it arrived in."""
     second = minute_number("arrived_at") * 60 + F.date_part(F.lit("SECONDS"), "arrived_at").cast("double")
     first, last = changes.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
     return F.least(F.floor((second - first) * periods / (last - first or 1)), F.lit(periods - 1))

@@ -29,7 +29,7 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
 
     ``edges`` has the columns ``high`` and ``low``, the greater and the smaller of two connected nodes.
     """
-    stars = _to_stars(edges)
+    stars = to_stars(edges)
     sizes = stars.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     leaves = lookup(stars.toDF(node, "group_id"), sizes, "group_id")
     members = leaves.unionByName(sizes.withColumn(node, F.col("group_id")))
@@ -37,7 +37,7 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     return lookup(nodes, members, node).withColumns(alone)
 
 
-def _to_stars(edges: DataFrame) -> DataFrame:
+def to_stars(edges: DataFrame) -> DataFrame:
     """One edge from every node to the smallest of its component."""
     edges = work_table(edges.select("high", "low"))
     while not _are_stars(edges):

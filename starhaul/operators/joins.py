@@ -1,6 +1,7 @@
 """Equi-joins from a large, possibly skewed table to a table keyed by the join columns."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,14 @@ IDS_PER_BLOCK = 2**16
 MAX_BLOCKS = 2**20
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+class LookupTable(NamedTuple):
+    """A table, and whether it is within the session's broadcast limit."""
+
+    rows: DataFrame
+    is_small: bool
+
+
+def lookup(rows: DataFrame, table: DataFrame | LookupTable, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """The same result as ``rows.join(table, on, how)``, without sending a hot key to a single task.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, so ``rows`` are not shuffled.
@@ -36,7 +44,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return lookup_each(rows, {on if isinstance(on, str) else tuple(on): table}, how)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "left") -> DataFrame:
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame | LookupTable], how: str = "left"
+) -> DataFrame:
     """:func:`lookup` in several tables, given by their join columns, which ``rows`` must all have.
 
     Hot keys are found in ``rows`` themselves, so no join is run again to prepare the next.
@@ -46,7 +56,7 @@ def lookup_each(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFram
     joined = rows
     for on, table in tables.items():
         keys = [on] if isinstance(on, str) else list(on)
-        checked, is_small = _checked_for_broadcast(table)
+        checked, is_small = table if isinstance(table, LookupTable) else measured(table)
         if is_small:
             joined = joined.join(F.broadcast(checked), keys, how)
         else:
@@ -54,6 +64,14 @@ def lookup_each(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFram
     return joined
 
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows whose id is in the only column of ``ids``. The scan skips files outside their range."""
+    (key,) = ids.columns
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    return lookup(in_range, ids.distinct(), key, "left_semi").select(*rows.columns)
+
+
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is not in the only column of ``ids``, shuffling as few of them as possible.
 
@@ -62,7 +80,7 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     Rows in all other blocks pass straight through.
     """
     (key,) = ids.columns
-    ids, is_small = _checked_for_broadcast(ids.distinct())
+    ids, is_small = measured(ids.distinct())
     if is_small:
         return rows.join(F.broadcast(ids), key, "left_anti").select(*rows.columns)
     block = F.expr(f"pmod({key} div {IDS_PER_BLOCK}, {MAX_BLOCKS})")
@@ -71,22 +89,22 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return far.unionByName(_salted_join(near, ids, [key], "left_anti", _hot_buckets(near, [key])))
 
 
-def _checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, and whether it is within the session's broadcast limit.
+def measured(table: DataFrame) -> LookupTable:
+    """Find out whether a table may be broadcast. Do so once where several lookups use the same table.
 
     Spark's estimate errs both ways: it counts compressed bytes, and takes a filtered or aggregated table to
     be as large as its input. Unless it is far below the limit, the table is written out and measured.
     """
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit < 0:
-        return table, False
+        return LookupTable(table, False)
     if estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
-        return table, True
+        return LookupTable(table, True)
     stored = work_table(table)
     varying = [name for name, kind in stored.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
     row_bytes = sum((F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying), F.lit(0))
     size = stored.agg(F.zeroifnull(F.sum(row_bytes + 8 * len(stored.columns)))).first()[0]
-    return stored, size <= limit
+    return LookupTable(stored, size <= limit)
 
 
 def _bucket(keys: list[str]) -> Column:

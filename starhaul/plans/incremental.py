@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import named, overall
+from starhaul.functions.columns import named
 from starhaul.functions.dates import month_of, parse_day
 from starhaul.operators.changes import CHANGE_COLUMNS, LINE_ID, apply_changes, is_live, latest_changes
-from starhaul.operators.joins import lookup, without_ids
-from starhaul.plans.versions import VersionMerge, forget_versions, id_range
+from starhaul.operators.joins import with_ids, without_ids
+from starhaul.plans.ranges import IdRanges
+from starhaul.plans.versions import VersionMerge, forget_versions
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.session import checkpoint, run_together
 from starhaul.sources.warehouse import Partitions, Warehouse
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 
 MONTHLY_FACTS = "fact_lines"
 
+_FACT_BATCHES = "fact_line_batches"
 _FACT_VERSIONS = "fact_line_versions"
 _STAGING = WAREHOUSE_NAMES.staging
 _STAGING_VERSIONS = "staging_versions"
@@ -27,7 +29,8 @@ _STAGING_LAYOUT = "_id_range"
 def store_mergeable_staging(staging: DataFrame, warehouse: Warehouse) -> None:
     """Replace the staging table, laid out by line id so that a merge need not rewrite all of it."""
     draft = warehouse.draft()
-    draft.replace(_STAGING, _with_layout(staging), partition_by=_STAGING_LAYOUT)
+    ranges = IdRanges().split_for(staging.select(LINE_ID))
+    draft.replace(_STAGING, _with_layout(staging, ranges), partition_by=_STAGING_LAYOUT)
     forget_versions(draft, _STAGING_VERSIONS)
     draft.publish()
 
@@ -36,15 +39,18 @@ def merge_into_staging(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply changes to the stored staging table, and return it. Until then the old one stays readable.
 
     Changes older than those of earlier merges are ignored, and only the id ranges with newer ones are
-    rewritten. The first merge after a full load lays the table out for that.
+    rewritten, and divided if they have grown. The first merge after a full load lays the table out for that.
     """
     draft = warehouse.draft()
     is_laid_out = draft.is_partitioned_by(_STAGING, _STAGING_LAYOUT)
     if not is_laid_out:
         forget_versions(draft, _STAGING_VERSIONS)
     versions = VersionMerge.plan(draft, _STAGING_VERSIONS, changes.select(*CHANGE_COLUMNS))
-    touched = Partitions.of(_with_layout(versions.winners), _STAGING_LAYOUT) if is_laid_out else None
-    rows = _with_layout(apply_changes(draft.read(_STAGING, touched), versions.winning(changes)))
+    ranges = IdRanges.of_folders(draft.folders(_STAGING)) if is_laid_out else IdRanges()
+    touched = Partitions.of(_with_layout(versions.winners, ranges), _STAGING_LAYOUT) if is_laid_out else None
+    lines = draft.read(_STAGING, touched)
+    ranges = ranges.split_for(lines.select(LINE_ID).union(versions.winners.select(LINE_ID)))
+    rows = _with_layout(apply_changes(lines, versions.winning(changes)), ranges)
 
     def store_rows() -> None:
         if touched:
@@ -62,7 +68,7 @@ def load_monthly_facts(staging: DataFrame, warehouse: Warehouse) -> None:
     draft = warehouse.draft()
     draft.replace(MONTHLY_FACTS, _monthly_facts(staging), partition_by="order_month")
     forget_versions(draft, _FACT_VERSIONS)
-    draft.mark(MONTHLY_FACTS, [])
+    forget_versions(draft, _FACT_BATCHES)
     draft.publish()
 
 
@@ -74,29 +80,27 @@ def apply_fact_batch(changes: DataFrame, warehouse: Warehouse, batch_name: str)
     """
     draft = warehouse.draft()
     facts = draft.read(MONTHLY_FACTS)
-    applied = draft.marks[MONTHLY_FACTS]
-    if batch_name in applied:
+    entry = draft.spark.range(0, 1, 1, 1).select(F.lit(batch_name).alias("name"))
+    if not draft.read_or_empty(_FACT_BATCHES, entry).where(F.col("name") == batch_name).isEmpty():
         log.info("Batch %s is already applied", batch_name)
         return False
 
     versions = VersionMerge.plan(draft, _FACT_VERSIONS, changes.select(*CHANGE_COLUMNS))
     changed_ids = versions.winners.select(LINE_ID)
     added = checkpoint(_monthly_facts(latest_changes(versions.winning(changes)).where(is_live())))
-    # The scan skips every file whose ids are all older than the batch's.
-    recent = facts.where(F.col(LINE_ID) >= overall(changed_ids, F.min(LINE_ID)))
-    removed = lookup(recent.select(LINE_ID, "order_month"), changed_ids, LINE_ID, "left_semi")
+    removed = with_ids(facts.select(LINE_ID, "order_month"), changed_ids)
     months = Partitions.of(removed.unionByName(added.select(*removed.columns)), "order_month")
 
     rows = without_ids(draft.read(MONTHLY_FACTS, months), changed_ids).unionByName(added)
     run_together(draft.spark, [versions.store, lambda: draft.replace_partitions(MONTHLY_FACTS, rows, months)])
-    draft.mark(MONTHLY_FACTS, [*applied, batch_name])
+    draft.append(_FACT_BATCHES, entry)
     draft.publish()
     log.info("Batch %s rewrote %d months", batch_name, len(months.names))
     return True
 
 
-def _with_layout(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_STAGING_LAYOUT, id_range(LINE_ID))
+def _with_layout(lines: DataFrame, ranges: IdRanges) -> DataFrame:
+    return lines.withColumn(_STAGING_LAYOUT, ranges.range_of(LINE_ID))
 
 
 def _monthly_facts(lines: DataFrame) -> DataFrame:

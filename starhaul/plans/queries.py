@@ -5,28 +5,42 @@ They store their tables in the warehouse at ``target``, by default a new one in
 
 import uuid
 from contextlib import nullcontext
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhaul.analytics.views import publish_catalog_views, view_totals
+from starhaul.functions.columns import union_all
 from starhaul.functions.money import total
+from starhaul.ingest.staging import to_staging
 from starhaul.operators.changes import arrival_period
 from starhaul.operators.joins import lookup_each
-from starhaul.plans import incremental
-from starhaul.plans.refresh import prepare_dimensions, refresh, refresh_database, refresh_from_extract
+from starhaul.plans import incremental, retention
+from starhaul.plans.refresh import adopt_star, prepare_dimensions, refresh, refresh_database
+from starhaul.plans.repair import repair_star, repaired_members
 from starhaul.schema import WAREHOUSE_NAMES
-from starhaul.session import checkpoint, new_work_folder
+from starhaul.session import checkpoint
 from starhaul.sources.database import Connection, Database, embedded_database
-from starhaul.sources.extracts import restore_files
+from starhaul.sources.extracts import read_through_files
 from starhaul.sources.tables import DataFolder, Star, open_star
 from starhaul.sources.warehouse import Warehouse
 
+# The staging columns that the report on an erasure shows, with their names there.
+_SHOWN_DETAILS = {
+    "customer_fname": "first_name",
+    "customer_lname": "last_name",
+    "customer_email": "email",
+    "customer_street": "street",
+    "customer_zipcode": "zipcode",
+    "customer_segment": "segment",
+}
+
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The daily reload from CSV through staging, the star and the checks; returns the stored row counts."""
-    source = new_work_folder(spark, "extract")
-    restore_files(DataFolder(spark, data_dir).read("extract_lines"), source)
-    report = refresh_from_extract(source, Warehouse(spark, target))
+    records = read_through_files(DataFolder(spark, data_dir).read("extract_lines"))
+    report = refresh(to_staging(records), Warehouse(spark, target))
     return report.where("check_name = 'row_count'").selectExpr("table_name", "observed AS row_count")
 
 
@@ -87,7 +101,48 @@ def fact_incremental_refresh(
     changes = DataFolder(spark, data_dir).read("line_changes")
     period = arrival_period(changes, batches)
     # A batch is named after its content, so one that has grown since an earlier run counts as new.
-    name = F.format_string("%d changes, checksum %x", F.count("*"), F.sum(F.hash("change_id")))
+    arrival = (end("arrived_at").cast("string") for end in (F.min, F.max))
+    checksum = F.sum(F.xxhash64("change_id").cast("decimal(28)")).cast("string")
+    name = F.format_string("%d changes from %s to %s, checksum %s", F.count("*"), *arrival, checksum)
     for number, batch_name in sorted(changes.groupBy(period).agg(name).collect()):
         incremental.apply_fact_batch(changes.where(period == number), warehouse, batch_name)
     return warehouse.read(incremental.MONTHLY_FACTS)
+
+
+def lasting_analytics_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish permanent views on the stored star, and total them before and, from a new session, after a refresh."""
+    star, warehouse = open_star(spark, data_dir), Warehouse(spark, target)
+    adopt_star(star, warehouse)
+    publish_catalog_views(warehouse)
+    before = checkpoint(view_totals(spark).select(F.lit("before").alias("phase"), "*"))
+    refresh(star.staging, warehouse)
+    return before.union(checkpoint(view_totals(spark.newSession()).select(F.lit("after"), "*")))
+
+
+def star_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the star with unique keys and without orphans, and list each member with its origin and its facts."""
+    warehouse = Warehouse(spark, target)
+    repair_star(open_star(spark, data_dir), warehouse)
+    return repaired_members(warehouse.current())
+
+
+def personal_data_retention(
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Store staging, the change log and the customers without details of those with no order since ``cutoff``."""
+    star, warehouse = open_star(spark, data_dir), Warehouse(spark, target)
+    sources = {
+        WAREHOUSE_NAMES.staging: star.names.staging,
+        retention.CHANGE_LOG: retention.CHANGE_LOG,
+        WAREHOUSE_NAMES.customers: star.names.customers,
+    }
+    tables = {name: star.source.read(source) for name, source in sources.items()}
+    retention.erase_lapsed_customers(tables, warehouse, cutoff)
+
+    release = warehouse.current()
+    rows = union_all(
+        release.read(name).withColumnsRenamed(_SHOWN_DETAILS).withColumn("table_name", F.lit(source))
+        for name, source in sources.items()
+    )
+    shown = ["table_name", "customer_id", "order_item_id", *_SHOWN_DETAILS.values(), "sales"]
+    return retention.with_erased(rows.select(*shown), retention.erased_ids(release)).select(*shown, "erased")

@@ -1,59 +1,50 @@
-"""Remembering which change decides each line, from one batch of changes to the next."""
+"""Remembering which change decides each line, from one batch of changes to the next.
+
+A table of versions only ever has changes appended, so a batch writes no more than its own rows. Readers take the
+latest change of each line, and outdated ones are dropped whenever folders of the table are merged.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.operators.changes import LINE_ID, latest_changes
-from starhaul.operators.joins import lookup
+from starhaul.operators.joins import lookup, with_ids
 from starhaul.session import work_table
-from starhaul.sources.warehouse import Draft, Partitions
-
-IDS_PER_RANGE = 2**24
-MAX_RANGES = 4096
+from starhaul.sources.warehouse import Draft
 
 
-def id_range(column: str) -> Column:
-    """The partition of an id. Ids rise with time, so a batch of recent changes touches few partitions."""
-    return F.expr(f"int(pmod({column} div {IDS_PER_RANGE}, {MAX_RANGES}))").alias("id_range")
+def add_versions(draft: Draft, table: str, changes: DataFrame) -> None:
+    """Append changes. Deletions stay, so that an older change which arrives later cannot revive its line."""
+    draft.append(table, changes, condense=latest_changes)
 
 
 def forget_versions(draft: Draft, table: str) -> None:
-    """Empty a table of versions, because the lines that it described were loaded anew."""
+    """Empty a table that describes earlier batches, because the lines were loaded anew."""
     if draft.has(table):
-        draft.replace(table, draft.read(table).limit(0), partition_by="id_range")
+        draft.replace(table, draft.read(table).limit(0))
 
 
 @dataclass(frozen=True)
 class VersionMerge:
-    """What a batch does to a table that holds the deciding change of every line.
-
-    Deletions stay in that table, so that an older change which arrives later cannot revive its line.
-    ``winners`` are the changes that now decide, and ``losers`` the stored ones that they replace.
-    """
+    """What a batch does to a table of versions: ``winners`` now decide, in place of the stored ``losers``."""
 
     draft: Draft
     table: str
-    touched: Partitions
-    stored: DataFrame
     winners: DataFrame
+    losers: DataFrame
 
     @classmethod
     def plan(cls, draft: Draft, table: str, changes: DataFrame) -> "VersionMerge":
-        """Compare ``changes`` with the partitions of ``table`` that they fall into."""
-        changes = changes.select("*", id_range(LINE_ID))
-        touched = Partitions.of(changes, "id_range")
-        stored = draft.read_or_empty(table, changes, touched)
-        rank = F.struct("changed_at", "change_id")
-        rivals = latest_changes(changes).join(stored.select(LINE_ID, rank.alias("stored_rank")), LINE_ID, "left")
-        winners = rivals.where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
-        return cls(draft, table, touched, stored, work_table(winners.select(*changes.columns)))
-
-    @property
-    def losers(self) -> DataFrame:
-        """The stored changes that no longer decide."""
-        return self.stored.join(self.winners, LINE_ID, "left_semi")
+        """Compare ``changes`` with the stored versions of their own lines."""
+        known = with_ids(draft.read(table), changes.select(LINE_ID)) if draft.has(table) else changes.limit(0)
+        stored = latest_changes(known).select(LINE_ID, F.struct(*changes.columns).alias("stored"))
+        rivals = latest_changes(changes).join(stored, LINE_ID, "left")
+        is_newer = "stored IS NULL OR (changed_at, change_id) > (stored.changed_at, stored.change_id)"
+        decided = work_table(rivals.where(is_newer))
+        losers = decided.where("stored IS NOT NULL").select("stored.*")
+        return cls(draft, table, decided.select(*changes.columns), losers)
 
     def winning(self, changes: DataFrame) -> DataFrame:
         """The rows of ``changes`` that are winners, with all their columns and any repeats."""
@@ -61,6 +52,5 @@ class VersionMerge:
         return lookup(changes, self.winners.select(*identity), identity, "left_semi")
 
     def store(self) -> None:
-        """Write the touched partitions into the draft."""
-        rows = self.winners.unionByName(self.stored.join(self.winners, LINE_ID, "left_anti"))
-        self.draft.replace_partitions(self.table, rows, self.touched)
+        """Write the winners into the draft."""
+        add_versions(self.draft, self.table, self.winners)

@@ -10,7 +10,9 @@ from starhaul.functions.columns import all_present, index_rows, named, union_all
 from starhaul.functions.money import cents
 from starhaul.schema import WAREHOUSE_NAMES
 from starhaul.sources.tables import Star
-from starhaul.star.dimensions import DIMENSIONS
+from starhaul.star.dimensions import DIMENSIONS, REGION_LABELS, SHIPPING_LABELS
+
+_LABELS_OF_KEY = {"shipping_id": SHIPPING_LABELS, "region_id": REGION_LABELS}
 
 _VIEW_OF_KEY = {
     "customer_id": "customer_analysis",
@@ -37,12 +39,12 @@ def orphan_keys(star: Star) -> DataFrame:
         "orphan_keys": F.count_if(orphan),
         "unused_keys": F.count_if(~is_null & (facts == 0)),
     }
-    return _key_usage(star.facts, dimensions).groupBy("column_name").agg(*named(findings))
+    return key_usage(star.facts, dimensions).groupBy("column_name").agg(*named(findings))
 
 
 def reconcile_views(star: Star) -> DataFrame:
     """Per dimension view: the revenue that its join drops, and the revenue that it counts again."""
-    usage = _key_usage(
+    usage = key_usage(
         star.facts, {"customer_id": star.customers, "region_id": star.regions, "shipping_id": star.shipping}
     )
     facts, members, sales = F.col("facts"), F.col("members"), F.col("sales_cents")
@@ -61,39 +63,42 @@ def reconcile_views(star: Star) -> DataFrame:
 def reload_impact(star: Star) -> DataFrame:
     """What rebuilding the dimensions from staging would do to their members, and to how many stored facts.
 
-    A member is ``added``, ``removed``, ``changed`` or ``unchanged``. Facts of a removed member become
-    orphans, and those of a changed one are reported with other attributes.
+    Shipping and region members are known by their labels, all others by their id. A member is ``added``,
+    ``removed``, ``renumbered`` (the same member under a new id), ``changed`` or ``unchanged``. Facts of a removed
+    or renumbered member become orphans, and those of a changed one are reported with other attributes.
     """
-    dimension_of = {key: name for name, key in WAREHOUSE_NAMES.dimension_keys.items()}
-    tests = {
-        "added": F.count("stored") == 0,
-        "removed": F.count("rebuilt") == 0,
-        "changed": F.count("*") > 1,
-        "unchanged": F.lit(True),
-    }
-    # The first test that holds, as a number: aggregating text would make Spark sort the facts.
-    outcome = F.array_position(F.array(*tests.values()), True).cast("int") - 1
-    mentions = [star.facts.unpivot([], list(dimension_of), "key_column", "key").withColumn("is_fact", F.lit(True))]
-    for table, key in star.names.dimension_keys.items():
-        sides = {"stored": star.source.read(table), "rebuilt": DIMENSIONS[dimension_of[key]](star.staging)}
-        mentions.append(
-            union_all(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
-            .groupBy(*sides["rebuilt"].columns)
-            .agg(*(F.max(side).alias(side) for side in sides))
-            .groupBy(F.col(key).alias("key"))
-            .agg(F.lit(key).alias("key_column"), outcome.alias("outcome"))
-        )
+    keys = list(WAREHOUSE_NAMES.dimension_keys.values())
+    used = star.facts.unpivot([], keys, "key_column", "stored_id").groupBy("key_column", "stored_id").count()
+    versions = []
+    for name, key in WAREHOUSE_NAMES.dimension_keys.items():
+        rebuilt = DIMENSIONS[name](star.staging)
+        described = {
+            "key_column": F.lit(key),
+            "member": F.to_json(F.struct(*_LABELS_OF_KEY.get(key, [key]))),
+            "details": F.xxhash64(F.to_json(F.struct(*rebuilt.drop(key).columns))),
+        }
+        for side, rows in (("stored_id", star.source.read(star.names.name_of(name))), ("new_id", rebuilt)):
+            versions.append(rows.where(all_present(key)).select(*named(described | {side: key})))
+    summary = [F.max("new_id").alias("new_id"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
+    per_id = union_all(versions).withColumns(dict.fromkeys(["lowest", "highest"], F.col("details")))
+    per_id = per_id.groupBy("key_column", "member", "stored_id").agg(*summary)
+    outcome = F.expr(
+        """CASE WHEN count(stored_id) = 0 THEN 'added'
+                WHEN count(new_id) = 0 THEN 'removed'
+                WHEN min(stored_id) != max(new_id) OR max(stored_id) != max(new_id) THEN 'renumbered'
+                WHEN min(lowest) != max(highest) THEN 'changed'
+                ELSE 'unchanged' END AS outcome"""
+    )
     return (
-        union_all(mentions)
-        .groupBy("key_column", "key")
-        .agg(F.max("outcome").alias("outcome"), F.count("is_fact").alias("facts"))
-        .where(all_present("key", "outcome"))
-        .groupBy("key_column", F.get(F.lit(list(tests)), "outcome").alias("outcome"))
+        per_id.join(used, ["key_column", "stored_id"], "left")
+        .groupBy("key_column", "member")
+        .agg(outcome, F.zeroifnull(F.sum("count")).alias("facts"))
+        .groupBy("key_column", "outcome")
         .agg(F.count("*").alias("members"), F.sum("facts").alias("facts"))
     )
 
 
-def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per column and key value: its number of ``facts``, their ``sales_cents`` and its ``members``.
 
     The facts are scanned once for all columns, and both sides meet in an aggregate rather than a join, so

@@ -97,6 +97,19 @@ TABLE_SCHEMAS = {
     ),
     "stored_regions": "region_id bigint, market string, region string",
     "stored_dates": "full_date date, year int, quarter int, month int, day int",
+    "member_arrivals": (
+        "arrival_id bigint, arrived_at timestamp_ntz, customer_id bigint, product_id bigint, shipping_id bigint, "
+        "shipping_mode string, delivery_status string, region_id bigint, market string, region string"
+    ),
+    "customer_accounts": (
+        "customer_id bigint, customer_fname string, customer_lname string, customer_street string, "
+        "customer_city string, customer_zipcode int"
+    ),
+    "account_reviews": "review_id bigint, reviewed_on date, customer_a bigint, customer_b bigint, same_person boolean",
+    "freight_rates": (
+        "rate_id bigint, order_country string, shipping_mode string, base_charge double, unit_charge double, "
+        "late_cost double"
+    ),
 }
 
 
@@ -118,6 +131,10 @@ class StarNames:
         """All eight names, in the order in which the tables are built."""
         return astuple(self)
 
+    def name_of(self, standard_name: str) -> str:
+        """What this store calls the table that a warehouse calls ``standard_name``."""
+        return self.tables[WAREHOUSE_NAMES.tables.index(standard_name)]
+
     @property
     def dimension_keys(self) -> dict[str, str]:
         """The id column of each dimension that has one."""

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes several trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 PREFERRED_SETTINGS = {
     # The JVM never compiles longer methods, which typing the 53 columns of an extract would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -24,7 +30,7 @@ Result = TypeVar("Result")
 
 def create_session(app_name: str = "starhaul") -> SparkSession:
     """A session with ``PREFERRED_SETTINGS``, except where spark-submit or the caller has chosen otherwise."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -57,6 +63,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single machine may leave it unset."""
     context = spark.sparkContext

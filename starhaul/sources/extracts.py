@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhaul.functions.fields import CSV_OPTIONS, is_blank
+from starhaul.functions.fields import CSV_OPTIONS, field_at, is_blank
 from starhaul.schema import EXTRACT_HEADERS
-from starhaul.session import on_all_cores
+from starhaul.session import new_work_folder, on_all_cores
 from starhaul.sources.files import WATCH_OPTIONS
 
 MIN_LINES_PER_PART = 2_500
 MAX_LINES_PER_PART = 250_000
 
+# What ends a record in files written from the archive. A carriage return in them is part of a field.
+RESTORED_LINE_END = "\n"
+
 _HEX_PER_FOLDER = 200
 _INVISIBLE = "".join(map(chr, range(ord(" ") + 1)))
 _RAW_SCHEMA = ", ".join(f"`{header}` string" for header in EXTRACT_HEADERS)
@@ -31,10 +34,10 @@ def read_any_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     return spark.read.options(**_FILE_OPTIONS, encoding=encoding).csv(path)
 
 
-def watch_extracts(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+def watch_extracts(spark: SparkSession, folder: str, encoding: str = "UTF-8", line_end: str | None = None) -> DataFrame:
     """:func:`read_extract` as a stream of the files that land in ``folder``, with their ``file_name``."""
     reader = spark.readStream.schema(_RAW_SCHEMA).options(**_FILE_OPTIONS | WATCH_OPTIONS, encoding=encoding)
-    return reader.csv(folder).withColumn("file_name", _delivered_name())
+    return reader.csv(folder, lineSep=line_end).withColumn("file_name", _delivered_name())
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -64,8 +67,27 @@ def parse_archive(extract_lines: DataFrame) -> DataFrame:
     return parsed.withColumn("is_complete", F.col("_ragged").isNull()).drop("_ragged")
 
 
+def archived_fields(extract_lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """A few fields of the archive's records, as text under their headers, without parsing the others."""
+    fields = (field_at("line_text", EXTRACT_HEADERS.index(header)).alias(header) for header in headers)
+    return _records(extract_lines).select(*fields)
+
+
+def read_through_files(extract_lines: DataFrame) -> DataFrame:
+    """Lay the archive out as headered CSV files in the shared folder, and read them like any extract.
+
+    Each task writes its own lines below a header, so no text is shuffled, and file names are not kept.
+    """
+    spark, line = extract_lines.sparkSession, _kept_visible(F.col("line_text"))
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    header = F.when(is_first, ",".join(EXTRACT_HEADERS) + RESTORED_LINE_END).otherwise("")
+    folder = new_work_folder(spark, "extract")
+    _records(extract_lines).select(F.concat(header, line)).write.option("maxRecordsPerFile", 0).text(folder)
+    return spark.read.schema(_RAW_SCHEMA).options(**_FILE_OPTIONS, lineSep=RESTORED_LINE_END).csv(folder)
+
+
 def restore_files(extract_lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Write archived lines back to ``folder`` as headered CSV, in their order.
+    """Write archived lines back to ``folder`` as headered CSV, in their order and under their files' names.
 
     A long file becomes several parts, each with the header, so that many tasks can write it.
     ``subfolders`` names columns by which the output is divided first.

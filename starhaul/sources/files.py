@@ -43,6 +43,10 @@ class Folder:
         """The bytes in all files at or below ``name``."""
         return self._system.getContentSummary(self._locate(name)).getLength()
 
+    def modified(self, name: str) -> int:
+        """When the file, or the list of files in the folder, last changed."""
+        return self._system.getFileStatus(self._locate(name)).getModificationTime()
+
     def rename(self, name: str, new_name: str) -> bool:
         """Give ``name`` a name that is not taken yet, and tell whether that worked."""
         return not self.exists(new_name) and self._system.rename(self._locate(name), self._locate(new_name))

@@ -4,9 +4,11 @@ import logging
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starhaul.schema import DATA_FOLDER_NAMES, TABLE_SCHEMAS, WAREHOUSE_NAMES, StarNames
+from starhaul.sources.files import Folder
 from starhaul.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,8 +26,8 @@ class TableSource(Protocol):
 class TableStore(TableSource, Protocol):
     """A source whose tables can be replaced."""
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table called ``name``."""
+    def replace(self, name: str, rows: DataFrame) -> int | None:
+        """Make ``rows`` the whole table called ``name``. A store that counts them itself returns their number."""
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,14 @@ class DataFolder:
         """The table called ``name``, with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Whether there is a table called ``name``."""
+        return Folder(self.spark, self.path).exists(f"{name}.parquet")
+
+    def version(self, name: str) -> tuple:
+        """A value that differs once the table's files have been replaced."""
+        return Folder(self.spark, self.path).modified(f"{name}.parquet"), *sorted(self.read(name).inputFiles())
+
 
 @dataclass(frozen=True)
 class Star:
@@ -96,7 +106,7 @@ def open_star(spark: SparkSession, path: str) -> Star:
 
 def store_table(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """Replace a table in full, log its size, and return the rows as stored."""
-    store.replace(name, rows)
-    stored = store.read(name)
-    log.info("%s: %d rows, %d columns", name, stored.count(), len(stored.columns))
-    return stored
+    written = Observation()
+    counted = store.replace(name, rows.observe(written, F.count("*").alias("rows")))
+    log.info("%s: %d rows, %d columns", name, written.get["rows"] if counted is None else counted, len(rows.columns))
+    return store.read(name)

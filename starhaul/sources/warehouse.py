@@ -14,7 +14,7 @@ Nothing is ever deleted here. :meth:`Warehouse.superseded` lists what a retentio
 import itertools
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -30,6 +30,13 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _TOLERATED_FILES_PER_PARTITION = 256
 
+# An appended folder is merged with all later ones once they are together this many times as large.
+_MERGE_RATIO = 3
+
+# The marks that hold the catalog views over the tables, and old folders that those views may still read.
+_VIEWS = "_views"
+_PINNED = "_pinned"
+
 
 class MissingTable(LookupError):
     """The warehouse holds no table of the name asked for."""
@@ -98,9 +105,13 @@ class Release:
             self._opened[key] = reader.parquet(*paths).selectExpr(*(f"`{column}`" for column in schema.names))
         return self._opened[key]
 
-    def read_or_empty(self, name: str, like: DataFrame, only: Partitions | None = None) -> DataFrame:
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """:meth:`read`, or no rows with the columns of ``like`` before the table's first write."""
-        return self.read(name, only) if self.has(name) else like.limit(0)
+        return self.read(name) if self.has(name) else like.limit(0)
+
+    def version(self, name: str) -> tuple:
+        """A value that differs whenever the table's content does."""
+        return tuple(self.folders(name))
 
 
 class Draft(Release):
@@ -133,9 +144,19 @@ class Draft(Release):
         written = self._write(name, _clustered(rows, partitions.column), partitions.column)
         self._record(name, rows.schema, kept + written, partitions.column)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without partitions, as one more folder. Replace it by itself to compact it."""
-        self._record(name, rows.schema, self._current_folders(name) + self._write(name, rows))
+    def append(self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add ``rows`` to a table without partitions, as one more folder.
+
+        Recent folders are merged once they outgrow an earlier one. So the number of folders, and how often a row is
+        written again, grow only with the logarithm of the batches. ``condense`` may drop or add up rows in a merge.
+        """
+        parts = self._current_folders(name) + self._write(name, rows)
+        sizes = [self._folder.size(part) for part in parts]
+        first = next((at for at in range(len(parts) - 2) if _MERGE_RATIO * sizes[at] <= sum(sizes[at + 1 :])), None)
+        if first is not None:
+            recent = self.spark.read.schema(rows.schema).parquet(*map(self._folder.path, parts[first:]))
+            parts[first:] = self._write(name, condense(recent) if condense else recent)
+        self._record(name, rows.schema, parts)
 
     def split(self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass, sending each row to the one that ``table_name`` names.
@@ -151,30 +172,49 @@ class Draft(Release):
         """Note a job's progress as a small JSON value, to be published together with the tables."""
         self.marks[name] = self._new_marks[name] = value
 
+    def define_view(self, schema: str, name: str, query: str, tables: Mapping[str, str]) -> None:
+        """Keep a permanent view of the session's catalog on the current tables, from this release on.
+
+        ``tables`` gives the table for each ``{placeholder}`` in ``query``.
+        """
+        view = {"schema": schema, "name": name, "query": query, "tables": dict(tables)}
+        self.mark(_VIEWS, self.marks.get(_VIEWS, {}) | {f"{schema}.{name}": view})
+
     def publish(self) -> None:
-        """Make all written tables and marks current at once.
+        """Make all written tables and marks current at once, and point the views over them at the new folders.
 
         Tables that other jobs have published in the meantime are kept. A named run is published only once.
         """
         if self._run and self._folder.exists(f"{self._run}/_published"):
             return
-        published = False
-        while not published:
-            latest = Release(self.spark, self._folder, _latest_release(self._folder))
-            tables = latest._tables | {name: self._tables[name] for name in self.written}
-            content = {
-                "tables": {name: asdict(table) for name, table in tables.items()},
-                "marks": latest.marks | self._new_marks,
-            }
-            published = self._folder.create_json(_release_file(latest.number + 1), content)
+        number, views_are_stale = self._add_release()
+        if views_are_stale:
+            follow_up = Draft(self.spark, self._folder)
+            _point_views_at(follow_up)
+            follow_up.mark(_PINNED, [])
+            follow_up._add_release()
         if self._run:
-            self._folder.create_json(f"{self._run}/_published", latest.number + 1)
+            self._folder.create_json(f"{self._run}/_published", number)
 
     def reject(self) -> None:
         """Give the written tables up, so that the next draft with this run id starts from nothing."""
         if self._run:
             self._folder.create_json(f"{self._run}/_rejected", True)
 
+    def _add_release(self) -> tuple[int, bool]:
+        """Create the next release file. Folders that views read stay pinned until the views have moved on."""
+        while True:
+            latest = Release(self.spark, self._folder, _latest_release(self._folder))
+            tables = latest._tables | {name: self._tables[name] for name in self.written}
+            marks = latest.marks | self._new_marks
+            views = marks.get(_VIEWS, {}).values()
+            viewed = self.written & {name for view in views for name in view["tables"].values()}
+            if viewed:
+                marks[_PINNED] = [*marks.get(_PINNED, []), *_parts(latest, viewed)]
+            content = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
+            if self._folder.create_json(_release_file(latest.number + 1), content):
+                return latest.number + 1, bool(marks.get(_PINNED)) or _VIEWS in self._new_marks
+
     def _current_folders(self, name: str) -> list[str]:
         return self._tables[name].folders if self.has(name) else []
 
@@ -219,10 +259,10 @@ class Warehouse:
         draft.publish()
 
     def superseded(self) -> list[str]:
-        """Paths of writes that the latest release makes no use of, those of running jobs included."""
-        used = {
-            "/".join(part.split("/")[:2]) for table in self.current()._tables.values() for part in table.folders
-        }
+        """Paths of writes that neither the latest release nor a view uses, those of running jobs included."""
+        release = self.current()
+        parts = [*_parts(release, release._tables), *release.marks.get(_PINNED, [])]
+        used = {"/".join(part.split("/")[:2]) for part in parts}
         writes = (
             f"{table}/{child}"
             for table in self.folder.children("")
@@ -232,6 +272,25 @@ class Warehouse:
         return [self.folder.path(write) for write in writes if write not in used]
 
 
+def _parts(release: Release, names: Iterable[str]) -> list[str]:
+    return [part for name in names if release.has(name) for part in release._tables[name].folders]
+
+
+def _point_views_at(release: Release) -> None:
+    def quoted(identifier: str) -> str:
+        return "`" + identifier.replace("`", "``") + "`"
+
+    def scan(table: str) -> str:
+        parts = (f"SELECT * FROM parquet.{quoted(part)}" for part in release.folders(table))
+        return f"({' UNION ALL '.join(parts)})"
+
+    for view in release.marks[_VIEWS].values():
+        schema, name = quoted(view["schema"]), quoted(view["name"])
+        query = view["query"].format(**{placeholder: scan(table) for placeholder, table in view["tables"].items()})
+        release.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        release.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
+
+
 def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Bring each partition's rows together where otherwise too many tasks would each leave a file in it.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starhaul.functions.columns import ColumnOrName, all_present, named
 from starhaul.functions.dates import parse_day, parse_time
 from starhaul.functions.money import amount, cents
-from starhaul.operators.joins import lookup_each
+from starhaul.operators.joins import LookupTable, lookup_each, measured
 from starhaul.sources.tables import Star
 from starhaul.star.dimensions import REGION_LABELS, SHIPPING_LABELS
 
@@ -20,6 +20,18 @@ MEASURES = {
 }
 FACT_IDS = ("order_id", "customer_id", "product_id", "category_id", "shipping_id", "region_id")
 FACT_COLUMNS = (*FACT_IDS, "order_date", *MEASURES, "delivery_status", "late_delivery_risk")
+SLIM_FACT_COLUMNS = (
+    *("order_item_id", "order_id", "customer_id", "product_id", "shipping_id", "region_id"),
+    *("order_date", "sales"),
+)
+
+# The members that a streamed line needs, each with the columns by which it is found.
+MEMBER_KEYS = {
+    "customer": ("customer_id",),
+    "product": ("product_id",),
+    "shipping": SHIPPING_LABELS,
+    "region": REGION_LABELS,
+}
 
 
 def order_facts(staging: DataFrame, shipping: DataFrame, regions: DataFrame) -> DataFrame:
@@ -59,18 +71,29 @@ def order_facts_by_lookup(staging: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def resolve_lines(staging: DataFrame, star: Star) -> DataFrame:
-    """Exactly one slim fact per line, with ``resolved`` false while any of its members is still unknown."""
-    tables = {
-        "customer_id": star.customers.selectExpr("customer_id", "true AS known_customer").distinct(),
-        "product_id": star.products.selectExpr("product_id", "true AS known_product").distinct(),
-        SHIPPING_LABELS: star.shipping.groupBy(*SHIPPING_LABELS).agg(F.min("shipping_id").alias("shipping_id")),
-        REGION_LABELS: star.regions.groupBy(*REGION_LABELS).agg(F.min("region_id").alias("region_id")),
-    }
-    facts = lookup_each(staging.select("order_item_id", "sales", *_keys()), tables)
-    resolved = all_present("known_customer", "known_product", "shipping_id", "region_id")
-    ids = ["order_item_id", "order_id", "customer_id", "product_id", "shipping_id", "region_id"]
-    return facts.select(*ids, "order_date", "sales", resolved.alias("resolved"))
+class MemberLookup:
+    """Finds the members of batch after batch of lines, preparing each dimension once per version of it."""
+
+    def __init__(self) -> None:
+        self._prepared: dict[str, tuple[tuple, LookupTable]] = {}
+
+    def find(self, staging: DataFrame, star: Star) -> DataFrame:
+        """Each line's keys, with the smallest id that each dimension has for it as ``<dimension>_found``."""
+        names = {key: table for table, key in star.names.dimension_keys.items()}
+        for dimension, key in MEMBER_KEYS.items():
+            name = names[f"{dimension}_id"]
+            version = star.source.version(name)
+            if dimension not in self._prepared or self._prepared[dimension][0] != version:
+                ids = star.source.read(name).groupBy(*key).agg(F.min(f"{dimension}_id").alias(f"{dimension}_found"))
+                self._prepared[dimension] = version, measured(ids)
+        tables = {MEMBER_KEYS[dimension]: table for dimension, (_, table) in self._prepared.items()}
+        return lookup_each(staging.select("order_item_id", "sales", *_keys()), tables)
+
+    def resolve(self, staging: DataFrame, star: Star) -> DataFrame:
+        """Exactly one slim fact per line, with ``resolved`` false while any of its members is still unknown."""
+        resolved = all_present(*(f"{dimension}_found" for dimension in MEMBER_KEYS))
+        ids = {"shipping_id": F.col("shipping_found"), "region_id": F.col("region_found")}
+        return self.find(staging, star).withColumns(ids).select(*SLIM_FACT_COLUMNS, resolved.alias("resolved"))
 
 
 def order_totals(staging: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from starhaul.functions.columns import all_present, named, union_all
 from starhaul.functions.dates import hour_of, parse_day
 from starhaul.functions.money import amount, cents_or_zero
-from starhaul.operators.changes import CHANGE_COLUMNS, is_live
-from starhaul.plans.versions import VersionMerge, id_range
+from starhaul.operators.changes import CHANGE_COLUMNS, is_live, latest_changes
+from starhaul.operators.joins import with_ids
+from starhaul.plans.versions import VersionMerge, add_versions
 from starhaul.quality.rules import BUSINESS_RULES
-from starhaul.session import checkpoint, run_together
-from starhaul.sources.warehouse import Draft, Partitions, Warehouse
+from starhaul.session import run_together, work_table
+from starhaul.sources.warehouse import Draft, Warehouse
 from starhaul.streaming.runtime import warehouse_writer
 
 LINE_VERSIONS = "line_versions"
@@ -38,21 +39,23 @@ QUALITY_INPUTS = (
 
 def maintain_lines(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the deciding change of every line, with all its columns. Read it with :func:`current_lines`."""
-    return warehouse_writer(
-        changes, warehouse, LINE_VERSIONS, lambda draft, batch: VersionMerge.plan(draft, LINE_VERSIONS, batch).store()
-    )
+
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        add_versions(draft, LINE_VERSIONS, latest_changes(batch))
+
+    return warehouse_writer(changes, warehouse, LINE_VERSIONS, merge)
 
 
 def current_lines(warehouse: Warehouse) -> DataFrame:
     """The current version of each line that :func:`maintain_lines` has seen and that is not deleted."""
-    return warehouse.read(LINE_VERSIONS).where(is_live()).drop("op", "id_range")
+    return latest_changes(warehouse.read(LINE_VERSIONS)).where(is_live()).drop("op")
 
 
 def maintain_regions(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep lines, orders, revenue and profit per region. Read them with :func:`region_totals`.
 
-    A batch adds its winning changes and takes back the versions that they replace, so its cost follows the
-    batch rather than the history.
+    A batch adds its winning changes and takes back the versions that they replace, so it writes only
+    its own lines and orders, and reads only the files whose ids are in their range.
     """
     return warehouse_writer(changes.select(*REGION_INPUTS), warehouse, LIVE_REGIONS, _update_regions)
 
@@ -83,14 +86,13 @@ def monitor_quality(changes: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 def _update_regions(draft: Draft, batch: DataFrame) -> None:
     versions = VersionMerge.plan(draft, _REGION_LINES, batch)
-    steps = checkpoint(union_all([_region_steps(versions.winners, 1), _region_steps(versions.losers, -1)]))
+    steps = work_table(union_all([_region_steps(versions.winners, 1), _region_steps(versions.losers, -1)]))
 
     # An order counts while it has a live line in the region, so its lines are counted too.
-    touched = Partitions.of(steps, "id_range")
-    order = [*_REGION, "order_id", "id_range"]
-    stored = draft.read_or_empty(_REGION_ORDERS, steps.select(*order, "lines"), touched)
+    counted = _order_lines(steps)
+    stored = with_ids(draft.read_or_empty(_REGION_ORDERS, counted), steps.select("order_id"))
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lines", "revenue_cents", "profit_cents")]
-    orders = union_all([steps, stored.withColumn("lines_before", F.col("lines"))]).groupBy(*order)
+    orders = union_all([steps, stored.withColumn("lines_before", F.col("lines"))]).groupBy(*_REGION, "order_id")
     orders = orders.agg(*sums, F.zeroifnull(F.sum("lines_before")).alias("lines_before"))
 
     differences = orders.selectExpr(
@@ -104,19 +106,24 @@ def _update_regions(draft: Draft, batch: DataFrame) -> None:
     totals = totals.agg(*sums, F.sum("orders").alias("orders"))
     writes = [
         versions.store,
-        partial(draft.replace_partitions, _REGION_ORDERS, orders.where("lines > 0").select(*stored.columns), touched),
+        partial(draft.append, _REGION_ORDERS, counted, condense=_order_lines),
         partial(draft.replace, LIVE_REGIONS, totals.where("lines > 0")),
     ]
     run_together(draft.spark, writes)
 
 
+def _order_lines(steps: DataFrame) -> DataFrame:
+    """The lines that each order has gained or lost in each region, on balance."""
+    orders = steps.where(all_present("order_id")).groupBy(*_REGION, "order_id")
+    return orders.agg(F.sum("lines").alias("lines")).where("lines != 0")
+
+
 def _region_steps(versions: DataFrame, sign: int) -> DataFrame:
     """What these line versions add to their regions, or with a negative ``sign`` take back."""
     return versions.where(is_live() & all_present("market", "order_region")).select(
         "market",
         F.col("order_region").alias("region"),
         "order_id",
-        id_range("order_id"),
         F.lit(sign).cast("bigint").alias("lines"),
         (sign * cents_or_zero("sales")).alias("revenue_cents"),
         (sign * cents_or_zero("order_profit_per_order")).alias("profit_cents"),

@@ -10,7 +10,7 @@ from starhaul.functions.money import total
 from starhaul.ingest.staging import to_staging
 from starhaul.sources.tables import Star, open_star
 from starhaul.sources.warehouse import Draft, Warehouse
-from starhaul.star.facts import resolve_lines
+from starhaul.star.facts import MemberLookup
 from starhaul.streaming.runtime import warehouse_writer
 
 LIVE_STAGING = "live_staging"
@@ -44,10 +44,11 @@ def append_facts(lines: DataFrame, warehouse: Warehouse, star_path: str | None =
 
     They are those of ``warehouse``, unless ``star_path`` names another warehouse or a data folder.
     """
+    members = MemberLookup()
 
     def append(draft: Draft, batch: DataFrame) -> None:
         star = open_star(draft.spark, star_path) if star_path else Star(draft)
-        draft.append(LIVE_FACTS, resolve_lines(batch, star))
+        draft.append(LIVE_FACTS, members.resolve(batch, star))
 
     return warehouse_writer(lines.select(*FACT_INPUTS), warehouse, LIVE_FACTS, append)
 

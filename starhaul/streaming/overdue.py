@@ -1,42 +1,48 @@
 """Watching the change feed for lines that are neither shipped nor canceled in time."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starhaul.functions.columns import all_present
-from starhaul.operators.changes import CHANGE_COLUMNS, LINE_ID
-from starhaul.operators.joins import lookup
-from starhaul.plans.versions import id_range
-from starhaul.sources.warehouse import Draft, Partitions, Warehouse
+from starhaul.operators.changes import CHANGE_COLUMNS, LINE_ID, latest_revisions
+from starhaul.operators.joins import lookup, with_ids
+from starhaul.session import work_table
+from starhaul.sources.warehouse import Draft, Warehouse
 from starhaul.streaming.runtime import warehouse_writer
 
 DEADLINES = "line_deadlines"
 GRACE_DAYS = 1
 
-# Longer schedules would overflow a timestamp, and one such line would stop the stream for good.
-_MAX_DAYS = 700_000
-
 _MILESTONES = "line_milestones"
 _CLOCK = "line_deadlines:clock"
 
 # The feed columns that the job reads.
 OVERDUE_INPUTS = (*CHANGE_COLUMNS, "days_for_shipment_scheduled", "delivery_status")
 
+_current = partial(latest_revisions, per=[LINE_ID])
+
 
 def watch_deadlines(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the deadlines of lines that are open or were closed late. Read with :func:`overdue_lines`.
+    """Keep each placed line's deadline, and whether it is overdue. Read with :func:`overdue_lines`.
 
     A line is placed by its earliest insert, is due after its scheduled days and a day of grace, and is
     closed by a deletion or a delivery status. The clock is the latest change seen. All inserts and
-    closings are kept, so a late one can still put a line on the list or take it off.
+    closings are kept, so a late one can still put a line on the list or take it off. A batch revises only
+    its own lines and those whose deadline its clock passes.
     """
     return warehouse_writer(changes.select(*OVERDUE_INPUTS), warehouse, DEADLINES, _update_deadlines)
 
 
 def overdue_lines(warehouse: Warehouse) -> DataFrame:
-    """The lines that were closed after their deadline, or are still open after it."""
-    return warehouse.read(DEADLINES).where("overdue").select(LINE_ID, "placed_at", "due_at", "closed_at")
+    """The lines that were closed after their deadline, or are still open after it.
+
+    ``due_at`` is null for a deadline before the year 1, which no timestamp can hold.
+    """
+    return _current(warehouse.read(DEADLINES)).where("overdue").select(LINE_ID, "placed_at", "due_at", "closed_at")
 
 
 def _update_deadlines(draft: Draft, batch: DataFrame) -> None:
@@ -45,29 +51,28 @@ def _update_deadlines(draft: Draft, batch: DataFrame) -> None:
     clock = F.lit(draft.marks[_CLOCK]).cast("timestamp_ntz")
 
     closes = F.expr("op = 'D' OR delivery_status IS NOT NULL").alias("closes")
-    arrived = batch.select(*CHANGE_COLUMNS, "days_for_shipment_scheduled", closes, id_range(LINE_ID))
-    arrived = arrived.where("op = 'I' OR closes")
-    affected = arrived.select("id_range")
+    arrived = batch.select(*CHANGE_COLUMNS, "days_for_shipment_scheduled", closes).where("op = 'I' OR closes")
+    milestones = arrived
     if draft.has(DEADLINES):
-        now_due = draft.read(DEADLINES).where(~F.col("overdue") & (F.col("due_at") < clock))
-        affected = affected.union(now_due.select("id_range"))
-    touched = Partitions.of(affected, "id_range")
-
-    milestones = draft.read_or_empty(_MILESTONES, arrived, touched).unionByName(arrived).distinct()
-    draft.replace_partitions(_MILESTONES, milestones, touched)
-    draft.replace_partitions(DEADLINES, _deadlines(draft.read(_MILESTONES, touched), clock), touched)
+        now_due = draft.read(DEADLINES).where(F.isnull("closed_at") & F.col("due_at").between(previous, clock))
+        affected = arrived.select(LINE_ID).union(now_due.select(LINE_ID))
+        milestones = work_table(with_ids(draft.read(_MILESTONES), affected)).unionByName(arrived)
+    draft.append(_MILESTONES, arrived, condense=lambda rows: rows.distinct())
+    draft.append(DEADLINES, _deadlines(milestones, clock).withColumn("revision", F.lit(draft.number)), _current)
 
 
 def _deadlines(milestones: DataFrame, clock: Column) -> DataFrame:
-    scheduled = F.min_by("days_for_shipment_scheduled", F.struct("changed_at", "change_id"))
-    days = F.when(scheduled > _MAX_DAYS, _MAX_DAYS).when(scheduled < -_MAX_DAYS, -_MAX_DAYS).otherwise(scheduled)
-    due_at = F.min("changed_at") + F.make_dt_interval(days + GRACE_DAYS)
+    days = F.min_by("days_for_shipment_scheduled", F.struct("changed_at", "change_id")).cast("bigint") + GRACE_DAYS
     placed = milestones.where("op = 'I'").groupBy(LINE_ID)
-    placed = placed.agg(F.min("changed_at").alias("placed_at"), due_at.alias("due_at")).where(all_present("due_at"))
+    placed = placed.agg(F.min("changed_at").alias("placed_at"), days.alias("days")).where(all_present("days"))
+    due_at = F.expr("try_add(placed_at, try_multiply(INTERVAL 1 DAY, days))")
+    in_calendar = due_at.between(*(F.lit(str(end)).cast("timestamp_ntz") for end in (datetime.min, datetime.max)))
+    # A deadline outside the calendar lies before every change or after every change.
+    is_overdue = F.coalesce(F.coalesce("closed_at", clock) > F.col("due_at"), F.col("days") < 0)
     return (
         lookup(milestones, placed, LINE_ID, "inner")
-        .groupBy(LINE_ID, "placed_at", "due_at", "id_range")
+        .groupBy(LINE_ID, "placed_at", "days")
         .agg(F.expr("min(if(closes AND changed_at >= placed_at, changed_at, NULL)) AS closed_at"))
-        .withColumn("overdue", F.coalesce("closed_at", clock) > F.col("due_at"))
-        .where("overdue OR closed_at IS NULL")
+        .withColumn("due_at", F.when(in_calendar, due_at))
+        .select(LINE_ID, "placed_at", "due_at", "closed_at", is_overdue.alias("overdue"))
     )

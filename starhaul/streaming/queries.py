@@ -14,8 +14,8 @@ from starhaul.functions.money import total
 from starhaul.operators.changes import LINE_ID, arrival_period
 from starhaul.sources.tables import DataFolder, open_star
 from starhaul.sources.warehouse import Warehouse
-from starhaul.streaming import changes, lines, overdue, sessions
-from starhaul.streaming.replay import DELIVERY, replay_archive, replay_table
+from starhaul.streaming import changes, lines, overdue, sessions, waiting
+from starhaul.streaming.replay import DELIVERY, replay_archive, replay_tables
 from starhaul.streaming.runtime import StreamingJob
 
 DELIVERIES = 3
@@ -52,13 +52,21 @@ def stream_load_staging(spark: SparkSession, data_dir: str, deliveries: int = DE
 def stream_fact_orders(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Turn arriving lines into facts, marking those that wait for a member the dimensions lack."""
     job = partial(lines.append_facts, star_path=data_dir)
-    return _replay_lines(spark, data_dir, deliveries, job, lines.FACT_INPUTS).read(lines.LIVE_FACTS)
+    return replay_tables(job, _dealt_lines(spark, data_dir, deliveries, lines.FACT_INPUTS)).read(lines.LIVE_FACTS)
+
+
+def stream_resolve_waiting_facts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Store arriving lines as facts, and complete those that wait for a member once it arrives."""
+    arrivals = DataFolder(spark, data_dir).read("member_arrivals")
+    arrivals = arrivals.withColumn(DELIVERY, arrival_period(arrivals, deliveries))
+    staged = _dealt_lines(spark, data_dir, deliveries, lines.FACT_INPUTS)
+    return waiting.resolved_facts(replay_tables(partial(waiting.resolve_facts, star_path=data_dir), staged, arrivals))
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep the monthly sales summary current as lines arrive, however late."""
-    warehouse = _replay_lines(spark, data_dir, deliveries, lines.maintain_sales_summary, lines.SUMMARY_INPUTS)
-    return warehouse.read(lines.LIVE_SALES_SUMMARY)
+    staged = _dealt_lines(spark, data_dir, deliveries, lines.SUMMARY_INPUTS)
+    return replay_tables(lines.maintain_sales_summary, staged).read(lines.LIVE_SALES_SUMMARY)
 
 
 def stream_change_upsert(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -96,15 +104,12 @@ def _dealt(columns: Sequence[str], deliveries: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(deliveries))
 
 
-def _replay_lines(
-    spark: SparkSession, data_dir: str, deliveries: int, job: StreamingJob, columns: Sequence[str]
-) -> Warehouse:
-    staging = open_star(spark, data_dir).staging
-    return replay_table(staging.select(*columns, _dealt(columns, deliveries).alias(DELIVERY)), job)
+def _dealt_lines(spark: SparkSession, data_dir: str, deliveries: int, columns: Sequence[str]) -> DataFrame:
+    return open_star(spark, data_dir).staging.select(*columns, _dealt(columns, deliveries).alias(DELIVERY))
 
 
 def _replay_changes(
     spark: SparkSession, data_dir: str, deliveries: int, job: StreamingJob, columns: Sequence[str]
 ) -> Warehouse:
     feed = DataFolder(spark, data_dir).read("line_changes")
-    return replay_table(feed.select(*columns, arrival_period(feed, deliveries).alias(DELIVERY)), job)
+    return replay_tables(job, feed.select(*columns, arrival_period(feed, deliveries).alias(DELIVERY)))

@@ -1,12 +1,13 @@
 """Letting stored rows arrive again as a stream, to backfill a streaming job."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starhaul.session import new_work_folder, shuffle_partitions
-from starhaul.sources.extracts import restore_files, watch_extracts
+from starhaul.sources.extracts import RESTORED_LINE_END, restore_files, watch_extracts
 from starhaul.sources.files import Folder
 from starhaul.sources.warehouse import Warehouse
 from starhaul.streaming.runtime import StreamingJob, catch_up, watch_parquet
@@ -16,32 +17,41 @@ DELIVERY = "delivery"
 _BYTES_PER_STATE_PARTITION = 2**18
 
 
-def replay_table(rows: DataFrame, job: StreamingJob) -> Warehouse:
-    """Feed ``rows`` through a job into a new warehouse, in the order of their ``delivery`` numbers."""
-    spark = rows.sparkSession
-    folder, warehouse = Folder(spark, new_work_folder(spark, "replay")), Warehouse(spark)
-    rows.write.parquet(folder.path("pending"), partitionBy=DELIVERY)
-    stream = watch_parquet(spark, folder.make("landing"), rows.drop(DELIVERY).schema)
-    _deliver(spark, folder, "parquet", job(stream, warehouse))
+def replay_tables(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> Warehouse:
+    """Feed rows through a job into a new warehouse, in the order of their ``delivery`` numbers.
+
+    The job is given one stream for each table, and then the warehouse.
+    """
+    spark = tables[0].sparkSession
+    folders, streams, warehouse = [], [], Warehouse(spark)
+    for rows in tables:
+        folder = Folder(spark, new_work_folder(spark, "replay"))
+        rows.write.parquet(folder.path("pending"), partitionBy=DELIVERY)
+        folders.append(folder)
+        streams.append(watch_parquet(spark, folder.make("landing"), rows.drop(DELIVERY).schema))
+    _deliver(spark, folders, "parquet", job(*streams, warehouse))
     return warehouse
 
 
 def replay_archive(extract_lines: DataFrame, job: StreamingJob) -> Warehouse:
-    """:func:`replay_table` for archived extract lines, which arrive as headered CSV files."""
+    """:func:`replay_tables` for archived extract lines, which arrive as headered CSV files."""
     spark = extract_lines.sparkSession
     folder, warehouse = Folder(spark, new_work_folder(spark, "replay")), Warehouse(spark)
     restore_files(extract_lines, folder.path("pending"), [DELIVERY])
-    _deliver(spark, folder, "csv", job(watch_extracts(spark, folder.make("landing")), warehouse))
+    stream = watch_extracts(spark, folder.make("landing"), line_end=RESTORED_LINE_END)
+    _deliver(spark, [folder], "csv", job(stream, warehouse))
     return warehouse
 
 
-def _deliver(spark: SparkSession, folder: Folder, file_format: str, writer: DataStreamWriter) -> None:
+def _deliver(spark: SparkSession, folders: list[Folder], file_format: str, writer: DataStreamWriter) -> None:
     """Land one pending delivery after the other, restarting the stream from its checkpoint for each."""
-    if not folder.children("pending"):
+    if not any(folder.children("pending") for folder in folders):
         # An empty file still makes a batch, in which the job creates its tables.
-        spark.range(0).write.save(folder.path(f"pending/{DELIVERY}=0"), file_format)
-    needed = math.ceil((folder.size("pending") + 1) / _BYTES_PER_STATE_PARTITION)
-    for name in sorted(folder.children("pending"), key=lambda name: int(name.partition("=")[2])):
-        if not folder.rename(f"pending/{name}", f"landing/{name}"):
-            raise OSError(f"Could not land {folder.path('pending')}/{name}")
+        spark.range(0).write.save(folders[0].path(f"pending/{DELIVERY}=0"), file_format)
+    needed = math.ceil((sum(folder.size("pending") for folder in folders) + 1) / _BYTES_PER_STATE_PARTITION)
+    names = {name for folder in folders for name in folder.children("pending")}
+    for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
+        for folder in folders:
+            if folder.exists(f"pending/{name}") and not folder.rename(f"pending/{name}", f"landing/{name}"):
+                raise OSError(f"Could not land {folder.path('pending')}/{name}")
         catch_up(spark, writer, min(needed, shuffle_partitions(spark)))

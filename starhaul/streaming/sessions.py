@@ -2,16 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starhaul.functions.columns import all_present
-from starhaul.functions.dates import minute_number, week_of
+from starhaul.functions.dates import minute_number
 from starhaul.functions.money import amount, cents_or_zero
 from starhaul.operators.joins import lookup
 from starhaul.session import work_table
-from starhaul.sources.warehouse import Draft, Partitions, Warehouse
+from starhaul.sources.warehouse import Draft, Warehouse
 from starhaul.streaming.runtime import warehouse_writer
 
 SESSION_ORDERS = "session_orders"
@@ -25,8 +25,8 @@ _SESSION = ["customer_id", "first_at", "last_at"]
 def maintain_sessions(changes: DataFrame, warehouse: Warehouse, gap_minutes: int = 30) -> DataStreamWriter:
     """Keep the orders of each session, which ends with a longer pause. Read with :func:`customer_sessions`.
 
-    Spark's session windows drop late rows and put a customer in one task, so sessions are stored instead,
-    by the week of their end. A batch reopens only the weeks that its earliest insert can reach.
+    Spark's session windows drop late rows and put a customer in one task, so sessions are stored instead.
+    A batch takes back those within reach of its inserts, by rows with negative counts, and adds what they become.
     """
     inserts = changes.select(*SESSION_INPUTS).where("op = 'I'").where(all_present("customer_id"))
     pieces = inserts.dropDuplicates(["change_id"]).select(
@@ -42,7 +42,7 @@ def maintain_sessions(changes: DataFrame, warehouse: Warehouse, gap_minutes: int
 
 def customer_sessions(warehouse: Warehouse) -> DataFrame:
     """Each session with its first and last time, and its lines, orders and revenue."""
-    sessions = warehouse.read(SESSION_ORDERS).groupBy(*_SESSION)
+    sessions = _on_balance(warehouse.read(SESSION_ORDERS)).groupBy(*_SESSION)
     return sessions.agg(
         F.sum("lines").alias("lines"), F.count("order_id").alias("orders"), amount(F.sum("cents")).alias("revenue")
     )
@@ -54,7 +54,7 @@ def join_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     Spans that start in the same slot of that length always unite, so they are reduced to one row per slot
     first. The window then sees a few rows per day, however many lines the customer places.
     """
-    slotted = pieces.withColumn("slot", F.floor(minute_number("first_at") / gap_minutes))
+    slotted = pieces.withColumn("slot", _slot("first_at", gap_minutes))
     in_time = Window.partitionBy("customer_id").orderBy("slot")
     reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("first_at") > reach + F.make_dt_interval(mins=F.lit(gap_minutes))
@@ -71,16 +71,36 @@ def join_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
             F.max("last_at").over(session).alias("last_at"),
         )
     )
-    united = lookup(slotted.drop("first_at", "last_at"), spans, ["customer_id", "slot"])
-    return united.groupBy(*_SESSION, "order_id").agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"))
+    return _on_balance(lookup(slotted.drop("first_at", "last_at"), spans, ["customer_id", "slot"]))
+
+
+def _slot(time: str, gap_minutes: int) -> Column:
+    return F.floor(minute_number(time) / gap_minutes)
+
+
+def _on_balance(rows: DataFrame) -> DataFrame:
+    """One row for each order of each session that has not been taken back."""
+    orders = rows.groupBy(*_SESSION, "order_id")
+    return orders.agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents")).where("lines != 0")
 
 
 def _update_sessions(draft: Draft, batch: DataFrame, gap_minutes: int) -> None:
-    week = week_of(F.col("last_at").cast("date"))
-    pieces = work_table(batch).withColumn("week", week)
+    pieces = work_table(batch)
+    reached = pieces.limit(0)
     if draft.has(SESSION_ORDERS):
-        earliest = F.min("first_at") - F.make_dt_interval(mins=F.lit(gap_minutes))
-        first_week = pieces.agg(week_of(earliest.cast("date"))).first()[0]
-        pieces = draft.read(SESSION_ORDERS).where(F.col("week") >= F.lit(first_week)).unionByName(pieces)
-    united = join_sessions(pieces.drop("week"), gap_minutes).withColumn("week", week)
-    draft.replace_partitions(SESSION_ORDERS, united, Partitions.of(pieces, "week"))
+        reached = _reached(draft.read(SESSION_ORDERS), pieces, gap_minutes)
+    taken_back = reached.withColumns({"lines": -F.col("lines"), "cents": -F.col("cents")})
+    united = join_sessions(reached.unionByName(pieces), gap_minutes)
+    draft.append(SESSION_ORDERS, _on_balance(united.unionByName(taken_back)), condense=_on_balance)
+
+
+def _reached(stored: DataFrame, pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions that cover or adjoin a slot in which their customer has a new insert."""
+    earliest = pieces.agg((F.min("first_at") - F.make_dt_interval(mins=F.lit(gap_minutes))).cast("string")).first()[0]
+    recent = stored.where(F.col("last_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    slots = pieces.select("customer_id", _slot("first_at", gap_minutes).alias("slot")).distinct()
+    own = work_table(_on_balance(lookup(recent, slots.select("customer_id").distinct(), "customer_id", "left_semi")))
+    reach = F.sequence(_slot("first_at", gap_minutes) - 1, _slot("last_at", gap_minutes) + 1)
+    spans = own.select(*_SESSION).distinct().withColumn("slot", F.explode(reach))
+    touched = spans.join(slots, slots.columns, "left_semi").select(*_SESSION).distinct()
+    return work_table(lookup(own, touched, _SESSION, "left_semi"))

@@ -25,6 +25,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
+    "boolean": pa.bool_(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
 }

@@ -92,6 +92,14 @@ class _Maker:
             "arrived_at": changed_at + timedelta(hours=self.random.choice([0, 1, 24, 25, 200])),
         }
 
+    def arrival(self, arrival_id: int) -> dict[str, Any]:
+        arrived_at = datetime(2025, 3, 9, 2, 30) + timedelta(days=self.random.randrange(6))
+        return self.row("member_arrivals") | {"arrival_id": arrival_id, "arrived_at": arrived_at}
+
+    def offer(self, rate_id: int) -> dict[str, Any]:
+        lane = {name: self.random.choice(LABELS) for name in ("order_country", "shipping_mode")}
+        return {"rate_id": rate_id, "base_charge": 5.0, "unit_charge": rate_id / 10, "late_cost": 20.0, **lane}
+
     def fields(self) -> list[Any]:
         fields = [self.value(name, kind) for name, kind in STAGING_TYPES.items()]
         if self.chance(0.4):
@@ -123,6 +131,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict[str, Any]]]:
         "stored_shipping": make.members("stored_shipping", 4),
         "stored_regions": make.members("stored_regions", 7),
         "stored_dates": make.with_repeats([_calendar_row(day) for day in days]),
+        "member_arrivals": make.with_repeats([make.arrival(arrival_id) for arrival_id in range(40)]),
+        "customer_accounts": make.rows("customer_accounts", 100),
+        "freight_rates": [make.offer(rate_id) for rate_id in range(12)],
     }
 
 

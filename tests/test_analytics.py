@@ -2,8 +2,12 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from starhaul.analytics import customers, dashboard, products, sales, shipping, views
+from starhaul.plans.refresh import adopt_star
 from starhaul.schema import WAREHOUSE_NAMES
+from starhaul.sources import warehouse as storage
 from starhaul.sources.tables import open_star
 from tests.builders import facts, frame, star_of
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -30,10 +34,40 @@ def test_catalog_views_serve_the_dashboard_to_other_sessions(spark, messy_dir, w
     for role in ("facts", "customers", "regions", "shipping"):
         warehouse.replace(getattr(WAREHOUSE_NAMES, role), getattr(star, role))
     for _ in range(2):
-        views.publish_catalog_views(warehouse.current(), "reporting")
+        views.publish_catalog_views(warehouse, "reporting")
     assert_matches_sql(dashboard.dashboard_points(spark.newSession(), "reporting"), "dashboard_feed", messy_dir)
 
 
+def test_catalog_views_follow_later_loads_and_keep_their_folder_until_they_have(spark, warehouse, monkeypatch):
+    def load(amount):
+        warehouse.replace(WAREHOUSE_NAMES.facts, facts(spark, {"sales": amount}))
+
+    def shown():
+        return spark.newSession().sql("SELECT total_sales FROM lasting.sales_summary").first()[0]
+
+    adopt_star(star_of(spark, stored_facts=[{"sales": 1.0}]), warehouse)
+    views.publish_catalog_views(warehouse, "lasting")
+    load(2.0)
+    assert shown() == 2
+
+    (viewed,) = warehouse.current().folders(WAREHOUSE_NAMES.facts)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "_point_views_at", lambda release: 1 / 0)
+        load(3.0)
+    assert shown() == 2 and viewed not in warehouse.superseded()
+    warehouse.replace("unrelated", spark.range(1))
+    assert shown() == 3 and viewed in warehouse.superseded()
+
+
+def test_a_reorder_point_covers_the_lead_time_and_a_safety_stock(spark):
+    # Product 1 sells 4, 0, 4, 0 units, for a mean of 2 and a deviation of 2. Product 2 starts on the last day.
+    sales = [(1, 0, 4), (1, 2, 3), (1, 2, 1), (2, 3, 5)]
+    rows = [{"product_id": key, "order_date": day(at), "quantity": units, "sales": 1.0} for key, at, units in sales]
+    first, second = sorted(products.reorder_points(facts(spark, *rows), lead_days=9, service_level=0.975).collect())
+    assert first == (1, 4, 2, 2, pytest.approx(1.96 * 3 * 2, abs=0.01), 30)
+    assert second == (2, 1, 5, 0, 0, 45)
+
+
 def test_unknown_revenue_leads_and_ties_go_by_name(spark):
     regions = [("b", "x", 5.0), (None, "x", 5.001), ("a", "y", 4.999), ("z", "z", None), ("a", "a", 1.0)]
     leaders = dashboard.leading_regions(frame(spark, "market string, region string, revenue double", regions), 3)

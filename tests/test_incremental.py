@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhaul.plans import incremental, queries
-from starhaul.plans.versions import IDS_PER_RANGE
+from starhaul.sources.tables import open_star
 from starhaul.sources.warehouse import Draft
 from tests.builders import FEED_START, change, feed, staged, write_data_folder
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -74,6 +74,16 @@ def test_batches_of_equal_size_and_last_change_are_told_apart(spark, tmp_path):
     assert sorted(row.order_item_id for row in facts.collect()) == [1, 2, 5]
 
 
+def test_batches_whose_short_hashes_add_up_alike_are_both_applied_once(spark, tmp_path, warehouse):
+    rows = [change(key, "I", key, minute) for key, minute in ((4, 0), (281, 0), (362, 1440), (706, 1440))]
+    folder, releases = write_data_folder(tmp_path, line_changes=rows), set()
+    for _ in range(2):
+        facts = queries.fact_incremental_refresh(spark, folder, warehouse.folder.root)
+        assert sorted(row.order_item_id for row in facts.collect()) == [4, 281, 362, 706]
+        releases.add(warehouse.current().number)
+    assert len(releases) == 1
+
+
 def test_columns_that_the_feed_lacks_are_null_on_changed_lines(spark, warehouse):
     warehouse.replace("staging", staged(spark, {"order_item_id": 1}).withColumn("file_id", F.lit(7)))
     merged = incremental.merge_into_staging(feed(spark, change(1, "I", 2, 0)), warehouse)
@@ -89,17 +99,30 @@ def test_a_stopped_merge_leaves_staging_readable(spark, warehouse):
     assert_same_rows(warehouse.read("staging").collect(), lines.collect())
 
 
-def test_later_merges_rewrite_only_the_id_ranges_with_changes(spark, warehouse):
-    old, recent = 1, IDS_PER_RANGE + 1
-    lines = staged(spark, *({"order_item_id": line} for line in (old, recent, None)))
-    warehouse.replace("staging", lines)
-    incremental.merge_into_staging(feed(spark, change(1, "U", recent, 0, sales=1.0)), warehouse)
-    before = set(warehouse.current().folders("staging"))
-    merged = incremental.merge_into_staging(feed(spark, change(2, "U", recent, 1, sales=2.0)), warehouse)
+def test_one_change_rewrites_a_small_part_of_a_large_table(spark, large_dir, warehouse):
+    lines = open_star(spark, large_dir).staging.select("order_item_id", "sales")
+    incremental.store_mergeable_staging(lines, warehouse)
+    before, newest = set(warehouse.current().folders("staging")), lines.agg(F.max("order_item_id")).first()[0]
+    merged = incremental.merge_into_staging(feed(spark, change(1, "I", newest + 1, 0, sales=2.0)), warehouse)
+
+    (rewritten,) = set(warehouse.current().folders("staging")) - before
+    assert spark.read.parquet(rewritten).count() < lines.count() / 20
+    assert (merged.columns, merged.count()) == (lines.columns, lines.count() + 1)
+    assert merged.exceptAll(lines).collect() == [(newest + 1, 2)]
+
+
+def test_a_range_that_inserts_fill_is_divided_and_an_emptied_one_disappears(spark, warehouse):
+    def merge(op, ids, minute):
+        changes = feed(spark, *(change(line, op, line, minute, sales=1.0) for line in ids))
+        return sorted(row.order_item_id or 0 for row in incremental.merge_into_staging(changes, warehouse).collect())
 
-    assert [Path(folder).name for folder in before - set(warehouse.current().folders("staging"))] == ["_id_range=1"]
-    assert merged.columns == lines.columns
-    assert_same_rows(merged.select("order_item_id", "sales").collect(), [(old, None), (recent, 2), (None, None)])
+    warehouse.replace("staging", staged(spark, {}).select("order_item_id", "sales"))
+    scattered = [line**5 for line in range(-2_000, 2_200) if line]
+    assert merge("I", scattered, 0) == sorted([0, *scattered])
+    assert len(warehouse.current().folders("staging")) == 5
+    assert merge("D", scattered[:-1], 1) == [0, scattered[-1]]
+    assert len(warehouse.current().folders("staging")) == 2
+    assert merge("U", [scattered[0], scattered[-1]], 2) == [scattered[0], 0, scattered[-1]]
 
 
 def test_a_stale_change_does_not_undo_an_earlier_merge_until_staging_is_reloaded(spark, warehouse):
@@ -112,7 +135,7 @@ def test_a_stale_change_does_not_undo_an_earlier_merge_until_staging_is_reloaded
 
 
 def test_a_merge_keeps_zip_codes_that_are_stored_as_text(spark, warehouse):
-    lines = staged(spark, *({"order_item_id": line} for line in (1, 2, IDS_PER_RANGE)))
+    lines = staged(spark, *({"order_item_id": line} for line in (1, 2, 2**24)))
     incremental.store_mergeable_staging(lines.withColumn("order_zipcode", F.lit("00725-1234")), warehouse)
     merged = incremental.merge_into_staging(feed(spark, change(1, "U", 1, 0, order_zipcode=9)), warehouse)
     assert sorted(row.order_zipcode for row in merged.collect()) == ["00725-1234", "00725-1234", "9"]

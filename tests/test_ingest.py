@@ -117,6 +117,13 @@ def test_any_text_survives_the_trip_through_files_and_through_the_archive(spark,
     assert_same_rows(to_staging(extracts.parse_archive(lines)).collect(), expected)
 
 
+def test_an_archive_is_laid_out_task_by_task_and_a_carriage_return_ends_no_record(spark):
+    records = [extract_line(order_id=order, market="a\rb") for order in range(9)]
+    read = extracts.read_through_files(table(spark, "extract_lines", archive({"a.csv": records})).repartition(3))
+    assert len(read.inputFiles()) > 1
+    assert sorted(to_staging(read).select("order_id", "market").collect()) == [(order, "a\rb") for order in range(9)]
+
+
 def test_a_load_keeps_faulty_records_and_replaces_the_table(tmp_path, warehouse):
     lines = [extract_line(market="Zoé", customer_zipcode="00725", sales="n/a"), "", "CARD,2", "CARD,2", HEADER]
     source = tmp_path / "orders.csv"

@@ -5,9 +5,10 @@ from itertools import groupby
 
 import pytest
 
-from starhaul.quality import checks, rules, staging
+from starhaul.quality import checks, integrity, rules, staging
+from starhaul.quality.feed import feed_health
 from starhaul.sources.tables import Star, open_star
-from tests.builders import facts, staged, star_of
+from tests.builders import change, facts, feed, staged, star_of
 from tests.compare import assert_same_rows
 
 
@@ -80,3 +81,43 @@ def test_the_spot_check_shows_real_rows_whatever_their_order(spark, messy_dir):
         assert {row.group_rows for row in rows} == {size}
         assert Counter(row[4:] for row in rows) <= available[region]
     assert_same_rows(staging.spot_check(lines.repartition(5)).collect(), samples)
+
+
+def test_a_reload_knows_regions_by_their_labels(spark):
+    def customer(key, city):
+        return {"customer_id": key, "city": city}
+
+    star = star_of(
+        spark,
+        stored_regions=[{"region_id": key, "market": "m", "region": name} for key, name in enumerate("aab")],
+        stored_customers=[customer(1, "Ayr"), customer(1, "Ayr"), customer(2, "Ayr"), customer(3, "Ayr")],
+        stored_facts=[{"region_id": key, "customer_id": key} for key in (0, 1, 1, 2, 3, 9)],
+        staged_lines=[
+            {"market": "m", "order_region": "a", "customer_id": 1, "customer_city": "Ayr"},
+            {"market": "m", "order_region": "new", "customer_id": 2, "customer_city": "Rye"},
+        ],
+    )
+    impact = {row[:2]: row[2:] for row in integrity.reload_impact(star).collect()}
+    assert impact == {
+        ("region_id", "renumbered"): (1, 3),
+        ("region_id", "removed"): (1, 1),
+        ("region_id", "added"): (1, 0),
+        ("customer_id", "unchanged"): (1, 2),
+        ("customer_id", "changed"): (1, 1),
+        ("customer_id", "removed"): (1, 1),
+        ("shipping_id", "added"): (1, 0),
+    }
+
+
+def test_a_respelled_label_is_listed_with_its_most_frequent_form(spark):
+    markets = ["São Tomé"] * 3 + ["SAO-TOME "] * 2 + ["Sao Paulo", "", " ", None]
+    found = staging.respelled_labels(staged(spark, *({"market": market} for market in markets)))
+    assert found.collect() == [("market", "SAO-TOME ", "São Tomé", 2)]
+
+
+def test_a_change_is_stale_only_if_a_newer_one_arrived_on_an_earlier_day(spark):
+    next_day = change(0, "U", 0, 1440)["arrived_at"]
+    first = [change(1, "U", 1, 60), change(1, "U", 1, 60), change(2, "I", 2, 0)]
+    second = [change(3, "I", 1, 40, arrived_at=next_day), change(4, "U", 2, 1240, arrived_at=next_day)]
+    days = sorted(feed_health(feed(spark, *first, *second)).collect())
+    assert [row[1:] for row in days] == [(2, 1, 0, 0, 0), (2, 0, 1, 800, 1400)]

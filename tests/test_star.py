@@ -103,3 +103,15 @@ def test_the_export_has_a_folder_per_month_and_replaces_itself(spark, messy_dir,
     assert len(exported) == open_star(spark, messy_dir).facts.count()
     months = {f"order_month={row.order_month or '__HIVE_DEFAULT_PARTITION__'}" for row in exported}
     assert sorted(Path(folder).name for folder in warehouse.current().folders("star_flat")) == sorted(months)
+
+
+def test_a_product_gets_a_version_for_each_change_of_price_even_back(spark):
+    prices = {1: 5.0, 2: 5.0, 3: 6.0, 4: None, 5: 5.0}
+    known = {"product_card_id": 7, "product_category_id": 1}
+    lines = [known | {"order_date": f"1/{day}/2024 0:00", "product_price": price} for day, price in prices.items()]
+    first, third, fifth = (datetime(2024, 1, day) for day in (1, 3, 5))
+    assert sorted(evolving.product_history(staged(spark, *lines)).collect()) == [
+        (7, 1, 5, 1, first, third, False),
+        (7, 2, 6, 1, third, fifth, False),
+        (7, 3, 5, 1, fifth, None, True),
+    ]

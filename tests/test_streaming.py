@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from starhaul.schema import TABLE_SCHEMAS
 from starhaul.sources.extracts import watch_extracts
+from starhaul.sources.tables import Star
 from starhaul.sources.warehouse import Draft
+from starhaul.star import facts
 from starhaul.star.build import store_dimensions
-from starhaul.streaming import changes, lines, overdue, sessions
+from starhaul.streaming import changes, lines, overdue, sessions, waiting
 from starhaul.streaming.runtime import catch_up, watch_parquet
-from tests.builders import FEED_START, HEADER, change, extract_line, staged, table
+from tests.builders import FEED_START, HEADER, change, extract_line, staged, table, write_data_folder
 from tests.compare import assert_same_rows
 
 DAY = 24 * 60
@@ -169,26 +171,78 @@ def test_lines_fall_due_as_time_passes_and_late_news_corrects_the_list(stream, w
     assert listed() == [(2, at(3 * DAY)), (3, None)]
 
 
-def test_an_absurd_schedule_does_not_stop_the_stream(stream, warehouse):
-    schedules = [2**31 - 1, -(2**31), None]
+def test_an_absurd_schedule_gives_its_exact_deadline_if_the_calendar_has_it(stream, warehouse):
+    schedules = [2**31 - 1, -(2**31), None, -720_000, 720_000, -800_000]
     inserts = [change(line, "I", line, 0, days_for_shipment_scheduled=days) for line, days in enumerate(schedules)]
     stream(overdue.watch_deadlines)(*inserts)
-    assert [row.order_item_id for row in overdue.overdue_lines(warehouse).collect()] == [1]
+    listed = overdue.overdue_lines(warehouse).select("order_item_id", "due_at")
+    assert sorted(listed.collect()) == [(1, None), (3, at(-719_999 * DAY)), (5, None)]
 
 
-def test_a_late_insert_unites_sessions_across_weeks_and_leaves_older_weeks_alone(stream, warehouse):
-    def insert(change_id, minute, order):
-        return change(change_id, "I", change_id, minute, customer_id=1, order_id=order, sales=1.0)
+def test_a_late_insert_unites_two_sessions_and_leaves_all_others_alone(spark, stream, warehouse):
+    def insert(change_id, minute, order, customer=1):
+        return change(change_id, "I", change_id, minute, customer_id=customer, order_id=order, sales=1.0)
 
     def found():
-        return sorted(row[1:] for row in sessions.customer_sessions(warehouse).collect())
+        return sorted(row[1:] for row in sessions.customer_sessions(warehouse).where("customer_id = 1").collect())
 
     deliver = stream(sessions.maintain_sessions)
-    deliver(insert(1, -20 * DAY, 9), insert(2, -25, 7), insert(3, 35, 7), insert(4, 65.5, 8))
+    others = [insert(customer, 5, 1, customer) for customer in range(100, 200)]
+    deliver(insert(1, -20 * DAY, 9), insert(2, -25, 7), insert(3, 35, 7), insert(4, 65.5, 8), *others)
     assert len(found()) == 4
-    oldest_week = warehouse.current().folders(sessions.SESSION_ORDERS)[0]
 
     deliver(insert(5, 5, None), insert(3, 35, 7))
+    assert sorted(row.lines for row in last_write(spark, warehouse, sessions.SESSION_ORDERS)) == [-1, -1, 1, 2]
     deliver(change(6, "D", 5, 99))
     assert found()[1:] == [(at(-25), at(35), 3, 1, 3), (at(65.5), at(65.5), 1, 1, 1)]
-    assert oldest_week in warehouse.current().folders(sessions.SESSION_ORDERS)
+
+
+def last_write(spark, warehouse, name):
+    return spark.read.parquet(warehouse.current().folders(name)[-1]).collect()
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (changes.maintain_lines, ["line_versions"]),
+        (changes.maintain_regions, ["region_line_versions", "region_orders"]),
+        (overdue.watch_deadlines, ["line_milestones", "line_deadlines"]),
+    ],
+)
+def test_a_batch_of_one_change_writes_one_row(spark, stream, warehouse, job, tables):
+    deliver, values = stream(job), {"market": "m", "order_region": "r", "days_for_shipment_scheduled": 3}
+    deliver(*(change(line, "I", line, 0, order_id=line, **values) for line in range(500)))
+    deliver(change(500, "D", 7, 1))
+    assert [len(last_write(spark, warehouse, name)) for name in tables] == [1] * len(tables)
+
+
+def test_unchanged_dimensions_are_prepared_once(spark, warehouse, monkeypatch):
+    prepared, members, rows = [], facts.MemberLookup(), staged(spark, {"customer_id": 1})
+    monkeypatch.setattr(facts, "measured", lambda table: prepared.append(table.columns[-1]) or table)
+    store_dimensions(draft := warehouse.draft(), rows)
+    for _ in range(2):
+        members.resolve(rows, Star(draft))
+    store_dimensions(draft, rows, ["dim_region"])
+    members.resolve(rows, Star(draft))
+    assert prepared == ["customer_found", "product_found", "shipping_found", "region_found", "region_found"]
+
+
+def test_waiting_facts_take_the_earliest_arrival_whenever_it_is_delivered(spark, warehouse, tmp_path, crash):
+    def deliver(**tables):
+        streams = []
+        for kind in ("staged_lines", "member_arrivals"):
+            table(spark, kind, tables.get(kind, [])).write.parquet(str(tmp_path / kind), "append")
+            streams.append(watch_parquet(spark, str(tmp_path / kind), TABLE_SCHEMAS[kind]))
+        catch_up(spark, waiting.resolve_facts(*streams, warehouse, str(tmp_path)), state_partitions=2)
+        return sorted(waiting.resolved_facts(warehouse).select("region_id", "missing", "resolved_at").collect())
+
+    def region(key, minute):
+        return {"arrival_id": key, "arrived_at": at(minute), "region_id": key, "market": "x", "region": "x"}
+
+    shipping = {"shipping_mode": "x", "delivery_status": "x"}
+    write_data_folder(tmp_path, stored_products=[{"product_id": 2}], stored_shipping=[{"shipping_id": 3, **shipping}])
+    line = {"customer_id": 1, "product_card_id": 2, "market": "x", "order_region": "x", **shipping}
+    customer = {"arrival_id": 1, "arrived_at": at(5), "customer_id": 1}
+    assert deliver(staged_lines=[line, line], member_arrivals=[customer]) == [(None, ["region"], None)] * 2
+    crash(partial(deliver, member_arrivals=[region(8, 20)]))
+    assert deliver(member_arrivals=[region(9, 1), customer]) == [(9, [], at(5))] * 2

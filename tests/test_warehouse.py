@@ -110,6 +110,15 @@ def test_split_sends_each_row_to_one_table(spark, warehouse):
     assert {name: draft.read(name).columns for name in columns} == columns
 
 
+def test_many_appends_leave_few_folders_and_every_row_once(spark, warehouse):
+    draft, longest = warehouse.draft(), 0
+    for batch in range(30):
+        draft.append("numbers", spark.range(batch * 500, (batch + 1) * 500, 1, 1))
+        longest = max(longest, len(draft.folders("numbers")))
+    assert longest <= 8
+    assert sorted(row.id for row in draft.read("numbers").collect()) == list(range(15_000))
+
+
 def test_superseded_writes_are_listed_and_left_in_place(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     (first,) = warehouse.current().folders("numbers")
