@@ -3,24 +3,27 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, named, overall, record
+from starhaul.functions.text import tidy_label
 from starhaul.models.fitting import DEFAULT_CUTOFF, fit_classifier, probability
 from starhaul.models.orders import order_profiles
+from starhaul.operators.joins import lookup, lookup_each
 from starhaul.session import work_table
 
-# A mode is on offer if it carried this share of earlier orders, so at most a hundred are.
-MIN_MODE_SHARE = 0.01
+# A mode's own record counts as much as the shop's average once it has carried this many orders.
+PRIOR_ORDERS = 10
 
 _RISK_FEATURES = ("undertaking", "shipping_mode", "region", "month", "weekday", "size")
+_LANE = ["country", "shipping_mode"]
+_CHARGES = ("base_charge", "unit_charge", "late_cost")
 
 
 @dataclass(frozen=True)
 class ShippingCosts:
-    """What lateness and speed cost. Extracts hold no freight charges, so these are the planner's to set."""
+    """What lateness and speed are taken to cost where there are no freight rates."""
 
     late_share_of_sales: float = 0.10
     per_day_faster: float = 2.50
@@ -29,32 +32,46 @@ class ShippingCosts:
 DEFAULT_COSTS = ShippingCosts()
 
 
-def advise_modes(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: ShippingCosts = DEFAULT_COSTS) -> DataFrame:
+def advise_modes(
+    staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, costs: ShippingCosts | DataFrame = DEFAULT_COSTS
+) -> DataFrame:
     """For each order from ``cutoff`` on, the mode with the highest expected profit, and the gain from it.
 
     An order keeps the number of days that it was promised, whichever mode carries it. Earlier orders tell
     how likely each mode is to miss that promise in the order's region, season, weekday and size. A faster
     mode is advised where the loss that it averts is worth its freight. One whose schedule already breaks
-    the promise is not, however cheap.
+    the promise, or is unknown, is not, however cheap.
+
+    If ``costs`` is a table of freight rates, the choice is among the offers for the order's country; otherwise it is
+    among the modes that have gone there before. The order's own mode is always a choice.
     """
-    orders = work_table(order_profiles(staging))
+    orders = work_table(order_profiles(staging).fillna({"country": ""}))
     history = orders.where(F.col("timed_on") < cutoff).where(all_present("shipping_mode"))
-    schedules = _schedules(history)
-    options = _options(orders.where(F.col("ordered_on") >= cutoff), schedules)
-    scored = _risk_model(history, schedules).transform(options).withColumn("risk", probability())
-
-    freight = costs.per_day_faster * (F.col("current_days").cast("double") - F.col("mode_days"))
-    loss = F.col("risk") * costs.late_share_of_sales * F.greatest("sales", F.lit(0.0))
-    return _best_options(scored.withColumn("expected", F.col("profit") - freight - loss))
-
-
-def _schedules(history: DataFrame) -> Column:
-    """A map from each mode on offer to its usual scheduled days."""
-    usual_days = F.mode("scheduled_days", deterministic=True).alias("days")
-    modes = history.groupBy("shipping_mode").agg(usual_days, F.count("*").alias("uses"))
-    offered = sorted(modes.where(F.col("uses") >= MIN_MODE_SHARE * overall(history, F.count("*"))).collect())
-    entries = (F.lit(value) for mode in offered for value in (mode.shipping_mode, mode.days))
-    return F.create_map(*entries).cast("map<string, int>")
+    upcoming = orders.where(F.col("ordered_on") >= cutoff)
+    if isinstance(costs, ShippingCosts):
+        options = _with_risk(_options(upcoming, history, history), history)
+        freight = costs.per_day_faster * F.expr("nvl(double(current_days) - mode_days, 0)")
+        late_cost = costs.late_share_of_sales * F.greatest("sales", F.lit(0.0))
+    else:
+        lane = {"country": tidy_label("order_country"), "shipping_mode": tidy_label("shipping_mode")}
+        offers = costs.select(*named(lane), *_CHARGES)
+        options = _with_offers(_with_risk(_options(upcoming, history, offers), history), offers)
+        freight, late_cost = F.expr("base_charge + unit_charge * units"), F.col("late_cost")
+    return _best_options(options.withColumn("expected", F.col("profit") - freight - F.col("risk") * late_cost))
+
+
+def _options(orders: DataFrame, history: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Each order once per mode that could carry it. One without a promise gets its mode's, or else the longest."""
+    usual_days = F.mode("scheduled_days", deterministic=True).alias("mode_days")
+    modes = work_table(history.groupBy("shipping_mode").agg(usual_days, F.count("*").alias("uses")))
+    own = orders.withColumn("current_mode", F.col("shipping_mode"))
+    others = lookup(own.drop("shipping_mode"), lanes.select(*_LANE).dropna().distinct(), "country", "inner")
+    options = own.unionByName(others.where("shipping_mode IS DISTINCT FROM current_mode"))
+    current = modes.selectExpr("shipping_mode AS current_mode", "mode_days AS current_days")
+    promise = F.coalesce("promised_days", "current_days", overall(modes, F.max("mode_days")))
+    options = lookup_each(options, {"shipping_mode": modes, "current_mode": current})
+    options = options.withColumn("promised_days", promise)
+    return work_table(options.withColumn("current_days", F.coalesce("current_days", "promised_days")))
 
 
 def _undertaking() -> Column:
@@ -62,23 +79,25 @@ def _undertaking() -> Column:
     return F.concat_ws(" within ", "shipping_mode", "promised_days")
 
 
-def _risk_model(history: DataFrame, schedules: Column) -> PipelineModel:
-    """Predicts a missed promise. Every shipped order shows for each promise whether it would have kept it."""
-    trials = history.withColumn("promised_days", F.explode(F.array_distinct(F.map_values(schedules)))).withColumns(
-        {"undertaking": _undertaking(), "missed": F.expr("int(actual_days > promised_days)")}
-    )
-    return fit_classifier(trials, _RISK_FEATURES, "missed")
-
-
-def _options(orders: DataFrame, schedules: Column) -> DataFrame:
-    """Each order once per mode on offer. One without a promise gets its mode's, or else the longest."""
-    own_days = F.try_element_at(schedules, "current_mode")
-    return (
-        orders.withColumnRenamed("shipping_mode", "current_mode")
-        .withColumn("promised_days", F.coalesce("promised_days", own_days, F.array_max(F.map_values(schedules))))
-        .withColumn("current_days", F.coalesce(own_days, "promised_days"))
-        .select("*", F.explode_outer(schedules).alias("shipping_mode", "mode_days"))
-        .withColumn("undertaking", _undertaking())
+def _with_risk(options: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``risk`` of a missed promise. A shipped order shows for each promise whether it would have kept it."""
+    promises = options.select("shipping_mode", "promised_days").distinct()
+    trials = lookup(history.drop("promised_days"), promises, "shipping_mode", "inner")
+    trials = trials.withColumns({"undertaking": _undertaking(), "missed": F.expr("int(actual_days > promised_days)")})
+    model = fit_classifier(trials, _RISK_FEATURES, "missed")
+    average = F.coalesce(overall(history, F.expr("avg(int(actual_days > scheduled_days))")), F.lit(0.5))
+    uses = F.zeroifnull("uses")
+    risk = (uses * probability() + PRIOR_ORDERS * average) / (uses + PRIOR_ORDERS)
+    scored = model.transform(options.withColumn("undertaking", _undertaking()))
+    return scored.select(*options.columns, risk.alias("risk"))
+
+
+def _with_offers(options: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each option once per offer for its lane. A lane without one is charged the mean of its mode, or of all."""
+    means = offers.groupBy("shipping_mode").agg(*(F.avg(name).alias(f"mean_{name}") for name in _CHARGES))
+    priced = lookup_each(options, {tuple(_LANE): offers, "shipping_mode": means})
+    return priced.withColumns(
+        {name: F.coalesce(name, f"mean_{name}", overall(offers, F.avg(name)), F.lit(0.0)) for name in _CHARGES}
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import accumulate
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,11 @@ from starhaul.functions.dates import dated_lines, month_number
 from starhaul.models.fitting import DEFAULT_CUTOFF
 from starhaul.session import checkpoint
 
-MEMORY_MONTHS = 36
 BASELINE_MONTHS = 6
 
+# How much a sale says about the future, compared with one a year later.
+YEARLY_WEIGHT = 0.75
+
 # A category's own season is trusted as far as it has sold this many units in it.
 _PRIOR_UNITS = 20.0
 
@@ -23,20 +26,23 @@ def category_forecast(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, months:
     """Forecast and actual units per category for ``months`` from that of ``cutoff``, beside a flat baseline.
 
     A forecast is the whole shop's expected volume, from its trend and season, times the category's share
-    of it, corrected by how the category has done around that time of year.
+    of it, corrected by how the category has done around that time of year. All history counts, each month by
+    its volume and its age, so a stray sale long ago barely matters.
     """
     sold = dated_lines(staging.where(all_present("category_id")).where("order_item_quantity > 0"))
     offset = (month_number("order_day") - month_number(F.lit(cutoff))).alias("offset")
     monthly = checkpoint(sold.groupBy("category_id", offset).agg(F.sum("order_item_quantity").alias("units")))
 
     offset, units = F.col("offset"), F.col("units")
-    remembered = offset.between(-MEMORY_MONTHS, -1)
-    shop = dict(monthly.where(remembered).groupBy("offset").agg(F.sum(units)).collect())
+    is_past, recency = offset < 0, F.pow(F.lit(YEARLY_WEIGHT), -offset / 12)
+    # Years have four digits, which bounds the number of months.
+    shop = dict(sorted(monthly.where(is_past).groupBy("offset").agg(F.sum(units)).collect()))
+    weighted = {past: sold * _recency(past) for past, sold in shop.items()}
     targets = [
         record(
             ahead=F.lit(ahead),
             shop_forecast=F.lit(_shop_forecast(shop, ahead)),
-            shop_in_season=F.lit(float(sum(_nearness(past - ahead) * sold for past, sold in sorted(shop.items())))),
+            shop_in_season=F.lit(float(sum(_nearness(past - ahead) * sold for past, sold in weighted.items()))),
         )
         for ahead in range(months)
     ]
@@ -45,8 +51,9 @@ def category_forecast(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, months:
         return F.sum(F.when(condition, units * weight).otherwise(0))
 
     nearness = F.get(F.lit([_nearness(gap) for gap in range(12)]), F.pmod(offset - F.col("ahead"), F.lit(12)))
-    share = units_where(remembered) / max(sum(shop.values()), 1)
-    season = (units_where(remembered, nearness) + _PRIOR_UNITS) / (share * F.col("shop_in_season") + _PRIOR_UNITS)
+    share = units_where(is_past, recency) / (sum(weighted.values()) or 1)
+    in_season = units_where(is_past, recency * nearness)
+    season = (in_season + _PRIOR_UNITS) / (share * F.col("shop_in_season") + _PRIOR_UNITS)
     figures = {
         "month": F.add_months(F.lit(cutoff.replace(day=1)), "ahead"),
         "actual_units": units_where(offset == F.col("ahead")),
@@ -56,7 +63,7 @@ def category_forecast(staging: DataFrame, cutoff: date = DEFAULT_CUTOFF, months:
     return (
         monthly.select("*", one_row_each(targets))
         .groupBy("category_id", "ahead", "shop_forecast", "shop_in_season")
-        .agg(F.bool_or(offset < 0).alias("has_history"), *named(figures))
+        .agg(F.bool_or(is_past).alias("has_history"), *named(figures))
         .where("has_history")
         .select("category_id", *figures)
     )
@@ -68,14 +75,31 @@ def _nearness(months_apart: int) -> float:
     return math.exp(-gap * gap / 2)
 
 
+def _recency(month: int) -> float:
+    return YEARLY_WEIGHT ** (-month / 12)
+
+
 def _shop_forecast(units: dict[int, int], ahead: int) -> float:
     """All categories' units in a coming month: those of the same month in earlier years, grown yearly.
 
-    ``units`` is keyed by months from the cutoff. With less than a year of them, it is their mean.
+    ``units`` holds the months with sales in order, keyed by months from the cutoff. A shop that has made nearly
+    all of them within the last year has no season yet, and gets its mean.
     """
-    past = range(min(units, default=-1), 0)
-    later, earlier = (sum(units.get(month, 0) for month in span) for span in (past[12:], past[:-12]))
-    growth = min(max(later / earlier, 0.5), 2.0) if earlier else 1.0
-    same_months = [month for month in past if (ahead - month) % 12 == 0]
-    grown = [units.get(month, 0) * growth ** ((ahead - month) // 12) for month in same_months]
-    return fmean(grown or [units.get(month, 0) for month in past])
+    total = sum(units.values())
+    opening = next((month for month, sold in zip(units, accumulate(units.values())) if sold > total / 100), -1)
+    if opening > -12:
+        return total / -opening
+    weights = {month: sold * _recency(month) for month, sold in units.items() if (ahead - month) % 12 == 0}
+    if not any(weights.values()):
+        return 0.0
+    growth = _log_growth(units)
+    grown = [math.log(units[month]) + growth * (ahead - month) / 12 for month in weights]
+    return math.exp(fmean(grown, list(weights.values())))
+
+
+def _log_growth(units: dict[int, int]) -> float:
+    """The mean growth from a month to the same month a year later, each pair counting as its smaller volume."""
+    pairs = [(units[month - 12], sold, _recency(month)) for month, sold in units.items() if month - 12 in units]
+    weights = [min(earlier, later) * recency for earlier, later, recency in pairs]
+    growth = sum(weight * math.log(later / earlier) for weight, (earlier, later, _) in zip(weights, pairs))
+    return growth / max(sum(weights), 1)

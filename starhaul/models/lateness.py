@@ -1,8 +1,6 @@
 """Why orders are late."""
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, overall
@@ -13,38 +11,51 @@ from starhaul.session import work_table
 TRAITS = ("shipping_mode", "region", "month", "weekday", "size", "payment")
 
 
-def lateness_factors(staging: DataFrame, depth: int = 3, min_orders: int = 30, min_z: float = 3.0) -> DataFrame:
-    """Combinations of up to ``depth`` order traits that go with more late deliveries, worst first.
+def lateness_factors(staging: DataFrame, false_alarm_rate: float = 0.05) -> DataFrame:
+    """Combinations of any number of order traits that go with more late deliveries, worst first.
+
+    A combination is reported only if each of its traits matters: its late rate must exceed ``parent_rate``, the
+    highest among the combinations with one trait left out, by more than chance explains. ``z_score`` is the root
+    of the likelihood ratio statistic, whose tail bound holds for few orders too. The bar rises with the number of
+    combinations tried, so that chance alone gives any finding at most at ``false_alarm_rate``.
 
-    A combination is reported only if each of its traits matters: its late rate must lie ``min_z`` standard
-    errors above ``parent_rate``, the highest rate among the combinations with one trait left out. ``lift``
-    and ``excess_late_orders`` compare it with all orders. Traits outside a combination are null.
+    Only orders that have shipped count. ``lift`` and ``excess_late_orders`` compare a combination with all of
+    them. Traits outside a combination are null.
     """
-    rates = _late_rates(order_profiles(staging), depth).where(F.col("orders") >= min_orders)
+    rates = _late_rates(order_profiles(staging).where("has_shipped"))
+    tried = rates.groupBy("traits").agg(F.count("*").alias("tried"))
+    bar = F.sqrt(2 * F.log(F.col("tried") * len(TRAITS) / false_alarm_rate))
+    late, punctual = F.col("late_orders"), F.col("orders") - F.col("late_orders")
+    evidence = _log_ratio(late, F.col("parent_rate")) + _log_ratio(punctual, 1 - F.col("parent_rate"))
+    base_rate = overall(rates.where("traits = 0"), F.max("late_rate"))
     return (
-        _with_parent_rate(rates)
-        .withColumn("base_rate", overall(rates.where("traits = 0"), F.max("late_rate")))
-        .selectExpr(
-            "* EXCEPT (base_rate)",
-            "try_divide(late_rate - parent_rate, sqrt(parent_rate * (1 - parent_rate) / orders)) AS z_score",
-            "try_divide(late_rate, base_rate) AS lift",
-            "late_orders - orders * base_rate AS excess_late_orders",
+        lookup(_with_parent_rate(rates), tried, "traits")
+        .withColumn("z_score", F.when(F.col("late_rate") > F.col("parent_rate"), F.sqrt(2 * F.abs(evidence))))
+        .where(F.col("z_score") >= bar)
+        .select(
+            *rates.columns,
+            "parent_rate",
+            "z_score",
+            (F.col("late_rate") / base_rate).alias("lift"),
+            (late - F.col("orders") * base_rate).alias("excess_late_orders"),
         )
-        .where(F.col("z_score") >= min_z)
         .orderBy(F.desc("excess_late_orders"), *TRAITS)
     )
 
 
-def _late_rates(orders: DataFrame, depth: int) -> DataFrame:
-    """Orders and their late rate for every combination of up to ``depth`` known traits.
+def _log_ratio(count: Column, expected_rate: Column) -> Column:
+    return F.zeroifnull(count * F.log(F.try_divide(count, F.col("orders") * expected_rate)))
+
+
+def _late_rates(orders: DataFrame) -> DataFrame:
+    """Orders and their late rate for every combination of known traits.
 
     Orders are first counted by all traits, so the many grouping sets multiply those counts, not the orders.
     """
-    subsets = [list(subset) for size in range(depth + 1) for subset in itertools.combinations(TRAITS, size)]
     rates = work_table(
         orders.groupBy(*TRAITS)
         .agg(F.count("*").alias("orders"), F.sum("is_late").alias("late_orders"))
-        .groupingSets(subsets, *TRAITS)
+        .cube(*TRAITS)
         .agg(
             (len(TRAITS) - F.bit_count(F.grouping_id())).alias("traits"),
             F.sum("orders").alias("orders"),

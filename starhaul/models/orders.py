@@ -16,14 +16,20 @@ from starhaul.star.facts import is_late
 DELAY_TRAITS = ("shipping_mode", "promise", "market", "region", "month", "weekday", "size")
 FRAUD_TRAITS = ("payment", "shipping_mode", "market", "region", "daytime")
 
-_LABELS = {"shipping_mode": "shipping_mode", "market": "market", "region": "order_region", "payment": "type"}
+_LABELS = {
+    "shipping_mode": "shipping_mode",
+    "market": "market",
+    "region": "order_region",
+    "country": "order_country",
+    "payment": "type",
+}
 
 
 def order_profiles(staging: DataFrame) -> DataFrame:
     """One row per dated order, with its traits at order time and its outcomes.
 
     Traits are text categories, made without any column that is only known afterwards. The outcomes are
-    ``is_late``, ``is_fraud``, and for orders with real and scheduled days ``actual_days``,
+    ``is_late``, ``is_fraud``, ``has_shipped``, and for orders with real and scheduled days ``actual_days``,
     ``scheduled_days`` and ``timed_on``, the order day of those lines.
     """
     timed = all_present("days_for_shipping_real", "days_for_shipment_scheduled")
@@ -32,11 +38,13 @@ def order_profiles(staging: DataFrame) -> DataFrame:
         *(F.max(column).alias(name) for name, column in _LABELS.items()),
         F.min("ordered_at").alias("ordered_at"),
         F.count("*").alias("lines"),
+        F.sum(F.greatest("order_item_quantity", F.lit(0))).alias("units"),
         F.max("days_for_shipment_scheduled").alias("promised_days"),
         amount(total_cents("sales")).alias("sales"),
         amount(total_cents("order_profit_per_order")).alias("profit"),
         F.bool_or(is_late()).cast("int").alias("is_late"),
         F.bool_or(F.col("order_status").eqNullSafe("FRAUD")).cast("int").alias("is_fraud"),
+        (F.count("days_for_shipping_real") > 0).alias("has_shipped"),
         F.max(F.when(timed, F.col("days_for_shipping_real"))).alias("actual_days"),
         F.max(F.when(timed, F.col("days_for_shipment_scheduled"))).alias("scheduled_days"),
         F.min(F.when(timed, F.col("order_day"))).alias("timed_on"),

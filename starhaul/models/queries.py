@@ -43,7 +43,9 @@ def late_delivery_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_mode_advice(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The shipping mode for each new order that best trades the risk of lateness against profit."""
-    return advice.advise_modes(open_star(spark, data_dir).staging, cutoff)
+    star = open_star(spark, data_dir)
+    costs = star.source.read("freight_rates") if star.source.has("freight_rates") else advice.DEFAULT_COSTS
+    return advice.advise_modes(star.staging, cutoff, costs)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -19,9 +19,11 @@ from starhaul.models.fitting import DEFAULT_CUTOFF
 from starhaul.models.recommendations import PRIOR_PURCHASES, recommend_products
 from starhaul.session import overridden
 from starhaul.sources.tables import open_star
-from tests.builders import staged
+from tests.builders import staged, table
 from tests.compare import assert_same_rows, run_sql
 
+UNSHIPPED = {"late_delivery_risk": 0, "days_for_shipping_real": None}
+
 
 def ask(data_dir, statement):
     """Rows of a statement over ``lines``, the staged lines with a readable order date."""
@@ -167,6 +169,21 @@ def test_the_forecast_follows_season_and_growth(spark):
     assert [row.forecast_units for row in forecast] == pytest.approx([121 * month for month in range(1, 7)])
 
 
+def test_a_stray_old_sale_barely_moves_the_forecast_but_years_of_old_sales_do(spark, large_dir):
+    def error_ratio(*extra):
+        lines = open_star(spark, large_dir).staging.unionByName(staged(spark, *extra))
+        actual, baseline, forecast = np.array([row[2:] for row in category_forecast(lines).collect()]).T
+        return abs(forecast - actual).sum() / abs(baseline - actual).sum()
+
+    def sale(month, year, units):
+        return {"category_id": 1, "order_date": f"{month}/15/{year} 0:00", "order_item_quantity": units}
+
+    clean = error_ratio()
+    for stray in ([sale(11, 2021, 1)], [sale(month, 2021, 1) for month in range(1, 13)], [sale(7, 1021, 1)]):
+        assert error_ratio(*stray) == pytest.approx(clean, abs=0.02)
+    assert error_ratio(*(sale(month, 2019, 9_000) for month in range(1, 13))) > clean + 0.1
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, data):
     folder, has_signal = data
     history, future, advice = defaultdict(set), defaultdict(set), defaultdict(dict)
@@ -219,13 +236,45 @@ def test_only_the_combination_that_causes_lateness_and_its_parts_are_reported(sp
         late = chance.random() < (0.9 if (mode, day) == ("Sea", 5) else 0.2)
         payment = str(chance.choice(["CARD", "WIRE", ""]))
         traits = {"shipping_mode": mode, "type": payment, "order_date": f"1/{day}/2024 0:00"}
-        lines.append({"order_id": order, "late_delivery_risk": int(late), **traits})
-    factors = lateness.lateness_factors(staged(spark, *lines)).collect()
+        lines.append({"order_id": order, "late_delivery_risk": int(late), "days_for_shipping_real": 1, **traits})
+    unshipped = [line | {"order_id": -1 - line["order_id"], **UNSHIPPED} for line in lines]
+    factors = lateness.lateness_factors(staged(spark, *lines, *unshipped)).collect()
     found = {(row.shipping_mode, row.weekday, row.payment): row for row in factors}
     assert found.keys() == {("Sea", "Fri", None), ("Sea", None, None), (None, "Fri", None)}
     assert found["Sea", "Fri", None].late_rate == pytest.approx(0.9, abs=0.05)
 
 
+@pytest.mark.parametrize("is_planted", [True, False])
+def test_a_cause_of_four_traits_is_found_and_chance_gives_none(spark, is_planted):
+    chance, lines = np.random.default_rng(3), []
+    for order in range(6000):
+        mode, payment, month, day = (int(value) for value in chance.integers(1, [3, 3, 3, 8]))
+        late = chance.random() < (0.95 if is_planted and mode == payment == month == day == 1 else 0.2)
+        traits = {"shipping_mode": f"M{mode}", "type": f"P{payment}", "order_date": f"{month}/{day}/2024 0:00"}
+        lines.append({"order_id": order, "late_delivery_risk": int(late), "days_for_shipping_real": 1, **traits})
+    factors = lateness.lateness_factors(staged(spark, *lines)).collect()
+    deepest = [(row.shipping_mode, row.payment, row.month, row.weekday) for row in factors if row.traits >= 4]
+    assert (deepest, bool(factors)) == (([("M1", "P1", "Jan", "Mon")], True) if is_planted else ([], False))
+
+
+def test_a_rare_punctual_mode_is_kept_and_advised_where_its_rate_pays(spark):
+    def line(order, mode, day, real=None, country="A"):
+        days = {"days_for_shipment_scheduled": 3, "days_for_shipping_real": real, "order_date": f"{day}/2024 0:00"}
+        return {"order_id": order, "shipping_mode": mode, "order_country": country, "sales": 5000.0, **days}
+
+    history = [line(order, "Bad", "1/1", 9 if order % 10 else 3) for order in range(10_000)]
+    history += [line(order, "Good", "1/1", 3) for order in range(10_000, 10_090)] + [line(-1, "Lucky", "1/1", 3)]
+    upcoming = [line(20_001, "Good", "7/1"), line(20_002, "Bad", "7/1"), line(20_003, "Bad", "7/1", country="B")]
+    lines = staged(spark, *history, *upcoming)
+    advice = sorted(advise_modes(lines).collect())
+    assert [row.advised_mode for row in advice] == ["Good", "Good", "Bad"]
+    assert advice[0].advised_late_risk < 0.2 and advice[0].expected_gain == 0
+
+    offers = [("A", "Bad", 5.0), ("A", "Good", 50.0), ("B", "Bad", 5.0), ("B", "Good", 50.0), ("B", "Good", 9.0)]
+    rates = table(spark, "freight_rates", [(0, *offer, 0.0, 20.0) for offer in offers])
+    assert [row.advised_mode for row in sorted(advise_modes(lines, costs=rates).collect())] == ["Bad", "Bad", "Good"]
+
+
 def test_only_valuable_orders_are_sped_up_and_none_is_slowed_past_its_promise(spark):
     def line(order, mode, day, real=None, sales=None):
         days = {"days_for_shipment_scheduled": {"Fast": 1, "Slow": 5}.get(mode), "days_for_shipping_real": real}
