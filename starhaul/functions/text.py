@@ -6,7 +6,15 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import ColumnOrName
+from starhaul.functions.columns import ColumnOrName, as_column
+
+ACCENTED_LETTER = "[\u00c0-\u024f]"
+
+# What a decoder leaves in place of a letter that it could not read.
+LOST_LETTER = "\ufffd"
+
+# The signs that Windows-1252 shows for the bytes that ISO-8859-1 treats as control characters.
+_WINDOWS_SIGNS = {sign: chr(byte) for byte in range(0x80, 0xA0) if (sign := bytes([byte]).decode("cp1252", "ignore"))}
 
 # Each accented Latin letter with the plain letter that it is built on.
 _PLAIN_LETTERS = {
@@ -21,10 +29,21 @@ def ascii_folded(text: ColumnOrName) -> Column:
     return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def reencoded(text: ColumnOrName) -> Column:
+    """Text with UTF-8 that was misread as a one-byte encoding read again, so that ``ZoÃ©`` is ``Zoé``."""
+    as_bytes = F.translate(text, "".join(_WINDOWS_SIGNS), "".join(_WINDOWS_SIGNS.values()))
+    fits = as_column(text).rlike(r"[\xC2-\xF4]") & ~as_bytes.rlike(r"[^\x00-\xFF]")
+    return F.coalesce(F.when(fits, F.try_validate_utf8(F.encode(as_bytes, "ISO-8859-1").cast("string"))), text)
+
+
+def unaccented(text: ColumnOrName) -> Column:
+    """Text in lower case and without the accents on its letters."""
+    return F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+
+
 def plain_spelling(text: ColumnOrName) -> Column:
     """Only the letters and digits of a text, in lower case and without accents."""
-    unaccented = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(unaccented, r"[^\p{L}\d]+", "")
+    return F.regexp_replace(unaccented(text), r"[^\p{L}\d]+", "")
 
 
 def tidy_label(text: ColumnOrName) -> Column:

@@ -1,18 +1,18 @@
 """Customer accounts that belong to the same people."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import all_present, one_row_each, record
-from starhaul.functions.text import ascii_folded, plain_spelling
+from starhaul.functions.text import ascii_folded
 from starhaul.operators.components import label_components, shared_value_edges
-from starhaul.operators.joins import lookup
 from starhaul.session import work_table
 
 
 def linked_accounts(staging: DataFrame) -> DataFrame:
     """Groups of customers who share an email, or a street and zip code, directly or through others."""
-    details = _customer_details(staging, "customer_email", "customer_street", "customer_zipcode")
+    details = staging.select("customer_id", "customer_email", "customer_street", "customer_zipcode")
+    details = work_table(details.where(all_present("customer_id")).distinct())
     identifiers = [
         record(text=ascii_folded("customer_email"), scope=F.lit("email")),
         record(text=ascii_folded("customer_street"), scope=F.col("customer_zipcode").cast("string")),
@@ -20,58 +20,3 @@ def linked_accounts(staging: DataFrame) -> DataFrame:
     mentions = details.select("customer_id", one_row_each(identifiers)).where("text != '' AND scope IS NOT NULL")
     edges = shared_value_edges(mentions, "customer_id", ["text", "scope"])
     return label_components(details.select("customer_id").distinct(), "customer_id", edges)
-
-
-def similar_accounts(staging: DataFrame) -> DataFrame:
-    """Groups of customers with nearly the same name at nearly the same address.
-
-    Case, accents, punctuation and spacing are ignored. Beyond that, the full name and the street may each
-    have a letter wrong, missing, extra or swapped, while zip code and house number must agree. People who
-    merely live together, or merely share a name, stay apart. ``spellings`` counts the different ways in
-    which a customer's own name and address were written.
-
-    Accounts are never compared in pairs. Two texts are that close if dropping at most one letter from each
-    makes them equal, so it is enough to group by those shortened texts: first streets, then names.
-    """
-    spellings = _customer_details(staging, "customer_fname", "customer_lname", "customer_street", "customer_zipcode")
-    parts = record(
-        first_name=plain_spelling("customer_fname"),
-        last_name=plain_spelling("customer_lname"),
-        street=F.regexp_replace(plain_spelling("customer_street"), r"\d+", ""),
-        house=F.concat("customer_zipcode", F.lit(" "), F.trim(F.regexp_replace("customer_street", r"\D+", " "))),
-    )
-    people = work_table(
-        spellings.select("customer_id", one_row_each([parts]))
-        .where("first_name != '' AND last_name != '' AND street != '' AND house IS NOT NULL")
-        .selectExpr("customer_id", "first_name || last_name AS name", "street", "house")
-        .distinct()
-    )
-
-    # Most accounts are alone at their house number, and need no closer look.
-    houses = _shared(people, ["house"]).select("house")
-    streets = lookup(people, houses, "house", "left_semi").withColumn("short_street", _shortened("street"))
-    addresses = _shared(streets, ["house", "short_street"], F.min("street").alias("address"))
-    neighbours = lookup(streets, addresses, ["house", "short_street"], "inner")
-    neighbours = work_table(neighbours.select("customer_id", "name", "house", "address").distinct())
-
-    names = neighbours.withColumn("short_name", _shortened("name"))
-    edges = shared_value_edges(names, "customer_id", ["house", "address", "short_name"])
-    customers = spellings.groupBy("customer_id").agg(F.count("*").alias("spellings"))
-    return label_components(customers, "customer_id", edges)
-
-
-def _customer_details(staging: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of ``columns`` for each customer, so that a large one counts no more than others."""
-    return work_table(staging.where(all_present("customer_id")).select("customer_id", *columns).distinct())
-
-
-def _shared(rows: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
-    """The values of ``keys`` that more than one customer has."""
-    several = (F.min("customer_id") < F.max("customer_id")).alias("several")
-    return work_table(rows.groupBy(*keys).agg(several, *extra).where("several").drop("several"))
-
-
-def _shortened(column: str) -> Column:
-    """One row for a text itself and one for each way to drop a letter from it."""
-    without = f"overlay({column}, '', place, 1)"
-    return F.expr(f"explode(array_distinct(transform(sequence(1, length({column}) + 1), place -> {without})))")

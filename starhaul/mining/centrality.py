@@ -1,6 +1,7 @@
 """PageRank over products, where two products are linked as often as they share an order."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,22 @@ from pyspark.sql import functions as F
 from starhaul.functions.columns import one_row_each, record, union_all
 from starhaul.mining.baskets import basket_items
 from starhaul.operators.cooccurrence import TILE_ITEMS, large_baskets, tile_pairs
-from starhaul.operators.joins import lookup, lookup_each
+from starhaul.operators.joins import MAX_SALTS, lookup, lookup_each
 from starhaul.operators.running import running
 from starhaul.session import work_table
 
 _ITERATIONS_PER_PLAN = 5
 
+# A node with more rows than this in a hop is spread over several tasks.
+ROWS_PER_SALT = 100_000
+
+
+class _Hop(NamedTuple):
+    """Rows in which ``node`` hands a ``factor`` of its score to ``receiver``, and the salts of hot nodes, if any."""
+
+    rows: DataFrame
+    hot: DataFrame | None
+
 
 def product_ranks(
     facts: DataFrame, iterations: int = 20, damping: float = 0.85, tile_items: int = TILE_ITEMS
@@ -63,13 +74,13 @@ def _links(members: DataFrame) -> DataFrame:
     return pairs.select(one_row_each(directions), F.col("baskets").alias("weight"))
 
 
-def _direct_hops(links: DataFrame, degrees: DataFrame) -> list[DataFrame]:
-    """An iteration without hubs: one hop, in which ``node`` hands a ``factor`` of its score to ``receiver``."""
+def _direct_hops(links: DataFrame, degrees: DataFrame) -> list[_Hop]:
+    """An iteration without hubs: a single hop along the links."""
     hop = lookup(links, degrees, "node").selectExpr("node", "neighbor AS receiver", "weight / degree AS factor")
-    return [work_table(hop)]
+    return [_salted(hop)]
 
 
-def _pooled_hops(links: DataFrame, hubs: DataFrame, degrees: DataFrame) -> list[DataFrame]:
+def _pooled_hops(links: DataFrame, hubs: DataFrame, degrees: DataFrame) -> list[_Hop]:
     """An iteration with hubs: one hop into pools and one out of them. Each product and each hub is a pool."""
     inward = [degrees.selectExpr("node", "node AS receiver"), hubs.selectExpr("node", "hub AS receiver")]
     outward = [
@@ -78,12 +89,28 @@ def _pooled_hops(links: DataFrame, hubs: DataFrame, degrees: DataFrame) -> list[
         hubs.groupBy("node").count().selectExpr("node", "node AS receiver", "-count AS factor"),
     ]
     shares = lookup(union_all(inward), degrees, "node").selectExpr("node", "receiver", "1 / degree AS factor")
-    return [work_table(shares), work_table(union_all(outward))]
-
-
-def _pass_on(scores: DataFrame, hop: DataFrame) -> DataFrame:
-    # Scores are already partitioned by node, and the shuffled hop is reused by every iteration.
-    joined = hop.join(scores.hint("shuffle_hash"), "node")
+    return [_salted(shares), _salted(union_all(outward))]
+
+
+def _salted(rows: DataFrame) -> _Hop:
+    """Store a hop once, with the rows of each hot node dealt over salts. Fewer than ``MAX_SALTS`` nodes are hot."""
+    rows = work_table(rows)
+    per_salt = max(ROWS_PER_SALT, rows.count() // MAX_SALTS + 1)
+    hot = work_table(rows.groupBy("node").agg(F.ceil(F.count("*") / per_salt).alias("salts")).where("salts > 1"))
+    if hot.isEmpty():
+        return _Hop(rows, None)
+    dealt = rows.join(F.broadcast(hot), "node", "left").withColumn("salt", F.expr("pmod(receiver, nvl(salts, 1))"))
+    return _Hop(work_table(dealt.drop("salts")), F.broadcast(hot))
+
+
+def _pass_on(scores: DataFrame, hop: _Hop) -> DataFrame:
+    # The shuffled hop is reused by every iteration. Without hot nodes, scores are already partitioned for it.
+    keys = ["node"]
+    if hop.hot is not None:
+        each_salt = F.expr("explode(sequence(0, nvl(salts, 1) - 1))")
+        scores = scores.join(hop.hot, keys, "left").withColumn("salt", each_salt)
+        keys = ["node", "salt"]
+    joined = hop.rows.join(scores.hint("shuffle_hash"), keys)
     return joined.groupBy(F.col("receiver").alias("node")).agg(F.expr("sum(score * factor) AS score"))
 
 

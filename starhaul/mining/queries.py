@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhaul.mining.accounts import linked_accounts, similar_accounts
+from starhaul.mining.accounts import linked_accounts
 from starhaul.mining.baskets import product_pairs, product_sets
 from starhaul.mining.centrality import product_ranks
+from starhaul.mining.matching import SPELLED, similar_accounts
 from starhaul.sources.tables import open_star
 
 
@@ -29,5 +30,9 @@ def customer_account_linking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped where name and address differ only by spelling or a garbled letter."""
-    return similar_accounts(open_star(spark, data_dir).staging)
+    """Accounts grouped where name and address differ only by spelling, in staging or the register of accounts."""
+    star = open_star(spark, data_dir)
+    accounts = star.staging.select("customer_id", *SPELLED)
+    if star.source.has("customer_accounts"):
+        accounts = accounts.unionByName(star.source.read("customer_accounts"))
+    return similar_accounts(accounts)

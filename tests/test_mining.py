@@ -7,10 +7,12 @@ from itertools import combinations, permutations
 
 import pytest
 
-from starhaul.mining.accounts import linked_accounts, similar_accounts
+from starhaul.mining import centrality, queries
+from starhaul.mining.accounts import linked_accounts
 from starhaul.mining.baskets import product_sets
 from starhaul.mining.centrality import product_ranks
-from starhaul.sources.tables import open_star
+from starhaul.mining.matching import similar_accounts
+from starhaul.sources.tables import DataFolder, open_star
 from tests.builders import facts, staged
 from tests.compare import assert_same_rows
 
@@ -49,6 +51,16 @@ def test_centrality_with_lone_products_equals_brute_force(spark, tile_items):
     assert_same_rows(product_ranks(rows, tile_items=tile_items).collect(), ranks_by_brute_force(rows))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_hops_of_a_best_seller_are_spread_over_tasks(spark, monkeypatch):
+    hops, salted = [], centrality._salted
+    monkeypatch.setattr(centrality, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(centrality, "_salted", lambda rows: hops.append(salted(rows)) or hops[-1])
+    rows = basket_facts(spark, [[1, other] for other in range(2, 62)])
+    assert_same_rows(product_ranks(rows).collect(), ranks_by_brute_force(rows))
+    assert max(row["count"] for row in hops[0].rows.groupBy("node", "salt").count().collect()) == 10
+
+
 def test_centrality_of_the_sample_equals_brute_force(spark, sample_dir):
     rows = open_star(spark, sample_dir).facts
     assert_same_rows(product_ranks(rows).collect(), ranks_by_brute_force(rows))
@@ -108,6 +120,32 @@ def test_respelled_accounts_match_but_housemates_and_namesakes_do_not(spark):
     assert groups_of(matched) == [[1, 2, 3, 4]]
 
 
+def test_misread_accents_short_street_types_and_swapped_names_match_but_similar_short_names_do_not(spark):
+    # Some of these spellings are garbled on purpose.
+    rows = [
+        (1, "Zoé", "Müller", "3 Mill Street", 500),
+        (2, "ZoÃ©", "MÃ¼ller", "3 Mill Street", 500),
+        (3, "Zo\ufffd", "M\ufffdller", "3 Mill Street", 500),
+        (4, "Müller", "Zoé", "3 Mill St", 500),
+        (5, "Dan", "Reed", "3 Mill Street", 500),
+        (6, "Ann", "Reed", "3 Mill Street", 500),
+        (7, "Jan", "Reed", "3 Mill Street", 500),
+        (8, "Dna", "Reed", "3 Mill St.", 500),
+        (9, "Ñico", "李", "3 Mill Street", 500),
+        (10, "Ã‘ico", "李", "3 Mill Street", 500),
+        (11, "Ñico", "王", "3 Mill Street", 500),
+    ]
+    assert groups_of(similar_accounts(people(spark, rows))) == [[1, 2, 3, 4], [5, 8], [9, 10]]
+
+
+def test_matches_agree_with_the_verdicts_of_clerks(spark, large_dir):
+    groups = {row.customer_id: row.group_id for row in queries.customer_fuzzy_matching(spark, large_dir).collect()}
+    verdicts = DataFolder(spark, large_dir).read("account_reviews").select("customer_a", "customer_b", "same_person")
+    cases = Counter((same, groups[a] == groups[b]) for a, b, same in verdicts.collect() if {a, b} <= groups.keys())
+    assert cases[True, True] >= 0.97 * (cases[True, True] + cases[False, True])
+    assert cases[True, True] >= 0.90 * (cases[True, True] + cases[True, False])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_planted_typos_are_all_found_even_at_a_crowded_address(spark):
     chance = random.Random(7)
