@@ -9,14 +9,17 @@ Only components are wanted, so no pair is formed within a cluster that is alread
 a group of n near copies at about n comparisons. Joins read stored tables, whose skewed partitions Spark splits.
 """
 
-from itertools import accumulate
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import named
 from starhaul.llm.frames import Scratch
-from starhaul.operators.components import label_components
+from starhaul.operators.components import to_stars
+from starhaul.session import estimated_bytes
 
 # The sets of a longer inverted list are first compared with its most central one.
 CROWDED_LIST = 32
@@ -24,28 +27,49 @@ CROWDED_LIST = 32
 # A group is compared in square tiles of about this many sets a side.
 TILE_SETS = 256
 
+# A subset is shuffled, counted and stored, which costs about as much as passing this many entries of a list.
+SUBSET_COST = 256
+
+# The stored links that one task contracts in memory.
+_CONTRACTED_BYTES = 8 * 2**20
+
 
 def linked_sets(sets: DataFrame, percent: int, max_light_size: int | None, scratch: Scratch) -> DataFrame:
-    """``(node, cluster)`` for at least those of the stored ``(node, elements)`` that have a link.
+    """``(node, cluster)`` for those of the stored ``(node, elements)`` from which links lead to a smaller node.
 
     ``cluster`` is the smallest node that can be reached over pairs with a similarity of at least ``percent``.
     """
     ordered = scratch(_rarest_first(sets, percent, scratch))
-    clusters = ordered.select("node", F.col("node").alias("cluster"))
-    clusters = _merged(clusters, _pairs_with_hubs(ordered, percent, scratch), ordered, percent, scratch)
-    prefixes = _open_prefixes(scratch(ordered.drop("shared").join(clusters, "node")), scratch)
-    if max_light_size is None:
-        max_light_size = cheapest_boundary(prefixes)
-    return _merged(clusters, _heavy_light_pairs(prefixes, max_light_size, percent, scratch), ordered, percent, scratch)
+    clusters = _clusters(scratch(_verified(_pairs_with_hubs(ordered, percent, scratch), ordered, percent)))
+    prefixes = ordered.drop("shared").join(clusters, "node", "left")
+    prefixes = scratch(prefixes.withColumn("cluster", F.coalesce("cluster", "node")))
+    on_lists = _in_open_groups(_list_entries(prefixes, "cluster", "rank", "reach"), scratch)
+    boundary = cheapest_boundary(on_lists.select("size", *_costs())) if max_light_size is None else max_light_size
+
+    # A set so small that one shared element could link it has no subset to meet on.
+    is_light = F.col("size").between(100 // percent + 1, boundary)
+    entries = on_lists.drop("rank", "reach").withColumn("searches", ~is_light)
+    if boundary:
+        on_subsets = _in_open_groups(_subset_entries(on_lists.where(is_light), prefixes.where(is_light)), scratch)
+        entries = entries.unionByName(on_subsets.withColumn("searches", F.lit(True)))
+    links = scratch(_verified(_meetings(entries, percent).distinct(), ordered, percent))
+    return _clusters(links.union(clusters))
+
 
+def cheapest_boundary(costs: DataFrame) -> int:
+    """The power of two up to which ``size`` enumerating subsets saves most over scanning lists, or 0."""
+    saving = F.col("scan_cost").cast("double") - F.col("subset_cost")
+    boundaries = [0, *(2**power for power in range(31))]
+    savings = costs.agg(*(F.zeroifnull(F.sum(F.when(F.col("size") <= size, saving))) for size in boundaries)).first()
+    return boundaries[np.argmax(savings)]
 
-def cheapest_boundary(prefixes: DataFrame) -> int:
-    """The power of two up to which enumerating subsets saves most over scanning lists, or 0."""
-    saving = F.sum(F.col("scan_cost").cast("double") - F.col("subset_cost"))
-    classes = sorted(prefixes.groupBy(F.ceil(F.log2("size"))).agg(saving).collect())
-    savings = list(accumulate((saved for _, saved in classes), initial=0))
-    best = savings.index(max(savings))
-    return 2 ** classes[best - 1][0] if best else 0
+
+def _costs() -> list[Column]:
+    """For an entry of a list, the cost of passing the sets of other clusters, and of the subsets that it begins."""
+    return [
+        F.expr("outsiders + if(cluster = main_cluster, 0, insiders) AS scan_cost"),
+        F.expr(f"{SUBSET_COST}L * (reach - rank) AS subset_cost"),
+    ]
 
 
 def _rarest_first(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -83,6 +107,13 @@ def _list_entries(sets: DataFrame, *kept: str) -> DataFrame:
     return ranked.select(*_entry(F.col("rank")), *kept)
 
 
+def _subset_entries(on_lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """An entry for every two prefix elements, of which the first is on an open list."""
+    firsts = on_lists.select("node", "rank").join(sets, "node")
+    seconds = firsts.withColumn("second", F.explode(F.sequence(F.col("rank") + 1, "reach")))
+    return seconds.select(*_entry(F.col("rank"), F.col("second")), "cluster")
+
+
 def _reaches(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     return overlap.cast("long") * (100 + percent) >= (size + other_size) * percent
 
@@ -106,8 +137,8 @@ def _pairs_with_hubs(ordered: DataFrame, percent: int, scratch: Scratch) -> Data
     return best.select(*_pair(F.col("node"), F.col("best.hub.node")))
 
 
-def _open_groups(entries: DataFrame) -> DataFrame:
-    """The groups in which two clusters may meet for the first time, each with its largest cluster."""
+def _in_open_groups(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries of the groups in which two clusters may meet for the first time, with each group's largest."""
     extremes = {f"{end.__name__}_{name}": (end, name) for end in (F.min, F.max) for name in ("before", "between")}
     parts = entries.groupBy("key", "cluster").agg(
         F.count("*").alias("members"), *(end(name).alias(alias) for alias, (end, name) in extremes.items())
@@ -118,38 +149,16 @@ def _open_groups(entries: DataFrame) -> DataFrame:
         *(end(alias).alias(alias) for alias, (end, _) in extremes.items()),
     )
     is_open = "members > main.members AND min_before < max_before AND min_between < max_between"
-    return groups.where(is_open).selectExpr(
+    groups = groups.where(is_open).selectExpr(
         "key", "main.cluster AS main_cluster", "main.members AS insiders", "members - main.members AS outsiders"
     )
-
-
-def _open_prefixes(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sets that are on an open list, with the ``ranks`` of those lists and what either way would cost."""
-    entries = _list_entries(sets, "cluster", "rank", "reach")
-    per_set = entries.join(scratch(_open_groups(entries)), "key").groupBy("node")
-    costs = per_set.agg(
-        F.collect_list("rank").alias("ranks"),
-        F.sum(F.expr("outsiders + if(cluster = main_cluster, 0, insiders)")).alias("scan_cost"),
-        F.sum(F.expr("reach - rank")).alias("subset_cost"),
-    )
-    return scratch(sets.join(costs, "node"))
-
-
-def _heavy_light_pairs(prefixes: DataFrame, max_light_size: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Light sets find each other by subsets. Heavy sets scan lists, on which they find sets of both kinds."""
-    # A set so small that one shared element could link it has no subset to meet on.
-    is_light, rank = F.col("size").between(100 // percent + 1, max_light_size), F.col("rank")
-    firsts = prefixes.withColumn("rank", F.explode("ranks"))
-    seconds = firsts.where(is_light).withColumn("second", F.explode(F.sequence(rank + 1, "reach")))
-    on_lists = firsts.select(*_entry(rank), "cluster", (~is_light).alias("searches"))
-    on_subsets = seconds.select(*_entry(rank, F.col("second")), "cluster", F.lit(True).alias("searches"))
-    entries = on_lists.unionByName(on_subsets)
-    return _meetings(scratch(entries.join(scratch(_open_groups(entries)), "key")), percent)
+    return scratch(entries.join(scratch(groups), "key"))
 
 
 def _meetings(entries: DataFrame, percent: int) -> DataFrame:
     """The pairs from different clusters that meet in a group for the first time and may link.
 
+    Light sets search each other by subsets. Heavy sets search lists, on which they find sets of both kinds.
     The outsiders of a group fill its first tiles and its largest cluster the rest, which are never paired up.
     """
     is_insider = F.col("cluster") == F.col("main_cluster")
@@ -170,14 +179,33 @@ def _meetings(entries: DataFrame, percent: int) -> DataFrame:
     return hopeful.select(*_pair(F.col("one.node"), F.col("other.node")))
 
 
-def _merged(clusters: DataFrame, pairs: DataFrame, ordered: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """``clusters`` after joining them by those of ``pairs`` whose whole sets are similar enough."""
-    pairs = scratch(pairs.distinct())
-    if pairs.isEmpty():
-        return clusters
-    sets = scratch(ordered.join(clusters, "node").select("node", F.struct("size", "shared", "cluster").alias("set")))
+def _verified(pairs: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
+    sets = ordered.select("node", F.struct("size", "shared"))
     both = pairs.join(sets.toDF("high", "one"), "high").join(sets.toDF("low", "other"), "low")
     overlap = F.size(F.array_intersect("one.shared", "other.shared"))
-    links = both.where(_reaches(overlap, F.col("one.size"), F.col("other.size"), percent))
-    edges = links.select(*_pair(F.col("one.cluster"), F.col("other.cluster"))).distinct()
-    return scratch(label_components(clusters, "cluster", edges).selectExpr("node", "group_id AS cluster"))
+    return both.where(_reaches(overlap, F.col("one.size"), F.col("other.size"), percent)).select("high", "low")
+
+
+def _clusters(links: DataFrame) -> DataFrame:
+    """``(node, cluster)`` from stored links. Each task first contracts its own share, which saves whole passes."""
+    shares = links.coalesce(estimated_bytes(links) // _CONTRACTED_BYTES + 1)
+    return to_stars(shares.mapInArrow(_contracted, "high long, low long")).toDF("node", "cluster")
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each node to the smallest that these links connect it with, by union-find."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for link in zip(*(end.to_pylist() for end in batch.columns), strict=True):
+            low, high = sorted(map(root, link))
+            if low < high:
+                parents[high] = low
+    yield pa.record_batch([pa.array(ends, pa.int64()) for ends in (list(parents), map(root, parents))], ["high", "low"])

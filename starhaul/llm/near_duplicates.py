@@ -75,33 +75,29 @@ def _members(
     with scratch_tables(documents.sparkSession) as scratch:
         sketched = texts.select("given_id", *DOCUMENT_KEY, F.inline(F.array(sketch("text"))))
         rows = scratch(sketched.withColumn("node", F.monotonically_increasing_id()))
-        first = F.min(F.struct(*DOCUMENT_KEY)).alias("first")
-        shared = (F.min(name).alias(name) for name in ("node", "max_unique"))
-        nodes = scratch(rows.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"), *shared))
-
-        suspects = texts.join(_suspects(rows, nodes, scratch), list(DOCUMENT_KEY)).dropDuplicates(list(DOCUMENT_KEY))
+        suspects = texts.join(_suspects(rows), list(DOCUMENT_KEY)).dropDuplicates(list(DOCUMENT_KEY))
         sets = scratch(suspects.select("node", shingle("text")["elements"].alias("elements")))
-        clusters = linked_sets(sets, percent, max_light_size, scratch)
-        return stored(_with_components(rows, nodes, clusters, scratch))
+        return stored(_with_components(rows, linked_sets(sets, percent, max_light_size, scratch), scratch))
 
 
-def _suspects(rows: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes that share enough of their sketch with others to have a link. In most corpora they are few."""
+def _suspects(rows: DataFrame) -> DataFrame:
+    """One row for each distinct set that shares enough of its sketch to have a link. In most corpora they are few."""
     sketches = rows.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.first("sketch").alias("of"))
-    holders = sketches.select("node", F.explode("of").alias("shingle")).groupBy("shingle")
+    # Its own number, as one more unique shingle, keeps a node without any others in the count.
+    holders = sketches.selectExpr("node", "explode(array_append(of, node)) AS shingle").groupBy("shingle")
     unique = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
-    counted = nodes.join(unique.groupBy("node").count(), "node", "left")
-    return scratch(counted.where("nvl(count, 0) <= max_unique").select("first.*", "node"))
+    counted = rows.select("node", "max_unique", *DOCUMENT_KEY).join(unique.groupBy("node").count(), "node")
+    return counted.where("count - 1 <= max_unique").select("node", *DOCUMENT_KEY)
 
 
-def _with_components(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each join here reads stored tables, which lets Spark split the partition of a very large group."""
-    linked = scratch(nodes.join(clusters, "node").select("digest", "cluster", "first", "copies"))
-    totals = scratch(linked.groupBy("cluster").agg(F.min("first").alias("leader"), F.sum("copies").alias("total")))
-    joined = scratch(linked.join(totals, "cluster").select("digest", "leader", "total"))
-    groups = nodes.join(joined, "digest", "left").where("nvl(total, copies) > 1")
-    groups = scratch(groups.selectExpr("digest", "nvl(leader, first) AS leader", "nvl(total, copies) AS total"))
+def _with_components(rows: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:
+    """Joins on a group read stored tables, which lets Spark split the partition of a very large one."""
     own = F.struct(*DOCUMENT_KEY)
+    nodes = rows.where("size > 0").groupBy("digest")
+    nodes = nodes.agg(F.min("node").alias("node"), F.min(own).alias("first"), F.count("*").alias("copies"))
+    nodes = scratch(nodes.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")))
+    totals = nodes.groupBy("cluster").agg(F.min("first").alias("leader"), F.sum("copies").alias("total"))
+    groups = nodes.join(scratch(totals.where("total > 1")), "cluster").select("digest", "leader", "total")
     leader = F.coalesce("leader", own)
     return rows.join(groups, "digest", "left").select(
         "given_id",

@@ -57,7 +57,7 @@ def test_chains_crowds_ties_and_odd_rows(spark, monkeypatch):
 @pytest.mark.parametrize("max_light_size", [0, 9, 99], ids=["all heavy", "mixed", "all light"])
 def test_the_boundary_does_not_change_the_groups(spark, max_light_size):
     chance = random.Random(3)
-    rows = [(key, " ".join(map(str, chance.sample(range(22), chance.randint(1, 14))))) for key in range(400)]
+    rows = [(key, " ".join(map(str, chance.sample(range(18), chance.randint(1, 13))))) for key in range(400)]
     expected = by_brute_force(rows, 1, 70)
     assert 100 < len({row[2] for row in expected}) < 350
     assert_same_rows(near_duplicate_groups(documents(spark, rows), 1, 70, max_light_size).collect(), expected)
