@@ -4,8 +4,7 @@ import logging
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starhaul.schema import DATA_FOLDER_NAMES, TABLE_SCHEMAS, WAREHOUSE_NAMES, StarNames
 from starhaul.sources.files import Folder
@@ -106,7 +105,9 @@ def open_star(spark: SparkSession, path: str) -> Star:
 
 def store_table(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """Replace a table in full, log its size, and return the rows as stored."""
-    written = Observation()
-    counted = store.replace(name, rows.observe(written, F.count("*").alias("rows")))
-    log.info("%s: %d rows, %d columns", name, written.get["rows"] if counted is None else counted, len(rows.columns))
-    return store.read(name)
+    counted = store.replace(name, rows)
+    stored = store.read(name)
+    # An Observation would spare this pass over the file footers, but MLlib cannot apply a model in a session after one.
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %d rows, %d columns", name, stored.count() if counted is None else counted, len(stored.columns))
+    return stored
