@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType
 # Bounds the memory of a task. A longer text is a block of its own.
 BLOCK_BYTES = 2**20
 
+# By default Spark hands Python up to 64 MB at once, of which each side then holds several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BLOCK_BYTES
+
 _LOWER_ASCII = bytes(range(256)).lower()
 _CODE_POINTS = 0x110000
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -164,8 +167,10 @@ def per_block(compute: Callable[..., Sequence], fields: str, block_bytes: int =
     """A Spark function that returns a struct of ``fields``.
 
     ``compute`` gets its columns as Arrow arrays, the first of which (texts or lists) sizes the blocks, and
-    returns one array per field.
+    returns one array per field. This limits the session's Arrow batches to a few blocks, unless it has its own limit.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     spark_type = DataType.fromDDL(fields)
     arrow_type = to_arrow_type(spark_type)
 

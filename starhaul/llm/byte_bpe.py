@@ -7,9 +7,11 @@ others are exploded with their positions and shuffled.
 """
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Mapping
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,6 @@ from starhaul.llm import blocks
 from starhaul.llm.blocks import Texts, per_block
 from starhaul.llm.frames import (
     DOCUMENT_KEY,
-    broadcast,
     column,
     document_key,
     scratch_tables,
@@ -39,7 +40,7 @@ SPLIT_CLASSES = (r"\p{White_Space}", r"\p{L}", r"\p{N}")
 _WHITE_SPACE = 1
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# The hash and two offsets that a broadcast word takes besides its bytes and ids.
+# The hash, row and two offsets that a broadcast word takes besides its bytes and ids.
 _ENTRY_BYTES = 20
 
 
@@ -52,31 +53,40 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode_texts(
     documents: DataFrame,
     ranks: Mapping[bytes, int],
-    broadcast_bytes: int = 48 * 2**20,
+    audit: bool = False,
+    broadcast_bytes: int = 32 * 2**20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Add ``token_ids``: each match of ``SPLIT_PATTERN`` merged by ``ranks``, without special tokens.
 
-    At most ``broadcast_bytes`` of encoded words are broadcast; the result does not depend on it.
+    With ``audit``, the same tasks also add ``decoded``, as :func:`decode_ids` would, and ``ids_sha256``, the digest
+    of the ids as little-endian 32-bit integers. At most ``broadcast_bytes`` of encoded words are broadcast; the
+    result does not depend on it. Texts are shuffled only if they are selected afterwards.
+
     Null and empty texts have no ids. Rows with a null or repeated id are each encoded like any other.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    spark = documents.sparkSession
-    classes = broadcast(spark, blocks.character_classes(*SPLIT_CLASSES))
+    context = documents.sparkSession.sparkContext
+    classes = context.broadcast(blocks.character_classes(*SPLIT_CLASSES))
     key, text = document_key(id_column, text_column), text_of(text_column)
     texts = documents.select(*key, text.alias("text"))
-    with scratch_tables(spark) as scratch:
-        vocabulary = scratch(_encoded_words(texts, classes, broadcast(spark, dict(ranks))))
-        frequent = broadcast(spark, _most_frequent(vocabulary, broadcast_bytes))
-        fields = "words array<struct<position: int, word: binary>>"
-        find_rare = per_block(partial(_rare_words, classes=classes, frequent=frequent), fields)
-        occurrences = texts.select(*DOCUMENT_KEY, F.inline(find_rare("text")["words"]))
-        encoded = occurrences.join(vocabulary, "word").repartition(*DOCUMENT_KEY)
-        rare = stored(encoded.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("position", "ids")).alias("rare")))
-    assemble = per_block(partial(_assemble, classes=classes, frequent=frequent), "token_ids array<int>")
-    return with_findings(documents, rare, key, lambda found: assemble(text, found["rare"]))
+    with scratch_tables(documents.sparkSession) as scratch:
+        vocabulary = scratch(_encoded_words(texts, classes, context.broadcast(dict(ranks))))
+        frequent = context.broadcast(tuple(_most_frequent(vocabulary, broadcast_bytes)))
+        number = per_block(partial(_numbered, classes=classes, frequent=frequent), "numbers binary, rare array<binary>")
+        occurrences = texts.select(*DOCUMENT_KEY, F.posexplode(number("text")["rare"]).alias("position", "word"))
+        encoded = occurrences.join(vocabulary, "word").repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
+        rare = stored(encoded.agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare")))
+
+    fields = "token_ids array<int>, ids_sha256 string, decoded binary" if audit else "token_ids array<int>"
+    tokens = context.broadcast(_token_table(ranks)) if audit else None
+    assemble = per_block(partial(_assembled, frequent=frequent, tokens=tokens), fields, blocks.BLOCK_BYTES // 4)
+    pending = F.col("token_ids")
+    numbered = documents.withColumn("token_ids", F.struct(*key, number(text)["numbers"].alias("numbers")))
+    own_key = [pending[name] for name in DOCUMENT_KEY]
+    return with_findings(numbered, rare, own_key, lambda found: assemble(pending["numbers"], found["rare"]))
 
 
 def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token_ids") -> DataFrame:
@@ -84,9 +94,8 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "t
 
     A null or empty list gives no bytes, and a list with a null or unknown id gives null.
     """
-    tokens = pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks, pa.binary())})
-    decode = per_block(partial(_decode, tokens=rows.sparkSession.sparkContext.broadcast(tokens)), "decoded binary")
-    return with_fields(rows, decode(column(ids_column)))
+    tokens = rows.sparkSession.sparkContext.broadcast(_token_table(ranks))
+    return with_fields(rows, per_block(lambda ids: [_decoded(ids, tokens.value)], "decoded binary")(column(ids_column)))
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -139,23 +148,24 @@ def split_words(texts: Texts, classes: np.ndarray) -> tuple[Texts, np.ndarray]:
 
 
 class _WordTable(NamedTuple):
-    """Encoded words in order of their hashes."""
+    """Encoded words, the most frequent first, and their sorted hashes with the row of each."""
 
-    hashes: np.ndarray
     words: pa.Array
     ids: pa.Array
+    hashes: np.ndarray
+    rows: np.ndarray
 
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The row of each word, or -1."""
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The row of each word, counted from 1, or 0 for a word that is not here."""
         if not len(self.hashes):
-            return np.full(len(words), -1)
-        numbered = words.dictionary_encode()
-        hashes = Texts.of(numbered.dictionary).hashes()
+            return np.zeros(len(words), np.int32)
+        encoded = words.dictionary_encode()
+        hashes = Texts.of(encoded.dictionary).hashes()
         order = np.argsort(hashes)
-        rows = np.empty_like(order)
-        rows[order] = np.searchsorted(self.hashes[:-1], hashes[order])
-        is_found = pc.equal(self.words.take(rows), numbered.dictionary).to_numpy(zero_copy_only=False)
-        return np.where(is_found, rows, -1).take(numbered.indices.to_numpy())
+        rows = np.empty(len(order), np.int32)
+        rows[order] = self.rows[np.searchsorted(self.hashes[:-1], hashes[order])]
+        is_found = pc.equal(self.words.take(rows), encoded.dictionary).to_numpy(zero_copy_only=False)
+        return ((rows + 1) * is_found).take(encoded.indices.to_numpy())
 
 
 def _encoded_words(texts: DataFrame, classes: Broadcast, ranks: Broadcast) -> DataFrame:
@@ -183,36 +193,56 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> _WordTable:
         if limit < 0:
             too_rare = level
             break
-    chosen = repeated.where(F.col("level") > too_rare).select("word", "ids").toArrow()
-    words, ids = Texts.of(chosen["word"].combine_chunks()), chosen["ids"].combine_chunks()
-    hashes = words.hashes()
-    order = np.argsort(hashes)
-    return _WordTable(hashes[order], words.to_arrow().take(order), ids.take(order).cast(pa.list_(pa.int32())))
+    chosen = repeated.where(F.col("level") > too_rare).select("word", "ids", "level").toArrow()
+    chosen = chosen.sort_by([("level", "descending")])
+    words, ids = chosen["word"].combine_chunks(), chosen["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+    hashes = Texts.of(words).hashes()
+    return _WordTable(words, ids, np.sort(hashes), np.argsort(hashes).astype(np.int32))
 
 
-def _rare_words(texts: pa.Array, classes: Broadcast, frequent: Broadcast) -> list[pa.Array]:
+def _numbered(texts: pa.Array, classes: Broadcast, frequent: Broadcast) -> list[pa.Array]:
+    """Each text as the packed numbers of its words, a third of its size, and in order the words that have none."""
     words, per_text = split_words(Texts.of(texts), classes.value)
-    rare = np.flatnonzero(frequent.value.find(words.to_arrow()) < 0)
-    bounds = np.searchsorted(rare, per_text)
-    fields = [rare - per_text[blocks.owners(bounds)], words.to_arrow().take(rare)]
-    return [blocks.lists(bounds, pa.StructArray.from_arrays(fields, ["position", "word"]))]
+    numbers = _WordTable(*frequent.value).numbers(words.to_arrow())
+    packed, rare = _packed(numbers), np.flatnonzero(numbers == 0)
+    rare_lists = blocks.lists(np.searchsorted(rare, per_text), words.to_arrow().take(rare))
+    return [Texts(packed.data, packed.bounds[per_text]).to_arrow(), rare_lists]
 
 
-def _assemble(texts: pa.Array, rare_lists: pa.Array, classes: Broadcast, frequent: Broadcast) -> list[pa.Array]:
-    words, per_text = split_words(Texts.of(texts), classes.value)
-    rows = frequent.value.find(words.to_arrow())
-    frequent_ids = frequent.value.ids.take(rows[rows >= 0])
-    rare, bounds = blocks.flattened(rare_lists)
+def _packed(numbers: np.ndarray) -> Texts:
+    """Each number in seven bits a byte, lowest first, with the eighth bit set on all bytes but its first."""
+    lengths = 1 + np.searchsorted([2**7, 2**14, 2**21, 2**28], numbers, "right")
+    places = blocks.ranges(0 * lengths, lengths)
+    data = np.repeat(numbers, lengths) >> 7 * places & 127 | (places > 0) << 7
+    return Texts(data.astype(np.uint8), blocks.bounds_of(lengths))
+
+
+def _unpacked(packed: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts, and the bounds of each text's numbers among them."""
+    bounds = np.flatnonzero(np.append(packed.data < 128, True))
+    digits = (packed.data & 127) << 7 * blocks.ranges(0 * bounds[1:], np.diff(bounds))
+    return np.diff(blocks.bounds_of(digits)[bounds]), np.searchsorted(bounds, packed.bounds)
+
+
+def _assembled(packed: pa.Array, rare_lists: pa.Array, frequent: Broadcast, tokens: Broadcast | None) -> list:
+    numbers, per_text = _unpacked(Texts.of(packed))
+    is_rare = numbers == 0
+    known = _WordTable(*frequent.value).ids.take(numbers[~is_rare] - 1)
+    source = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
+    ids, per_word = blocks.flattened(pa.concat_arrays([known, rare_lists.flatten().cast(known.type)]).take(source))
+    id_lists = blocks.lists(per_word[per_text], ids)
+    if tokens is None:
+        return [id_lists]
+    integers = ids.to_numpy().astype("<u4")
+    digests = [hashlib.sha256(integers[start:end]).hexdigest() for start, end in pairwise(per_word[per_text])]
+    return [id_lists, digests, _decoded(id_lists, tokens.value)]
+
 
-    source = np.cumsum(rows >= 0) - 1
-    positions = per_text[blocks.owners(bounds)] + rare.field("position").to_numpy()
-    source[positions] = len(frequent_ids) + np.arange(len(rare))
-    both = pa.concat_arrays([frequent_ids, rare.field("ids").cast(frequent_ids.type)])
-    ids, per_word = blocks.flattened(both.take(source))
-    return [blocks.lists(per_word[per_text], ids)]
+def _token_table(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks, pa.binary())})
 
 
-def _decode(id_lists: pa.Array, tokens: Broadcast) -> list[pa.Array]:
+def _decoded(id_lists: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
     ids, bounds = blocks.flattened(id_lists)
-    pieces = tokens.value["bytes"].take(pc.index_in(ids.cast(pa.int64()), tokens.value["id"]))
-    return [pc.binary_join(blocks.lists(bounds, pieces), b"")]
+    pieces = tokens["bytes"].take(pc.index_in(ids.cast(pa.int64()), tokens["id"]))
+    return pc.binary_join(blocks.lists(bounds, pieces), b"")

@@ -3,16 +3,12 @@
 Long outputs are reported as counts and SHA-256 digests, so that two runs can be compared row by row.
 """
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhaul.llm import blocks
-from starhaul.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from starhaul.llm.byte_bpe import encode_texts, read_ranks
 from starhaul.llm.decontamination import find_benchmark_passages, is_contaminated
 from starhaul.llm.html_extraction import extract_main_text, fit_extractor, self_labelled_pages
 from starhaul.llm.labels import in_fold
@@ -112,10 +108,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
-    ranks = multilingual_ranks()
-    encoded = encode_texts(_texts(spark, data_dir), ranks).select("doc_id", "token_ids")
-    digested = encoded.withColumn("ids_sha256", blocks.per_block(_id_digests, "digest string")("token_ids")["digest"])
-    return decode_ids(digested, ranks).select(
+    return encode_texts(_texts(spark, data_dir), multilingual_ranks(), audit=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "ids_sha256",
@@ -135,10 +128,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _prediction(holdout: tuple[int, int]) -> list[Column]:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
     return [F.col("doc_id"), in_fold(*holdout).alias("held_out"), F.col("score"), predicted.alias("predicted")]
-
-
-def _id_digests(id_lists: pa.Array) -> list[list[str]]:
-    """The SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids, bounds = blocks.flattened(id_lists)
-    packed = ids.to_numpy().astype("<u4")
-    return [[hashlib.sha256(packed[start:end]).hexdigest() for start, end in pairwise(bounds)]]

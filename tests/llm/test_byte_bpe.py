@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import struct
 
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as some
 from starhaul.llm import queries
 from starhaul.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, merge_word
 from tests.builders import frame
+from tests.compare import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, own_rows, prose
 
 
@@ -35,12 +37,20 @@ def test_words_merge_as_in_the_library(ranks, encode, word):
 @pytest.mark.parametrize("broadcast_bytes", [0, 20_000])
 def test_odd_and_long_texts_round_trip_however_much_is_broadcast(spark, ranks, encode, broadcast_bytes):
     long = [(1, prose(random.Random(4), 30_000)), (2, "ab" * 5_000), (3, "We'll see <|endoftext|>  it's 12.5%\n\n ")]
-    rows = own_rows(decode_ids(encode_texts(documents(spark, ODD_ROWS + long), ranks, broadcast_bytes), ranks))
+    encoded = encode_texts(documents(spark, ODD_ROWS + long), ranks, broadcast_bytes=broadcast_bytes)
+    rows = own_rows(decode_ids(encoded, ranks))
     assert len(rows) == len(ODD_ROWS + long)
     for row in rows:
         assert (row.token_ids, row.decoded) == (encode(row.text or ""), (row.text or "").encode())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_are_not_shuffled_unless_they_are_selected(spark, ranks):
+    plan = physical_plan(encode_texts(spark.range(9).selectExpr("id AS doc_id", "hex(id) AS text"), ranks).drop("text"))
+    assert not re.search(r"\) Exchange\nInput .*text#", plan)
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 2
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     lists = frame(spark, "ids string", [("[]",), (None,), ("[null]",), ("[-1]",), (f"[{ranks[b'a']}]",)])
     decoded = decode_ids(lists.selectExpr("from_json(ids, 'array<int>') AS token_ids"), ranks)
