@@ -8,9 +8,9 @@ An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhaul.llm.byte_bpe import decode_ids, encode_texts
+from starhaul.llm.byte_bpe import encode_texts
 from starhaul.llm.decontamination import find_benchmark_passages, is_contaminated
-from starhaul.llm.frames import stored, text_of
+from starhaul.llm.frames import scratch_tables, stored, text_of
 from starhaul.llm.line_dedup import remove_boilerplate_lines
 from starhaul.llm.near_duplicates import drop_near_duplicates
 from starhaul.llm.queries import DECISION_THRESHOLD, multilingual_ranks, read_table, toxicity_model
@@ -46,12 +46,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. Null and empty texts have none."""
-    ranks = multilingual_ranks()
-    decoded = decode_ids(encode_texts(on_all_cores(docs).select("doc_id", "text", "lang", "source"), ranks), ranks)
-    return decoded.select(
-        *("doc_id", "lang", "source", "token_ids"),
+    checksum = F.xxhash64(text_of("text").cast("binary")).alias("checksum")
+    texts = on_all_cores(docs).select("doc_id", "text", "lang", "source", checksum)
+    return encode_texts(texts, multilingual_ranks(), audit=True).select(
+        *("doc_id", "lang", "source", "token_ids", "ids_sha256"),
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_of("text").cast("binary")).alias("round_trips"),
+        (F.xxhash64("decoded") == F.col("checksum")).alias("round_trips"),
     )
 
 
@@ -68,9 +68,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each reads its predecessor's Parquet from the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with scratch_tables(spark) as scratch:
+        for _, stage in filters:
+            docs = scratch(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
