@@ -76,7 +76,7 @@ def _profile(spark: SparkSession, arguments: Namespace) -> None:
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Replace the staging table with CSV files."""
-    store_table(_store(spark, arguments), WAREHOUSE_NAMES.staging, _staging_rows(spark, arguments))
+    store_table(_store(spark, arguments), arguments.names.staging, _staging_rows(spark, arguments))
 
 
 def _build(spark: SparkSession, arguments: Namespace) -> None:

@@ -104,6 +104,17 @@ def test_the_database_comes_from_the_environment(spark, source, monkeypatch, cap
     assert "Hills" in capsys.readouterr().out
 
 
+def test_a_database_is_rebuilt_under_other_names_with_given_properties(spark, source, monkeypatch, capsys):
+    names = ["--names", "staging=stg_lines,facts=f_sales"]
+    with embedded_database(spark) as connection:
+        url, _, properties = connection.url.partition(";")
+        for name, value in {"URL": url, "PROPERTIES": properties, "DRIVER": connection.jdbc_class}.items():
+            monkeypatch.setenv(f"STARHAUL_DB_{name}", value)
+        assert main(["load", source, "database", *names]) == 0
+        assert main(["rebuild", "database", *names]) == 0
+    assert "f_sales" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("command", [["check", "database"], ["run", "kpi_totals", "data", "--cutoff", "2024-01-01"]])
 def test_unusable_arguments_fail_with_a_message(spark, command, caplog):
     assert main(command) == 1
