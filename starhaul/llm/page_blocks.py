@@ -61,8 +61,10 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STOCK_WORDING = re.compile("©|cookie|rights reserved|privacy|subscribe|newsletter|sign up|log in|advertis|sponsor")
 _SENTENCE_ENDS = ".!?…。\"”"
-_TEXT_KINDS = (_FIRST_BLOCK, SAME_CONTAINER, OTHER_CONTAINER) = range(3)
-LINK_KINDS = len(_TEXT_KINDS)
+
+# How a block can be tied to the one before it.
+LINK_KINDS = 3
+_FIRST_BLOCK, SAME_CONTAINER, OTHER_CONTAINER = range(LINK_KINDS)
 
 
 @dataclass(eq=False, slots=True)

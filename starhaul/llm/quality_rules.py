@@ -56,8 +56,9 @@ def is_boilerplate(line: Column) -> Column:
 
 
 def is_unpunctuated(line: Column) -> Column:
-    """The line does not end like a sentence."""
-    return ~F.right(F.rtrim(line, F.lit(_CLOSERS)), F.lit(1)).isin(*_SENTENCE_ENDS)
+    """The line neither ends a sentence nor, like a paragraph that was cut off, begins a second one."""
+    ends_one = F.right(F.rtrim(line, F.lit(_CLOSERS)), F.lit(1)).isin(*_SENTENCE_ENDS)
+    return ~(ends_one | line.rlike(rf"\p{{Ll}}[{_SENTENCE_ENDS}] \p{{Lu}}"))
 
 
 def is_overpunctuated(line: Column) -> Column:

@@ -23,13 +23,13 @@ LABELS = "doc_id bigint, quality int, toxic int"
     [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 3, 1)],
 )
 def test_held_out_labels_are_predicted_even_if_the_table_has_them_wrong(
-    spark, sample_dir, tmp_path, query, label, folds, fold
+    spark, large_dir, tmp_path, query, label, folds, fold
 ):
-    labels = queries.read_table(spark, sample_dir, "labels").select("doc_id", label).collect()
+    labels = queries.read_table(spark, large_dir, "labels").select("doc_id", label).collect()
     truth = {key: value for key, value in labels if zlib.crc32(str(key).encode()) % folds == fold}
     flipped = [(key, 1 - value if key in truth else value) for key, value in labels]
     frame(spark, f"doc_id bigint, {label} int", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    table = queries.read_table(spark, sample_dir, "documents")
+    table = queries.read_table(spark, large_dir, "documents")
     table.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
 
     rows = query(spark, str(tmp_path)).collect()

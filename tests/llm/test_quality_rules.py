@@ -44,6 +44,7 @@ def test_each_rule_removes_its_lines(spark):
         ("© Example Ltd. All Rights Reserved.", "boilerplate"),
         ("BUY!! NOW!! CHEAP$$$ pills.", "overpunctuated"),
         ("Posted by admin", "unpunctuated"),
+        ("It rained. Then the line broke", None),
         ("这是一个句子。", None),
     ]
     row = clean_lines(frame(spark, "text string", [("\n".join(line for line, _ in lines),)])).first()
