@@ -5,6 +5,8 @@ labels and the benchmark. All but the last return the columns that they were giv
 An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from starhaul.llm.line_dedup import remove_boilerplate_lines
 from starhaul.llm.near_duplicates import drop_near_duplicates
 from starhaul.llm.queries import DECISION_THRESHOLD, multilingual_ranks, read_table, toxicity_model
 from starhaul.llm.toxicity import score_toxicity
-from starhaul.session import on_all_cores
+from starhaul.session import create_session, on_all_cores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +76,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = argparse.ArgumentParser(description="Turn the documents of a data folder into token ids.")
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(create_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """What an operator reads, beside the whole row as ``document``, where no result column can replace any of it."""
     return on_all_cores(docs).select("doc_id", "text", *inputs, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
