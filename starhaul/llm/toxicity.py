@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import record
@@ -19,7 +19,7 @@ from starhaul.llm.blocks import Texts, per_block
 from starhaul.llm.chain import NO_LINK, ChainModel, fit_chain, marginals, minimised
 from starhaul.llm.frames import Scratch, broadcast, scratch_tables, text_of, with_fields
 from starhaul.llm.labels import labelled_sample
-from starhaul.session import on_all_cores, overridden
+from starhaul.session import on_all_cores
 
 PASSAGE_WORDS = 16
 
@@ -96,12 +96,8 @@ def fit_span_tagger(passages: DataFrame, max_passages: int = 12_000, penalty: fl
         return ChainModel(pa.array(["bias"]), np.array([-np.inf]), np.zeros(2))
 
     is_suspect = per_block(lambda lists: [_holds_any(lists, suspects)], "holds boolean")("words")["holds"]
-    by_hash = Window.partitionBy("is_suspect").orderBy(F.xxhash64("words", "tags"))
-    ranked = usable.withColumn("is_suspect", is_suspect).withColumn("rank", F.row_number().over(by_hash))
-    # Within this threshold, each task cuts its own rows down before the shuffle.
-    with overridden(passages.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max_passages)}):
-        chosen = ranked.where(F.col("rank") <= max_passages // 2).toArrow()
-    return _fitted_tagger(chosen.sort_by([("is_suspect", "ascending"), ("rank", "ascending")]), penalty)
+    halves = (usable.where(kind).orderBy(F.xxhash64("words", "tags")) for kind in (is_suspect, ~is_suspect))
+    return _fitted_tagger(pa.concat_tables(half.limit(max_passages // 2).toArrow() for half in halves), penalty)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
