@@ -1,11 +1,11 @@
-"""An exact Jaccard self-join of sets, reduced to its connected components.
+"""An exact Jaccard self-join of sets, as pairs or reduced to its connected components.
 
 With elements ordered rarest first, the first two that similar sets share lie in a short prefix of each. Following
 Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018), small ("light") sets enumerate
 the two-element subsets of their prefix and meet on equal subsets, while large ("heavy") sets scan the inverted
 lists of their prefix. The size that divides them is the one with the lowest counted cost.
 
-Only components are wanted, so no pair is formed within a cluster that is already known to be connected. That keeps
+Where only components are wanted, no pair is formed within a cluster that is known to be connected. That keeps
 a group of n near copies at about n comparisons. Joins read stored tables, whose skewed partitions Spark splits.
 """
 
@@ -34,15 +34,31 @@ SUBSET_COST = 256
 _CONTRACTED_BYTES = 8 * 2**20
 
 
+def similar_sets(sets: DataFrame, percent: int, max_light_size: int | None, scratch: Scratch) -> DataFrame:
+    """``(high, low, overlap)`` for each two of the stored ``(node, elements)`` that are ``percent`` similar or more."""
+    ordered = scratch(_rarest_first(sets, percent, scratch))
+    prefixes = ordered.drop("shared").withColumn("cluster", F.col("node"))
+    return scratch(_verified(_candidates(prefixes, percent, max_light_size, scratch), ordered, percent))
+
+
 def linked_sets(sets: DataFrame, percent: int, max_light_size: int | None, scratch: Scratch) -> DataFrame:
     """``(node, cluster)`` for those of the stored ``(node, elements)`` from which links lead to a smaller node.
 
     ``cluster`` is the smallest node that can be reached over pairs with a similarity of at least ``percent``.
     """
     ordered = scratch(_rarest_first(sets, percent, scratch))
-    clusters = _clusters(scratch(_verified(_pairs_with_hubs(ordered, percent, scratch), ordered, percent)))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return scratch(_verified(pairs, ordered, percent).drop("overlap"))
+
+    clusters = _clusters(links_among(_pairs_with_hubs(ordered, percent, scratch)))
     prefixes = ordered.drop("shared").join(clusters, "node", "left")
     prefixes = scratch(prefixes.withColumn("cluster", F.coalesce("cluster", "node")))
+    return _clusters(links_among(_candidates(prefixes, percent, max_light_size, scratch)).union(clusters))
+
+
+def _candidates(prefixes: DataFrame, percent: int, max_light_size: int | None, scratch: Scratch) -> DataFrame:
+    """Distinct pairs that include every link between sets of different clusters."""
     on_lists = _in_open_groups(_list_entries(prefixes, "cluster", "rank", "reach"), scratch)
     boundary = cheapest_boundary(on_lists.select("size", *_costs())) if max_light_size is None else max_light_size
 
@@ -52,8 +68,7 @@ def linked_sets(sets: DataFrame, percent: int, max_light_size: int | None, scrat
     if boundary:
         on_subsets = _in_open_groups(_subset_entries(on_lists.where(is_light), prefixes.where(is_light)), scratch)
         entries = entries.unionByName(on_subsets.withColumn("searches", F.lit(True)))
-    links = scratch(_verified(_meetings(entries, percent).distinct(), ordered, percent))
-    return _clusters(links.union(clusters))
+    return _meetings(entries, percent).distinct()
 
 
 def cheapest_boundary(costs: DataFrame) -> int:
@@ -180,11 +195,12 @@ def _meetings(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough, with their ``overlap``."""
     sets = ordered.select("node", F.struct("size", "shared"))
     both = pairs.join(sets.toDF("high", "one"), "high").join(sets.toDF("low", "other"), "low")
     overlap = F.size(F.array_intersect("one.shared", "other.shared"))
-    return both.where(_reaches(overlap, F.col("one.size"), F.col("other.size"), percent)).select("high", "low")
+    similar = both.where(_reaches(overlap, F.col("one.size"), F.col("other.size"), percent))
+    return similar.select("high", "low", overlap.alias("overlap"))
 
 
 def _clusters(links: DataFrame) -> DataFrame:

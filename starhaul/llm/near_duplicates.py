@@ -1,6 +1,7 @@
-"""Groups of documents whose word shingles are nearly the same."""
+"""Pairs and groups of documents whose word shingles are nearly the same."""
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhaul.functions.columns import record
 from starhaul.llm import blocks
 from starhaul.llm.blocks import Texts, per_block
 from starhaul.llm.frames import (
@@ -20,7 +22,7 @@ from starhaul.llm.frames import (
     stored,
     text_of,
 )
-from starhaul.llm.jaccard_join import linked_sets
+from starhaul.llm.jaccard_join import linked_sets, similar_sets
 
 _WORD_BYTES = blocks.byte_class(rb"[^\x20\x09-\x0D]")
 
@@ -28,6 +30,13 @@ _WORD_BYTES = blocks.byte_class(rb"[^\x20\x09-\x0D]")
 _SKETCH_STRIDE = 8
 
 
+class Links(NamedTuple):
+    """The links between classes of documents with equal sets, and the class of each document."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -61,10 +70,54 @@ def drop_near_duplicates(
     return only_documents(documents, firsts, document_key(id_column, text_column))
 
 
+def near_duplicate_links(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    max_light_size: int | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Links:
+    """Every link behind the :func:`near_duplicate_groups`, which treat odd rows in the same way.
+
+    Documents with equal sets are one class, named by its smallest id, so exact copies never become pairs.
+    ``pairs`` has ``class_id``, ``other_class_id`` (not the smaller), ``n_shared`` shingles and ``similarity``.
+    ``members`` has one row per input row: its id, ``n_shingles``, ``class_id`` and ``n_links``, the number of other
+    rows that it links with. A null or blank text is a class of its own, with no links.
+
+    n different texts that all resemble each other have n * (n - 1) / 2 links. To deduplicate, ask for the groups.
+    """
+    with scratch_tables(documents.sparkSession) as scratch:
+        rows, sets = _rows_and_sets(documents, shingle_words, percent, id_column, text_column, scratch)
+        classes = scratch(_classes(rows))
+        ends = classes.select("node", F.struct("first.id", "size", "copies"))
+        links = similar_sets(sets, percent, max_light_size, scratch)
+        links = scratch(links.join(ends.toDF("high", "one"), "high").join(ends.toDF("low", "other"), "low"))
+        pairs = links.select(
+            F.least("one.id", "other.id").alias("class_id"),
+            F.greatest("one.id", "other.id").alias("other_class_id"),
+            F.col("overlap").cast("long").alias("n_shared"),
+            F.expr("overlap / (one.size + other.size - overlap)").alias("similarity"),
+        )
+        members = _with_link_counts(rows, classes, links, scratch).withColumnRenamed("given_id", id_column)
+        return Links(stored(pairs), stored(members))
+
+
 def _members(
     documents: DataFrame, words: int, percent: int, max_light_size: int | None, id_column: str, text_column: str
 ) -> DataFrame:
-    """Equal sets become one node, so the join sees a group of exact copies once however large it is."""
+    with scratch_tables(documents.sparkSession) as scratch:
+        rows, sets = _rows_and_sets(documents, words, percent, id_column, text_column, scratch)
+        return stored(_with_components(rows, linked_sets(sets, percent, max_light_size, scratch), scratch))
+
+
+def _rows_and_sets(
+    documents: DataFrame, words: int, percent: int, id_column: str, text_column: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """A numbered sketch of every row, and the whole sets that may have a link.
+
+    Equal sets become one node, so the join sees a group of exact copies once however large it is.
+    """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and percent must be from 1 to 100")
     given = column(id_column).alias("given_id")
@@ -72,12 +125,31 @@ def _members(
     fields = "size long, digest binary, max_unique long, sketch array<long>"
     sketch = per_block(partial(_sketches, words=words, percent=percent), fields)
     shingle = per_block(lambda block: [_as_lists(_shingle_sets(block, words))], "elements array<long>")
-    with scratch_tables(documents.sparkSession) as scratch:
-        sketched = texts.select("given_id", *DOCUMENT_KEY, F.inline(F.array(sketch("text"))))
-        rows = scratch(sketched.withColumn("node", F.monotonically_increasing_id()))
-        suspects = texts.join(_suspects(rows), list(DOCUMENT_KEY)).dropDuplicates(list(DOCUMENT_KEY))
-        sets = scratch(suspects.select("node", shingle("text")["elements"].alias("elements")))
-        return stored(_with_components(rows, linked_sets(sets, percent, max_light_size, scratch), scratch))
+    sketched = texts.select("given_id", *DOCUMENT_KEY, F.inline(F.array(sketch("text"))))
+    rows = scratch(sketched.withColumn("node", F.monotonically_increasing_id()))
+    suspects = texts.join(_suspects(rows), list(DOCUMENT_KEY)).dropDuplicates(list(DOCUMENT_KEY))
+    return rows, scratch(suspects.select("node", shingle("text")["elements"].alias("elements")))
+
+
+def _classes(rows: DataFrame) -> DataFrame:
+    """Each distinct set with its node, its size, its ``first`` document and its number of ``copies``."""
+    smallest = {"node": "node", "size": "size", "first": F.struct(*DOCUMENT_KEY)}
+    by_set = rows.where("size > 0").groupBy("digest")
+    return by_set.agg(*(F.min(value).alias(name) for name, value in smallest.items()), F.count("*").alias("copies"))
+
+
+def _with_link_counts(rows: DataFrame, classes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """A row links with the other copies in its class, and with all copies in the classes linked to that."""
+    both_ways = F.array(record(node="high", copies="other.copies"), record(node="low", copies="one.copies"))
+    partners = links.select(F.inline(both_ways)).groupBy("node").agg(F.sum("copies").alias("partners"))
+    counted = classes.join(partners, "node", "left").withColumn("links", F.expr("copies - 1 + nvl(partners, 0)"))
+    linked = scratch(counted.where("links > 0").select("digest", "first", "links"))
+    return rows.join(linked, "digest", "left").select(
+        "given_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("first.id", "id").alias("class_id"),
+        F.zeroifnull("links").alias("n_links"),
+    )
 
 
 def _suspects(rows: DataFrame) -> DataFrame:
@@ -93,9 +165,8 @@ def _suspects(rows: DataFrame) -> DataFrame:
 def _with_components(rows: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:
     """Joins on a group read stored tables, which lets Spark split the partition of a very large one."""
     own = F.struct(*DOCUMENT_KEY)
-    nodes = rows.where("size > 0").groupBy("digest")
-    nodes = nodes.agg(F.min("node").alias("node"), F.min(own).alias("first"), F.count("*").alias("copies"))
-    nodes = scratch(nodes.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")))
+    nodes = _classes(rows).drop("size").join(clusters, "node", "left")
+    nodes = scratch(nodes.withColumn("cluster", F.coalesce("cluster", "node")))
     totals = nodes.groupBy("cluster").agg(F.min("first").alias("leader"), F.sum("copies").alias("total"))
     groups = nodes.join(scratch(totals.where("total > 1")), "cluster").select("digest", "leader", "total")
     leader = F.coalesce("leader", own)

@@ -1,4 +1,4 @@
-"""Groups of near copies, against a comparison of all pairs."""
+"""Pairs and groups of near copies, against a comparison of all pairs."""
 
 import random
 from itertools import combinations
@@ -6,24 +6,51 @@ from itertools import combinations
 import pytest
 
 from starhaul.llm import jaccard_join, queries
-from starhaul.llm.near_duplicates import near_duplicate_groups
+from starhaul.llm.near_duplicates import near_duplicate_groups, near_duplicate_links
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, words
 
 
-def by_brute_force(rows, size=5, percent=80):
+def shingle_sets(rows, size):
     sets = []
     for _, text in rows:
         found = (text or "").encode().lower().split()
         sets.append({tuple(found[start : start + size]) for start in range(max(len(found) - size + 1, bool(found)))})
-    groups = [{row} for row in range(len(rows))]
+    return sets
+
+
+def linked_rows(sets, percent):
     for (row, one), (other_row, other) in combinations(enumerate(sets), 2):
         overlap = len(one & other)
         if overlap and 100 * overlap >= percent * (len(one) + len(other) - overlap):
-            united = groups[row] | groups[other_row]
-            for member in united:
-                groups[member] = united
+            yield row, other_row
+
+
+def links_by_brute_force(rows, size, percent):
+    sets = shingle_sets(rows, size)
+    classes = [
+        min(other_key for (other_key, _), other in zip(rows, sets, strict=True) if other == own) if own else key
+        for (key, _), own in zip(rows, sets, strict=True)
+    ]
+    pairs, counts = set(), [0] * len(rows)
+    for row, other_row in linked_rows(sets, percent):
+        one, other = sets[row], sets[other_row]
+        counts[row] += 1
+        counts[other_row] += 1
+        if one != other:
+            shared = len(one & other)
+            pairs.add((*sorted((classes[row], classes[other_row])), shared, shared / len(one | other)))
+    return list(pairs), list(zip((key for key, _ in rows), map(len, sets), classes, counts, strict=True))
+
+
+def by_brute_force(rows, size=5, percent=80):
+    sets = shingle_sets(rows, size)
+    groups = [{row} for row in range(len(rows))]
+    for row, other_row in linked_rows(sets, percent):
+        united = groups[row] | groups[other_row]
+        for member in united:
+            groups[member] = united
     return [
         (key, len(shingles), min(rows[member][0] for member in group), len(group))
         for (key, _), shingles, group in zip(rows, sets, groups, strict=True)
@@ -63,6 +90,22 @@ def test_the_boundary_does_not_change_the_groups(spark, max_light_size):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), 1, 70, max_light_size).collect(), expected)
 
 
+@pytest.mark.parametrize("max_light_size", [0, 9, 99], ids=["all heavy", "mixed", "all light"])
+def test_no_link_between_different_texts_is_lost(spark, max_light_size):
+    chance = random.Random(4)
+    rows = [(key, " ".join(map(str, chance.sample(range(15), chance.randint(1, 14))))) for key in range(400)]
+    rows += [row for row in ODD_ROWS if row[0] is not None]
+    pairs, members = links_by_brute_force(rows, 1, 70)
+    assert len(pairs) > 1000 and any(similarity == 0.7 for *_, similarity in pairs)
+    found = near_duplicate_links(documents(spark, rows), 1, 70, max_light_size)
+    assert_same_rows(found.pairs.collect(), pairs)
+    assert_same_rows(found.members.collect(), members)
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert [table.collect() for table in near_duplicate_links(documents(spark, []))] == [[], []]
+
+
 def test_sets_can_link_by_a_single_element(spark):
     rows = [(1, "a"), (2, "a b"), (3, "c d e"), (4, "c")]
     assert_same_rows(near_duplicate_groups(documents(spark, rows), 1, 50, 99).collect(), by_brute_force(rows, 1, 50))
