@@ -14,7 +14,7 @@ from starhaul.session import checkpoint, run_together
 from starhaul.sources.tables import open_star, store_table
 from starhaul.sources.warehouse import Release, Warehouse
 from starhaul.star import evolving
-from starhaul.star.build import store_dimension, store_dimensions, store_facts
+from starhaul.star.build import store_dimension, store_star
 from starhaul.star.export import flatten
 from starhaul.star.facts import order_facts_by_lookup, order_totals
 
@@ -53,8 +53,7 @@ def fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Replace the order-line facts together with the dimensions that they refer to."""
     staging = open_star(spark, data_dir).staging
     draft = Warehouse(spark, target).draft()
-    store_dimensions(draft, staging)
-    facts = store_facts(draft, staging)
+    facts = store_star(draft, staging)
     draft.publish()
     return facts
 
