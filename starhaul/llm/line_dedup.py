@@ -18,6 +18,9 @@ from starhaul.llm.frames import (
 
 _WHITE_SPACE = " \t\v\f\r"
 
+# A shorter page can be mostly header and footer without being a copy of any other.
+_SUBSTANTIAL_CHARS = 200
+
 
 def remove_boilerplate_lines(
     documents: DataFrame,
@@ -33,8 +36,12 @@ def remove_boilerplate_lines(
     hash, without the white space around them. A line counts once per page, and all its occurrences go.
     ``min_pages`` keeps the lines of a small host, where a single page is already above the ratio.
 
-    Blank lines stay, as does a line exactly at the ratio. A null text stays null, has no lines and counts as a
-    page. Rows without a host form one host. Repeated rows each count as a page.
+    Copies are left for deduplication to keep one of. Equal texts of a host count as one page, and a page of at
+    least 200 characters stays unchanged if it would lose more than half of them, as a near copy would. So does a
+    page whose template outweighs its own text, since lines alone cannot tell the two apart.
+
+    Blank lines stay, as does a line exactly at the ratio. A null text stays null, has no lines and counts as an
+    empty page. Rows without a host form one host.
     """
     host, text = F.xxhash64(column(host_column)), column(text_column).cast("string")
     key = document_key(id_column, text_column, host)
@@ -56,14 +63,29 @@ def _line_key(line: Column) -> Column:
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int, scratch: Scratch) -> DataFrame:
     """Counts are keyed by host and line, and summed within each task first, so a large host is spread evenly."""
-    lines = pages.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
+    hashed = pages.select("host", F.xxhash64("text").alias("page"), F.array_distinct("lines").alias("lines"))
+    distinct = scratch(hashed.distinct().drop("page"))
+    lines = distinct.select("host", F.explode("lines").alias("line")).where("line IS NOT NULL")
     repeated = scratch(lines.groupBy("host", "line").count().where(F.col("count") >= min_pages))
-    totals = scratch(pages.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages))
+    totals = scratch(distinct.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages))
     return repeated.join(totals, "host").where(F.col("count") / F.col("total") > max_ratio).select("line")
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def result(lines: Column) -> Column:
+def _is_mostly_repeated(lines: Column, frequent: Column) -> Column:
+    """Whether the lines with the ``frequent`` numbers are most of a substantial text."""
+
+    def chars(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda total, line: total + F.length(F.btrim(line, F.lit(_WHITE_SPACE))))
+
+    repeated = chars(F.transform(frequent, lambda number: lines[number]))
+    return let(chars(lines), lambda total: (total >= _SUBSTANTIAL_CHARS) & (repeated > total / 2))
+
+
+def _without_lines(text: Column, frequent: Column) -> Column:
+    def removable(lines: Column) -> Column:
+        return F.when(frequent.isNotNull() & ~_is_mostly_repeated(lines, frequent), frequent)
+
+    def result(lines: Column, numbers: Column) -> Column:
         remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         rebuilt = F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
         return record(
@@ -72,4 +94,4 @@ def _without_lines(text: Column, numbers: Column) -> Column:
             n_removed_lines=F.zeroifnull(F.array_size(numbers)).cast("long"),
         )
 
-    return let(F.split(text, "\n"), result)
+    return let(F.split(text, "\n"), lambda lines: let(removable(lines), lambda numbers: result(lines, numbers)))

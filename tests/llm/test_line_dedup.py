@@ -1,5 +1,6 @@
 """Removing the lines that a host repeats."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from starhaul.llm import queries
 from starhaul.llm.line_dedup import remove_boilerplate_lines
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, own_rows
+from tests.llm.corpus import documents, own_rows, prose
 
 PAGES = "doc_id bigint, source string, text string"
 
@@ -15,6 +16,7 @@ PAGES = "doc_id bigint, source string, text string"
 @pytest.mark.usefixtures("as_if_large")
 def test_lines_are_judged_within_their_host(spark):
     long = "\n".join(map(str, range(50_000)))
+    longer = "x" * len(long)
     pages_and_results = [
         ((1, "a", "Menu\nfirst\n\n Menu \nhalf"), "first\n\nhalf"),
         ((2, "a", "Menu\r\n\nhalf\ntwice\ntwice\ntwice"), "\nhalf\ntwice\ntwice\ntwice"),
@@ -25,9 +27,11 @@ def test_lines_are_judged_within_their_host(spark):
         ((6, "b", ""), ""),
         ((6, "b", "other"), "other"),
         ((7, "alone", "the only page"), "the only page"),
-        ((None, None, f"{long}\nown"), "own"),
-        ((8, None, long), ""),
-        ((8, None, long), ""),
+        ((None, None, f"{long}\nown {longer}"), f"own {longer}"),
+        ((8, None, f"{long}\n{longer}"), longer),
+        ((8, None, f"{long}\n{longer}"), longer),
+        ((9, None, f"{long}\nown"), f"{long}\nown"),
+        ((10, None, long), long),
     ]
     pages = documents(spark, [page for page, _ in pages_and_results], PAGES)
     rows = own_rows(remove_boilerplate_lines(pages, max_ratio=0.5, min_pages=2))
@@ -35,15 +39,36 @@ def test_lines_are_judged_within_their_host(spark):
     assert {(row.n_lines, row.n_removed_lines) for row in rows if row.doc_id in (1, 4)} == {(5, 2), (0, 0)}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_exact_copies_are_one_page_in_line_counts_and_host_totals(spark):
+    rows = [(key, "a", f"Menu\npage {key}") for key in range(5)]
+    rows += [(key, "a", "Menu\nA short text.") for key in range(5, 1000)]
+    cleaned = own_rows(remove_boilerplate_lines(documents(spark, rows, PAGES)))
+    assert Counter(row.clean_text for row in cleaned) == Counter(text.removeprefix("Menu\n") for *_, text in rows)
+
+
+def test_near_copies_stay_whole(spark):
+    chance = random.Random(4)
+    text, others = prose(chance, 100), [prose(chance, 100) for _ in range(20)]
+    copies = [text, *(f"{text}\nCopy {number}." for number in range(9))]
+    rows = [(key, "a", page) for key, page in enumerate([*copies, *(f"Menu\n{other}" for other in others)])]
+    cleaned = sorted(own_rows(remove_boilerplate_lines(documents(spark, rows, PAGES))))
+    assert [row.clean_text for row in cleaned] == copies + others
+    assert [row.n_removed_lines for row in cleaned] == [0] * 10 + [1] * 20
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     pages = queries.read_table(spark, sample_dir, "documents").collect()
-    totals = Counter(page.source for page in pages)
-    counts = Counter((page.source, line) for page in pages for line in set(map(str.strip, page.text.split("\n"))))
+    distinct = {(page.source, page.text) for page in pages}
+    totals = Counter(host for host, _ in distinct)
+    counts = Counter((host, line) for host, text in distinct for line in set(map(str.strip, text.split("\n"))))
     frequent = {(host, line) for (host, line), count in counts.items() if line and 4 < count > totals[host] / 20}
     expected = []
     for page in pages:
         lines = page.text.split("\n")
         kept = [line for line in lines if (page.source, line.strip()) not in frequent]
+        chars, kept_chars = (sum(len(line.strip()) for line in some) for some in (lines, kept))
+        kept = lines if chars >= 200 and kept_chars < chars / 2 else kept
         expected.append((page.doc_id, page.source, "\n".join(kept), len(lines), len(lines) - len(kept)))
     assert frequent
     assert_same_rows(queries.boilerplate_lines(spark, sample_dir).collect(), expected)

@@ -51,6 +51,27 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, corpus):
     assert all(row.round_trips and (row.n_tokens == 0) == (row.doc_id in (900, 901)) for row in tokens)
 
 
+@pytest.mark.parametrize("sources", [1, 4])
+def test_groups_of_a_third_of_the_rows_each_keep_their_first_document(spark, corpus, tmp_path, sources):
+    chance = random.Random(12)
+    exact, near = prose(chance, 20), prose(chance, 150)
+    texts = {key: prose(chance, 100) for key in range(1000, 1040)} | {2000: exact, 3000: near}
+    pages = {key: f"{BANNER}\n{text}" if key < 2000 else text for key, text in texts.items()}
+    pages |= dict.fromkeys(range(2001, 2040), exact) | {key: f"{near}\nCopy {key}." for key in range(3001, 3040)}
+
+    def table(by_id):
+        rows = [(key, text, "en", f"site {key % sources}", len(text)) for key, text in by_id.items()]
+        return frame(spark, DOCUMENTS, rows)
+
+    table(pages).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        read_table(spark, corpus[1], name).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = corpus_pipeline.tokenize(spark, table(texts), str(tmp_path)).collect()
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in tokens) == sorted(texts)
+    assert sorted(tokens) == sorted(expected)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, corpus[1], name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
