@@ -1,20 +1,12 @@
 """Removing the lines that a site repeats on many of its pages."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import record
-from starhaul.llm.frames import (
-    DOCUMENT_KEY,
-    Scratch,
-    column,
-    document_key,
-    let,
-    scratch_tables,
-    stored,
-    text_of,
-    with_findings,
-)
+from starhaul.llm.frames import Scratch, column, let, scratch_tables, stored, text_of, with_fields
 
 _WHITE_SPACE = " \t\v\f\r"
 
@@ -24,10 +16,9 @@ _SUBSTANTIAL_CHARS = 200
 
 def remove_boilerplate_lines(
     documents: DataFrame,
-    max_ratio: float = 0.05,
+    max_ratio: float = 0.005,
     min_pages: int = 5,
     host_column: str = "source",
-    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Drop each line that stands on more than ``max_ratio`` of its host's pages, and on at least ``min_pages``.
@@ -44,31 +35,51 @@ def remove_boilerplate_lines(
     empty page. Rows without a host form one host.
     """
     host, text = F.xxhash64(column(host_column)), column(text_column).cast("string")
-    key = document_key(id_column, text_column, host)
-    pages = documents.select(*key, host.alias("host"), text_of(text_column).alias("text"))
+    pages = documents.select(host.alias("host"), text_of(text_column).alias("text"))
     pages = pages.withColumn("lines", F.transform(F.split("text", "\n"), _line_key))
     with scratch_tables(documents.sparkSession) as scratch:
-        boilerplate = scratch(_boilerplate(pages, max_ratio, min_pages, scratch))
-        # Both sides are scans, so Spark can split the partition of a line that is on every page.
-        hits = pages.select(*DOCUMENT_KEY, F.posexplode("lines").alias("number", "line")).join(boilerplate, "line")
-        removals = stored(hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("numbers")))
-    return with_findings(documents, removals, key, lambda found: _without_lines(text, found["numbers"]))
+        boilerplate = stored(_boilerplate(pages, max_ratio, min_pages, scratch))
+    name = f"boilerplate_{uuid.uuid4().hex}"
+    found = F.col(name)
+    # The table is stored, so Spark broadcasts it if it is small, and can otherwise split the partition of a large host.
+    joined = documents.join(boilerplate.select(F.struct("*").alias(name)), host == found["host"], "left")
+    return with_fields(joined, _without_lines(text, found["lines"])).drop(name)
 
 
 def _line_key(line: Column) -> Column:
-    """Identifies a line within its host. Null for a blank line."""
+    """Identifies a line. Null for a blank line."""
     trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
-    return F.when(trimmed != "", F.xxhash64("host", trimmed))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int, scratch: Scratch) -> DataFrame:
-    """Counts are keyed by host and line, and summed within each task first, so a large host is spread evenly."""
+    """The sorted keys of each host's frequent ``lines``: at most its mean lines per page divided by ``max_ratio``.
+
+    Counts are keyed by host and line, and summed within each task first, so a large host is spread evenly.
+    """
     hashed = pages.select("host", F.xxhash64("text").alias("page"), F.array_distinct("lines").alias("lines"))
     distinct = scratch(hashed.distinct().drop("page"))
     lines = distinct.select("host", F.explode("lines").alias("line")).where("line IS NOT NULL")
     repeated = scratch(lines.groupBy("host", "line").count().where(F.col("count") >= min_pages))
     totals = scratch(distinct.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages))
-    return repeated.join(totals, "host").where(F.col("count") / F.col("total") > max_ratio).select("line")
+    frequent = repeated.join(totals, "host").where(F.col("count") / F.col("total") > max_ratio)
+    return frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+
+
+def _numbers_among(lines: Column, keys: Column) -> Column:
+    """The numbers of the lines that have one of the sorted ``keys``. Bisection keeps a long page from costing n^2."""
+    halving = F.transform(F.sequence(F.floor(F.log2(F.size(keys))), F.lit(0)), lambda bit: F.pow(2, bit).cast("int"))
+
+    def numbers(steps: Column) -> Column:
+        def is_among(key: Column) -> Column:
+            def advanced(at: Column, step: Column) -> Column:
+                return F.when(F.get(keys, at + step) <= key, at + step).otherwise(at)
+
+            return keys[F.aggregate(steps, F.lit(0), advanced)] == key
+
+        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: let(_line_key(lines[at]), is_among))
+
+    return F.when(keys.isNotNull(), let(halving, numbers))
 
 
 def _is_mostly_repeated(lines: Column, frequent: Column) -> Column:
@@ -81,9 +92,12 @@ def _is_mostly_repeated(lines: Column, frequent: Column) -> Column:
     return let(chars(lines), lambda total: (total >= _SUBSTANTIAL_CHARS) & (repeated > total / 2))
 
 
-def _without_lines(text: Column, frequent: Column) -> Column:
+def _without_lines(text: Column, keys: Column) -> Column:
     def removable(lines: Column) -> Column:
-        return F.when(frequent.isNotNull() & ~_is_mostly_repeated(lines, frequent), frequent)
+        def unless_most(frequent: Column) -> Column:
+            return F.when((F.array_size(frequent) > 0) & ~_is_mostly_repeated(lines, frequent), frequent)
+
+        return F.when(lines.isNotNull(), let(_numbers_among(lines, keys), unless_most))
 
     def result(lines: Column, numbers: Column) -> Column:
         remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

@@ -75,7 +75,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that its source repeats on more than a twentieth of its pages."""
+    """Each document without the lines that its source repeats on more than one in 200 pages, and on five or more."""
     cleaned = remove_boilerplate_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "source", F.col("clean_text").alias("text"), "n_lines", "n_removed_lines")
 

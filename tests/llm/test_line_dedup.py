@@ -57,12 +57,21 @@ def test_near_copies_stay_whole(spark):
     assert [row.n_removed_lines for row in cleaned] == [0] * 10 + [1] * 20
 
 
+def test_rare_boilerplate_goes_from_a_large_host_and_a_small_host_keeps_its_lines(spark):
+    shared = ["Advert"] * 60 + ["Licence"] * 14 + ["A quotation."] * 10 + [""] * 1916
+    rows = [(key, "large", f"page {key}\n{line}") for key, line in enumerate(shared)]
+    rows += [(key, "small", f"page {key}\nAdvert") for key in range(4)]
+    cleaned = remove_boilerplate_lines(documents(spark, rows, PAGES)).where("clean_text != text")
+    changed = sorted((row.doc_id, row.source, row.clean_text) for row in own_rows(cleaned))
+    assert changed == [(key, "large", f"page {key}") for key in range(74)]
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     pages = queries.read_table(spark, sample_dir, "documents").collect()
     distinct = {(page.source, page.text) for page in pages}
     totals = Counter(host for host, _ in distinct)
     counts = Counter((host, line) for host, text in distinct for line in set(map(str.strip, text.split("\n"))))
-    frequent = {(host, line) for (host, line), count in counts.items() if line and 4 < count > totals[host] / 20}
+    frequent = {(host, line) for (host, line), count in counts.items() if line and 4 < count > totals[host] / 200}
     expected = []
     for page in pages:
         lines = page.text.split("\n")
