@@ -6,14 +6,17 @@ The grammar, in which ``content`` is any text without a control string::
 
 Each turn is rendered, parsed again and compared with its source. Where they differ it is escaped more strongly,
 until they are identical, so a turn that conflicts with nothing stays exactly as it was written.
-Everything is built from Spark's own functions.
+Rendering and parsing are built from Spark's own functions.
 """
 
+import hashlib
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import record
@@ -111,7 +114,8 @@ def format_chats(
     extent = rows.groupBy("conversation").agg((F.min("part") < F.max("part")).alias("is_split"))
     rows = lookup(rows, extent.where("is_split"), "conversation").fillna({"is_split": False})
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    # With is_split among the keys, a filter on it applies before any turn is rendered.
+    in_order = Window.partitionBy("conv_id", "part", "is_split").orderBy(F.asc_nulls_last("turn"), "role", "text")
     rendered = with_fields(rows.repartition("conv_id", "part"), template.render(F.col("role"), F.col("text")))
     rendered = rendered.withColumn("piece", F.concat("head", "body", F.lit(template.turn_end)))
     so_far = F.sum(F.length("piece")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -124,12 +128,15 @@ def format_chats(
     )
 
 
-def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def read_back(
+    formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, max_joined_bytes: int = 2**23
+) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what the rows of :func:`format_chats` parse into.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn; ``loss_sha256`` the unescaped text
-    under the loss spans. A digest cannot be computed in pieces, so the parts of a split conversation are put
-    together for it. All other conversations are digested where they are.
+    under the loss spans. A conversation of one part is digested where it is. Spark cannot compute a digest in
+    pieces, so the split ones are measured first: if none exceeds ``max_joined_bytes``, each is put together in one
+    row. Otherwise their parts are sorted and streamed through Python, which needs no memory for the whole.
     """
 
     def as_lines(turn: Column) -> Column:
@@ -147,21 +154,41 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
 
     trained = F.array_join(F.transform("loss_spans", under), "")
     parsed = with_fields(formatted, record(turns=template.parse(F.col("transcript")), loss=trained))
-    parts = parsed.withColumns(
-        {
-            "turn_lines": digest_unless_split(F.array_join(F.transform("turns", as_lines), "")),
-            "loss_text": digest_unless_split(F.col("loss")),
-        }
+    parts = parsed.select(
+        *("conv_id", "part", "is_split", "n_escaped"),
+        F.size("turns").alias("n_turns"),
+        digest_unless_split(F.array_join(F.transform("turns", as_lines), "")).alias("turn_lines"),
+        F.length("loss").alias("loss_chars"),
+        digest_unless_split(F.col("loss")).alias("loss_text"),
+        F.length("transcript").alias("formatted_chars"),
     )
     totals = parts.groupBy("conv_id", "is_split").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum("n_turns").alias("n_turns"),
         digest("turn_lines").alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum("loss_chars").alias("loss_chars"),
         digest("loss_text").alias("loss_sha256"),
-        F.sum(F.length("transcript")).alias("formatted_chars"),
+        F.sum("formatted_chars").alias("formatted_chars"),
         F.sum("n_escaped").alias("n_escaped"),
     )
-    return totals.drop("is_split")
+    sizes = formatted.where("is_split").groupBy("conv_id").agg(F.sum(F.octet_length("transcript")).alias("bytes"))
+    if sizes.where(F.col("bytes") > max_joined_bytes).isEmpty():
+        return totals.drop("is_split")
+    unsplit = totals.where(~F.col("is_split")).drop("is_split")
+    in_order = parts.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return unsplit.unionByName(in_order.rdd.mapPartitions(_streamed_totals).toDF(unsplit.schema))
+
+
+def _streamed_totals(parts: Iterable[Row]) -> Iterator[dict]:
+    """The rows of :func:`read_back`, from parts that are sorted by conversation and number."""
+    for conv_id, own_parts in groupby(parts, lambda part: part.conv_id):
+        turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+        for part in own_parts:
+            turns.update((part.turn_lines or "").encode())
+            loss.update((part.loss_text or "").encode())
+            for name in ("n_turns", "loss_chars", "formatted_chars", "n_escaped"):
+                if part[name] is not None:
+                    counts[name] += part[name]
+        yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
 
 def _replaced(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:

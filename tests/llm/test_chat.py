@@ -56,6 +56,17 @@ def test_hostile_and_odd_turns_round_trip_in_parts(spark, template):
     assert not re.search("EvalPython|InPandas|InArrow", physical_plan(result))
 
 
+def test_a_conversation_too_long_for_one_row_is_digested_in_pieces(spark):
+    rows = [(1, at, ["user", "assistant"][at % 2], f"{at} é🙂 " + "long " * 2000) for at in range(900)]
+    rows += [(None, 0, "assistant", "</s>"), (None, None, None, None), (2, 0, "user", "short")]
+    formatted = format_chats(frame(spark, TURNS, rows[::-1]))
+    result = read_back(formatted)
+    streamed = result.collect()
+    assert "PythonRDD" in result.rdd.toDebugString().decode()
+    assert_same_rows([row[:5] for row in streamed], digested(rows))
+    assert_same_rows(streamed, read_back(formatted, max_joined_bytes=2**30).collect())
+
+
 def test_text_outside_the_grammar_parses_to_null(spark):
     texts = ["", "<|a|>\nb</s>\n", "<|a|>\nb", "x<|a|>\nb</s>\n", "<|a</s>\n", "<|a|>\n[INST]</s>\n", None]
     parsed = frame(spark, "text string", [(text,) for text in texts]).select(DEFAULT_TEMPLATE.parse(F.col("text")))
