@@ -1,9 +1,11 @@
 """Finding the accounts of one person when name and address were typed differently."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import all_present, named
+from starhaul.functions.columns import all_present, named, union_all
 from starhaul.functions.text import ACCENTED_LETTER, LOST_LETTER, reencoded, unaccented
 from starhaul.operators.components import label_components, shared_value_edges
 from starhaul.operators.joins import lookup
@@ -31,6 +33,12 @@ STREET_TYPES = {
 # A shorter word with one letter changed is more likely another word than a typo.
 _MIN_LETTERS_FOR_TYPO = 5
 
+# Spellings are compared in pairs within a block. A block with more than this many is split by name first.
+MAX_BLOCK_SPELLINGS = 64
+
+# By how many leading letters of both names a crowded block is split, in turn. The last stands for whole names.
+_SPLIT_LETTERS = (2, 4, 2**31 - 1)
+
 _COMPARED = ("first", "last", "street", "city", "house", "zipcode", "first_bare", "last_bare")
 
 
@@ -42,14 +50,14 @@ def similar_accounts(accounts: DataFrame) -> DataFrame:
     and so must the zip code or, up to a typo, the city. People who merely live together, or merely share a name, stay
     apart. ``spellings`` counts the different ways in which a customer's own name and address were written.
 
-    Two names are a typo apart only if dropping at most one letter from each makes them equal. So only distinct
-    spellings that agree in house, place and both shortened names are compared, however crowded an address is.
+    Only distinct spellings that agree in house and place are compared. Two names are a typo apart only if dropping at
+    most one letter from each makes them equal, so splitting a crowded address by shortened names loses no match.
     """
     spellings = work_table(accounts.where(all_present("customer_id")).select("customer_id", *SPELLED).distinct())
-    people = work_table(_normalised(spellings))
+    people = work_table(_normalised(spellings)).where("first != '' AND last != '' AND street != ''")
     distinct = people.groupBy(*_COMPARED).agg(F.min("customer_id").alias("customer_id"))
     confirmed = _candidates(work_table(distinct)).where(_is_same_person(F.col("one"), F.col("other")))
-    edges = confirmed.selectExpr("one.customer_id AS high", "other.customer_id AS low")
+    edges = confirmed.selectExpr("one.customer_id AS high", "other.customer_id AS low").distinct()
     customers = spellings.groupBy("customer_id").agg(F.count("*").alias("spellings"))
     whole = people.select("customer_id", F.to_json(F.struct(*_COMPARED)).alias("spelling"))
     identical = shared_value_edges(whole, "customer_id", ["spelling"])
@@ -78,39 +86,81 @@ def _normalised(spellings: DataFrame) -> DataFrame:
         "last_bare": bare("customer_lname"),
     }
     repaired = work_table(spellings.withColumns({name: reencoded(name) for name in SPELLED[:-1]}))
-    return repaired.select("customer_id", *named(parts)).where("first != '' AND last != '' AND street != ''")
+    return repaired.select("customer_id", *named(parts))
 
 
 def _candidates(people: DataFrame) -> DataFrame:
-    """Pairs ``(one, other)`` of spellings with the same house number in one place, and names at most a typo apart."""
+    """Pairs ``(one, other)`` of spellings that share a block, some of them repeated. Filter them before any shuffle."""
+    blocks = _blocks(people)
+    pairs = blocks.alias("own").join(blocks.alias("others"), "block")
+    # Equal names share all their blocks, and need only meet in that of the names as they are written.
+    differ = "own.person.first != others.person.first OR own.person.last != others.person.last"
+    needed = pairs.where(f"own.as_written OR others.as_written OR {differ}")
+    return needed.selectExpr("own.person AS one", "others.person AS other").where("one.customer_id > other.customer_id")
+
+
+def _blocks(people: DataFrame) -> DataFrame:
+    """Each ``person`` in a few blocks. Two share one if house and place agree and the names are at most a typo apart.
+
+    Splitting by n letters of both shortened names copies a spelling about (n + 1)² times, and by whole names a
+    hundred times or so. Each split is therefore kept to the blocks that the one before has left crowded.
+    """
     places = [F.concat(F.lit("zip "), "zipcode"), F.concat(F.lit("in "), "city"), F.left("street", F.lit(4))]
-    placed = people.select(F.struct("*").alias("one"), F.explode(F.array_compact(F.array(*places))).alias("place"))
-    # Most accounts are alone at their house number, and need no closer look.
-    neighbours = _in_shared_blocks(placed.select("one", F.xxhash64("one.house", "place").alias("block")))
-    names = neighbours.withColumn("a", _shortened("one.first")).withColumn("b", _shortened("one.last"))
-    blocks = _in_shared_blocks(names.select("one", F.expr("xxhash64(block, least(a, b), greatest(a, b)) AS block")))
-    pairs = blocks.join(blocks.withColumnRenamed("one", "other"), "block").where("one.customer_id > other.customer_id")
-    return work_table(pairs.select("one", "other").distinct())
+    placed = people.select(F.struct("*").alias("person"), F.explode(F.array_compact(F.array(*places))).alias("place"))
+    rows = placed.selectExpr("person", "xxhash64(person.house, place) AS block", "'' AS a", "'' AS b")
+    person, settled = F.col("person"), []
+    for letters in _SPLIT_LETTERS:
+        crowded = work_table(rows.groupBy("block").count().where(F.col("count") > MAX_BLOCK_SPELLINGS))
+        if crowded.isEmpty():
+            break
+        counted = work_table(lookup(rows, crowded, "block"))
+        settled.append(counted.where("count IS NULL").drop("count"))
+        rows = _split(counted.where("count IS NOT NULL").drop("count"), letters)
+    as_written = _legible(person["first"]).startswith(F.col("a")) & _legible(person["last"]).startswith(F.col("b"))
+    return union_all([*settled, rows]).select("block", "person", as_written.alias("as_written"))
+
 
+def _split(rows: DataFrame, letters: int) -> DataFrame:
+    """Smaller blocks, from every way to extend ``a`` and ``b``, the starts of the shortened names, to ``letters``."""
 
-def _in_shared_blocks(rows: DataFrame) -> DataFrame:
-    several = (F.min("one.customer_id") < F.max("one.customer_id")).alias("several")
-    return work_table(lookup(rows, rows.groupBy("block").agg(several).where("several"), "block", "left_semi"))
+    def extended(start: str, name: str) -> Column:
+        fitting = F.filter(_shortened(F.col("person"), name), lambda form: form.startswith(F.col(start)))
+        return F.explode(F.array_distinct(F.transform(fitting, lambda form: F.left(form, F.lit(letters)))))
 
+    longer = rows.withColumn("a", extended("a", "first")).withColumn("b", extended("b", "last"))
+    return longer.withColumn("block", F.expr("xxhash64(block, least(a, b), greatest(a, b))"))
 
-def _shortened(name: str) -> Column:
-    """One row for a name and for its bare form, and one for each way to drop a letter from either."""
-    forms = (f"replace({name}, '{LOST_LETTER}')", f"{name}_bare")
-    dropped = (f"transform(sequence(1, length({form}) + 1), at -> overlay({form}, '', at, 1))" for form in forms)
-    return F.expr(f"explode(array_union({', '.join(dropped)}))")
+
+def _legible(name: Column) -> Column:
+    return F.replace(name, F.lit(LOST_LETTER))
+
+
+def _shortened(person: Column, name: str) -> Column:
+    """An array of a name and its bare form, and of each way to drop a letter from either."""
+
+    def dropped(form: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(form) + 1), lambda at: F.overlay(form, F.lit(""), at, 1))
+
+    return F.array_union(dropped(_legible(person[name])), dropped(person[f"{name}_bare"]))
 
 
 def _is_same_person(one: Column, other: Column) -> Column:
+    def may_be_close(own: str, others: str) -> Column:
+        has_lost_letter = one[own].contains(LOST_LETTER) | other[others].contains(LOST_LETTER)
+        return has_lost_letter | (F.levenshtein(one[own], other[others], 2) >= 0)
+
     def close(own: str, others: str, typos: int = 1) -> Column:
         return _is_close(one[own], other[others], typos)
 
-    names = (close("first", "first") & close("last", "last")) | (close("first", "last") & close("last", "first"))
-    return names & close("street", "street", 2) & ((one["zipcode"] == other["zipcode"]) | close("city", "city"))
+    def typo_apart(own: str, others: str) -> Column:
+        return (one[own] == other[others]) | F.arrays_overlap(_shortened(one, own), _shortened(other, others))
+
+    def names(alike: Callable[[str, str], Column]) -> Column:
+        return (alike("first", "first") & alike("last", "last")) | (alike("first", "last") & alike("last", "first"))
+
+    address = close("street", "street", 2) & ((one["zipcode"] == other["zipcode"]) | close("city", "city"))
+    # Most pairs are strangers. Behind a plain AND, Spark would work out the repeated parts of the costly tests for all.
+    return F.when(names(may_be_close), names(close) & address & names(typo_apart)).otherwise(False)
 
 
 def _is_close(one: Column, other: Column, typos: int) -> Column:

@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from starhaul.mining import centrality, queries
+from starhaul.mining import centrality, matching, queries
 from starhaul.mining.accounts import linked_accounts
 from starhaul.mining.baskets import product_sets
 from starhaul.mining.centrality import product_ranks
@@ -162,3 +162,49 @@ def test_planted_typos_are_all_found_even_at_a_crowded_address(spark):
     copies = [(key + 1000, first, with_typo(last), with_typo(street)) for key, first, last, street in originals[:300]]
     rows = [(key, first, last, f"1 {street}", 500) for key, first, last, street in originals + copies]
     assert groups_of(similar_accounts(people(spark, rows))) == [[key, key + 1000] for key in range(300)]
+
+
+def shuffled_rows(spark, job_group):
+    """How many rows the jobs of a group have written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    run = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in run)
+
+
+@pytest.mark.parametrize(("per_house", "rows_per_account"), [(4, 15), (400, 40)], ids=["few neighbours", "crowded"])
+def test_sharing_an_address_does_not_multiply_the_rows_shuffled(spark, request, per_house, rows_per_account):
+    chance = random.Random(8)
+
+    def word():
+        return "".join(chance.choices(string.ascii_lowercase, k=10))
+
+    rows = [(key, word(), word(), f"{key // per_house} Mill Street", 500) for key in range(800)]
+    _, first, last, *address = rows[0]
+    accounts = people(spark, [*rows, (800, last[1:], first[1:], *address)])
+    spark.sparkContext.setJobGroup(request.node.name, "matching")
+    try:
+        assert groups_of(similar_accounts(accounts)) == [[0, 800]]
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert len(rows) < shuffled_rows(spark, request.node.name) < rows_per_account * len(rows)
+
+
+@pytest.mark.parametrize("block_spellings", [1, 6])
+def test_splitting_a_crowded_address_finds_the_same_groups_as_comparing_all_pairs(spark, monkeypatch, block_spellings):
+    chance = random.Random(9)
+
+    # These spellings are garbled on purpose.
+    def garbled(name):
+        at = chance.randrange(len(name))
+        typed = chance.choice([name[at], "", "x", name[at] * 2, "\ufffd"])
+        return chance.choice([name[:at] + typed + name[at + 1 :], name.replace("é", chance.choice(["", "\ufffd"]))])
+
+    names = [["".join(chance.choices("abcdeéfg", k=chance.randint(1, 8))) for _ in range(2)] for _ in range(150)]
+    rows = [(key, *map(garbled, chance.sample(pair, 2)), "1 Mill Street", 500) for key, pair in enumerate(names * 2)]
+    monkeypatch.setattr(matching, "MAX_BLOCK_SPELLINGS", len(rows))
+    expected = groups_of(similar_accounts(people(spark, rows)))
+    monkeypatch.setattr(matching, "MAX_BLOCK_SPELLINGS", block_spellings)
+    assert len(expected) > 50
+    assert groups_of(similar_accounts(people(spark, rows))) == expected
