dim_customer_history: slice only hot customers into ranges

Symptom: Building the customer history from 0.047 GB of staged lines wrote 61 MB of shuffle and read 96 MB.
Evidence: running() treated every group as hot. Each call shuffled all rows by range, shuffled them again for the window and shuffled a summary of every customer twice. Sampling the range bounds read 22 MB and 13 MB of earlier shuffles a second time.
Fix: running() now computes grouped input once, counts its keys in a bounded number of hash buckets, and slices only groups above half a task's rows. All other groups take one plain window. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 311 -> 256 s, shuffle 0.62 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 541 -> 501 s, shuffle 3.74 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 305 -> 262 s, shuffle 0.79 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starhaul.functions.columns import ColumnOrName, named
+from starhaul.operators.skew import split_hot_keys
 from starhaul.session import checkpoint
 
 _PIECE = ["_group", "_slice"]
@@ -23,9 +24,9 @@ def running(
 ) -> DataFrame:
     """Add what ``row_number``, a cumulative ``sum``, ``lag`` and ``lead`` would over ``by`` and ``order``.
 
-    A window sorts each group in one task, and without ``by`` the whole table. Here the rows are cut into
-    equal ranges of ``(by, order)`` instead, so a large group lies in many slices. The window runs within
-    each slice and is corrected by a summary of the group's other slices.
+    A window sorts each group in one task, and without ``by`` the whole table. Here only groups that easily
+    fit into a task get such a window. The others are cut into equal ranges of ``(by, order)``, so that each
+    lies in many slices. Their window runs within a slice and is corrected by a summary of the other slices.
 
     ``order`` is ascending and should be unique within a group. ``position`` names a column that counts
     from 1. The three mappings lead from a new column's name to the value that it is made of; totals take
@@ -33,7 +34,38 @@ def running(
     """
     totals = {**(totals or {}), **({position: F.lit(1)} if position else {})}
     previous, following = previous or {}, following or {}
+    if not by:
+        return _in_slices(rows, by, order, totals, previous, following)
 
+    ordinary, hot = split_hot_keys(checkpoint(rows), by)
+    added = _over(Window.partitionBy(*by).orderBy(*order), totals, previous, following)
+    return ordinary.select("*", *named(added)).union(_in_slices(hot, by, order, totals, previous, following))
+
+
+def _over(
+    window: WindowSpec,
+    totals: Mapping[str, ColumnOrName],
+    previous: Mapping[str, ColumnOrName],
+    following: Mapping[str, ColumnOrName],
+) -> dict[str, Column]:
+    """The new columns, as far as the rows in ``window`` tell."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        **{name: F.coalesce(F.sum(value).over(so_far), F.lit(0)) for name, value in totals.items()},
+        **{name: F.lag(value).over(window) for name, value in previous.items()},
+        **{name: F.lead(value).over(window) for name, value in following.items()},
+    }
+
+
+def _in_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    totals: Mapping[str, ColumnOrName],
+    previous: Mapping[str, ColumnOrName],
+    following: Mapping[str, ColumnOrName],
+) -> DataFrame:
+    """:func:`running` for groups of any size, at the price of shuffling the rows twice."""
     # Range bounds are sampled, so the slices are fixed here before two steps read them.
     sliced = checkpoint(
         rows.repartitionByRange(*by, *order).withColumns(
@@ -43,15 +75,13 @@ def running(
     carried = _carried_over(sliced, order, totals, previous, following)
 
     within = Window.partitionBy(*_PIECE).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {
-        name: F.coalesce(F.sum(value).over(so_far), F.lit(0)) + F.coalesce(f"_carried_{name}", F.lit(0))
-        for name, value in totals.items()
-    }
-    for neighbour, values in ((F.lag, previous), (F.lead, following)):
-        for name, value in values.items():
+    added = _over(within, totals, previous, following)
+    for name in totals:
+        added[name] += F.coalesce(f"_carried_{name}", F.lit(0))
+    for neighbour, names in ((F.lag, previous), (F.lead, following)):
+        for name in names:
             at_edge = neighbour("_slice").over(within).isNull()
-            added[name] = F.when(at_edge, F.col(f"_carried_{name}")).otherwise(neighbour(value).over(within))
+            added[name] = F.when(at_edge, F.col(f"_carried_{name}")).otherwise(added[name])
     return sliced.join(F.broadcast(carried), _PIECE, "left").select(*rows.columns, *named(added))
 
 

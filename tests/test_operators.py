@@ -13,8 +13,9 @@ from starhaul.operators.components import label_components, shared_value_edges
 from starhaul.operators.cooccurrence import frequent_pairs
 from starhaul.operators.joins import lookup, without_ids
 from starhaul.operators.running import running
+from starhaul.operators.skew import split_hot_keys
 from starhaul.operators.survivors import commonest_per_key, smallest_per_key
-from starhaul.session import estimated_bytes, overridden, work_table
+from starhaul.session import checkpoint, estimated_bytes, overridden, work_table
 from tests.builders import change, feed, frame, staged
 from tests.compare import assert_same_rows, physical_plan
 
@@ -89,6 +90,37 @@ def test_running_equals_a_window(spark, as_if_large, by):
     assert_same_rows(found.select(*rows.columns, "sum", "n", "lag", "lead").collect(), expected.collect())
 
 
+def test_running_slices_a_hot_group_and_leaves_the_others_whole(spark, as_if_large, monkeypatch):
+    sliced = []
+
+    def counting_checkpoint(rows):
+        if "rangepartitioning" in physical_plan(rows):
+            sliced.append(rows.count())
+        return checkpoint(rows)
+
+    monkeypatch.setattr("starhaul.operators.running.checkpoint", counting_checkpoint)
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    numbered = checkpoint(running(rows, ["id"], by=["key"], position="n"))
+    assert 1000 <= sum(sliced) < 1100
+    assert largest_partition_share(numbered.where("key = 0")) < 2 / 3
+
+
+def test_splitting_off_hot_keys_keeps_every_row_and_every_key_whole(spark):
+    rows = skewed_rows(spark)
+    ordinary, hot = (side.collect() for side in split_hot_keys(rows, ["key"]))
+    assert_same_rows(ordinary + hot, rows.collect())
+    hot_keys = {row.key for row in hot}
+    assert {7, None} <= hot_keys and len(hot_keys) < 50
+    assert hot_keys.isdisjoint(row.key for row in ordinary)
+
+
+@pytest.mark.parametrize("count", [0, 3000])
+def test_without_hot_keys_their_side_reads_nothing(spark, count):
+    ordinary, hot = split_hot_keys(spark.range(count), ["id"])
+    assert ordinary.count() == count
+    assert "<empty>" in physical_plan(hot)
+
+
 def test_survivors_are_whole_rows(spark):
     rows = frame(
         spark,

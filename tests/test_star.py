@@ -83,6 +83,33 @@ def test_moving_back_starts_a_new_version(spark):
     ]
 
 
+def test_a_hot_customer_and_ordinary_ones_get_their_versions_despite_odd_lines(spark, as_if_large):
+    def line(customer, hour, city):
+        return {"customer_id": customer, "order_date": f"1/1/2024 {hour}:00", "customer_city": city}
+
+    def at(hour):
+        return datetime(2024, 1, 1, hour)
+
+    # Made up for the test, like the impossible hour and the missing ids, dates and cities.
+    cities = ["Here"] * 7 + [None] * 7 + ["Here"] * 10
+    hot = [line(0, hour, city) for hour, city in enumerate(cities)]
+    ordinary = [line(1, 0, None), line(1, 1, None), line(1, 2, ""), line(1, 2, None), line(1, 2, "Here")]
+    single = [line(customer, 0, "Here") for customer in range(2, 100)]
+    unusable = [line(None, 0, "Here"), line(1, 24, "Never"), {"customer_id": 100}, {}]
+    history = evolving.customer_history(staged(spark, *(hot + ordinary + single + unusable) * 2))
+    assert_same_rows(
+        history.select("customer_id", "version", "city", "valid_from", "valid_to", "is_current").collect(),
+        [
+            (0, 1, "Here", at(0), at(7), False),
+            (0, 2, None, at(7), at(14), False),
+            (0, 3, "Here", at(14), None, True),
+            (1, 1, None, at(0), at(2), False),
+            (1, 2, "", at(2), None, True),
+            *((customer, 1, "Here", at(0), None, True) for customer in range(2, 100)),
+        ],
+    )
+
+
 def test_extending_keeps_every_id_and_a_second_run_adds_none(spark, messy_dir, warehouse):
     original = open_star(spark, messy_dir)
     queries.surrogate_keys_extend(spark, messy_dir, warehouse.folder.root)
