dim_customer_history: shuffle each customer state only once

Symptom: Choosing one state per customer and minute wrote 22 of the job's 37 MB of shuffle on 0.047 GB of staged lines.
Evidence: smallest_per_key() used min_by(row, rank). The rank already holds every value of the row, so each of the 311,338 shuffled rows carried segment and location twice.
Fix: Take the smallest rank alone and read the values back from it. The same row is chosen, with nulls last as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 311 -> 256 s, shuffle 0.62 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 541 -> 501 s, shuffle 3.74 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 305 -> 262 s, shuffle 0.79 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -36,7 +36,10 @@ def computed_once(costly: Column) -> Column:
 
 
 def nulls_last(*columns: ColumnOrName) -> Column:
-    """One sortable value that orders rows by ``columns`` ascending, with nulls after all values."""
+    """One sortable value that orders rows by ``columns`` ascending, with nulls after all values.
+
+    It is a struct that holds the columns themselves as ``value_0``, ``value_1`` and so on.
+    """
     fields = {}
     for index, column in enumerate(map(as_column, columns)):
         fields[f"missing_{index}"] = column.isNull()

@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhaul.functions.columns import nulls_last
+from starhaul.functions.columns import named, nulls_last
 
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str], prefer: Column | None = None) -> DataFrame:
     """The row with the smallest ``prefer``, then the smallest other columns in their order, nulls last."""
     values = [name for name in rows.columns if name not in keys]
-    rank = nulls_last(*values) if prefer is None else nulls_last(prefer, *values)
-    return rows.groupBy(*keys).agg(F.min_by(F.struct(*values), rank).alias("_row")).select(*keys, "_row.*")
+    preferred = [] if prefer is None else [prefer]
+    # The rank holds the whole row, so reading the values back from it spares shuffling them twice.
+    smallest = rows.groupBy(*keys).agg(F.min(nulls_last(*preferred, *values)).alias("_rank"))
+    fields = {name: f"_rank.value_{index}" for index, name in enumerate(values, len(preferred))}
+    return smallest.select(*keys, *named(fields))
 
 
 def commonest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The general operators give the results of their plain counterparts, without their hot tasks."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -131,6 +132,23 @@ def test_survivors_are_whole_rows(spark):
     assert_same_rows(commonest_per_key(rows, ["key"]).collect(), [(1, "z", 1), (None, "x", None)])
 
 
+def test_a_preference_decides_before_the_values_and_a_null_one_comes_last(spark):
+    rows = frame(
+        spark,
+        "a string, key int, b int",
+        [("a", 1, None), ("b", 1, 1), (None, 1, 2), ("z", 1, 2), ("z", 1, 2), (None, None, None)],
+    )
+    found = smallest_per_key(rows, ["key"], prefer=-F.col("b"))
+    assert found.dtypes == [("key", "int"), ("a", "string"), ("b", "int")]
+    assert_same_rows(found.collect(), [(1, "z", 2), (None, None, None)])
+    assert smallest_per_key(rows.limit(0), ["key"]).collect() == []
+
+
+def test_survivors_shuffle_one_copy_of_their_values(spark):
+    plan = physical_plan(smallest_per_key(skewed_rows(spark), ["key"]))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == ["2"]
+
+
 def test_the_latest_change_decides_a_line(spark):
     lines = staged(spark, *({"order_item_id": line, "sales": 1.0} for line in (1, 1, 2, 3, 4, 4, None)))
     changes = feed(
