order_summary: count products apart from the order totals

Symptom: Rolling 0.047 GB of staged lines up to orders wrote and read 61 MB of shuffle.
Evidence: count_distinct made Spark group by order and product first, so all totals crossed two shuffles almost unreduced: 719,689 rows (33 MB), then 602,288 rows (28 MB), for 305,927 orders.
Fix: Add up the totals per order before their one shuffle, collect each order's products from two columns, and join both within their shared partitions, without a broadcast. A first pass over order_id sets hot orders apart. They keep count_distinct, so no set outgrows half a task's rows. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 172 -> 144 s, shuffle 0.63 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 508 -> 441 s, shuffle 3.82 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB; with hot keys, at 1 GB of input CPU 173 -> 183 s, shuffle 0.63 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 42 MB.

@@ -7,6 +7,7 @@ from starhaul.functions.columns import ColumnOrName, all_present, named
 from starhaul.functions.dates import parse_day, parse_time
 from starhaul.functions.money import amount, cents
 from starhaul.operators.joins import LookupTable, lookup_each, measured
+from starhaul.operators.skew import split_hot_keys
 from starhaul.sources.tables import Star
 from starhaul.star.dimensions import REGION_LABELS, SHIPPING_LABELS
 
@@ -24,6 +25,10 @@ SLIM_FACT_COLUMNS = (
     *("order_item_id", "order_id", "customer_id", "product_id", "shipping_id", "region_id"),
     *("order_date", "sales"),
 )
+ORDER_COLUMNS = (
+    *("order_id", "customer_id", "lines", "products", "quantity", "revenue", "discount", "profit"),
+    *("ordered_at", "last_shipped_at", "any_late"),
+)
 
 # The members that a streamed line needs, each with the columns by which it is found.
 MEMBER_KEYS = {
@@ -97,23 +102,31 @@ class MemberLookup:
 
 
 def order_totals(staging: DataFrame) -> DataFrame:
-    """One row per order: its size, amounts, when it was placed and last shipped, and if any line was late."""
-    return (
-        staging.where(all_present("order_id"))
-        .groupBy("order_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.count("*").alias("lines"),
-            F.count_distinct("product_card_id").alias("products"),
-            F.sum("order_item_quantity").alias("quantity"),
-            amount(F.sum(cents("sales"))).alias("revenue"),
-            amount(F.sum(cents("order_item_discount"))).alias("discount"),
-            amount(F.sum(cents("order_profit_per_order"))).alias("profit"),
-            F.min(parse_time("order_date")).alias("ordered_at"),
-            F.max(parse_time("shipping_date")).alias("last_shipped_at"),
-            F.bool_or(is_late()).alias("any_late"),
-        )
-    )
+    """One row per order: its size, amounts, when it was placed and last shipped, and if any line was late.
+
+    A distinct count among the totals takes them all through two shuffles, in a row for each product of an
+    order. Only hot orders need that spread. The others collect their products apart, in a set that fits a task.
+    """
+    totals = [
+        F.min("customer_id").alias("customer_id"),
+        F.count("*").alias("lines"),
+        F.sum("order_item_quantity").alias("quantity"),
+        amount(F.sum(cents("sales"))).alias("revenue"),
+        amount(F.sum(cents("order_item_discount"))).alias("discount"),
+        amount(F.sum(cents("order_profit_per_order"))).alias("profit"),
+        F.min(parse_time("order_date")).alias("ordered_at"),
+        F.max(parse_time("shipping_date")).alias("last_shipped_at"),
+        F.bool_or(is_late()).alias("any_late"),
+    ]
+    ordinary, hot = split_hot_keys(staging.where(all_present("order_id")), ["order_id"])
+    hot_orders = hot.groupBy("order_id").agg(*totals, F.count_distinct("product_card_id").alias("products"))
+
+    # Spark sorts the lines to collect sets, which takes less memory without the columns of the totals.
+    collected = F.size(F.collect_set("product_card_id")).cast("bigint")
+    products = ordinary.groupBy("order_id").agg(collected.alias("products"))
+    # Both sides are already partitioned by order, and hashing one count per order spares sorting them.
+    ordinary_orders = ordinary.groupBy("order_id").agg(*totals).join(products.hint("shuffle_hash"), "order_id")
+    return ordinary_orders.unionByName(hot_orders).select(*ORDER_COLUMNS)
 
 
 def is_late() -> Column:

@@ -8,7 +8,8 @@ from starhaul.catalog import QUERIES
 from starhaul.operators.joins import lookup
 from starhaul.operators.running import running
 from starhaul.sources.tables import open_star
-from starhaul.star.facts import order_facts
+from starhaul.star.facts import order_facts, order_totals
+from tests.builders import staged
 from tests.compare import assert_same_rows, physical_plan
 
 
@@ -44,6 +45,21 @@ def test_facts_are_built_without_shuffling_the_lines(spark, sample_dir):
     assert "hashpartitioning" not in physical_plan(order_facts(star.staging, star.shipping, star.regions))
 
 
+def test_ordinary_orders_are_shuffled_whole_and_not_per_product(spark):
+    lines = staged(spark, *({"order_id": line // 2, "product_card_id": line} for line in range(1000)))
+    plan = physical_plan(order_totals(lines))
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*)\)", plan)]
+    assert shuffles == [["order_id"], ["order_id"]]
+    assert "Broadcast" not in plan
+
+
+def test_the_products_of_a_hot_order_are_spread_over_tasks(spark):
+    lines = staged(spark, *({"order_id": line if line % 3 else 0, "product_card_id": line} for line in range(900)))
+    totals = order_totals(lines)
+    assert re.search(r"hashpartitioning\(order_id#\w+, product_card_id", physical_plan(totals))
+    assert [order.products for order in totals.where("order_id = 0").collect()] == [300]
+
+
 def test_samples_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 5, Partial" in physical_plan(QUERIES["staging_spot_check"](spark, sample_dir))
 

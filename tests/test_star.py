@@ -10,7 +10,7 @@ from starhaul.sources.tables import Star, open_star
 from starhaul.star import evolving, queries
 from starhaul.star.build import store_dimension
 from starhaul.star.dimensions import DIMENSIONS
-from starhaul.star.facts import order_facts_by_lookup
+from starhaul.star.facts import order_facts_by_lookup, order_totals
 from tests.builders import staged, star_of
 from tests.compare import assert_same_rows
 
@@ -63,6 +63,28 @@ def test_stored_lookups_null_unknown_products_and_multiply_repeated_keys(spark):
     assert_same_rows(found.collect(), [(1, 5)] * 6 + [(2, None)])
 
 
+@pytest.mark.parametrize("other_orders", [0, 500], ids=["hot", "ordinary"])
+def test_orders_count_repeated_lines_but_not_repeated_or_null_products(spark, other_orders):
+    # Made up for the test, the impossible and empty dates included.
+    line = {"order_id": 1, "customer_id": 9, "product_card_id": 5, "order_item_quantity": 2, "sales": 0.1}
+    line |= {"order_date": "10/1/2024 0:00", "shipping_date": "10/2/2024 0:00"}
+    lines = [
+        line,
+        line,
+        line | {"product_card_id": 6, "customer_id": 8, "order_date": "9/1/2024 0:00", "late_delivery_risk": 1},
+        line | {"product_card_id": None, "order_date": "2/30/2024 0:00", "shipping_date": "9/2/2024 0:00"},
+        {"order_id": 1, "order_item_discount": 0.5, "order_profit_per_order": -1.25},
+        {"order_id": 2, "order_date": ""},
+        line | {"order_id": None},
+        *({"order_id": order} for order in range(3, 3 + other_orders)),
+    ]
+    blank = [(order, None, 1, 0, *[None] * 6, False) for order in range(2, 3 + other_orders)]
+    assert_same_rows(
+        order_totals(staged(spark, *lines).repartition(3)).collect(),
+        [(1, 8, 5, 2, 8, 0.4, 0.5, -1.25, datetime(2024, 9, 1), datetime(2024, 10, 2), True), *blank],
+    )
+
+
 def test_upserting_the_same_staging_again_changes_nothing(spark, messy_dir, warehouse):
     queries.dim_customer_upsert(spark, messy_dir, warehouse.folder.root)
     stored = Star(warehouse).customers
